@@ -1,0 +1,160 @@
+"""The two parameter searches that try hundreds of candidates per series, as NumPy array operations.
+
+Spark builds and distributes the series; these functions see one Arrow batch of them at a time.
+"""
+
+import itertools
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Sent along with the tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SMOOTHING_SCHEMA = (
+    "alpha double, beta double, gamma double, sse double, "
+    "level double, trend double, coming array<double>, one_step array<double>"
+)
+BENT_LINE_SCHEMA = (
+    "intercept double, slope double, bend_steps array<int>, bend_sizes array<double>, "
+    "effects array<double>, margin double"
+)
+
+# The coarse grid of alpha, beta and gamma, and the steps by which its best point is then refined.
+WEIGHT_GRID = ((0.0, 0.1, 0.3, 0.5, 0.7, 0.9), (0.0, 0.1, 0.3), (0.0, 0.2, 0.5, 1.0))
+REFINING_STEPS = (0.1, 0.05, 0.025)
+
+MAX_BENDS = 4
+# Months between two bends, and from a bend to either end. A shorter stretch could be a strong season.
+MIN_SPAN = 9
+# What a bend costs in the Bayesian information criterion, in parameters. Its place is searched for, so it
+# must cost more than its size alone would.
+BEND_PENALTY = 4
+# In a history of up to this many months a bend may lie on any month; in a longer one, on an even grid.
+BEND_RESOLUTION = 240
+
+
+def best_smoothing(quantities: pd.Series, try_flat_start: pd.Series) -> pd.DataFrame:
+    """Per series: the Holt-Winters weights with the least one-step squared error, and the model they give."""
+
+    def fit(rows: pd.Series) -> dict:
+        # Some candidates diverge on a very long series; they simply lose.
+        with np.errstate(over="ignore", invalid="ignore"):
+            return _search_weights(np.stack(rows).astype(float), try_flat_start[rows.index[0]])
+
+    return _by_shape(quantities, [quantities.map(len), try_flat_start], fit)
+
+
+def best_bent_line(steps: pd.Series, quantities: pd.Series) -> pd.DataFrame:
+    """Per series: a line with the bends that pay for themselves, a yearly season and an 80% margin."""
+
+    def fit(rows: pd.Series) -> dict:
+        return _fit_bent_lines(steps[rows.index[0]], np.stack(rows).astype(float))
+
+    return _by_shape(quantities, [steps.map(np.ndarray.tobytes)], fit)
+
+
+def _by_shape(quantities: pd.Series, shape: list[pd.Series], fit) -> pd.DataFrame:
+    """Series of one shape are fitted together, as a matrix."""
+    parts = [pd.DataFrame(fit(rows), index=rows.index) for _, rows in quantities.groupby(shape)]
+    return pd.concat(parts).sort_index()
+
+
+def _search_weights(values: np.ndarray, try_flat_start: bool) -> dict:
+    def best_of(candidates: np.ndarray) -> np.ndarray:
+        return np.take_along_axis(candidates, _smooth(values, candidates)[0].argmin(1)[:, None, None], 1)
+
+    grid = np.array(list(itertools.product(*WEIGHT_GRID, (1.0, 0.0) if try_flat_start else (1.0,))))
+    moves = np.array(list(itertools.product((0, -1, 1), (0, -1, 1), (0, -1, 1), (0,))))
+    best = best_of(np.broadcast_to(grid, (len(values), *grid.shape)))
+    for step in REFINING_STEPS:
+        best = best_of((best + step * moves).clip(0, 1).round(6))
+
+    one_step = np.empty_like(values)
+    sse, level, trend, coming = (result[..., 0] for result in _smooth(values, best, one_step))
+    alpha, beta, gamma, _ = best[:, 0].T
+    state = {"level": level, "trend": trend, "coming": list(coming.T), "one_step": list(one_step)}
+    return {"alpha": alpha, "beta": beta, "gamma": gamma, "sse": sse, **state}
+
+
+def _smooth(values: np.ndarray, candidates: np.ndarray, one_step: np.ndarray | None = None) -> tuple:
+    """Run every series under each of its candidates: three weights and a factor for the starting trend."""
+    alpha, beta, gamma, start_trend = np.moveaxis(candidates, 2, 0)
+    first_year, second_year = (values[:, at : at + 12].mean(1, keepdims=True) for at in (0, 12))
+    sse = np.zeros(alpha.shape)
+    level, trend = first_year + sse, start_trend * (second_year - first_year) / 12
+    seasonals = (values[:, :12] - first_year).T[:, :, None] + sse
+    for month, actual in enumerate(values.T):
+        expected = level + trend + seasonals[month % 12]
+        error = actual[:, None] - expected
+        sse += error * error
+        level += trend + alpha * error
+        trend += alpha * beta * error
+        seasonals[month % 12] += gamma * error
+        if one_step is not None:
+            one_step[:, month] = expected[:, 0]
+    return np.nan_to_num(sse, nan=np.inf), level, trend, np.roll(seasonals, -values.shape[1], axis=0)
+
+
+def _fit_bent_lines(steps: np.ndarray, values: np.ndarray) -> dict:
+    months = len(steps)
+    # Effects are coded so that they add up to zero. A season cannot be told from a trend within two years.
+    coding = np.eye(12)[:, :11] - np.eye(12)[:, 11:] if months >= 24 else np.zeros((12, 0))
+    straight = np.column_stack([np.ones(months), steps, coding[steps % 12]])
+    places = steps[MIN_SPAN : max(months - MIN_SPAN, 0) : -(-months // BEND_RESOLUTION)]
+    hinges = np.maximum(steps - places[:, None], 0.0)
+
+    solve = np.linalg.pinv(straight).T
+    free_values, free_hinges = (part - part @ solve @ straight.T for part in (values, hinges))
+    sizes = _choose_bends(free_values, free_hinges, places, 1e-12 * (values * values).sum(1))
+    coefficients = (values - sizes @ hinges) @ solve
+    errors = np.abs(free_values - sizes @ free_hinges)
+    return {
+        "intercept": coefficients[:, 0],
+        "slope": coefficients[:, 1],
+        "bend_steps": [places[row != 0] for row in sizes],
+        "bend_sizes": [row[row != 0] for row in sizes],
+        "effects": list(coefficients[:, 2:] @ coding.T),
+        "margin": np.quantile(errors, 0.8, axis=1, method="higher") + 1e-12 * np.abs(values).max(1),
+    }
+
+
+def _choose_bends(
+    values: np.ndarray, hinges: np.ndarray, places: np.ndarray, noise_floor: np.ndarray
+) -> np.ndarray:
+    """Each series' change of slope at each place; mostly 0.
+
+    Bends are added one at a time, and after each addition all of them are moved to their best place given
+    the others. The number of bends with the best information criterion is kept.
+    """
+    overlap, pull = hinges @ hinges.T, values @ hinges.T
+    overlap += np.diag(1e-9 + 1e-12 * overlap.diagonal())
+
+    def solve_for(chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(overlap[chosen[:, :, None], chosen[:, None, :]], targets)
+
+    def best_addition(chosen: np.ndarray) -> np.ndarray:
+        explained = solve_for(chosen, overlap[chosen])
+        pull_left = pull - (explained * np.take_along_axis(pull, chosen, 1)[:, :, None]).sum(1)
+        gain = pull_left**2 / np.maximum(overlap.diagonal() - (explained * overlap[chosen]).sum(1), 1e-9)
+        too_close = (np.abs(places[chosen][:, :, None] - places) < MIN_SPAN).any(1)
+        return np.where(too_close, -1, gain).argmax(1)
+
+    def criterion(sizes: np.ndarray, bends: int) -> np.ndarray:
+        sse = ((values - sizes @ hinges) ** 2).sum(1) + noise_floor + 1e-300
+        return values.shape[1] * np.log(sse) + BEND_PENALTY * bends * np.log(values.shape[1])
+
+    best, chosen = np.zeros_like(pull), np.empty((len(values), 0), int)
+    best_score = criterion(best, 0)
+    for bends in range(1, min(MAX_BENDS, -(-len(places) // (2 * MIN_SPAN - 1))) + 1):
+        chosen = np.column_stack([chosen, best_addition(chosen)])
+        for moved in list(range(bends)) * (4 if bends > 1 else 0):
+            chosen[:, moved] = best_addition(np.delete(chosen, moved, 1))
+        sizes = np.zeros_like(pull)
+        fitted = solve_for(chosen, np.take_along_axis(pull, chosen, 1)[:, :, None])
+        np.put_along_axis(sizes, chosen, fitted[:, :, 0], 1)
+        score = criterion(sizes, bends)
+        best, best_score = np.where((score < best_score)[:, None], sizes, best), np.minimum(score, best_score)
+    return best
