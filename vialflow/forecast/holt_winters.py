@@ -69,11 +69,12 @@ def fit(series: DataFrame, weights: Weights = Weights()) -> DataFrame:
         F.expr(f"aggregate(slice(quantities, {start}, 12), 0D, (so_far, qty) -> so_far + qty) / 12")
         for start in (1, 13)
     )
+    january_first = _turned("slice(quantities, 1, 12)", "1 - month(first_month)")
     start = {
         **{name: F.lit(float(weight)) for name, weight in weights._asdict().items()},
         "last_month": F.add_months("first_month", -1),
         "trend": (second_year - F.col("level")) / 12,
-        "seasonals": F.expr("transform(slice(quantities, 1, 12), qty -> qty - level)"),
+        "seasonals": F.expr(f"transform({january_first}, qty -> qty - level)"),
     }
     return advance(series.withColumn("level", first_year).withColumns(start))
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.defaults import MIN_MONTHS, MIN_ORDERS
@@ -11,20 +11,21 @@ from vialflow.functions.months import month_start, months_apart
 from vialflow.functions.numbers import or_zero
 
 
-def demand_series(monthly: DataFrame, through: date | None = None, min_months: int = MIN_MONTHS) -> DataFrame:
+def demand_series(
+    monthly: DataFrame, through: date | None = None, min_months: int = MIN_MONTHS, **more: Column
+) -> DataFrame:
     """``first_month`` and the gap-free ``quantities`` of each medicine that has ``min_months`` of them.
 
-    A series ends with the medicine's last month, or with the month of ``through`` if that is given. Any
-    other figure in ``monthly`` is summed over the series.
+    A series ends with the medicine's last month, or with the month of ``through`` if that is given.
+    ``more`` names further aggregates over its months.
     """
-    others = monthly.drop("medicine_name", "month_start", "total_qty").columns
     return (
         fill_calendar(monthly, through)
         .groupBy("medicine_name")
         .agg(
             F.min("month_start").alias("first_month"),
             F.expr("sort_array(collect_list(struct(month_start, total_qty))).total_qty AS quantities"),
-            *(F.sum(figure).alias(figure) for figure in others),
+            *(figure.alias(name) for name, figure in more.items()),
         )
         .where(f"size(quantities) >= {min_months}")
     )

@@ -12,6 +12,8 @@ from vialflow.functions.spike_rule import is_spike, spike_threshold, threshold_o
 from vialflow.operators.lookup import Lookup
 
 MIN_CITY_MONTHS = 12
+# The month number under which undated orders are grouped. No factor applies to it.
+_UNDATED = 0
 
 
 def sized_orders(orders: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def spiking_city_months(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 def season_verdicts(orders: DataFrame, factors: DataFrame) -> DataFrame:
     """The orders that are spikes before or after division by their seasonal factor, and which of the two."""
-    orders = sized_orders(orders).withColumn("month_no", or_zero(F.month("order_date")))
+    orders = sized_orders(orders).withColumn("month_no", F.coalesce(F.month("order_date"), F.lit(_UNDATED)))
     raw, adjusted = is_spike("order_qty", "raw_threshold"), is_spike("adjusted_qty", "adjusted_threshold")
     verdict = F.when(raw & adjusted, "unexplained").when(raw, "seasonal").otherwise("hidden")
     return (
@@ -111,7 +113,7 @@ def _seasonal_thresholds(orders: DataFrame, factors: DataFrame) -> DataFrame:
             F.var_pop("order_qty").alias("variance"),
             F.max("order_qty").alias("largest"),
         )
-        .join(factors, ["medicine_name", "month_no"], "left")
+        .join(factors.where(F.col("month_no") != _UNDATED), ["medicine_name", "month_no"], "left")
         .fillna({"factor": 1.0})
         .transform(with_threshold, "raw_threshold", "1")
         .transform(with_threshold, "adjusted_threshold", "factor")

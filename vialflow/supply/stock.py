@@ -113,7 +113,10 @@ def projected_waste(orders: DataFrame, as_of: date) -> DataFrame:
 def cover(orders: DataFrame, as_of: date) -> DataFrame:
     """Each medicine's unexpired stock, its forecast for the next year, and the month it runs out in."""
     usable = total("distributor_stock", in_distributor_stock() & (F.col("expiry_date") > as_of))
-    series = demand_series(monthly_demand(orders, usable_stock=usable), through=last_whole_month(as_of))
+    # Summed before the series is cut, since stock on orders dated after it counts too.
+    all_usable = F.sum("usable").over(Window.partitionBy("medicine_name"))
+    monthly = monthly_demand(orders, usable=usable).withColumn("usable", all_usable)
+    series = demand_series(monthly, through=last_whole_month(as_of), usable_stock=F.max("usable"))
     needed = F.sum("forecast_qty").over(month_by_month())
     return (
         trend_season.forecast(series, 12)
