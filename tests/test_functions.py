@@ -2,6 +2,7 @@
 
 import csv
 import math
+import statistics
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from vialflow.functions import coordinates, stages, text
-from vialflow.functions.csv_text import split_fields, unquote
+from vialflow.functions.csv_text import split_fields, unescape
 from vialflow.functions.features import supply_features
 from vialflow.functions.months import last_whole_month, shift_month
 from vialflow.functions.parsing import parse_date, parse_number
@@ -36,7 +37,7 @@ def test_dates_are_valid_iso_days(spark):
 def test_csv_lines_split_as_the_standard_library_splits_them(spark):
     good = ["a,b", ",", '"a,b","",c', '"say ""hi""", x ,', '""""', '"' + 'x""' * 50_000 + '",' + "y," * 50_000]
     bad = ['a"b', '"a', '"a"b', ' "a"', '"a" ,b', '"""']
-    fields = apply(spark, lambda line: F.transform(split_fields(line), unquote), ["", *good, *bad])
+    fields = apply(spark, lambda line: F.transform(split_fields(line), unescape), ["", *good, *bad])
     assert fields == [[""], *csv.reader(good), *[None] * len(bad)]
 
 
@@ -87,10 +88,12 @@ def test_tiles_stay_on_the_map(spark):
     assert apply(spark, lambda value: coordinates.tile_y(value, F.lit(3)), degrees, "double") == [7, 7, 4, 4, 0]
 
 
-def test_moments_lose_nothing_to_a_large_mean(spark):
-    table = spark.createDataFrame([(-(10**17) + offset,) for offset in (1, 2, 4)], "value bigint")
+@pytest.mark.parametrize("values", [[-(10**17) + offset for offset in (1, 2, 4)], [9 * 10**18, 0, 0, 5]])
+def test_moments_hold_for_very_large_values(spark, values):
+    table = spark.createDataFrame([(value,) for value in values], "value bigint")
     sums = table.agg(*(F.sum(term).alias(name) for name, term in moment_terms("value").items()))
-    assert tuple(sums.select(*mean_and_deviation()).first()) == pytest.approx((-1e17, math.sqrt(7 / 3)))
+    expected = statistics.mean(values), statistics.stdev(values)
+    assert tuple(sums.select(mean_and_deviation()).first()[0]) == pytest.approx(expected)
 
 
 def test_month_arithmetic():

@@ -42,6 +42,14 @@ def demand_history(orders: DataFrame, cutoff: date) -> DataFrame:
     return monthly_demand(orders.where(F.col("order_date") <= cutoff)).drop("order_count")
 
 
+def in_name_ranges(monthly: DataFrame) -> DataFrame:
+    """Bring each medicine's months together by ranges of names, in place of the usual hash of the name.
+
+    Later steps per medicine need no further shuffle, and neither does storing their result sorted by name.
+    """
+    return monthly.repartitionByRange("medicine_name")
+
+
 def fill_calendar(monthly: DataFrame, through: date | None = None) -> DataFrame:
     """``monthly`` with a row of zeros for every month that a medicine skips.
 
@@ -102,12 +110,13 @@ def month_totals(orders: DataFrame) -> DataFrame:
 
 
 def on_shared_months(monthly: DataFrame) -> DataFrame:
-    """One row per medicine: the ``months`` in which any medicine has demand, and its own ``quantities``."""
+    """Per medicine, ``in_name_ranges``: the ``months`` in which any has demand, and its ``quantities``."""
     monthly = materialize(monthly.select("medicine_name", "month_start", "total_qty"))
     all_months = monthly.agg(F.sort_array(F.collect_set("month_start"))).scalar()
     own_or_zero = "map_zip_with(map_from_arrays(months, months), own, (month, same, qty) -> coalesce(qty, 0))"
     return (
-        monthly.groupBy("medicine_name")
+        in_name_ranges(monthly)
+        .groupBy("medicine_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", "total_qty"))).alias("own"))
         .withColumn("months", all_months)
         .selectExpr("medicine_name", "months", f"map_values({own_or_zero}) AS quantities")

@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.demand.monthly import dated_orders
+from vialflow.demand.monthly import dated_orders, monthly_demand
 from vialflow.forecast import trend_season
 from vialflow.forecast.series import demand_series, future_months
 from vialflow.functions.numbers import total
+from vialflow.operators.lookup import Lookup
 from vialflow.sources.workspace import materialize
 
 
 def distributor_forecasts(orders: DataFrame, horizon: int) -> DataFrame:
     """Each distributor city's share of a medicine's last twelve months, and that share of its forecast."""
-    by_city = materialize(
-        dated_orders(orders)
-        .groupBy("medicine_name", "month_start", "distributor_loc")
-        .agg(total("order_qty").alias("total_qty"))
-    )
-    monthly = by_city.groupBy("medicine_name", "month_start").agg(F.sum("total_qty").alias("total_qty"))
-    shared = _recent_shares(by_city).join(trend_season.fit(demand_series(monthly)), "medicine_name")
-    return future_months(shared, horizon).select(
+    models = materialize(trend_season.fit(demand_series(monthly_demand(orders))))
+    return future_months(_recent_shares(orders, models).join(models, "medicine_name"), horizon).select(
         "medicine_name",
         "distributor_loc",
         "month_start",
@@ -28,13 +23,15 @@ def distributor_forecasts(orders: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _recent_shares(by_city: DataFrame) -> DataFrame:
-    last_months = by_city.groupBy("medicine_name").agg(F.max("month_start").alias("last_month"))
+def _recent_shares(orders: DataFrame, series: DataFrame) -> DataFrame:
+    last_year = series.selectExpr("medicine_name", "add_months(first_month, size(quantities) - 12) AS since")
+    distributed = dated_orders(orders).where("distributor_loc IS NOT NULL")
     recent = (
-        by_city.join(last_months, "medicine_name")
-        .where("distributor_loc IS NOT NULL AND month_start > add_months(last_month, -12)")
+        Lookup.of(last_year)
+        .join(distributed, ["medicine_name"], spread_by=["row_id"], how="inner")
+        .where("order_date >= since")
         .groupBy("medicine_name", "distributor_loc")
-        .agg(F.sum("total_qty").alias("city_qty"))
+        .agg(total("order_qty").alias("city_qty"))
         .where("city_qty > 0")
     )
     totals = recent.groupBy("medicine_name").agg(F.sum("city_qty").alias("recent_qty"))

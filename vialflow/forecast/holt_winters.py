@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vialflow.defaults import HORIZON
 from vialflow.demand.monthly import monthly_demand
-from vialflow.forecast import searches
+from vialflow.forecast import kernels
 from vialflow.forecast.series import demand_series
 from vialflow.functions.months import last_whole_month, months_apart, shift_month
 from vialflow.operators.columns import compute_once
@@ -39,44 +39,16 @@ class Weights(NamedTuple):
     gamma: float = 0.2
 
 
-def _turned(twelve: str, places: str) -> str:
-    return f"slice(flatten(array_repeat({twelve}, 2)), pmod({places}, 12) + 1, 12)"
-
-
-# While months are folded in, the seasonals are kept turned so that the next month's comes first.
-_ERROR = "(qty - at.level - at.trend - at.coming[0])"
-_FOLD = f"""
-aggregate(
-    quantities,
-    named_struct('level', level, 'trend', trend, 'coming', {_turned("seasonals", "month(last_month)")}),
-    (at, qty) -> named_struct(
-        'level', at.level + at.trend + alpha * {_ERROR},
-        'trend', at.trend + alpha * beta * {_ERROR},
-        'coming', concat(slice(at.coming, 2, 11), array(at.coming[0] + gamma * {_ERROR}))
-    )
-)"""
+def fit(series: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """Add the model that ``weights`` give."""
+    constants = {name: F.lit(float(weight)) for name, weight in weights._asdict().items()}
+    return advance(_started(series).withColumns(constants))
 
 
 def advance(models: DataFrame) -> DataFrame:
     """Run each model over its ``quantities``, which are those of the months after its ``last_month``."""
-    last_month = F.expr("add_months(last_month, size(quantities))")
-    return _with_state(models, F.expr(_FOLD), last_month).drop("state")
-
-
-def fit(series: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """Add the model that ``weights`` give. It starts from the means of the series' first two years."""
-    first_year, second_year = (
-        F.expr(f"aggregate(slice(quantities, {start}, 12), 0D, (so_far, qty) -> so_far + qty) / 12")
-        for start in (1, 13)
-    )
-    january_first = _turned("slice(quantities, 1, 12)", "1 - month(first_month)")
-    start = {
-        **{name: F.lit(float(weight)) for name, weight in weights._asdict().items()},
-        "last_month": F.add_months("first_month", -1),
-        "trend": (second_year - F.col("level")) / 12,
-        "seasonals": F.expr(f"transform({january_first}, qty -> qty - level)"),
-    }
-    return advance(series.withColumn("level", first_year).withColumns(start))
+    smooth = F.pandas_udf(kernels.smoothed_state, kernels.STATE_SCHEMA)
+    return _after_series(models, smooth("quantities", _state(*Weights._fields))).drop("found")
 
 
 def tune(series: DataFrame, try_flat_start: bool = False) -> DataFrame:
@@ -85,19 +57,11 @@ def tune(series: DataFrame, try_flat_start: bool = False) -> DataFrame:
     With ``try_flat_start`` the search also starts without trend. Repeating last year's value is then among
     its candidates, so the result is never worse than that.
     """
-    search = F.pandas_udf(searches.best_smoothing, searches.SMOOTHING_SCHEMA)
-    last_month = F.expr("add_months(first_month, size(quantities) - 1)")
-    tuned = _with_state(series, search("quantities", F.lit(try_flat_start)), last_month)
-    found = {name: F.col(f"state.{name}") for name in (*Weights._fields, "sse", "one_step")}
-    return tuned.withColumns(found).drop("state")
-
-
-def _with_state(table: DataFrame, state: Column, last_month: Column) -> DataFrame:
-    seasonals = F.expr(_turned("state.coming", "-month(last_month)"))
-    advanced = compute_once(table, "state", state).withColumn("last_month", last_month)
-    return advanced.withColumns(
-        {"level": F.col("state.level"), "trend": F.col("state.trend"), "seasonals": seasonals}
-    )
+    search = F.pandas_udf(kernels.tuned_smoothing, kernels.TUNED_SCHEMA)
+    start = _state(F.lit(try_flat_start).alias("try_flat_start"))
+    tuned = _after_series(_started(series), search("quantities", start))
+    found = {name: F.col(f"found.{name}") for name in (*Weights._fields, "sse", "one_step")}
+    return tuned.withColumns(found).drop("found")
 
 
 def estimate() -> Column:
@@ -146,3 +110,37 @@ class ModelStore:
             newcomers = fit(demand_series(history), self.weights)
             models = models.select(*MODEL_TYPES).union(newcomers.select(*MODEL_TYPES))
         self.table.upsert(models)
+
+
+def _started(series: DataFrame) -> DataFrame:
+    """Add the state before the first month, which comes from the means of the first two years."""
+    first_year, second_year = (
+        F.expr(f"aggregate(slice(quantities, {start}, 12), 0D, (so_far, qty) -> so_far + qty) / 12")
+        for start in (1, 13)
+    )
+    january_first = _turned("slice(quantities, 1, 12)", "1 - month(first_month)")
+    return compute_once(series, "level", first_year).withColumns(
+        {
+            "last_month": F.add_months("first_month", -1),
+            "trend": (second_year - F.col("level")) / 12,
+            "seasonals": F.expr(f"transform({january_first}, qty -> qty - level)"),
+        }
+    )
+
+
+def _state(*more: Column | str) -> Column:
+    return F.struct("level", "trend", F.expr(_turned("seasonals", "month(last_month)")).alias("coming"), *more)
+
+
+def _after_series(models: DataFrame, found: Column) -> DataFrame:
+    last_month = F.expr("add_months(last_month, size(quantities))")
+    seasonals = F.expr(_turned("found.coming", "-month(last_month)"))
+    return (
+        compute_once(models, "found", found)
+        .withColumn("last_month", last_month)
+        .withColumns({"level": F.col("found.level"), "trend": F.col("found.trend"), "seasonals": seasonals})
+    )
+
+
+def _turned(twelve: str, places: str) -> str:
+    return f"slice(flatten(array_repeat({twelve}, 2)), pmod({places}, 12) + 1, 12)"

@@ -11,6 +11,11 @@ from vialflow.functions.months import month_start, months_apart
 from vialflow.functions.numbers import or_zero
 
 
+def in_month_order(figure: str) -> Column:
+    """An aggregate: a medicine's monthly values of ``figure`` as an array."""
+    return F.expr(f"sort_array(collect_list(struct(month_start, {figure}))).{figure}")
+
+
 def demand_series(
     monthly: DataFrame, through: date | None = None, min_months: int = MIN_MONTHS, **more: Column
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def demand_series(
         .groupBy("medicine_name")
         .agg(
             F.min("month_start").alias("first_month"),
-            F.expr("sort_array(collect_list(struct(month_start, total_qty))).total_qty AS quantities"),
+            in_month_order("total_qty").alias("quantities"),
             *(figure.alias(name) for name, figure in more.items()),
         )
         .where(f"size(quantities) >= {min_months}")

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted, inner quotes doubled, or holds no quote at all. The quantifiers are possessive,
 # so matching takes linear time and no stack on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^",]*+'
+_LINE = rf'\A(?:(?:"{_IN_QUOTES}"|{_BARE}),)++\z'
+_FIELD_CONTENT = rf'"?+((?<="){_IN_QUOTES}|{_BARE})"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if the line is not well-formed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
+    """The line's fields without their outer quotes, or null if the line is not well-formed."""
+    closed = F.concat(line, F.lit(","))
+    contents = F.regexp_extract_all(closed, F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(closed.rlike(_LINE), contents)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """A field from ``split_fields`` with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -1,5 +1,7 @@
 """Arithmetic with the library's rules for null, zero and values that are not finite."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,4 +25,4 @@ def ratio(numerator: str, divisor: str) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """``value``, with null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.nanvl(F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf)), F.lit(None))

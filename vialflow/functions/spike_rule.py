@@ -33,19 +33,19 @@ def is_spike(value: str, threshold: str = "threshold") -> Column:
 def moment_terms(value: str, copies: str = "1L") -> dict[str, Column]:
     """What ``copies`` of the whole number ``value`` add to a count, a sum and a sum of squares.
 
-    The sums are decimals, so they are exact and can be added up in any order and in any number of steps.
+    All three stay exact, so they can be added up in any order and in any number of steps.
     """
-    exact = f"CAST(`{value}` AS decimal(19, 0))"
     return {
         "n": F.expr(copies),
-        "sum": F.expr(f"CAST({copies} * {exact} AS decimal(38, 0))"),
-        "squares": F.expr(f"{copies} * {exact} * {exact}"),
+        "sum": F.expr(f"{copies} * `{value}`"),
+        "squares": F.expr(f"CAST({copies} * `{value}` AS decimal(19, 0)) * `{value}`"),
     }
 
 
-def mean_and_deviation() -> tuple[Column, Column]:
-    """Mean and sample standard deviation from the columns named by ``moment_terms``."""
-    # Squares are taken about the whole part of the mean while still exact, so no digits cancel later.
-    spread = "double(squares - (sum div n) * (sum + sum % n)) - pow(sum % n, 2) / n"
-    deviation = f"CASE WHEN n > 1 THEN sqrt(greatest({spread}, 0) / (n - 1)) END"
-    return F.expr("try_divide(double(sum), n)"), F.expr(deviation)
+def mean_and_deviation() -> Column:
+    """A struct of ``mean`` and sample ``deviation``, from the columns named by ``moment_terms``."""
+    # The difference is taken while still exact. Terms too large for that are too far apart to cancel.
+    exact = "double(try_multiply(n, squares) - CAST(sum AS decimal(19, 0)) * sum)"
+    spread = f"coalesce({exact}, n * double(squares) - pow(sum, 2))"
+    deviation = f"sqrt(try_divide({spread}, n * (n - 1D)))"
+    return F.expr(f"struct(try_divide(sum, n) AS mean, {deviation} AS deviation)")

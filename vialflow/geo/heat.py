@@ -5,7 +5,7 @@ It counts only if both can be placed: each is in the city list, and has both coo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.coordinates import tile_x, tile_y
@@ -40,8 +40,9 @@ def heat_points(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 def heat_by_place(orders: DataFrame, cities: DataFrame) -> DataFrame:
     """One weight per pair of coordinates, and its ``intensity`` against the heaviest place."""
+    lanes = orders.groupBy(*HEAT_ROLES.values()).agg(*_point_sums())
     places, found = materialize_measured(
-        _summed_points(orders, cities, [])
+        placed_points(lanes, cities, ["points", "weight"])
         .groupBy("latitude", "longitude")
         .agg(
             F.sum("points").alias("point_count"),
@@ -55,9 +56,11 @@ def heat_by_place(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 def heat_tiles(orders: DataFrame, cities: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
     """Each medicine's points summed into web-map tiles, at every zoom level."""
-    zoom = F.col("zoom")
+    zoom, named = F.col("zoom"), orders.where("medicine_name IS NOT NULL")
     return (
-        _summed_points(orders.where("medicine_name IS NOT NULL"), cities, ["medicine_name"])
+        placed_points(named, cities, ["row_id", "medicine_name", "order_qty"])
+        .groupBy("medicine_name", "latitude", "longitude")
+        .agg(*_point_sums())
         .withColumn("zoom", F.explode(F.lit(list(zoom_levels))))
         .groupBy(
             "medicine_name",
@@ -69,11 +72,8 @@ def heat_tiles(orders: DataFrame, cities: DataFrame, zoom_levels: Sequence[int]
     )
 
 
-def _summed_points(orders: DataFrame, cities: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Orders are summed per pair of locations first, so that the city list is joined to the sums only."""
-    pairs = orders.groupBy(*by, *HEAT_ROLES.values())
-    sums = pairs.agg(F.count("*").alias("points"), total("order_qty").alias("weight"))
-    return placed_points(sums, cities, [*by, "points", "weight"])
+def _point_sums() -> list[Column]:
+    return [F.count("*").alias("points"), total("order_qty").alias("weight")]
 
 
 def unplaced_locations(orders: DataFrame, cities: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.functions.csv_text import split_fields, unquote
+from vialflow.functions.csv_text import split_fields, unescape
 from vialflow.ingest.exports import STRICT_DATE_COLUMNS, type_export
 from vialflow.operators.lookup import Lookup
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.schema import CSV_HEADERS, PARSED_RECORD_SCHEMA, RECORD_COLUMNS
 from vialflow.sources.stored_tables import AppendTable
 from vialflow.sources.workspace import materialize
@@ -29,7 +30,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             (F.count("*") - 1).alias("data_lines"),
             F.min_by("line_text", "line_no").alias("header"),
         )
-        .withColumn("names", F.transform(split_fields(F.col("header")), lambda name: F.trim(unquote(name))))
+        .withColumn("names", F.transform(split_fields(F.col("header")), lambda name: F.trim(unescape(name))))
         .withColumn("absent", F.array_except(known, "names"))
         .withColumn("positions", F.transform(known, lambda name: F.array_position("names", name).cast("int")))
         .withColumns({"column_count": F.array_size("names"), "status": status})
@@ -71,7 +72,7 @@ class OrderLoader:
         pending = Lookup.of(self._pending_files(lines))
         if not pending.row_count:
             return
-        new_lines = pending.join(lines, ["file_id"], spread_by=["line_no"], how="inner")
+        new_lines = pending.join(on_all_cores(lines), ["file_id"], spread_by=["line_no"], how="inner")
         judged = materialize(_judge_lines(new_lines.where("line_no > start_after")))
         self.orders.append(_typed_records(judged.where("reason IS NULL")), version)
         self.quarantine.append(judged.where("reason IS NOT NULL"), version)
@@ -114,7 +115,8 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed_records(lines: DataFrame) -> DataFrame:
-    picks = (f"get(fields, positions[{at}] - 1) AS {column}" for at, column in enumerate(RECORD_COLUMNS))
-    picked = lines.selectExpr("file_id", "line_no", *picks)
-    texts = {name: F.when(~picked[name].isin("", '""'), unquote(picked[name])) for name in RECORD_COLUMNS}
-    return type_export(picked.withColumns(texts))
+    texts = (
+        unescape(F.expr(f"nullif(get(fields, positions[{at}] - 1), '')")).alias(column)
+        for at, column in enumerate(RECORD_COLUMNS)
+    )
+    return type_export(lines.select("file_id", "line_no", *texts))

@@ -10,4 +10,4 @@ def compute_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     After ``withColumn``, Spark may copy the expression into every later filter and lambda that uses the
     column. Exploding an array of one element gives the same rows, and nothing is copied across that.
     """
-    return table.withColumn(name, F.explode_outer(F.array(value)))
+    return table.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

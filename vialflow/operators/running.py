@@ -20,7 +20,7 @@ def running_totals(
     ranged = table.repartitionByRange(*group_by, *order_by).withColumn("slice_no", F.spark_partition_id())
     sliced, slices = materialize_measured(ranged, first=F.min("slice_no"), last=F.max("slice_no"))
     so_far = (
-        Window.partitionBy("slice_no", *group_by)
+        Window.partitionBy(*group_by, "slice_no")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.defaults import AS_OF, OVERSTOCK_ABOVE, UNDERSTOCK_BELOW
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.orders import entries
 from vialflow.orders.location_ids import LocationRegister, location_dimension
 from vialflow.orders.versions import OrderBook
@@ -50,7 +51,7 @@ def order_record_build(
     """Turn entered orders into full order records, and write these as a table and as CSV."""
     folder = output_folder(spark, output_dir, "order-records")
     built = entries.build_records(
-        read_table(spark, data_dir, "order_entries"),
+        on_all_cores(read_table(spark, data_dir, "order_entries")),
         read_table(spark, data_dir, "medicines"),
         read_table(spark, data_dir, "seasonal_factors"),
         as_of,

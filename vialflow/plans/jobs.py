@@ -7,21 +7,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.defaults import HORIZON
+from vialflow.defaults import HORIZON, MIN_ORDERS
 from vialflow.demand import dashboard
-from vialflow.demand.monthly import demand_changes, demand_history, monthly_demand
+from vialflow.demand.monthly import demand_changes, demand_history, in_name_ranges, monthly_demand
 from vialflow.expiry.evaluation import prediction_error, regression_metrics
 from vialflow.expiry.forest import PREDICTION, ShelfLifeModel
 from vialflow.expiry.inputs import LABEL, labelled
 from vialflow.forecast import bent_trend, holt_winters
-from vialflow.forecast.series import demand_series, manifest, timeline
+from vialflow.forecast.series import demand_series, in_month_order, manifest, timeline
 from vialflow.functions.features import FEATURE_HEADERS, supply_features
 from vialflow.geo.heat import heat_points
 from vialflow.ingest.exports import require_valid_dates, type_export
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.orders.location_ids import with_location_ids
 from vialflow.schema import CSV_HEADERS, NUMBER_COLUMNS, RECORD_COLUMNS, require_columns
 from vialflow.sources.csv_files import with_standard_names
-from vialflow.sources.sinks import publish, publish_by_medicine, publish_csv
+from vialflow.sources.sinks import publish, publish_by_medicine, publish_csv, publish_ranged
 from vialflow.sources.workspace import materialize
 from vialflow.spikes.detection import spiking_orders
 
@@ -52,7 +53,7 @@ def publish_features(export: DataFrame, output_dir: str, strict: bool = False) -
     require_columns(export, EXPORT_COLUMNS, "the feature table")
     if strict:
         require_valid_dates(export)
-    typed = type_export(with_location_ids(export.select(*EXPORT_COLUMNS), "export_id"))
+    typed = type_export(with_location_ids(on_all_cores(export.select(*EXPORT_COLUMNS)), "export_id"))
     table = typed.withColumns(supply_features()).fillna(0, subset=list(NUMBER_COLUMNS))
     features = publish(table, output_dir, "features")
     headers = {**CSV_HEADERS, **FEATURE_HEADERS, **ID_HEADERS}
@@ -72,10 +73,10 @@ def publish_demand_forecast(orders: DataFrame, output_dir: str, date_column: str
     Demand is counted in the month of ``date_column``. Estimates end 365 days after ``as_of``.
     """
     require_columns(orders, ("medicine_name", "order_qty", date_column), "the demand forecast")
-    fitted = bent_trend.fit_on_shared_months(monthly_demand(orders, date_column))
-    models = publish(fitted, output_dir, "demand_models")
+    models = materialize(bent_trend.fit_on_shared_months(monthly_demand(orders, date_column)))
+    publish_ranged(models, output_dir, "demand_models")
     estimates = bent_trend.estimates(models).where(F.col("month_start") <= as_of + timedelta(days=365))
-    return publish_by_medicine(estimates, output_dir, "demand_forecast", "month_start")
+    return publish_ranged(estimates, output_dir, "demand_forecast", "month_start")
 
 
 def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -89,14 +90,13 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
     medicines = materialize(manifest(orders))
     ready = medicines.where("status = 'ready'")
 
-    series = demand_series(monthly_demand(dated)).join(ready, "medicine_name", "semi")
-    tuned = materialize(holt_winters.tune(series, try_flat_start=True))
-    models = publish_by_medicine(tuned.select(*holt_winters.MODEL_TYPES, "sse"), output_dir, "spike_models")
-    spiking = spiking_orders(dated, among=ready)
+    spiking = materialize(spiking_orders(dated, among=ready))
     spikes = publish_by_medicine(spiking, output_dir, "spike_orders", "order_date", "row_id")
-    history = publish_by_medicine(_smoothed_history(tuned, spikes), output_dir, "spike_history", "month_start")
+    models = materialize(holt_winters.tune(_series_with_spikes(dated, spikes), try_flat_start=True))
+    publish_ranged(models.select(*holt_winters.MODEL_TYPES, "sse"), output_dir, "spike_models")
+    history = publish_ranged(_smoothed_history(models), output_dir, "spike_history", "month_start")
     ahead = holt_winters.forecast(models, horizon).withColumnRenamed("forecast_qty", "model_qty")
-    forecast = publish_by_medicine(ahead, output_dir, "spike_forecast", "month_start")
+    forecast = publish_ranged(ahead, output_dir, "spike_forecast", "month_start")
 
     tables = ("spike_models", "spike_history", "spike_forecast", "spike_orders")
     paths = {f"{name}_path": F.when(F.col("status") == "ready", f"{output_dir}/{name}") for name in tables}
@@ -105,17 +105,23 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
     return history.unionByName(future, allowMissingColumns=True)
 
 
-def _smoothed_history(tuned: DataFrame, spikes: DataFrame) -> DataFrame:
-    months = timeline(tuned, 0).selectExpr(
-        "medicine_name", "month_start", "kind", "actual_qty", "one_step[step] AS model_qty"
-    )
-    return months.join(monthly_demand(spikes), ["medicine_name", "month_start"], "left").selectExpr(
+def _series_with_spikes(orders: DataFrame, spikes: DataFrame) -> DataFrame:
+    """The series that are ready to be fitted, with the number of spike orders in each of their months."""
+    cell = ["medicine_name", "month_start"]
+    spikes_per_month = monthly_demand(spikes).selectExpr(*cell, "order_count AS spike_orders")
+    monthly = in_name_ranges(monthly_demand(orders).join(spikes_per_month, cell, "left").fillna(0))
+    series = demand_series(monthly, orders=F.sum("order_count"), spikes=in_month_order("spike_orders"))
+    return series.where(F.col("orders") >= MIN_ORDERS)
+
+
+def _smoothed_history(models: DataFrame) -> DataFrame:
+    return timeline(models, 0).selectExpr(
         "medicine_name",
         "month_start",
         "kind",
         "actual_qty",
-        "coalesce(order_count, 0) AS spike_orders",
-        "model_qty",
+        "spikes[step] AS spike_orders",
+        "one_step[step] AS model_qty",
     )
 
 

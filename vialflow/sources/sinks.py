@@ -31,6 +31,11 @@ def publish_by_medicine(table: DataFrame, output_dir: str, name: str, *then_by:
     return publish(table.orderBy("medicine_name", *then_by), output_dir, name)
 
 
+def publish_ranged(table: DataFrame, output_dir: str, name: str, *then_by: str) -> DataFrame:
+    """As ``publish_by_medicine``, for a table that is already partitioned by ranges of medicines."""
+    return publish(table.sortWithinPartitions("medicine_name", *then_by), output_dir, name)
+
+
 def publish_csv(table: DataFrame, output_dir: str, name: str, headers: Mapping[str, str]) -> None:
     """Write the columns listed in ``headers`` as CSV files, each column under its header."""
     labelled = table.select(*headers).toDF(*headers.values())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.spike_rule import highest_normal, mean_and_deviation, moment_terms, threshold_of
+from vialflow.operators.columns import compute_once
 from vialflow.operators.running import running_totals
 from vialflow.sources.workspace import materialize_measured
 from vialflow.spikes.detection import sized_orders
@@ -57,9 +58,9 @@ def _stretches(orders: DataFrame, cuts_per_stretch: int) -> DataFrame:
     """Per stretch: the cuts that hold a spike, highest first, and the highest ``settled`` one, if any."""
     sizes = sized_orders(orders).groupBy("medicine_name", F.col("order_qty").alias("qty")).count()
     cuts = running_totals(sizes, ["medicine_name"], ["qty"], {**moment_terms("qty", "count"), "no": F.lit(1)})
-    mean, deviation = mean_and_deviation()
     return (
-        cuts.withColumns({"mean": mean, "deviation": deviation})
+        compute_once(cuts, "moments", mean_and_deviation())
+        .select("medicine_name", "qty", "n", "no", "moments.*")
         .withColumn("limit", highest_normal(threshold_of(F.col("mean"), F.col("deviation"))))
         .withColumn("has_spike", F.expr("coalesce(qty > limit, false)"))
         .groupBy("medicine_name", F.expr(f"(no - 1) div {cuts_per_stretch}").alias("stretch"))

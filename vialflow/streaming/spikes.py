@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vialflow.defaults import MIN_ORDERS
 from vialflow.functions.spike_rule import is_spike, mean_and_deviation, moment_terms, threshold_of
+from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.running import running_totals
 from vialflow.sources.stored_tables import AppendTable, KeyedTable
@@ -53,7 +54,7 @@ class RunningSpikes(StreamJob):
     def __init__(self, stream: DataFrame, output_dir: str):
         super().__init__(stream, output_dir)
         spike = f"{_ORDER_SCHEMA}, earlier_orders bigint, threshold double"
-        figures = "medicine_name string, n bigint, sum decimal(38, 0), squares decimal(38, 0)"
+        figures = "medicine_name string, n bigint, sum bigint, squares decimal(38, 0)"
         self.spikes = AppendTable(self.spark, f"{output_dir}/running_spikes", spike)
         self.figures = KeyedTable(self.spark, f"{output_dir}/running_figures", figures, ["medicine_name"])
 
@@ -74,13 +75,14 @@ class RunningSpikes(StreamJob):
         rows = orders.unionByName(opening, allowMissingColumns=True)
         amounts = {name: F.coalesce(f"stored_{name}", term) for name, term in terms.items()}
 
-        spikes = (
+        earlier = (
             running_totals(rows, ["medicine_name"], ["received_at", "row_id"], amounts)
             .withColumns({name: F.col(name) - amount for name, amount in amounts.items()})
             .where(F.col("n") >= MIN_ORDERS)
-            .withColumns({"earlier_orders": F.col("n"), "threshold": threshold_of(*mean_and_deviation())})
-            .where(is_spike("order_qty"))
         )
+        threshold = threshold_of(F.col("moments.mean"), F.col("moments.deviation"))
+        judged = compute_once(earlier, "moments", mean_and_deviation()).withColumn("threshold", threshold)
+        spikes = judged.where(is_spike("order_qty")).withColumnRenamed("n", "earlier_orders")
         self.spikes.append(spikes, version=batch_id)
         sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
         self.figures.upsert(rows.groupBy("medicine_name").agg(*sums), version=batch_id)
