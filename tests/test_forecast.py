@@ -153,6 +153,14 @@ def test_demand_forecast_copes_with_a_short_history(spark, tmp_path, months):
     assert all(row.lower_qty <= 50 <= row.upper_qty for row in rows)
 
 
+def test_components_recover_trend_and_season(spark, tmp_path):
+    trend = [1000 + 3 * step - 20 * max(step - 25, 0) for step in range(60)]
+    orders = monthly_orders("A", [trend[step] + PATTERN[step % 12] for step in range(48)], date(2020, 5, 1))
+    rows = sorted(queries.demand_components(spark, write_tables(tmp_path, drug_orders=order_book(orders))).collect())
+    assert [row.trend_qty for row in rows] == pytest.approx(np.array(trend) + np.mean(PATTERN))
+    assert [row.season_qty for row in rows] == pytest.approx(np.array(PATTERN * 5) - np.mean(PATTERN))
+
+
 def test_trend_changes_finds_planted_bends_and_no_others(spark, tmp_path):
     noise = np.random.default_rng(3).normal(0, 25, (5, 60))
     step, season = np.arange(60), np.array(PATTERN * 5)

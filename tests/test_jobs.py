@@ -90,9 +90,9 @@ def test_refresh_resumes_where_it_stopped_and_notices_new_settings(spark, small_
     ran, stop_after = [], {"publish_history"}
 
     def watched(name: str, job):
-        def run(*arguments):
+        def run(*arguments, **settings):
             ran.append(name)
-            job(*arguments)
+            job(*arguments, **settings)
             if name in stop_after:
                 raise KeyboardInterrupt
 

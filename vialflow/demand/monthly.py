@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vialflow.functions.months import month_start, months_apart, shift_month
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import or_zero, total
 from vialflow.operators.ranking import top_per_group
 from vialflow.sources.workspace import materialize, materialize_measured
@@ -26,8 +27,7 @@ def month_by_month() -> WindowSpec:
 
 def dated_orders(orders: DataFrame, date_column: str = "order_date") -> DataFrame:
     """The orders that have a name and a date, with the date's ``month_start``."""
-    known = orders.where(f"medicine_name IS NOT NULL AND `{date_column}` IS NOT NULL")
-    return known.withColumn("month_start", month_start(date_column))
+    return orders.where(known("medicine_name", date_column)).withColumn("month_start", month_start(date_column))
 
 
 def monthly_demand(orders: DataFrame, date_column: str = "order_date", **more: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.features import days_to_sale, shelf_life_days, supply_features, turnover_ratio
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import or_zero
 from vialflow.operators.medians import exact_medians
 from vialflow.schema import require_columns
@@ -41,7 +42,7 @@ def with_label(orders: DataFrame) -> DataFrame:
 def labelled(orders: DataFrame) -> DataFrame:
     """The orders that have both dates, with their label."""
     require_label_columns(orders)
-    return with_label(orders.where("order_date IS NOT NULL AND expiry_date IS NOT NULL"))
+    return with_label(orders.where(known("order_date", "expiry_date")))
 
 
 def is_held_out() -> Column:

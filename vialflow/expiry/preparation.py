@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.functions.numbers import or_zero
+from vialflow.functions.numbers import or_zero, total
 from vialflow.functions.text import or_missing
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.medians import exact_medians
+from vialflow.operators.parallelism import merge_group
 from vialflow.operators.running import number_rows
 from vialflow.schema import LOCATION_COLUMNS
 
-# An estimated median is off by at most one in this many ranks.
-MEDIAN_ACCURACY = 10_000
+# A KLL sketch of this size places the median within 0.02% of the ranks, 99 times in 100.
+SKETCH_SIZE = 16_384
 
 
 def fill_with_medians(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -24,12 +25,22 @@ def fill_with_medians(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 def estimated_medians(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Per input: its numbers of values and of nulls, and its median from a sketch. No row is shuffled."""
+    sketched = table.groupBy(merge_group()).agg(
+        F.count("*").alias("rows"),
+        *(F.count(name).alias(f"{name}_count") for name in inputs),
+        *(F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in inputs),
+    )
 
     def summary(name: str) -> list[Column]:
-        median = F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias("approx_median")
-        return [F.count(name).alias("value_count"), F.count_if(F.isnull(name)).alias("null_count"), median]
-
-    return _one_row_per_input(table, {name: summary(name) for name in inputs})
+        count = total(f"{name}_count")
+        median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(name, SKETCH_SIZE), F.lit(0.5))
+        return [
+            count.alias("value_count"),
+            (total("rows") - count).alias("null_count"),
+            F.when(count > 0, median).alias("approx_median"),
+        ]
+
+    return _one_row_per_input(sketched, {name: summary(name) for name in inputs})
 
 
 def fit_scaling(table: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -93,7 +93,12 @@ def demand_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Growth is in units per month. A medicine whose trend is straight, or whose history is shorter than two
     years, has no row.
     """
-    return bent_trend.trend_changes(_series(spark, data_dir))
+    return bent_trend.trend_changes(bent_trend.fit_gap_free(_series(spark, data_dir)))
+
+
+def demand_components(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Split each medicine's past and coming monthly demand into trend and season, to show what moves it."""
+    return bent_trend.components(bent_trend.fit_gap_free(_series(spark, data_dir)), horizon)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

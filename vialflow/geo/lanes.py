@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.coordinates import great_circle_km
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import total
 from vialflow.operators.lookup import Lookup
 from vialflow.schema import STAGE_LOCATIONS
@@ -19,7 +20,7 @@ def lane_flows(orders: DataFrame, cities: DataFrame) -> DataFrame:
     ]
     flows = (
         orders.selectExpr("order_qty", f"stack({len(legs)}, {', '.join(legs)}) AS (leg, from_loc, to_loc)")
-        .dropna(subset=["from_loc", "to_loc"])
+        .where(known("from_loc", "to_loc"))
         .groupBy("leg", "from_loc", "to_loc")
         .agg(F.count("*").alias("order_count"), total("order_qty").alias("total_qty"))
     )

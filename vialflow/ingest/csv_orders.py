@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.csv_text import split_fields, unescape
 from vialflow.ingest.exports import STRICT_DATE_COLUMNS, type_export
+from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.parallelism import on_all_cores
 from vialflow.schema import CSV_HEADERS, PARSED_RECORD_SCHEMA, RECORD_COLUMNS
@@ -49,6 +50,14 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def refusal_report(lines: DataFrame) -> DataFrame:
+    """Per file and reason: how many lines a load would set aside, and the first of them."""
+    headers = Lookup.of(file_headers(lines).select("file_id", "header_line", "status", "column_count", "positions"))
+    data_lines = headers.join(lines, ["file_id"], spread_by=["line_no"]).where("line_no > header_line")
+    refused = _judge_lines(data_lines).where("reason IS NOT NULL").groupBy("file_id", "reason")
+    return refused.agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
+
+
 class OrderLoader:
     """The tables that CSV files are loaded into: typed ``orders``, a ``quarantine`` and a log of ``files``.
 
@@ -101,7 +110,7 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
         END"""
     )
     return (
-        lines.withColumn("fields", split_fields(F.col("line_text")))
+        compute_once(lines, "fields", split_fields(F.col("line_text")))
         .withColumn("reason", reason)
         .selectExpr(
             "file_id",

@@ -1,11 +1,20 @@
 """Typing a text export of orders, and reporting what the typing loses."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import total
 from vialflow.functions.parsing import has_date_shape, parse_date, parse_number
-from vialflow.schema import DATE_COLUMNS, NUMBER_COLUMNS, present_columns, require_columns
+from vialflow.schema import (
+    DATE_COLUMNS,
+    EXPORT_COLUMNS,
+    NUMBER_COLUMNS,
+    RECORD_FIELDS,
+    present_columns,
+    require_columns,
+)
 
 STRICT_DATE_COLUMNS = ("order_date", "expiry_date")
 
@@ -27,6 +36,17 @@ def type_export(export: DataFrame) -> DataFrame:
     return export.withColumns({name: typed_value(name, F.col(name).cast("string")) for name in columns})
 
 
+def as_order_book(export: DataFrame, received_on: date) -> DataFrame:
+    """``export`` in the types of the order book. Numbers are rounded to whole ones, halves to even."""
+    require_columns(export, EXPORT_COLUMNS, "the order book")
+    record = (
+        F.rint(column).try_cast(kind).alias(column) if column in NUMBER_COLUMNS else column
+        for column, _, kind in RECORD_FIELDS
+    )
+    received_at = F.lit(received_on).cast("timestamp_ntz").alias("received_at")
+    return type_export(export).select(F.col("export_id").alias("row_id"), *record, received_at)
+
+
 def parse_report(export: DataFrame) -> DataFrame:
     """Per number and date column: how many values are missing, parsed and bad, and the commonest bad one."""
     columns = NUMBER_COLUMNS + DATE_COLUMNS

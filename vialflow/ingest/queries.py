@@ -1,10 +1,15 @@
 """Ingest queries over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vialflow.defaults import AS_OF
 from vialflow.ingest import exports
-from vialflow.ingest.csv_orders import OrderLoader, header_report
+from vialflow.ingest.csv_orders import OrderLoader, header_report, refusal_report
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.sources.csv_files import read_csv_lines, read_export
+from vialflow.sources.sinks import publish
 from vialflow.sources.tables import table_path
 from vialflow.sources.workspace import output_folder
 
@@ -26,6 +31,24 @@ def csv_header_check(spark: SparkSession, data_dir: str, csv_path: str | None =
     return header_report(read_csv_lines(spark, csv_path or table_path(data_dir, "order_csv_lines")))
 
 
+def csv_quarantine_report(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Count, without loading anything, the lines of each CSV file that a load would set aside, by reason."""
+    return refusal_report(read_csv_lines(spark, csv_path or table_path(data_dir, "order_csv_lines")))
+
+
+def order_book_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_path: str | None = None,
+    received_on: date = AS_OF,
+) -> DataFrame:
+    """Make an export the order book of ``output_dir``, which can then be the data folder of the analyses."""
+    export = read_export(spark, export_path or table_path(data_dir, "order_exports"))
+    orders = exports.as_order_book(on_all_cores(export), received_on)
+    return publish(orders, output_folder(spark, output_dir, "order-book"), "drug_orders.parquet")
+
+
 def export_parse_report(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
     """Show how much of each number and date column of an export is lost when bad text becomes null."""
     return exports.parse_report(read_export(spark, export_path or table_path(data_dir, "order_exports")))

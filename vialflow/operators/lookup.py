@@ -10,8 +10,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from vialflow.sources.workspace import materialize, materialize_measured
 
-# Keys are counted in this many hash buckets per shuffle partition, so few share a bucket with a hot one.
-BUCKETS_PER_PARTITION = 64
+# A hot key is cut into pieces smaller than an average partition, since several may land in the same one.
+PIECES_PER_PARTITION = 4
+# Keys are counted by hash bucket. With this many, few keys share a bucket with a hot one and get copied too.
+BUCKETS_PER_PIECE = 16
 # The keys of a stream cannot be counted ahead, so each of them is spread this many ways.
 STREAM_SPREAD = 16
 
@@ -51,7 +53,7 @@ class Lookup:
         match_nulls: bool = False,
     ) -> DataFrame:
         """Add the lookup's other columns to ``facts``, in which ``spread_by`` tells a key's rows apart."""
-        own_keys = [f"lookup_{key}" for key in on]
+        own_keys = [f"_lookup_{key}" for key in on]
         table = self.rows.withColumnsRenamed(dict(zip(on, own_keys)))
         equal = "<=>" if match_nulls else "="
         same_key = " AND ".join(f"`{key}` {equal} `{own}`" for key, own in zip(on, own_keys))
@@ -59,34 +61,34 @@ class Lookup:
             return facts.join(F.broadcast(table), F.expr(same_key), how).drop(*own_keys)
 
         with_ways = _spread_evenly if facts.isStreaming else _spread_hot_keys(facts, on)
-        salted = with_ways(facts, on).withColumn("salt", F.pmod(F.hash(*spread_by), F.col("ways")))
-        copied = with_ways(table, own_keys).withColumn("copy_no", F.expr("explode(sequence(0, ways - 1))"))
-        same_salt = F.expr(f"{same_key} AND salt = copy_no")
-        return salted.join(copied.hint("merge"), same_salt, how).drop(*own_keys, "ways", "salt", "copy_no")
+        salted = with_ways(facts, on).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_ways")))
+        copied = with_ways(table, own_keys).withColumn("_copy", F.expr("explode(sequence(0, _ways - 1))"))
+        same_salt = F.expr(f"{same_key} AND _salt = _copy")
+        return salted.join(copied.hint("merge"), same_salt, how).drop(*own_keys, "_ways", "_salt", "_copy")
 
 
-def _spread_evenly(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return table.withColumn("ways", F.lit(STREAM_SPREAD))
+def _spread_evenly(table: DataFrame, _keys: Sequence[str]) -> DataFrame:
+    return table.withColumn("_ways", F.lit(STREAM_SPREAD))
 
 
 def _spread_hot_keys(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
-    """Count the keys of ``facts``; the result adds ``ways``, the partitions that a row's key needs."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Count the keys of ``facts``; the result adds ``_ways``, the number of pieces for a row's key."""
+    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     key_types = [facts.schema[key].dataType for key in on]
 
     def bucket(keys: Sequence[str]) -> Column:
         values = [F.col(key).cast(kind) for key, kind in zip(keys, key_types)]
-        return F.pmod(F.xxhash64(*values), F.lit(partitions * BUCKETS_PER_PARTITION))
+        return F.pmod(F.xxhash64(*values), F.lit(pieces * BUCKETS_PER_PIECE)).alias("_bucket")
 
-    loads, total = materialize_measured(facts.groupBy(bucket(on).alias("bucket")).count(), n=F.sum("count"))
-    fair_share = max((total["n"] or 0) / partitions, 1.0)
-    needs = loads.select("bucket", F.ceil(F.col("count") / fair_share).cast("int").alias("ways"))
-    # Fewer buckets than there are partitions can each hold more than a partition's fair share.
-    hot = F.broadcast(materialize(needs.where("ways > 1")))
+    loads, total = materialize_measured(facts.groupBy(bucket(on)).count(), rows=F.sum("count"))
+    piece_size = max((total["rows"] or 0) / pieces, 1.0)
+    needs = loads.select("_bucket", F.ceil(F.col("count") / piece_size).cast("int").alias("_ways"))
+    # Fewer buckets than there are pieces can each hold more than a piece, which bounds this broadcast.
+    hot = F.broadcast(needs.where("_ways > 1"))
 
     def with_ways(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        joined = table.withColumn("bucket", bucket(keys)).join(hot, "bucket", "left")
-        return joined.drop("bucket").fillna({"ways": 1})
+        joined = table.select("*", bucket(keys)).join(hot, "_bucket", "left")
+        return joined.drop("_bucket").fillna({"_ways": 1})
 
     return with_ways
 

@@ -1,9 +1,32 @@
-"""Giving costly per-row work to every core."""
+"""Keeping all cores busy."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Sketches from the scan's tasks are merged in this many groups first, so no task has to merge them all.
+MERGE_GROUPS = 256
+
+Result = TypeVar("Result")
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """A freshly read table, spread over the cores if it has fewer splits than those. Large ones never do."""
+    """A freshly read table, spread over the cores if it has too few splits for them. Large ones never do."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
+def merge_group() -> Column:
+    """An extra grouping key that turns the merge of large sketches into two levels."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

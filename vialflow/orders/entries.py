@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vialflow.defaults import OVERSTOCK_ABOVE, UNDERSTOCK_BELOW
 from vialflow.functions import stages
+from vialflow.functions.nulls import known
 from vialflow.operators.lookup import Lookup
 from vialflow.schema import RECORD_COLUMNS
 
@@ -29,7 +30,7 @@ def with_seasonal_quantity(entries: DataFrame, factors: DataFrame) -> DataFrame:
 def with_batch_number(entries: DataFrame) -> DataFrame:
     """Add the first ``batch_number`` proposed for the medicine and expiry date, and who proposed it."""
     first_proposals = (
-        entries.dropna(subset=[*BATCH_KEY, "batch_no"])
+        entries.where(known(*BATCH_KEY, "batch_no"))
         .groupBy(*BATCH_KEY)
         .agg(
             _prefixed("B-", F.min_by("batch_no", "entry_id")).alias("batch_number"),
@@ -55,9 +56,8 @@ def with_stage_columns(entries: DataFrame, as_of: date) -> DataFrame:
 def lifecycle(entries: DataFrame, as_of: date) -> DataFrame:
     """Where each entry stands on ``as_of``. A sale follows its order by a day at least, if one has passed."""
     next_day = F.greatest("sale_date", F.date_add("order_date", 1))
-    sale_date = F.when(F.col("order_date") >= as_of, F.col("order_date")).when(
-        F.isnotnull("order_date") & F.isnotnull("sale_date"), next_day
-    )
+    sale_date = F.when(F.col("order_date") >= as_of, F.col("order_date"))
+    sale_date = sale_date.when(known("order_date", "sale_date"), next_day)
     return with_stage_columns(entries, as_of).select(
         "entry_id",
         "stage_location",

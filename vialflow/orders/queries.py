@@ -8,6 +8,7 @@ from vialflow.defaults import AS_OF, OVERSTOCK_ABOVE, UNDERSTOCK_BELOW
 from vialflow.operators.parallelism import on_all_cores
 from vialflow.orders import entries
 from vialflow.orders.location_ids import LocationRegister, location_dimension
+from vialflow.orders.medicine_ids import medicine_dimension
 from vialflow.orders.versions import OrderBook
 from vialflow.schema import CSV_HEADERS
 from vialflow.sources.sinks import publish, publish_csv
@@ -61,6 +62,11 @@ def order_record_build(
     return records
 
 
+def medicine_id_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the entered medicines by first appearance, as the start of a catalog."""
+    return medicine_dimension(read_table(spark, data_dir, "order_entries"))
+
+
 def location_id_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the supplier, manufacturer, distributor and retailer locations by first appearance."""
     return location_dimension(read_orders(spark, data_dir), "row_id").selectExpr(

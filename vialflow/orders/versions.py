@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import total
 from vialflow.operators.ranking import top_per_group
 from vialflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
@@ -111,7 +112,7 @@ class VersionedTotals:
         self.totals.upsert(touched, removed=F.col("order_count") == 0, version=version)
 
     def _weighted(self, orders: DataFrame, sign: int) -> DataFrame:
-        grouped = orders.dropna(subset=self.groups)
+        grouped = orders.where(known(*self.groups))
         return grouped.selectExpr(*self.groups, f"{sign} AS orders", f"{sign} * order_qty AS units")
 
     def _summed(self, weighted: DataFrame) -> DataFrame:

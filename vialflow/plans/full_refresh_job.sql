@@ -1,9 +1,11 @@
 WITH orders AS (
     SELECT medicine_name, retailer_loc, distributor_loc,
         CASE WHEN regexp_full_match(trim(order_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              AND trim(order_date, ' ') >= '0001' THEN TRY_CAST(trim(order_date, ' ') AS DATE) END AS ordered,
+              AND trim(order_date, ' ') >= '0001'
+            THEN TRY_CAST(trim(order_date, ' ') AS DATE) END AS ordered,
         CASE WHEN regexp_full_match(trim(expiry_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              AND trim(expiry_date, ' ') >= '0001' THEN TRY_CAST(trim(expiry_date, ' ') AS DATE) END AS expires
+              AND trim(expiry_date, ' ') >= '0001'
+            THEN TRY_CAST(trim(expiry_date, ' ') AS DATE) END AS expires
     FROM order_exports
 ), places AS (
     SELECT city FROM cities WHERE NOT isnan(latitude) AND NOT isnan(longitude)

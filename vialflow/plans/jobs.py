@@ -18,16 +18,14 @@ from vialflow.forecast.series import demand_series, in_month_order, manifest, ti
 from vialflow.functions.features import FEATURE_HEADERS, supply_features
 from vialflow.geo.heat import heat_points
 from vialflow.ingest.exports import require_valid_dates, type_export
-from vialflow.operators.parallelism import on_all_cores
+from vialflow.operators.parallelism import on_all_cores, side_by_side
 from vialflow.orders.location_ids import with_location_ids
-from vialflow.schema import CSV_HEADERS, NUMBER_COLUMNS, RECORD_COLUMNS, require_columns
+from vialflow.schema import CSV_HEADERS, EXPORT_COLUMNS, NUMBER_COLUMNS, require_columns
 from vialflow.sources.csv_files import with_standard_names
 from vialflow.sources.sinks import publish, publish_by_medicine, publish_csv, publish_ranged
 from vialflow.sources.workspace import materialize
 from vialflow.spikes.detection import spiking_orders
 
-EXPORT_COLUMNS = ("export_id", *RECORD_COLUMNS)
-
 # CSV headers of the location ids and of the shelf-life predictions.
 ID_HEADERS = {
     "rms_id": "RMS ID",
@@ -74,9 +72,13 @@ def publish_demand_forecast(orders: DataFrame, output_dir: str, date_column: str
     """
     require_columns(orders, ("medicine_name", "order_qty", date_column), "the demand forecast")
     models = materialize(bent_trend.fit_on_shared_months(monthly_demand(orders, date_column)))
-    publish_ranged(models, output_dir, "demand_models")
     estimates = bent_trend.estimates(models).where(F.col("month_start") <= as_of + timedelta(days=365))
-    return publish_ranged(estimates, output_dir, "demand_forecast", "month_start")
+    forecast, _ = side_by_side(
+        orders.sparkSession,
+        lambda: publish_ranged(estimates, output_dir, "demand_forecast", "month_start"),
+        lambda: publish_ranged(models, output_dir, "demand_models"),
+    )
+    return forecast
 
 
 def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -86,17 +88,17 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
     ``spike_manifest``, which tells for every medicine where its outputs are or why it was skipped.
     Returns history and forecast together.
     """
-    dated = orders.where("order_date IS NOT NULL")
-    medicines = materialize(manifest(orders))
-    ready = medicines.where("status = 'ready'")
-
-    spiking = materialize(spiking_orders(dated, among=ready))
-    spikes = publish_by_medicine(spiking, output_dir, "spike_orders", "order_date", "row_id")
+    dated, medicines = orders.where("order_date IS NOT NULL"), materialize(manifest(orders))
+    spikes = materialize(spiking_orders(dated, among=medicines.where("status = 'ready'")))
     models = materialize(holt_winters.tune(_series_with_spikes(dated, spikes), try_flat_start=True))
-    publish_ranged(models.select(*holt_winters.MODEL_TYPES, "sse"), output_dir, "spike_models")
-    history = publish_ranged(_smoothed_history(models), output_dir, "spike_history", "month_start")
     ahead = holt_winters.forecast(models, horizon).withColumnRenamed("forecast_qty", "model_qty")
-    forecast = publish_ranged(ahead, output_dir, "spike_forecast", "month_start")
+    history, forecast, *_ = side_by_side(
+        orders.sparkSession,
+        lambda: publish_ranged(_smoothed_history(models), output_dir, "spike_history", "month_start"),
+        lambda: publish_ranged(ahead, output_dir, "spike_forecast", "month_start"),
+        lambda: publish_ranged(models.select(*holt_winters.MODEL_TYPES, "sse"), output_dir, "spike_models"),
+        lambda: publish_by_medicine(spikes, output_dir, "spike_orders", "order_date", "row_id"),
+    )
 
     tables = ("spike_models", "spike_history", "spike_forecast", "spike_orders")
     paths = {f"{name}_path": F.when(F.col("status") == "ready", f"{output_dir}/{name}") for name in tables}
@@ -128,11 +130,12 @@ def _smoothed_history(models: DataFrame) -> DataFrame:
 def publish_expiry_predictions(orders: DataFrame, output_dir: str) -> DataFrame:
     """Train and save ``shelf_life_model``; write ``expiry_predictions``, as CSV too, and ``expiry_metrics``."""
     model = ShelfLifeModel.train(orders)
-    model.save(output_dir)
-    scored = model.predict(labelled(orders)).select(
+    scored = model.predict(on_all_cores(labelled(orders))).select(
         "row_id", "order_date", "expiry_date", LABEL, PREDICTION, prediction_error().alias("prediction_error")
     )
-    predictions = publish(scored, output_dir, "expiry_predictions")
+    predictions, _ = side_by_side(
+        orders.sparkSession, lambda: publish(scored, output_dir, "expiry_predictions"), lambda: model.save(output_dir)
+    )
     publish_csv(predictions, output_dir, "expiry_predictions_csv", PREDICTION_HEADERS)
     publish(predictions.agg(*regression_metrics()), output_dir, "expiry_metrics")
     return predictions
@@ -146,8 +149,12 @@ def publish_heat_points(orders: DataFrame, cities: DataFrame, output_dir: str) -
 def publish_dashboard(orders: DataFrame, output_dir: str) -> DataFrame:
     """Write ``medicine_names``, ``order_history``, ``monthly_change`` and ``key_figures``."""
     demand = materialize(dashboard.demand_with_undated(orders))
-    publish_by_medicine(dashboard.sorted_names(demand), output_dir, "medicine_names")
-    publish_by_medicine(dashboard.order_history(orders), output_dir, "order_history", "order_date", "row_id")
-    changes = demand_changes(demand.where("month_start IS NOT NULL"))
-    publish_by_medicine(changes, output_dir, "monthly_change", "month_start")
-    return publish_by_medicine(dashboard.key_figures(demand), output_dir, "key_figures")
+    history, changes = dashboard.order_history(orders), demand_changes(demand.where("month_start IS NOT NULL"))
+    key_figures, *_ = side_by_side(
+        orders.sparkSession,
+        lambda: publish_by_medicine(dashboard.key_figures(demand), output_dir, "key_figures"),
+        lambda: publish_by_medicine(dashboard.sorted_names(demand), output_dir, "medicine_names"),
+        lambda: publish_by_medicine(history, output_dir, "order_history", "order_date", "row_id"),
+        lambda: publish_by_medicine(changes, output_dir, "monthly_change", "month_start"),
+    )
+    return key_figures

@@ -1,57 +1,93 @@
 """All publishing jobs in order, from the raw export on, resuming where an earlier run stopped."""
 
 import hashlib
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.plans import jobs
-from vialflow.schema import require_columns
+from vialflow.schema import EXPORT_COLUMNS, require_columns
 from vialflow.sources.csv_files import CITY_HEADERS, read_cities, read_export
 from vialflow.sources.files import describe_files, is_finished, read_note, write_note
 
-RUN_NOTE = "_FINISHED_RUN"
+log = logging.getLogger(__name__)
+
+# The jobs, each under the name of its folder, with its main table.
+MAIN_TABLES = {
+    "features": "features",
+    "history": "historical_demand",
+    "forecast": "demand_models",
+    "spikes": "spike_models",
+    "expiry": "expiry_predictions",
+    "heat": "heat_points",
+    "dashboard": "key_figures",
+}
 
 
 def refresh(
     spark: SparkSession, export_path: str, cities_path: str, output_dir: str, as_of: date, cutoff: date
 ) -> DataFrame:
-    """Run every job into its own folder of ``output_dir``, and count the rows of each one's main output.
+    """Run every unfinished job into its folder of ``output_dir``, and count the rows of the main tables.
 
-    After its last write a job leaves a note that names the run: the input files and both dates. A job with
-    the note of this same run is skipped. Any other job has its note blanked first and is done again.
+    A job is finished only for the input files and dates that it ran with; others make it run again.
     """
-    export, cities = read_export(spark, export_path), read_cities(spark, cities_path)
-    require_columns(export, jobs.EXPORT_COLUMNS, "the refresh")
+    cities = read_cities(spark, cities_path)
     require_columns(cities, CITY_HEADERS, "the city list")
     inputs = [describe_files(spark, export_path), describe_files(spark, cities_path), as_of, cutoff]
-    run = hashlib.sha256(repr(inputs).encode()).hexdigest()
-
-    def ensure(job: str, output: str, publish: Callable[[str], DataFrame]) -> DataFrame:
-        folder = f"{output_dir}/{job}"
-        note, table = f"{folder}/{RUN_NOTE}", f"{folder}/{output}"
-        if read_note(spark, note) != run or not is_finished(spark, table):
-            write_note(spark, note, "")
-            publish(folder)
-            write_note(spark, note, run)
-        return spark.read.parquet(table)
-
-    features = ensure("features", "features", lambda folder: jobs.publish_features(export, folder))
-    orders = features.withColumnRenamed("export_id", "row_id")
-    later_jobs = (
-        ("history", "historical_demand", lambda to: jobs.publish_history(orders, to, cutoff)),
-        ("forecast", "demand_models", lambda to: jobs.publish_demand_forecast(orders, to, "expiry_date", as_of)),
-        ("spikes", "spike_models", lambda to: jobs.publish_spike_analysis(orders, to)),
-        ("expiry", "expiry_predictions", lambda to: jobs.publish_expiry_predictions(orders, to)),
-        ("heat", "heat_points", lambda to: jobs.publish_heat_points(orders, cities, to)),
-        ("dashboard", "key_figures", lambda to: jobs.publish_dashboard(orders, to)),
-    )
-    outputs = {"features": features} | {output: ensure(job, output, task) for job, output, task in later_jobs}
+    run = _Run(spark, output_dir, hashlib.sha256(repr(inputs).encode()).hexdigest())
+
+    if not run.has_finished("features"):
+        export = read_export(spark, export_path)
+        require_columns(export, EXPORT_COLUMNS, "the refresh")
+        run.carry_out("features", partial(jobs.publish_features, export))
+
+    orders = run.main_table("features").withColumnRenamed("export_id", "row_id")
+    later_jobs = {
+        "history": partial(jobs.publish_history, orders, cutoff=cutoff),
+        "forecast": partial(jobs.publish_demand_forecast, orders, date_column="expiry_date", as_of=as_of),
+        "spikes": partial(jobs.publish_spike_analysis, orders),
+        "expiry": partial(jobs.publish_expiry_predictions, orders),
+        "heat": partial(jobs.publish_heat_points, orders, cities),
+        "dashboard": partial(jobs.publish_dashboard, orders),
+    }
+    for job, publish in later_jobs.items():
+        if not run.has_finished(job):
+            run.carry_out(job, publish)
+
     counts = (
-        table.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-        for name, table in outputs.items()
+        run.main_table(job).agg(F.lit(table).alias("output_name"), F.count("*").alias("row_count"))
+        for job, table in MAIN_TABLES.items()
     )
     return reduce(DataFrame.union, counts)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """A job blanks a note in its folder before its first write, and signs it after its last."""
+
+    spark: SparkSession
+    output_dir: str
+    signature: str
+
+    def has_finished(self, job: str) -> bool:
+        return read_note(self.spark, self._note(job)) == self.signature and is_finished(self.spark, self._table(job))
+
+    def carry_out(self, job: str, publish: Callable[[str], DataFrame]) -> None:
+        log.info("running the %s job", job)
+        write_note(self.spark, self._note(job), "")
+        publish(f"{self.output_dir}/{job}")
+        write_note(self.spark, self._note(job), self.signature)
+
+    def main_table(self, job: str) -> DataFrame:
+        return self.spark.read.parquet(self._table(job))
+
+    def _table(self, job: str) -> str:
+        return f"{self.output_dir}/{job}/{MAIN_TABLES[job]}"
+
+    def _note(self, job: str) -> str:
+        return f"{self.output_dir}/{job}/_FINISHED_RUN"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vialflow.defaults import MAX_SHELF_LIFE, MIN_SHELF_LIFE
 from vialflow.functions import stages
 from vialflow.functions.features import shelf_life_days
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import total
 from vialflow.operators.lookup import Lookup
 from vialflow.schema import RECORD_COLUMNS
@@ -40,7 +41,7 @@ def batch_conflicts(orders: DataFrame) -> DataFrame:
     """The pairs of medicine and expiry date that go by more than one batch number."""
     batch = ["medicine_name", "expiry_date"]
     return (
-        orders.dropna(subset=[*batch, "batch_number"])
+        orders.where(known(*batch, "batch_number"))
         .groupBy(*batch, "batch_number")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("orders"))
         .groupBy(*batch)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.features import days_to_sale, lead_time, supply_features
+from vialflow.functions.nulls import known
 from vialflow.functions.numbers import or_zero, total
 from vialflow.functions.stages import at_stage, known_stage
+from vialflow.operators.parallelism import merge_group
 from vialflow.schema import STAGE_LOCATIONS
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -22,7 +24,7 @@ def scorecard(orders: DataFrame) -> DataFrame:
     """The supply-chain features summarised per medicine and order year."""
     features = supply_features()
     return (
-        orders.where("medicine_name IS NOT NULL AND order_date IS NOT NULL")
+        orders.where(known("medicine_name", "order_date"))
         .groupBy("medicine_name", F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("order_count"),
@@ -40,7 +42,7 @@ def batch_positions(orders: DataFrame) -> DataFrame:
     batch = ["medicine_name", "expiry_date", "batch_number"]
     retail_cities = F.sort_array(F.collect_set(F.when(at_stage("Ret"), F.col("retailer_loc"))))
     return (
-        orders.dropna(subset=batch)
+        orders.where(known(*batch))
         .groupBy(*batch)
         .agg(
             *(total("order_qty", at_stage(stage)).alias(f"{stage.lower()}_qty") for stage in STAGE_LOCATIONS),
@@ -77,7 +79,7 @@ def lead_times_by_lane(orders: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of the lead time from each distributor to retailer."""
     lane = ["distributor_loc", "retailer_loc"]
     return (
-        orders.dropna(subset=lane)
+        orders.where(known(*lane))
         .groupBy(*lane, lead_time().alias("days"))
         .agg(F.count("*").alias("orders"), F.count_if(days_to_sale() >= 0).alias("measured"))
         .groupBy(*lane)
@@ -107,8 +109,8 @@ def estimated_assortment(orders: DataFrame) -> DataFrame:
     sketches = (F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS).alias(name) for name, key in counted.items())
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in counted)
     return (
-        orders.dropna(subset=["retailer_loc", "order_date", "medicine_name", "expiry_date"])
-        .groupBy("retailer_loc", F.year("order_date").alias("year"))
+        orders.where(known("retailer_loc", "order_date", "medicine_name", "expiry_date"))
+        .groupBy("retailer_loc", F.year("order_date").alias("year"), merge_group())
         .agg(F.count("*").alias("orders"), *sketches)
         .withColumn("period_label", F.expr("explode(array(string(year), 'all'))"))
         .groupBy("retailer_loc", "period_label")
