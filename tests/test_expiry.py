@@ -190,8 +190,8 @@ def test_saved_scaling_applies_to_new_orders(spark, tmp_path):
     assert [row.order_qty_z for row in scaled] == pytest.approx([-1.2247, 0, 1.2247], abs=1e-4)
     assert {row.stock_turnover_rate_z for row in scaled} == {0}
 
-    saved = spark.read.parquet(f"{tmp_path}/input_scaling").where("input_name = 'order_qty'")
-    new = frame(spark, "drug_orders", [{"order_qty": 4}]).select(*preparation.standard_scores(saved))
+    saved = spark.read.parquet(f"{tmp_path}/input_scaling")
+    new = frame(spark, "drug_orders", [{"order_qty": 4}]).select(*preparation.standard_scores(saved, ["order_qty"]))
     assert new.first().order_qty_z == pytest.approx(2.4495, abs=1e-4)
 
 

@@ -162,13 +162,15 @@ def test_components_recover_trend_and_season(spark, tmp_path):
 
 
 def test_trend_changes_finds_planted_bends_and_no_others(spark, tmp_path):
-    noise = np.random.default_rng(3).normal(0, 25, (5, 60))
+    noise = np.random.default_rng(3).normal(0, 25, (7, 60))
     step, season = np.arange(60), np.array(PATTERN * 5)
     shapes = {
         "straight": 2000 + 10 * step + season,
         "growing season": (500 + 20 * step) * (1 + 0.3 * np.sin(step * math.pi / 6)),
         "bulk order": 2000 + season + 5000 * (step == 40),
         "takes off": 2000 + 5 * step + 40 * np.maximum(step - 30, 0) + season,
+        "with bulk order": 2000 + 5 * step + 40 * np.maximum(step - 30, 0) + season + 20_000 * (step == 20),
+        "with growing season": (1000 + 60 * np.maximum(step - 21, 0)) * (1 - 0.4 * np.sin(step * math.pi / 6)),
         "rises and falls": 2000 + 50 * np.maximum(step - 18, 0) - 90 * np.maximum(step - 41, 0) + season,
     }
     orders = [monthly_orders(name, shape + jitter) for (name, shape), jitter in zip(shapes.items(), noise)]
@@ -176,6 +178,7 @@ def test_trend_changes_finds_planted_bends_and_no_others(spark, tmp_path):
     found = sorted(queries.demand_trend_changes(spark, data_dir).collect())
 
     planted = [("rises and falls", 18, 0, 50), ("rises and falls", 41, 50, -40), ("takes off", 30, 5, 45)]
+    planted += [("with bulk order", 30, 5, 45), ("with growing season", 21, 0, 60)]
     assert [row.medicine_name for row in found] == [name for name, *_ in planted]
     for row, (_, at, before, after) in zip(found, planted):
         assert abs((row.change_month - shift_month(date(2020, 1, 1), at)).days) <= 31

@@ -17,7 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, save its result if asked to, and show the first rows."""
     options = vars(_parser().parse_args(arguments))
     query, save_in, rows = options.pop("query"), options.pop("save_in"), options.pop("rows")
-    result = query(build_session(options.pop("master")), **options)
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
+    result = query(spark, **options)
     if save_in:
         result = publish(result, save_in, query.__name__)
     result.show(rows, truncate=40)
@@ -35,9 +36,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save-in", metavar="FOLDER", help="write the result as Parquet into FOLDER/QUERY")
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
         command.add_argument("--master", help="the Spark master, unless spark-submit has set one")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default

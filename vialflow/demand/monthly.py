@@ -1,7 +1,8 @@
 """Demand per medicine and month, and the tables that are read off it.
 
 Orders are summed before they are shuffled. From then on a medicine has one row per month at most, however
-many orders it has, so windows and arrays over a medicine's months are bounded by the calendar.
+many orders it has, so windows and arrays over a medicine's months are bounded by the calendar, as are the
+tables with one row per month that are broadcast here.
 """
 
 import re
@@ -18,6 +19,8 @@ from vialflow.operators.ranking import top_per_group
 from vialflow.sources.workspace import materialize, materialize_measured
 
 OTHER_MEDICINES = "other_medicines"
+# A bulk month tops all comparable months by this many of the series' mean month-to-month changes.
+BULK_SWINGS = 3
 
 
 def month_by_month() -> WindowSpec:
@@ -90,6 +93,19 @@ def calendar_changes(monthly: DataFrame) -> DataFrame:
     return fill_calendar(monthly).withColumns(changes)
 
 
+def without_bulk_months(monthly: DataFrame) -> DataFrame:
+    """The gap-free series, a lone bulk month cut down to its neighbours in time and in season."""
+    comparable = F.greatest(*(F.lag("total_qty", months).over(month_by_month()) for months in (-12, -1, 1, 12)))
+    usual_swing = F.avg("swing").over(Window.partitionBy("medicine_name"))
+    is_bulk = F.col("total_qty") > F.col("comparable") + BULK_SWINGS * usual_swing
+    return (
+        fill_calendar(monthly)
+        .withColumns({"comparable": comparable, "swing": F.abs(change_against(1))})
+        .withColumn("total_qty", F.when(is_bulk, F.col("comparable")).otherwise(F.col("total_qty")))
+        .select(*monthly.columns)
+    )
+
+
 def month_totals(orders: DataFrame) -> DataFrame:
     """Orders, quantity, stock and sales of all medicines per calendar month, labelled by its last day."""
     months, span = materialize_measured(

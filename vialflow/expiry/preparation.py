@@ -53,12 +53,13 @@ def fit_scaling(table: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return _one_row_per_input(table, {name: summary(name) for name in inputs})
 
 
-def standard_scores(scaling: DataFrame) -> list[Column]:
-    """A column ``<input>_z`` for each row of a fresh or reloaded ``fit_scaling`` table."""
-    return [
-        or_zero(F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation))).alias(f"{name}_z")
+def standard_scores(scaling: DataFrame, inputs: Sequence[str]) -> list[Column]:
+    """A column ``<input>_z`` for each of ``inputs``, from a fresh or reloaded ``fit_scaling`` table."""
+    scores = {
+        name: or_zero(F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation)))
         for name, mean, deviation in scaling.collect()
-    ]
+    }
+    return [scores[name].alias(f"{name}_z") for name in inputs]
 
 
 def _one_row_per_input(table: DataFrame, summaries: dict[str, list[Column]]) -> DataFrame:

@@ -36,7 +36,7 @@ def feature_standardization(spark: SparkSession, data_dir: str, output_dir: str
     table = orders.withColumns(inputs.numeric_inputs(orders))
     folder = output_folder(spark, output_dir, "input-scaling")
     scaling = publish(preparation.fit_scaling(table, _SCALED_INPUTS), folder, "input_scaling")
-    return table.select("row_id", *preparation.standard_scores(scaling))
+    return table.select("row_id", *preparation.standard_scores(scaling, _SCALED_INPUTS))
 
 
 def location_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

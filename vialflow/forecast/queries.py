@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.defaults import CUTOFF, HORIZON
-from vialflow.demand.monthly import monthly_demand
+from vialflow.demand.monthly import monthly_demand, without_bulk_months
 from vialflow.forecast import bent_trend, evaluation, holt_winters, trend_season
 from vialflow.forecast.allocation import distributor_forecasts
 from vialflow.forecast.holt_winters import MODEL_TYPES, ModelStore, Weights
@@ -90,10 +90,11 @@ def distributor_demand_forecast(spark: SparkSession, data_dir: str, horizon: int
 def demand_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months at which a medicine's trend bends, season apart, with the growth before and after.
 
-    Growth is in units per month. A medicine whose trend is straight, or whose history is shorter than two
-    years, has no row.
+    Growth is in units per month. Lone bulk months are left aside, so that they neither fake a bend nor
+    hide one. A medicine whose trend is straight, or whose history is shorter than two years, has no row.
     """
-    return bent_trend.trend_changes(bent_trend.fit_gap_free(_series(spark, data_dir)))
+    series = demand_series(without_bulk_months(monthly_demand(read_orders(spark, data_dir))))
+    return bent_trend.trend_changes(bent_trend.fit_gap_free(series))
 
 
 def demand_components(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:

@@ -48,17 +48,22 @@ class Lookup:
         self,
         facts: DataFrame,
         on: Sequence[str],
-        spread_by: Sequence[str],
+        spread_by: Sequence[str] | None,
         how: str = "left",
         match_nulls: bool = False,
     ) -> DataFrame:
-        """Add the lookup's other columns to ``facts``, in which ``spread_by`` tells a key's rows apart."""
+        """Add the lookup's other columns to ``facts``.
+
+        ``spread_by`` names columns that tell the rows of one key apart; None says that no key repeats.
+        """
         own_keys = [f"_lookup_{key}" for key in on]
         table = self.rows.withColumnsRenamed(dict(zip(on, own_keys)))
         equal = "<=>" if match_nulls else "="
         same_key = " AND ".join(f"`{key}` {equal} `{own}`" for key, own in zip(on, own_keys))
         if self.fits_broadcast:
             return facts.join(F.broadcast(table), F.expr(same_key), how).drop(*own_keys)
+        if spread_by is None:
+            return facts.join(table.hint("merge"), F.expr(same_key), how).drop(*own_keys)
 
         with_ways = _spread_evenly if facts.isStreaming else _spread_hot_keys(facts, on)
         salted = with_ways(facts, on).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_ways")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.nulls import known
 from vialflow.functions.numbers import total
+from vialflow.operators.lookup import Lookup
 from vialflow.operators.ranking import top_per_group
 from vialflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from vialflow.sources.stored_tables import KeyedTable
@@ -28,7 +29,9 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def newer_versions(updates: DataFrame, held: DataFrame) -> DataFrame:
     """The winning updates that are newer than what is ``held``, with that row, if any, as ``replaced``."""
-    replaced = held.select("row_id", F.struct(*held.columns).alias("replaced"))
+    # An outer join would shuffle all that is held. A few updates can be broadcast to narrow it down first.
+    concerned = held.join(updates.select("row_id").distinct(), "row_id", "semi")
+    replaced = concerned.select("row_id", F.struct(*held.columns).alias("replaced"))
     return (
         winning_updates(updates)
         .join(replaced, "row_id", "left")
@@ -99,8 +102,9 @@ class VersionedTotals:
 
         withdrawn = changes.select("replaced.*")
         if originals is not None:
-            first_revised = originals.join(changes.where("replaced IS NULL"), "row_id", "left_semi")
-            withdrawn = withdrawn.unionByName(first_revised, allowMissingColumns=True)
+            first_revisions = Lookup.of(changes.where("replaced IS NULL").select("row_id"))
+            revised = first_revisions.join(originals, ["row_id"], spread_by=None, how="inner")
+            withdrawn = withdrawn.unionByName(revised, allowMissingColumns=True)
         moves = self._summed(self._weighted(changes, 1).union(self._weighted(withdrawn, -1)))
         stored = self.totals.read().toDF(*self.groups, "stored_count", "stored_qty")
         touched = moves.join(stored, self.groups, "left").selectExpr(

@@ -54,17 +54,18 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
-    lines = _with_position(spark.read.text(path, pathGlobFilter="*.csv*"), ["file_path"], "line_no")
+    lines = _with_position(spark.read.text(path), ["file_path"], "line_no")
     return lines.selectExpr("xxhash64(file_path) AS file_id", "int(line_no) AS line_no", "value AS line_text")
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return ".csv" in path.rstrip("/").rpartition("/")[2] or bool(find(spark, path, "*.csv*"))
+    name = path.rstrip("/").rpartition("/")[2].lower()
+    return ".csv" in name or (not name.endswith(".parquet") and bool(find(spark, path, "*.{csv,CSV}*")))
 
 
 def _read_as_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Every field is declared as text. A file whose header differs from the others' stops the read."""
-    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False, "pathGlobFilter": "*.csv*"}
+    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in header])
     return spark.read.options(**options).schema(schema).csv(path)
