@@ -76,8 +76,8 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
     centres, _ = _centres(grouped.withColumn("moved", F.lit(False)))
     while centres:
         nearest = _nearest(_with_spare_centre(profiles, centres))
-        regrouped = grouped.withColumns({"cluster_id": nearest, "moved": nearest != F.col("cluster_id")})
-        next_centres, moved_share = _centres(regrouped)
+        regrouped = grouped.withColumns({"earlier_id": F.col("cluster_id"), "cluster_id": nearest})
+        next_centres, moved_share = _centres(regrouped.withColumn("moved", F.expr("cluster_id != earlier_id")))
         if moved_share <= SETTLED_SHARE and len(next_centres) <= len(centres):
             break
         grouped, centres = profiles.withColumn("cluster_id", nearest), next_centres
@@ -115,5 +115,5 @@ def _squared_distances(centres: Centres) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = F.transform(_squared_distances(centres), lambda gap, at: F.struct(gap, at.alias("cluster_id")))
+    return F.array_min(numbered)["cluster_id"]

@@ -66,8 +66,11 @@ def future_months(series: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def manifest(orders: DataFrame) -> DataFrame:
-    """Every medicine with the extent of its history, and whether it is 'ready' to be forecast or why not."""
+def manifest(orders: DataFrame, **more: Column) -> DataFrame:
+    """Every medicine with the extent of its history, and whether it is 'ready' to be forecast or why not.
+
+    ``more`` names further aggregates over its orders.
+    """
     first_month, last_month = month_start(F.min("order_date")), month_start(F.max("order_date"))
     status = (
         F.when(F.col("order_count") < MIN_ORDERS, "too_few_orders")
@@ -82,6 +85,7 @@ def manifest(orders: DataFrame) -> DataFrame:
             F.count_if(F.isnull("order_date")).alias("undated_orders"),
             first_month.alias("first_month"),
             last_month.alias("last_month"),
+            *(figure.alias(name) for name, figure in more.items()),
         )
         .withColumn("month_count", or_zero(months_apart("first_month", "last_month") + 1))
         .withColumn("status", status)

@@ -22,13 +22,13 @@ def location_dimension(orders: DataFrame, position: str) -> DataFrame:
     return numbered.withColumn("location_id", F.concat_ws("-", "role", "number"))
 
 
-def with_location_ids(orders: DataFrame, position: str) -> DataFrame:
-    """``orders`` with the four ids, each placed right after its location."""
-    ids = Lookup.of(location_dimension(orders, position).select("role", "location_name", "location_id"))
+def with_location_ids(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """``orders``, keyed by ``key``, with the four ids from ``dimension``, each right after its location."""
+    ids = Lookup.of(dimension.select("role", "location_name", "location_id"))
     columns = list(orders.columns)
     for role, (location, id_column) in ROLES.items():
         ids_of_role = ids.part("role", role).renamed(location, id_column)
-        orders = ids_of_role.join(orders, [location], spread_by=[position], match_nulls=True)
+        orders = ids_of_role.join(orders, [location], spread_by=[key], match_nulls=True)
         columns.insert(columns.index(location) + 1, id_column)
     return orders.select(*columns)
 

@@ -16,15 +16,18 @@ from vialflow.expiry.inputs import LABEL, labelled
 from vialflow.forecast import bent_trend, holt_winters
 from vialflow.forecast.series import demand_series, in_month_order, manifest, timeline
 from vialflow.functions.features import FEATURE_HEADERS, supply_features
+from vialflow.functions.nulls import known
+from vialflow.functions.numbers import or_zero
+from vialflow.functions.spike_rule import spike_threshold
 from vialflow.geo.heat import heat_points
 from vialflow.ingest.exports import require_valid_dates, type_export
 from vialflow.operators.parallelism import on_all_cores, side_by_side
-from vialflow.orders.location_ids import with_location_ids
+from vialflow.orders.location_ids import location_dimension, with_location_ids
 from vialflow.schema import CSV_HEADERS, EXPORT_COLUMNS, NUMBER_COLUMNS, require_columns
 from vialflow.sources.csv_files import with_standard_names
 from vialflow.sources.sinks import publish, publish_by_medicine, publish_csv, publish_ranged
 from vialflow.sources.workspace import materialize
-from vialflow.spikes.detection import spiking_orders
+from vialflow.spikes.detection import orders_above
 
 # CSV headers of the location ids and of the shelf-life predictions.
 ID_HEADERS = {
@@ -51,7 +54,8 @@ def publish_features(export: DataFrame, output_dir: str, strict: bool = False) -
     require_columns(export, EXPORT_COLUMNS, "the feature table")
     if strict:
         require_valid_dates(export)
-    typed = type_export(with_location_ids(on_all_cores(export.select(*EXPORT_COLUMNS)), "export_id"))
+    orders = on_all_cores(export.select(*EXPORT_COLUMNS))
+    typed = type_export(with_location_ids(orders, location_dimension(export, "export_id"), "export_id"))
     table = typed.withColumns(supply_features()).fillna(0, subset=list(NUMBER_COLUMNS))
     features = publish(table, output_dir, "features")
     headers = {**CSV_HEADERS, **FEATURE_HEADERS, **ID_HEADERS}
@@ -88,9 +92,10 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
     ``spike_manifest``, which tells for every medicine where its outputs are or why it was skipped.
     Returns history and forecast together.
     """
-    dated, medicines = orders.where("order_date IS NOT NULL"), materialize(manifest(orders))
-    spikes = materialize(spiking_orders(dated, among=medicines.where("status = 'ready'")))
-    models = materialize(holt_winters.tune(_series_with_spikes(dated, spikes), try_flat_start=True))
+    is_dated = known("order_date")
+    medicines = materialize(manifest(orders, threshold=spike_threshold(F.when(is_dated, or_zero("order_qty")))))
+    spikes = materialize(orders_above(orders.where(is_dated), medicines.where("status = 'ready'")))
+    models = materialize(holt_winters.tune(_series_with_spikes(orders, spikes), try_flat_start=True))
     ahead = holt_winters.forecast(models, horizon).withColumnRenamed("forecast_qty", "model_qty")
     history, forecast, *_ = side_by_side(
         orders.sparkSession,
@@ -102,7 +107,7 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
 
     tables = ("spike_models", "spike_history", "spike_forecast", "spike_orders")
     paths = {f"{name}_path": F.when(F.col("status") == "ready", f"{output_dir}/{name}") for name in tables}
-    publish(medicines.withColumns(paths), output_dir, "spike_manifest")
+    publish(medicines.drop("threshold").withColumns(paths), output_dir, "spike_manifest")
     future = forecast.drop("horizon").withColumn("kind", F.lit("forecast"))
     return history.unionByName(future, allowMissingColumns=True)
 

@@ -3,7 +3,8 @@
 Removal always takes the largest quantities, so what remains is "all orders up to some quantity": a cut.
 Running totals give the threshold of every possible cut at once. Removing spikes again and again is then a
 walk from the highest cut down to the highest one that holds no spike, and the orders are read only once,
-however many removals it takes.
+however many removals it takes. The walk cannot pass over a cut without spikes, since removing spikes only
+ever lowers the threshold.
 """
 
 from functools import reduce
@@ -46,6 +47,7 @@ def spike_free_baselines(orders: DataFrame, cuts_per_stretch: int = CUTS_PER_STR
         step = walkers.join(stretches, ["medicine_name", "stretch"]).withColumn("walked", F.expr(_WALK))
         step = step.select("medicine_name", "order_count", "walked", "settled")
         if not found["last"]:
+            # Every medicine fits into one stretch, and the lowest stretch always ends a walk.
             return _report([step])
         step, left = materialize_measured(step, walking=F.count_if(F.isnull("settled")))
         steps.append(step)

@@ -34,13 +34,15 @@ def order_thresholds(orders: DataFrame) -> DataFrame:
     )
 
 
-def spiking_orders(orders: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The orders above their medicine's threshold, of all medicines or of those listed in ``among``."""
-    exceeded = order_thresholds(orders).where(is_spike("largest")).select("medicine_name", "threshold")
-    if among is not None:
-        exceeded = exceeded.join(among, "medicine_name", "semi")
+def spiking_orders(orders: DataFrame) -> DataFrame:
+    """The orders above their medicine's threshold."""
+    return orders_above(orders, order_thresholds(orders).where(is_spike("largest")))
+
+
+def orders_above(orders: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The orders above the ``threshold`` that is listed for their medicine, if one is."""
     return (
-        Lookup.of(exceeded)
+        Lookup.of(thresholds.select("medicine_name", "threshold"))
         .join(sized_orders(orders), ["medicine_name"], spread_by=["row_id"], how="inner")
         .where(is_spike("order_qty"))
         .select("row_id", "medicine_name", "order_date", "order_qty", "threshold")

@@ -14,6 +14,7 @@ from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.running import running_totals
 from vialflow.sources.stored_tables import AppendTable, KeyedTable
+from vialflow.sources.workspace import materialize
 from vialflow.spikes.detection import order_thresholds, sized_orders
 from vialflow.streaming.base import StreamJob
 
@@ -68,21 +69,28 @@ class RunningSpikes(StreamJob):
     def _take_in(self, orders: DataFrame, batch_id: int) -> None:
         """Both tables get the batch's number as their version, so a replay starts from the same figures."""
         terms = moment_terms("order_qty")
-        ordered = orders.select("medicine_name").distinct()
-        stored = self.figures.read(before=batch_id).join(ordered, "medicine_name", "semi")
-        # A medicine's figures so far enter as one more row. It has no time, and so sorts before the orders.
-        opening = stored.toDF("medicine_name", *(f"stored_{name}" for name in terms))
-        rows = orders.unionByName(opening, allowMissingColumns=True)
-        amounts = {name: F.coalesce(f"stored_{name}", term) for name, term in terms.items()}
-
-        earlier = (
-            running_totals(rows, ["medicine_name"], ["received_at", "row_id"], amounts)
-            .withColumns({name: F.col(name) - amount for name, amount in amounts.items()})
-            .where(F.col("n") >= MIN_ORDERS)
-        )
-        threshold = threshold_of(F.col("moments.mean"), F.col("moments.deviation"))
-        judged = compute_once(earlier, "moments", mean_and_deviation()).withColumn("threshold", threshold)
-        spikes = judged.where(is_spike("order_qty")).withColumnRenamed("n", "earlier_orders")
-        self.spikes.append(spikes, version=batch_id)
-        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-        self.figures.upsert(rows.groupBy("medicine_name").agg(*sums), version=batch_id)
+        added = orders.groupBy("medicine_name").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        stored = self.figures.read(before=batch_id).toDF("medicine_name", *(f"stored_{name}" for name in terms))
+        medicines = materialize(added.join(stored, "medicine_name", "left"))
+
+        opening = medicines.where("stored_n IS NOT NULL").select(*stored.columns)
+        self.spikes.append(_above_earlier_orders(orders, opening), version=batch_id)
+        sums = (f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in terms)
+        self.figures.upsert(medicines.selectExpr("medicine_name", *sums), version=batch_id)
+
+
+def _above_earlier_orders(orders: DataFrame, opening: DataFrame) -> DataFrame:
+    """A medicine's ``opening`` figures enter as one more row. It has no time, and so sorts before the orders."""
+    rows = orders.unionByName(opening, allowMissingColumns=True)
+    amounts = {name: F.coalesce(f"stored_{name}", term) for name, term in moment_terms("order_qty").items()}
+    earlier = (
+        running_totals(rows, ["medicine_name"], ["received_at", "row_id"], amounts)
+        .withColumns({name: F.col(name) - amount for name, amount in amounts.items()})
+        .where(F.col("n") >= MIN_ORDERS)
+    )
+    return (
+        compute_once(earlier, "moments", mean_and_deviation())
+        .withColumn("threshold", threshold_of(F.col("moments.mean"), F.col("moments.deviation")))
+        .where(is_spike("order_qty"))
+        .withColumnRenamed("n", "earlier_orders")
+    )
