@@ -9,7 +9,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +26,7 @@ from vialflow.functions.numbers import finite_or_null
 from vialflow.functions.text import MISSING
 from vialflow.operators.medians import exact_medians
 from vialflow.schema import LOCATION_COLUMNS, present_columns
-from vialflow.sources.workspace import materialize_measured
+from vialflow.sources.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +77,14 @@ class ShelfLifeModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, kept in the shared folder, and the fitted steps that turn them into vectors."""
+    """Labels and input vectors in the shared folder, with the encoding that made them and their scaling.
+
+    The vectors are kept unscaled: they are sparse until they are centred.
+    """
 
     rows: DataFrame
-    preparation: PipelineModel
+    encoding: PipelineModel
+    scaling: StandardScalerModel
 
     @classmethod
     def of(cls, orders: DataFrame) -> "TrainingSet":
@@ -96,7 +107,10 @@ class TrainingSet:
 
         medians = exact_medians(rows, [f"{name}__raw" for name in NUMERIC_INPUTS])
         labelled_rows = rows.where(f"{LABEL} IS NOT NULL")
-        return cls(labelled_rows, _preparation(medians).fit(labelled_rows))
+        encoding = _encoding(medians).fit(labelled_rows)
+        vectors = materialize(encoding.transform(labelled_rows).select(LABEL, "inputs__assembled"))
+        scaler = StandardScaler(inputCol="inputs__assembled", outputCol="inputs__scaled", withMean=True)
+        return cls(vectors, encoding, scaler.fit(vectors))
 
     def fit(self, max_depth: int = MAX_DEPTH, trees: int = TREES) -> ShelfLifeModel:
         """Grow a forest on the rows."""
@@ -111,15 +125,15 @@ class TrainingSet:
             featureSubsetStrategy="onethird",
             cacheNodeIds=True,
             maxMemoryInMB=128,
-        ).fit(self.preparation.transform(self.rows))
-        return ShelfLifeModel(PipelineModel([*self.preparation.stages, forest]))
+        ).fit(self.scaling.transform(self.rows))
+        return ShelfLifeModel(PipelineModel([*self.encoding.stages, self.scaling, forest]))
 
 
 def _laid_out_for_training(raw: DataFrame) -> DataFrame:
     """Spread the rows evenly over all cores, and put like rows side by side.
 
     A fixed order makes the seeded bootstrap repeatable. And like rows pass through the same nodes, whose
-    counters then stay in the processor's cache, which nearly halves the training time.
+    counters then stay in the processor's cache, which saves over a third of the training time.
     """
     partitions = max(raw.rdd.getNumPartitions(), raw.sparkSession.sparkContext.defaultParallelism)
     size_class, pace_class = (F.floor(2 * F.log2(name)) for name in ("order_qty__raw", "lead_time__raw"))
@@ -138,7 +152,7 @@ def _with_raw_inputs(orders: DataFrame) -> DataFrame:
     return orders.withColumns({f"{name}__raw": value for name, value in inputs.items()})
 
 
-def _preparation(medians: Mapping[str, float]) -> Pipeline:
+def _encoding(medians: Mapping[str, float]) -> Pipeline:
     def named(inputs: Sequence[str], form: str) -> list[str]:
         return [f"{name}__{form}" for name in inputs]
 
@@ -156,6 +170,5 @@ def _preparation(medians: Mapping[str, float]) -> Pipeline:
             ),
             OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
             VectorAssembler(inputCols=named(numbers, "filled") + indicators, outputCol="inputs__assembled"),
-            StandardScaler(inputCol="inputs__assembled", outputCol="inputs__scaled", withMean=True),
         ]
     )
