@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, database, frame, monthly_orders, order_book, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, database, frame, monthly_orders, order_book, write_tables
 from vialflow.catalog import sql_definition
 from vialflow.demand.monthly import monthly_demand
 from vialflow.demand.queries import calendar_demand_series, expiry_month_demand_matrix
@@ -75,7 +75,7 @@ def test_rolling_forward_in_steps_equals_one_run(spark, awkward_dir, tmp_path):
     orders = read_orders(spark, awkward_dir)
     store = holt_winters.ModelStore(spark, str(tmp_path))
     store.open_with(orders, date(2022, 8, 15))
-    assert store.table.read().agg(F.max("last_month")).first()[0] == date(2022, 7, 1)
+    assert store.read().agg(F.max("last_month")).first()[0] == date(2022, 7, 1)
     store.roll_forward(orders.where("order_date < '2024-03-01'"))
     store.roll_forward(orders)
     version = store.table.next_version()
@@ -83,7 +83,7 @@ def test_rolling_forward_in_steps_equals_one_run(spark, awkward_dir, tmp_path):
 
     assert store.table.next_version() == version
     at_once = holt_winters.fit(demand_series(monthly_demand(orders))).select(*holt_winters.MODEL_TYPES)
-    assert_same_rows(store.table.read().collect(), at_once.collect())
+    assert_same_rows(store.read().collect(), at_once.collect())
 
 
 def test_rolling_forward_does_not_need_the_fitted_history(spark, tmp_path):
@@ -92,7 +92,25 @@ def test_rolling_forward_does_not_need_the_fitted_history(spark, tmp_path):
     store.open_with(orders, date(2022, 6, 30))
     store.roll_forward(orders.where("order_date > '2022-06-30'"))
     _, forecast = smooth(range(10, 50), *holt_winters.Weights())
-    assert holt_winters.forecast(store.table.read(), 1).first().forecast_qty == pytest.approx(forecast(1))
+    assert holt_winters.forecast(store.read(), 1).first().forecast_qty == pytest.approx(forecast(1))
+
+
+@pytest.mark.parametrize("far_off", [[], monthly_orders("B", [9], date(2042, 5, 1))], ids=["plain", "far-off order"])
+def test_repeated_runs_equal_one_run_whatever_arrives(spark, tmp_path, far_off):
+    def order(name: str, day: date, quantity: int) -> dict:
+        return {"medicine_name": name, "order_date": day, "order_qty": quantity}
+
+    history = [*monthly_orders("A", (PATTERN * 5)[:58]), *monthly_orders("B", range(54))]
+    arrivals = [
+        [*history, *monthly_orders("Young", PATTERN * 2, date(2022, 11, 1)), *far_off],
+        [order("A", date(2024, 10, 20), 1000), order("Young", date(2024, 10, 20), 70)],
+        [order("A", date(2024, 10, 31), 5), order("A", date(2024, 12, 2), 700), order("B", date(2024, 8, 1), 80)],
+        [order("A", date(2021, 3, 3), 400)],
+    ]
+    for count in range(1, len(arrivals) + 1):
+        data_dir = write_tables(tmp_path / str(count), drug_orders=order_book(*arrivals[:count]))
+        states = queries.holt_winters_roll_forward(spark, data_dir, f"{tmp_path}/states")
+        assert_matches_sql(states, sql_definition(queries.holt_winters_roll_forward), data_dir)
 
 
 def test_a_straight_series_is_continued_without_doubt(spark, awkward_dir):
@@ -161,6 +179,52 @@ def test_components_recover_trend_and_season(spark, tmp_path):
     assert [row.season_qty for row in rows] == pytest.approx(np.array(PATTERN * 5) - np.mean(PATTERN))
 
 
+def test_any_number_of_bends_is_recovered_and_recent_ones_too(spark, tmp_path):
+    planted = {
+        "four": (60, {11: 60, 23: -120, 35: 110, 47: -90}),
+        "six": (120, {15: 50, 32: -80, 50: 70, 66: -90, 85: 100, 103: -60}),
+        "recent": (60, {54: 200}),
+        "long": (300, {101: 30, 202: -45}),
+    }
+    orders, expected = [], []
+    for name, (months, bends) in planted.items():
+        trend = [sum(size * max(step - at, 0) for at, size in bends.items()) for step in range(months)]
+        orders += monthly_orders(name, [5000 + value + PATTERN[step % 12] for step, value in enumerate(trend)])
+        expected += [(name, shift_month(date(2020, 1, 1), at), size) for at, size in bends.items()]
+    found = queries.demand_trend_changes(spark, write_tables(tmp_path, drug_orders=order_book(orders))).collect()
+    assert sorted((*row[:2], round(row.growth_after - row.growth_before, 3)) for row in found) == sorted(expected)
+
+
+def test_components_bend_where_the_trend_changes_and_keep_bulk_months(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    by_month = "OVER (PARTITION BY medicine_name ORDER BY month_start)"
+    curve = F.expr(f"lead(trend_qty) {by_month} - 2 * trend_qty + lag(trend_qty) {by_month}")
+    rows, series = queries.demand_components(spark, data_dir).withColumn("curve", curve).collect(), defaultdict(dict)
+    changes = queries.demand_trend_changes(spark, data_dir).collect()
+    assert changes and {row[:2] for row in rows if abs(row.curve or 0) > 1e-3} == {row[:2] for row in changes}
+    for row in rows:
+        if row.actual_qty is not None:
+            series[row.medicine_name][row.month_start] = row.actual_qty
+    assert series == {name: months for name, months in series_by_medicine(data_dir).items() if len(months) >= 24}
+
+
+@pytest.mark.parametrize("months", [14, 23])
+def test_a_season_is_fitted_within_two_years(spark, tmp_path, months):
+    data_dir = write_tables(tmp_path, drug_orders=order_book(monthly_orders("A", (PATTERN * 2)[:months])))
+    rows = sorted(demand_forecast_job(spark, data_dir, date_column="order_date").collect())
+    assert [row.forecast_qty for row in rows] == pytest.approx((PATTERN * 3)[: months + 12])
+
+
+def test_the_interval_covers_a_held_out_year(spark, data_root):
+    monthly = monthly_demand(read_orders(spark, str(data_root / "sf0.1")))
+    ahead = bent_trend.estimates(bent_trend.fit_on_shared_months(monthly.where("year(month_start) < 2024")))
+    compared = ahead.where("actual_qty IS NULL").join(monthly, ["medicine_name", "month_start"], "left").fillna(0)
+    rows = compared.select("total_qty", "forecast_qty", "lower_qty", "upper_qty").collect()
+    actual, forecast, lower, upper = np.array(rows).T
+    assert ((lower <= actual) & (actual <= upper)).mean() >= 0.7
+    assert (upper - lower).mean() <= 6 * np.abs(actual - forecast).mean()
+
+
 def test_trend_changes_finds_planted_bends_and_no_others(spark, tmp_path):
     noise = np.random.default_rng(3).normal(0, 25, (7, 60))
     step, season = np.arange(60), np.array(PATTERN * 5)

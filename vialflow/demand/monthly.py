@@ -42,7 +42,8 @@ def monthly_demand(orders: DataFrame, date_column: str = "order_date", **more: C
 
 def demand_history(orders: DataFrame, cutoff: date) -> DataFrame:
     """Monthly demand from the orders dated up to ``cutoff``; the scan skips the later ones."""
-    return monthly_demand(orders.where(F.col("order_date") <= cutoff)).drop("order_count")
+    months = monthly_demand(orders.where(F.col("order_date") <= cutoff))
+    return months.select("medicine_name", "month_start", "order_count", "total_qty")
 
 
 def in_name_ranges(monthly: DataFrame) -> DataFrame:
@@ -95,7 +96,10 @@ def calendar_changes(monthly: DataFrame) -> DataFrame:
 
 def without_bulk_months(monthly: DataFrame) -> DataFrame:
     """The gap-free series, a lone bulk month cut down to its neighbours in time and in season."""
-    comparable = F.greatest(*(F.lag("total_qty", months).over(month_by_month()) for months in (-12, -1, 1, 12)))
+    back = {months: F.lag("total_qty", months).over(month_by_month()) for months in (-12, -1, 1, 2, 12)}
+    # The last month has no later one to bear it out, so it may continue the rise of the two before it.
+    following = F.coalesce(back[-1], back[1] + (back[1] - back[2]))
+    comparable = F.greatest(back[12], back[1], following, back[-12])
     usual_swing = F.avg("swing").over(Window.partitionBy("medicine_name"))
     is_bulk = F.col("total_qty") > F.col("comparable") + BULK_SWINGS * usual_swing
     return (

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.defaults import HORIZON
+from vialflow.defaults import HORIZON, MIN_MONTHS
 from vialflow.demand.monthly import monthly_demand
 from vialflow.forecast import kernels
 from vialflow.forecast.series import demand_series
@@ -77,39 +77,69 @@ def forecast(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 class ModelStore:
-    """Saved models that are advanced month by month. A month is read once: later changes to it are not."""
+    """Saved models, each of which is advanced from its own last month.
+
+    That month stays open: its quantity is kept, so that the state can be corrected when more of its orders
+    arrive. A digest of the months before it tells when those have changed too, and the model is fitted anew.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, weights: Weights = Weights()):
-        schema = ", ".join(f"{column} {kind}" for column, kind in MODEL_TYPES.items())
+        columns = {**MODEL_TYPES, "fitted_from": "date", "last_qty": "double", "digest": "bigint"}
+        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
         self.table = KeyedTable(spark, f"{output_dir}/smoothing_states", schema, ["medicine_name"])
         self.weights = weights
 
+    def read(self) -> DataFrame:
+        """The models as they stand."""
+        return self.table.read().select(*MODEL_TYPES)
+
     def open_with(self, orders: DataFrame, cutoff: date) -> None:
         """Save models fitted on the months that have ended by ``cutoff``, unless some are saved already."""
         if not self.table.exists():
             ended = orders.where(F.col("order_date") < shift_month(last_whole_month(cutoff), 1))
-            self.table.replace(fit(demand_series(monthly_demand(ended)), self.weights))
+            self.table.replace(self._fitted(demand_series(monthly_demand(ended))))
 
     def roll_forward(self, orders: DataFrame) -> None:
-        """Advance the saved models with the later months, and fit medicines that now have enough history."""
-        saved = self.table.read()
-        first_unseen = saved.agg(F.unix_date(F.add_months(F.max("last_month"), 1))).first()[0]
-        is_later = "true" if first_unseen is None else f"order_date >= date_from_unix_date({first_unseen})"
-        later = demand_series(monthly_demand(orders.where(is_later)), min_months=1)
-        arrived, found = materialize_measured(
-            later.join(saved, "medicine_name", "left"), all=F.count("*"), saved=F.count("last_month")
+        """Advance the saved models with the later months, and fit medicines that now have enough history.
+
+        ``orders`` are the whole book, or all its orders from some month on.
+        """
+        series = demand_series(monthly_demand(orders), min_months=1).join(self.table.read(), "medicine_name", "left")
+        altered = f"size(quantities) < seen OR digest != {_digest('seen')}"
+        unseen = "concat(array_repeat(0, -seen), slice(quantities, greatest(seen, 0) + 1, size(quantities)))"
+        compared = series.withColumn("seen", months_apart("first_month", "last_month") + 1).selectExpr(
+            "*",
+            f"last_month IS NULL OR (first_month <= fitted_from AND ({altered})) AS from_start",
+            "coalesce(get(quantities, seen - 1) - last_qty, 0) AS revision",
+            f"{unseen} AS unseen",
+            "quantities AS known",
         )
-        if not found["all"]:
-            return
-
-        skipped = F.array_repeat(F.lit(0), months_apart("last_month", "first_month") - 1)
-        continued = arrived.where("last_month IS NOT NULL")
-        models = advance(continued.withColumn("quantities", F.concat(skipped, "quantities")))
-        if found["saved"] < found["all"]:
-            history = monthly_demand(orders).join(arrived.where("last_month IS NULL"), "medicine_name", "semi")
-            newcomers = fit(demand_series(history), self.weights)
-            models = models.select(*MODEL_TYPES).union(newcomers.select(*MODEL_TYPES))
-        self.table.upsert(models)
+        due, found = materialize_measured(
+            compared.where(f"if(from_start, size(quantities) >= {MIN_MONTHS}, revision != 0 OR size(unseen) > 0)"),
+            rows=F.count("*"),
+        )
+        if found["rows"]:
+            continued = advance(_revised(due.where("NOT from_start")).withColumn("quantities", F.col("unseen")))
+            self.table.upsert(self._stored(continued, "known").union(self._fitted(due.where("from_start"))))
+
+    def _fitted(self, series: DataFrame) -> DataFrame:
+        return self._stored(fit(series, self.weights).withColumn("fitted_from", F.col("first_month")), "quantities")
+
+    def _stored(self, models: DataFrame, history: str) -> DataFrame:
+        marks = {"last_qty": F.element_at("quantities", -1), "digest": F.expr(_digest("size(quantities)"))}
+        return models.withColumn("quantities", F.col(history)).withColumns(marks).select(*self.table.schema.names)
+
+
+def _digest(months: str) -> str:
+    """A digest of the first ``months`` but the last, and in any case of those that make the starting state."""
+    return f"xxhash64(first_month, slice(quantities, 1, greatest({months} - 1, {MIN_MONTHS})))"
+
+
+def _revised(models: DataFrame) -> DataFrame:
+    """Each state as it would be had its last month been larger by ``revision``. The update is linear in that."""
+    seasonals = "transform(seasonals, (seasonal, at) -> seasonal + if(at = month(last_month) - 1, gamma * revision, 0))"
+    moves = {"level": "level + alpha * revision", "trend": "trend + alpha * beta * revision", "seasonals": seasonals}
+    return models.withColumns({name: F.expr(value) for name, value in moves.items()})
 
 
 def _started(series: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.defaults import CUTOFF, HORIZON
-from vialflow.demand.monthly import monthly_demand, without_bulk_months
+from vialflow.demand.monthly import monthly_demand
 from vialflow.forecast import bent_trend, evaluation, holt_winters, trend_season
 from vialflow.forecast.allocation import distributor_forecasts
 from vialflow.forecast.holt_winters import MODEL_TYPES, ModelStore, Weights
@@ -51,7 +51,7 @@ def holt_winters_roll_forward(
     store = ModelStore(spark, output_folder(spark, output_dir, "smoothing-states"))
     store.open_with(orders, cutoff)
     store.roll_forward(orders)
-    return store.table.read().selectExpr(
+    return store.read().selectExpr(
         "medicine_name", "last_month", "level AS final_level", "trend AS final_trend", "seasonals"
     )
 
@@ -87,19 +87,26 @@ def distributor_demand_forecast(spark: SparkSession, data_dir: str, horizon: int
     return distributor_forecasts(read_orders(spark, data_dir), horizon)
 
 
-def demand_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_trend_changes(spark: SparkSession, data_dir: str, min_span: int = bent_trend.MIN_SPAN) -> DataFrame:
     """Find the months at which a medicine's trend bends, season apart, with the growth before and after.
 
     Growth is in units per month. Lone bulk months are left aside, so that they neither fake a bend nor
     hide one. A medicine whose trend is straight, or whose history is shorter than two years, has no row.
+    Bends lie at least ``min_span`` months apart, and three months from either end of the history.
     """
-    series = demand_series(without_bulk_months(monthly_demand(read_orders(spark, data_dir))))
-    return bent_trend.trend_changes(bent_trend.fit_gap_free(series))
+    monthly = monthly_demand(read_orders(spark, data_dir))
+    return bent_trend.trend_changes(bent_trend.fit_without_bulk_months(monthly, min_span))
+
 
+def demand_components(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, min_span: int = bent_trend.MIN_SPAN
+) -> DataFrame:
+    """Split each medicine's past and coming monthly demand into trend and season, to show what moves it.
 
-def demand_components(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
-    """Split each medicine's past and coming monthly demand into trend and season, to show what moves it."""
-    return bent_trend.components(bent_trend.fit_gap_free(_series(spark, data_dir)), horizon)
+    The trend is the one whose bends ``demand_trend_changes`` lists.
+    """
+    monthly = monthly_demand(read_orders(spark, data_dir))
+    return bent_trend.components(bent_trend.fit_without_bulk_months(monthly, min_span), horizon)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
