@@ -17,10 +17,10 @@ from tests.helpers import (
 )
 from vialflow.expiry import preparation, queries
 from vialflow.expiry.evaluation import regression_metrics
-from vialflow.expiry.forest import PREDICTION, ShelfLifeModel
+from vialflow.expiry.forest import PREDICTION, ShelfLifeModel, TrainingSet
 from vialflow.expiry.inputs import LABEL
 from vialflow.plans.queries import expiry_prediction_job
-from vialflow.schema import MissingColumnsError
+from vialflow.schema import LOCATION_COLUMNS, MissingColumnsError
 from vialflow.sources.tables import read_orders, read_table
 
 LABELS = """(
@@ -66,6 +66,7 @@ def test_reloaded_model_predicts_as_the_original(spark, trained, small_dir):
     model = ShelfLifeModel.load(str(folder))
     forest = model.pipeline.stages[-1]
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (100, 10, 42)
+    assert forest.getFeatureSubsetStrategy() == "all"
     again = model.predict(read_orders(spark, small_dir)).dropna(subset=LABEL)
     assert dict(again.select("row_id", PREDICTION).collect()) == dict(
         predictions.select("row_id", PREDICTION).collect()
@@ -164,6 +165,13 @@ def test_optional_columns_may_be_absent(spark):
     assert {row[PREDICTION] for row in model.predict(orders.select("manufacturer_loc")).collect()} == {200, 500, 800}
 
 
+def test_very_many_locations_are_all_kept(spark, caplog):
+    places = (f"string(id) AS {column}" for column in LOCATION_COLUMNS)
+    orders = spark.range(5000).selectExpr("DATE '2024-01-01' AS order_date", "DATE '2025-01-01' AS expiry_date", *places)
+    assert TrainingSet.of(orders).scaling.mean.size == 25_000
+    assert "training will be slow" in caplog.text
+
+
 @pytest.mark.parametrize("column", ["order_date", "expiry_date"])
 def test_training_needs_both_dates(spark, small_dir, column):
     with pytest.raises(MissingColumnsError, match=column):

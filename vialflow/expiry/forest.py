@@ -25,8 +25,9 @@ from vialflow.expiry.inputs import LABEL, NUMERIC_INPUTS, numeric_inputs, requir
 from vialflow.functions.numbers import finite_or_null
 from vialflow.functions.text import MISSING
 from vialflow.operators.medians import exact_medians
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.schema import LOCATION_COLUMNS, present_columns
-from vialflow.sources.workspace import materialize, materialize_measured
+from vialflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,9 @@ PREDICTION = "predicted_days_to_expiry"
 TREES = 100
 MAX_DEPTH = 10
 SEED = 42
-# Each location becomes an input that every training row carries. More than this means broken columns.
-MAX_LOCATIONS = 20_000
+INPUTS_PER_SPLIT = "all"
+MEMORY_MB = 256
+MANY_LOCATIONS = 2000
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class ShelfLifeModel:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, orders: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TREES) -> "ShelfLifeModel":
-        """Fit on the orders that have both dates."""
-        return TrainingSet.of(orders).fit(max_depth, trees)
+    def train(cls, orders: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TREES, **more) -> "ShelfLifeModel":
+        """Fit on the orders that have both dates. ``more`` are further settings of ``TrainingSet.fit``."""
+        return TrainingSet.of(orders).fit(max_depth, trees, **more)
 
     @classmethod
     def load(cls, output_dir: str) -> "ShelfLifeModel":
@@ -93,27 +95,27 @@ class TrainingSet:
         wanted = set(LOCATION_COLUMNS).union(*NUMERIC_INPUTS.values())
         if absent := sorted(wanted - set(orders.columns)):
             log.warning("training without the inputs made from %s", ", ".join(absent))
-        raw_names = [f"{name}__raw" for name in (*NUMERIC_INPUTS, *LOCATION_COLUMNS)]
-        raw = _with_raw_inputs(with_label(orders)).select(LABEL, *raw_names)
-        rows, found = materialize_measured(
-            _laid_out_for_training(raw),
-            labels=F.count(LABEL),
-            locations=sum(F.approx_count_distinct(f"{name}__raw") for name in LOCATION_COLUMNS),
-        )
-        if not found["labels"]:
-            raise ValueError("the shelf-life model needs an order that has an order date and an expiry date")
-        if found["locations"] > MAX_LOCATIONS:
-            raise ValueError(f"about {found['locations']} locations are too many for one indicator each")
-
-        medians = exact_medians(rows, [f"{name}__raw" for name in NUMERIC_INPUTS])
-        labelled_rows = rows.where(f"{LABEL} IS NOT NULL")
-        encoding = _encoding(medians).fit(labelled_rows)
-        vectors = materialize(encoding.transform(labelled_rows).select(LABEL, "inputs__assembled"))
+        raw = _with_raw_inputs(with_label(orders))
+        labelled_rows = raw.where(f"{LABEL} IS NOT NULL")
+        encoding = _encoding(_medians(raw)).fit(labelled_rows)
+        if (locations := sum(map(len, encoding.stages[1].labelsArray))) > MANY_LOCATIONS:
+            log.warning("training will be slow, as each of %d locations becomes an input of every row", locations)
+        vectors = materialize(_laid_out_for_training(labelled_rows, encoding))
         scaler = StandardScaler(inputCol="inputs__assembled", outputCol="inputs__scaled", withMean=True)
         return cls(vectors, encoding, scaler.fit(vectors))
 
-    def fit(self, max_depth: int = MAX_DEPTH, trees: int = TREES) -> ShelfLifeModel:
-        """Grow a forest on the rows."""
+    def fit(
+        self,
+        max_depth: int = MAX_DEPTH,
+        trees: int = TREES,
+        inputs_per_split: str = INPUTS_PER_SPLIT,
+        memory_mb: int = MEMORY_MB,
+    ) -> ShelfLifeModel:
+        """Grow a forest on all the rows.
+
+        ``inputs_per_split`` says which inputs a split may choose from: 'all', 'onethird', 'sqrt' or a fraction.
+        ``memory_mb`` is each task's room for split statistics; the more it has, the fewer passes are needed.
+        """
         forest = RandomForestRegressor(
             featuresCol="inputs__scaled",
             labelCol=LABEL,
@@ -121,24 +123,38 @@ class TrainingSet:
             numTrees=trees,
             maxDepth=max_depth,
             seed=SEED,
-            # A third of the inputs per split predicts held-out orders as well as all do, in half the time.
-            featureSubsetStrategy="onethird",
+            featureSubsetStrategy=inputs_per_split,
             cacheNodeIds=True,
-            maxMemoryInMB=128,
+            maxMemoryInMB=memory_mb,
         ).fit(self.scaling.transform(self.rows))
         return ShelfLifeModel(PipelineModel([*self.encoding.stages, self.scaling, forest]))
 
 
-def _laid_out_for_training(raw: DataFrame) -> DataFrame:
-    """Spread the rows evenly over all cores, and put like rows side by side.
+def _medians(raw: DataFrame) -> dict[str, float]:
+    """What fills each input that has any value. Only those with gaps are ranked for their exact median.
+
+    For the others an estimate will do, since it is used only when later orders lack a column.
+    """
+    names = [f"{name}__raw" for name in NUMERIC_INPUTS]
+    summaries = (F.struct(F.count_if(F.isnull(name)), F.percentile_approx(name, 0.5, 1000)) for name in names)
+    labels, *found = raw.agg(F.count(LABEL), *summaries).first()
+    if not labels:
+        raise ValueError("the shelf-life model needs an order that has an order date and an expiry date")
+    estimates = {name: median for name, (_, median) in zip(names, found) if median is not None}
+    with_gaps = [name for name, (gaps, _) in zip(names, found) if gaps and name in estimates]
+    return estimates | exact_medians(raw, with_gaps) if with_gaps else estimates
+
+
+def _laid_out_for_training(raw: DataFrame, encoding: PipelineModel) -> DataFrame:
+    """The labels and input vectors, with like rows side by side within each partition.
 
     A fixed order makes the seeded bootstrap repeatable. And like rows pass through the same nodes, whose
     counters then stay in the processor's cache, which saves over a third of the training time.
     """
-    partitions = max(raw.rdd.getNumPartitions(), raw.sparkSession.sparkContext.defaultParallelism)
+    rows = on_all_cores(raw.select(LABEL, *(f"{name}__raw" for name in (*NUMERIC_INPUTS, *LOCATION_COLUMNS))))
     size_class, pace_class = (F.floor(2 * F.log2(name)) for name in ("order_qty__raw", "lead_time__raw"))
-    likeness = ["manufacturer_loc__raw", size_class, pace_class, "rms_loc__raw"]
-    return raw.repartition(partitions).sortWithinPartitions(*likeness, *raw.columns)
+    likeness = ["manufacturer_loc__raw", size_class, pace_class, "rms_loc__raw", F.xxhash64(*rows.columns)]
+    return encoding.transform(rows.sortWithinPartitions(*likeness)).select(LABEL, "inputs__assembled")
 
 
 def _with_raw_inputs(orders: DataFrame) -> DataFrame:
