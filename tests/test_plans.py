@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql, plan_of
 from vialflow.catalog import all_queries, sql_definition
 from vialflow.defaults import CUTOFF
 from vialflow.demand.monthly import demand_history
+from vialflow.operators import lookup
 from vialflow.sources.tables import read_orders
 
 
@@ -31,6 +32,21 @@ def test_forecasts_scan_once_shuffle_sums_twice_and_fit_once(spark, small_dir, n
     assert steps.index("HashAggregate") < steps.index("Exchange")
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["order_record_build", "feature_table_job", "geo_heat_job"])
+def test_hot_keys_are_counted_without_running_earlier_joins(spark, small_dir, monkeypatch, name):
+    counted, count = [], lookup._spread_hot_keys
+    monkeypatch.setattr(lookup, "_spread_hot_keys", lambda facts, on: counted.append(facts) or count(facts, on))
+    all_queries()[name](spark, small_dir)
+    assert len(counted) > 1 and not any(re.search("Join|Exchange", plan_of(facts)) for facts in counted)
+
+
+def test_repeated_ids_shuffle_no_texts(spark, small_dir):
+    plan = plan_of(all_queries()["repeated_order_ids"](spark, small_dir))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("description" in columns for columns in shuffled)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["order_spikes", "medicine_directory", "spike_free_baseline"])
 def test_results_outlive_all_that_executors_hold(spark, small_dir, name):

@@ -22,13 +22,13 @@ def placed_points(weighted: DataFrame, cities: DataFrame, keep: Sequence[str]) -
     """Two rows per placeable row: the ``keep`` columns, ``role``, ``city``, ``latitude``, ``longitude``."""
     placeable = cities.dropna(subset=["latitude", "longitude"])
     places = Lookup.of(placeable.select("city", "latitude", "longitude"))
-    points = []
+    placed, points = weighted, []
     for role, location in HEAT_ROLES.items():
         place = location, f"{role}_latitude", f"{role}_longitude"
         spread_by = [*keep, *HEAT_ROLES.values()]
-        weighted = places.renamed(*place).join(weighted, [location], spread_by, how="inner")
+        placed = places.renamed(*place).join(placed, [location], spread_by, how="inner", counted_on=weighted)
         points.append(f"'{role}', {', '.join(place)}")
-    return weighted.selectExpr(*keep, f"stack(2, {', '.join(points)}) AS (role, city, latitude, longitude)")
+    return placed.selectExpr(*keep, f"stack(2, {', '.join(points)}) AS (role, city, latitude, longitude)")
 
 
 def heat_points(orders: DataFrame, cities: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joining many rows to a table that has one row per key, whatever that table's size."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -8,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from vialflow.operators.parallelism import shuffle_partitions
 from vialflow.sources.workspace import materialize_measured
 
 # A hot key is cut into pieces smaller than an average partition, since several may land in the same one.
 PIECES_PER_PARTITION = 4
 # Keys are counted by hash bucket. With this many, few keys share a bucket with a hot one and get copied too.
 BUCKETS_PER_PIECE = 16
-# The keys of a stream cannot be counted ahead, so each of them is spread this many ways.
-STREAM_SPREAD = 16
+# The keys of a stream cannot be counted ahead, so each is spread as if it held this share of all rows.
+STREAM_KEY_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,13 @@ class Lookup:
         spread_by: Sequence[str] | None,
         how: str = "left",
         match_nulls: bool = False,
+        counted_on: DataFrame | None = None,
     ) -> DataFrame:
         """Add the lookup's other columns to ``facts``.
 
         ``spread_by`` names columns that tell the rows of one key apart; None says that no key repeats.
+        Hot keys are found by a pass over ``facts``. If those come out of other joins, name the table that they
+        started from as ``counted_on``, so that the joins do not run twice.
         """
         own_keys = [f"_lookup_{key}" for key in on]
         table = self.rows.withColumnsRenamed(dict(zip(on, own_keys)))
@@ -65,7 +70,8 @@ class Lookup:
         if spread_by is None:
             return facts.join(table.hint("merge"), F.expr(same_key), how).drop(*own_keys)
 
-        with_ways = _spread_evenly if facts.isStreaming else _spread_hot_keys(facts, on)
+        counted = facts if counted_on is None else counted_on
+        with_ways = _spread_evenly if facts.isStreaming else _spread_hot_keys(counted, on)
         salted = with_ways(facts, on).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_ways")))
         copied = with_ways(table, own_keys).withColumn("_copy", F.expr("explode(sequence(0, _ways - 1))"))
         same_salt = F.expr(f"{same_key} AND _salt = _copy")
@@ -73,12 +79,12 @@ class Lookup:
 
 
 def _spread_evenly(table: DataFrame, _keys: Sequence[str]) -> DataFrame:
-    return table.withColumn("_ways", F.lit(STREAM_SPREAD))
+    return table.withColumn("_ways", F.lit(math.ceil(STREAM_KEY_SHARE * shuffle_partitions(table.sparkSession))))
 
 
 def _spread_hot_keys(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     """Count the keys of ``facts``; the result adds ``_ways``, the number of pieces for a row's key."""
-    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+    pieces = shuffle_partitions(facts.sparkSession) * PIECES_PER_PARTITION
     key_types = [facts.schema[key].dataType for key in on]
 
     def bucket(keys: Sequence[str]) -> Column:

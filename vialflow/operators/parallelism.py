@@ -14,6 +14,11 @@ MERGE_GROUPS = 256
 Result = TypeVar("Result")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """A freshly read table, spread over the cores if it has too few splits for them. Large ones never do."""
     cores = table.sparkSession.sparkContext.defaultParallelism

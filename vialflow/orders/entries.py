@@ -9,6 +9,7 @@ from vialflow.defaults import OVERSTOCK_ABOVE, UNDERSTOCK_BELOW
 from vialflow.functions import stages
 from vialflow.functions.nulls import known
 from vialflow.operators.lookup import Lookup
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.schema import RECORD_COLUMNS
 
 BATCH_KEY = ["medicine_name", "expiry_date"]
@@ -16,12 +17,18 @@ BATCH_KEY = ["medicine_name", "expiry_date"]
 
 def with_seasonal_quantity(entries: DataFrame, factors: DataFrame) -> DataFrame:
     """Add ``rounded_qty`` (floored to tens), the order month's ``factor``, and ``order_qty`` from both."""
-    dated = entries.withColumn("month_no", F.month("order_date"))
+    return _seasonal(Lookup.of(_factors_by_medicine(factors)).join(entries, ["medicine_name"], ["entry_id"]))
+
+
+def _factors_by_medicine(factors: DataFrame) -> DataFrame:
+    by_month = F.array(*(F.max(F.when(F.col("month_no") == month, F.col("factor"))) for month in range(1, 13)))
+    return factors.groupBy("medicine_name").agg(by_month.alias("factors"))
+
+
+def _seasonal(entries: DataFrame) -> DataFrame:
     return (
-        Lookup.of(factors.select("medicine_name", "month_no", "factor"))
-        .join(dated, ["medicine_name", "month_no"], spread_by=["entry_id"])
-        .drop("month_no")
-        .fillna({"factor": 1.0})
+        entries.withColumn("factor", F.expr("coalesce(factors[month(order_date) - 1], 1D)"))
+        .drop("factors")
         .withColumn("rounded_qty", F.expr("base_qty - pmod(base_qty, 10)"))
         .withColumn("order_qty", F.expr("bigint(rounded_qty * factor)"))
     )
@@ -29,7 +36,11 @@ def with_seasonal_quantity(entries: DataFrame, factors: DataFrame) -> DataFrame:
 
 def with_batch_number(entries: DataFrame) -> DataFrame:
     """Add the first ``batch_number`` proposed for the medicine and expiry date, and who proposed it."""
-    first_proposals = (
+    return _first_proposals(entries).join(entries, BATCH_KEY, ["entry_id"])
+
+
+def _first_proposals(entries: DataFrame) -> Lookup:
+    return Lookup.of(
         entries.where(known(*BATCH_KEY, "batch_no"))
         .groupBy(*BATCH_KEY)
         .agg(
@@ -37,7 +48,6 @@ def with_batch_number(entries: DataFrame) -> DataFrame:
             F.min("entry_id").alias("source_entry_id"),
         )
     )
-    return Lookup.of(first_proposals).join(entries, BATCH_KEY, spread_by=["entry_id"])
 
 
 def with_stage_columns(entries: DataFrame, as_of: date) -> DataFrame:
@@ -88,10 +98,12 @@ def stock_statuses(
 
 def build_records(entries: DataFrame, catalog: DataFrame, factors: DataFrame, as_of: date) -> DataFrame:
     """``entry_id`` and the full order record of every entry."""
-    ruled = with_stage_columns(with_seasonal_quantity(with_batch_number(entries), factors), as_of)
+    listed = catalog.select("medicine_name", "medicine_id", "description")
+    medicines = Lookup.of(listed.join(_factors_by_medicine(factors), "medicine_name", "full"))
+    batched = _first_proposals(entries).join(on_all_cores(entries), BATCH_KEY, ["entry_id"], counted_on=entries)
+    described = medicines.join(batched, ["medicine_name"], ["entry_id"], counted_on=entries)
     return (
-        Lookup.of(catalog.select("medicine_name", "medicine_id", "description"))
-        .join(ruled, ["medicine_name"], spread_by=["entry_id"])
+        with_stage_columns(_seasonal(described), as_of)
         .withColumn("order_id", _prefixed("O-", F.col("order_no")))
         .withColumn("stock_status", stages.stock_status("distributor_stock", "order_qty"))
         .select("entry_id", *RECORD_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.operators.lookup import Lookup
+from vialflow.operators.parallelism import on_all_cores
 from vialflow.operators.running import number_rows
 from vialflow.sources.stored_tables import AppendTable
 
@@ -25,12 +26,12 @@ def location_dimension(orders: DataFrame, position: str) -> DataFrame:
 def with_location_ids(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """``orders``, keyed by ``key``, with the four ids from ``dimension``, each right after its location."""
     ids = Lookup.of(dimension.select("role", "location_name", "location_id"))
-    columns = list(orders.columns)
+    joined, columns = on_all_cores(orders), list(orders.columns)
     for role, (location, id_column) in ROLES.items():
         ids_of_role = ids.part("role", role).renamed(location, id_column)
-        orders = ids_of_role.join(orders, [location], spread_by=[key], match_nulls=True)
+        joined = ids_of_role.join(joined, [location], spread_by=[key], match_nulls=True, counted_on=orders)
         columns.insert(columns.index(location) + 1, id_column)
-    return orders.select(*columns)
+    return joined.select(*columns)
 
 
 class LocationRegister:

@@ -56,13 +56,17 @@ def batch_conflicts(orders: DataFrame) -> DataFrame:
 
 
 def repeated_ids(orders: DataFrame) -> DataFrame:
-    """The order ids on several rows: 'resent' copies of one record, 'reused' by others, or 'both'."""
+    """The order ids on several rows: 'resent' copies of one record, 'reused' by others, or 'both'.
+
+    Records are compared by 128 bits of their SHA-256, so the shuffle carries none of their long texts.
+    """
+    record = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256), 1, 32)).alias("record")
     kind = F.expr(
         "CASE distinct_records WHEN 1 THEN 'resent' WHEN row_count THEN 'reused' ELSE 'both' END AS kind"
     )
     return (
         orders.where("order_id IS NOT NULL")
-        .groupBy(*RECORD_COLUMNS)
+        .groupBy("order_id", "order_qty", record)
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
         .groupBy("order_id")
         .agg(
