@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of
 from vialflow.catalog import sql_definition
 from vialflow.demand.queries import monthly_demand_refresh
 from vialflow.orders.queries import location_ids_extend, order_updates_merge
 from vialflow.orders.versions import OrderBook, VersionedTotals
 from vialflow.sources import stored_tables
-from vialflow.sources.stored_tables import AppendTable, KeyedTable
+from vialflow.sources.stored_tables import AppendTable, KeyedTable, RangedTable
 from vialflow.sources.tables import read_orders, read_table
 from vialflow.sources.workspace import shared_folder
 
@@ -42,6 +42,33 @@ def test_a_replayed_version_counts_once_and_an_older_one_is_refused(spark, tmp_p
         table.append(table.read(), 0)
 
 
+def test_an_append_table_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGE_WIDTH", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for version, folders in zip((0, 1, 2, 3, 3, 4, 5), (1, 1, 2, 1, 1, 2, 2)):
+        table.append(spark.sql(f"SELECT {version} AS key, 'x' AS value"), version)
+        assert sorted(row.key for row in table.read().collect()) == list(range(version + 1))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+
+
+def test_a_ranged_table_reads_and_writes_only_the_touched_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "RANGE_KEYS", 10)
+    table = RangedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.upsert(spark.range(50).selectExpr("int(id) AS key", "'old' AS value"))
+    changes = spark.createDataFrame([(12, "new"), (75, "new")], SCHEMA)
+    table.upsert(changes)
+
+    assert sorted(path.name for path in tmp_path.glob("v00000001-*/part=*")) == ["part=1", "part=7"]
+    assert sorted(table.read().collect()) == [(key, "new" if key in (12, 75) else "old") for key in (*range(50), 75)]
+    assert sorted(row.key for row in table.read(near=changes).collect()) == [*range(10, 20), 75]
+    assert table.read(before=1).where("value = 'old'").count() == 50
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_the_merged_book_shuffles_nothing(spark, small_dir):
+    assert "Exchange" not in plan_of(order_updates_merge(spark, small_dir))
+
+
 def test_a_half_written_version_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(spark.createDataFrame([(1, "a")], SCHEMA))

@@ -24,6 +24,10 @@ STREAMED_TABLES = {
     queries.stream_stage_positions: "order_updates",
     queries.stream_spike_alerts: "order_updates",
 }
+# The stored tables that a batch writes, where that is not one.
+TABLE_WRITES = {queries.stream_order_features: 0, queries.stream_running_spikes: 2, queries.stream_stage_positions: 2}
+LATE_ORDERS = """SELECT row_id, order_qty FROM drug_orders
+    WHERE medicine_name IS NOT NULL AND received_at >= last_day(order_date) + 8"""
 
 
 class Inbox:
@@ -51,13 +55,17 @@ class Inbox:
 @pytest.mark.parametrize("query", STREAMED_TABLES)
 def test_resumes_after_stops_without_loss_or_doubling(spark, awkward_dir, tmp_path, monkeypatch, query):
     inbox = Inbox(tmp_path / "in", awkward_dir, STREAMED_TABLES[query], 3, query is queries.stream_running_spikes)
-    output_dir, save = str(tmp_path / "out"), stored_tables._VersionedTable._save
+    output_dir, save = tmp_path / "out", stored_tables._VersionedTable._save
+
+    def run():
+        return query(spark, inbox.data_dir, str(output_dir))
+
     inbox.deliver()
-    query(spark, inbox.data_dir, output_dir)
+    run()
 
-    # The second file's batch is stopped after its first table write, then after its second.
+    # The second file's batch is stopped after its first table write, then after its second if it has one.
     inbox.deliver()
-    for writes_allowed in (1, 2):
+    for writes_allowed in range(1, TABLE_WRITES.get(query, 1) + 1):
         written = []
 
         def save_then_stop(*arguments):
@@ -65,17 +73,33 @@ def test_resumes_after_stops_without_loss_or_doubling(spark, awkward_dir, tmp_pa
             if len(written) == writes_allowed:
                 raise RuntimeError("stopped by the test")
 
-        with monkeypatch.context() as patch:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
             patch.setattr(stored_tables._VersionedTable, "_save", save_then_stop)
-            try:
-                query(spark, inbox.data_dir, output_dir)
-            except StreamingQueryException as stop:
-                assert "stopped by the test" in str(stop)
+            run()
     assert not spark.streams.active
 
+    # Then it is stopped after all of its writes, those of the file sinks too, by losing its commit.
+    run()
+    commits = [checkpoint / "commits" / "1" for checkpoint in (output_dir / "checkpoints").iterdir()]
+    for commit in commits:
+        commit.unlink()
+        commit.with_name(".1.crc").unlink()
+
+    inbox.deliver()
+    run()
+    assert commits and all(commit.exists() for commit in commits)
+    assert_matches_sql(run(), sql_definition(query), awkward_dir)
+    if query is queries.stream_month_close:
+        late = spark.read.parquet(f"{output_dir}/late_orders").select("row_id", "order_qty")
+        assert_matches_sql(late, LATE_ORDERS, awkward_dir)
+
+
+def test_running_spikes_refuse_files_that_overlap_in_time(spark, awkward_dir, tmp_path):
+    inbox = Inbox(tmp_path, awkward_dir, "drug_orders", 2, in_order=False)
+    inbox.deliver()
     inbox.deliver()
-    query(spark, inbox.data_dir, output_dir)
-    assert_matches_sql(query(spark, inbox.data_dir, output_dir), sql_definition(query), awkward_dir)
+    with pytest.raises(StreamingQueryException, match="files arrived out of order"):
+        queries.stream_running_spikes(spark, inbox.data_dir, files_per_batch=1)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -92,10 +116,8 @@ def test_running_spikes_do_not_depend_on_the_batches(spark, awkward_dir, tmp_pat
 
 def test_late_orders_get_a_table_of_their_own(spark, awkward_dir, tmp_path):
     queries.stream_month_close(spark, awkward_dir, str(tmp_path))
-    late = """SELECT row_id, order_qty FROM drug_orders
-        WHERE medicine_name IS NOT NULL AND received_at >= last_day(order_date) + 8"""
     written = spark.read.parquet(f"{tmp_path}/late_orders")
-    assert_matches_sql(written.select("row_id", "order_qty"), late, awkward_dir)
+    assert_matches_sql(written.select("row_id", "order_qty"), LATE_ORDERS, awkward_dir)
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES)

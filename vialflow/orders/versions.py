@@ -15,7 +15,7 @@ from vialflow.functions.numbers import total
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.ranking import top_per_group
 from vialflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vialflow.sources.stored_tables import KeyedTable
+from vialflow.sources.stored_tables import KeyedTable, RangedTable
 from vialflow.sources.workspace import materialize_measured
 
 _VERSION_SCHEMA = "row_id bigint, update_id bigint, changed_at timestamp_ntz"
@@ -47,19 +47,21 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"{_VERSION_SCHEMA}, {RECORD_SCHEMA}, change_kind string"
-        self.table = KeyedTable(spark, f"{output_dir}/orders", schema, ["row_id"])
+        self.table = RangedTable(spark, f"{output_dir}/orders", schema, "row_id")
 
     def open_with(self, orders: DataFrame) -> None:
         """Store ``orders`` as the first content, unless the book exists already."""
         if not self.table.exists():
             no_version = {"update_id": F.lit(None), "changed_at": F.lit(None)}
-            self.table.replace(orders.withColumns({**no_version, "change_kind": F.lit("unchanged")}))
+            self.table.upsert(orders.withColumns({**no_version, "change_kind": F.lit("unchanged")}))
 
     def merge(self, updates: DataFrame) -> None:
-        """Upsert the versions that are newer than the stored ones. Other rows are not written again."""
-        held = self.table.read().select("row_id", "update_id", "changed_at", "change_kind")
+        """Upsert the versions that are newer than the stored ones. Only their ranges of ids are read and written."""
+        held = self.table.read(near=updates).select("row_id", "update_id", "changed_at", "change_kind")
         kind = F.expr("if(replaced.change_kind IN ('unchanged', 'updated'), 'updated', 'inserted')")
-        self.table.upsert(newer_versions(updates, held).withColumn("change_kind", kind))
+        newer, found = materialize_measured(newer_versions(updates, held), rows=F.count("*"))
+        if found["rows"]:
+            self.table.upsert(newer.withColumn("change_kind", kind))
 
     def read(self) -> DataFrame:
         """Every order, with the update that it holds and how it compares with the first content."""
@@ -79,8 +81,8 @@ class VersionedTotals:
         self.totals = KeyedTable(
             spark, f"{output_dir}/{name}", f"{group}, order_count bigint, total_qty bigint", self.groups
         )
-        self.counted = KeyedTable(
-            spark, f"{output_dir}/{name}_counted", f"{_VERSION_SCHEMA}, {group}, order_qty bigint", ["row_id"]
+        self.counted = RangedTable(
+            spark, f"{output_dir}/{name}_counted", f"{_VERSION_SCHEMA}, {group}, order_qty bigint", "row_id"
         )
 
     def open_with(self, originals: DataFrame) -> None:
@@ -95,7 +97,7 @@ class VersionedTotals:
         """
         # The totals are written last. Versions noted by an attempt that stopped before are not read.
         version = self.totals.next_version()
-        newer = newer_versions(updates.select(*self.counted.schema.names), self.counted.read(before=version))
+        newer = newer_versions(updates.select(*self.counted.schema.names), self.counted.read(version, near=updates))
         changes, found = materialize_measured(newer, rows=F.count("*"))
         if not found["rows"]:
             return

@@ -18,6 +18,11 @@ from vialflow.sources.sinks import MARK_FINISHED
 
 # A keyed table is written whole again after this many sets of changes, which keeps reading it cheap.
 MAX_CHANGE_SETS = 16
+# An append table merges its folders this many at a time, and the merged ones likewise.
+MERGE_WIDTH = 16
+# A ranged table deals ranges of this many keys in turn to this many parts.
+RANGE_KEYS = 1 << 20
+MAX_PARTS = 4096
 
 
 class _Write(NamedTuple):
@@ -67,25 +72,31 @@ class _VersionedTable:
         return [write for write in last_attempts.values() if before is None or write.version < before]
 
     def _current(self, before: int | None = None) -> list[_Write]:
-        writes = self._finished(before)
-        return writes[max((at for at, write in enumerate(writes) if write.kind == "whole"), default=0) :]
+        """The writes that a read needs: 'whole' replaces all before it, and 'sinceN' those from version N on."""
+        current = []
+        for write in self._finished(before):
+            if write.kind == "whole" or write.kind.startswith("since"):
+                current = [kept for kept in current if kept.version < int(write.kind.partition("since")[2] or 0)]
+            current.append(write)
+        return current
 
     def _load(self, writes: Sequence[_Write], schema: StructType | None = None) -> DataFrame:
         if not writes:
             return self.spark.range(0).select().to(self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*map(self._folder, writes))
 
-    def _save(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _save(self, rows: DataFrame, kind: str, version: int | None, *parted_by: str) -> None:
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming - 1:
             raise ValueError(f"{self.path} is at version {upcoming - 1}; {version} cannot be written again")
         attempt = max((write.attempt + 1 for write in self._begun(f"v{version:08d}-*")), default=0)
-        rows.write.options(**MARK_FINISHED).parquet(self._folder(_Write(version, attempt, kind)))
+        writer = rows.write.options(**MARK_FINISHED).partitionBy(*parted_by)
+        writer.parquet(self._folder(_Write(version, attempt, kind)))
 
 
 class AppendTable(_VersionedTable):
-    """A table that only gains rows."""
+    """A table that only gains rows. Its number of folders grows with the logarithm of its versions."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
@@ -93,7 +104,52 @@ class AppendTable(_VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` as the given version, by default the next."""
-        self._save(rows.select(*self.schema.names).to(self.schema), "added", version)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        version, span = self.next_version() if version is None else version, 1
+        while (version + 1) % (span * MERGE_WIDTH) == 0:
+            span *= MERGE_WIDTH
+        if span == 1:
+            self._save(rows, "added", version)
+        else:
+            recent = self._load([write for write in self._current(before=version) if write.version > version - span])
+            merged = recent.union(rows).sortWithinPartitions(self.schema.names[0])
+            self._save(merged, f"since{version + 1 - span}", version)
+
+
+class RangedTable(_VersionedTable):
+    """A large table with one row per value of the integer ``key``, stored in parts by ranges of that key.
+
+    An upsert writes the parts that it touches anew, and no others. Reading is therefore a plain scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self._part = F.expr(f"pmod(`{key}` div {RANGE_KEYS}, {MAX_PARTS})").alias("part")
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table, as it was before the version ``before``; with ``near``, only the parts of those rows' keys."""
+        holders = self._holders(before)
+        wanted = holders if near is None else {row.part for row in near.select(self._part).distinct().collect()}
+        folders = [f"{self._folder(write)}/part={part}" for part, write in holders.items() if part in wanted]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._load([])
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or replace ``rows``, one per key. They are read more than once."""
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self._finished(before=version):
+            rows = self.read(version, near=rows).join(rows, self.key, "left_anti").unionByName(rows)
+        self._save(rows.select("*", self._part).hint("rebalance", "part"), "parts", version, "part")
+
+    def _holders(self, before: int | None) -> dict[int, _Write]:
+        """For each part, the write that holds its latest content."""
+        finished = {str(write): write for write in self._finished(before)}
+        places = (path.split("/")[-2:] for path in find(self.spark, self.path, "v*/part=*"))
+        held = sorted((finished[name], int(part.removeprefix("part="))) for name, part in places if name in finished)
+        return {part: write for write, part in held}
+
+    def _current(self, before: int | None = None) -> list[_Write]:
+        return sorted(set(self._holders(before).values()))
 
 
 class KeyedTable(_VersionedTable):

@@ -2,6 +2,7 @@
 
 Each takes in the files that have arrived and returns its table; given the same ``output_dir`` again, it
 takes in only the newer ones. With ``every``, an interval such as '1 minute', it keeps watching instead.
+``files_per_batch`` cuts a backlog into micro-batches of that many files; 0 takes all of it at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,56 +14,85 @@ from vialflow.streaming.spikes import RunningSpikes, SpikeAlerts
 
 
 def stream_order_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Add the nine supply-chain features to orders as they arrive."""
-    orders = stream_table(spark, data_dir, "drug_orders")
+    orders = stream_table(spark, data_dir, "drug_orders", files_per_batch)
     return OrderFeatures(orders, output_folder(spark, output_dir, "live-features")).run(every)
 
 
 def stream_monthly_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Keep every medicine's monthly demand current as orders arrive, however late."""
-    orders = stream_table(spark, data_dir, "drug_orders")
+    orders = stream_table(spark, data_dir, "drug_orders", files_per_batch)
     return MonthlyDemand(orders, output_folder(spark, output_dir, "live-demand")).run(every)
 
 
 def stream_month_close(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Close each month's demand a week after it ends, and keep later orders apart as corrections."""
-    orders = stream_table(spark, data_dir, "drug_orders")
+    orders = stream_table(spark, data_dir, "drug_orders", files_per_batch)
     return MonthClose(orders, output_folder(spark, output_dir, "live-close")).run(every)
 
 
 def stream_geo_heat(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Keep a moving seven-day heat map of the orders received, for every city and day."""
-    orders, cities = stream_table(spark, data_dir, "drug_orders"), read_table(spark, data_dir, "cities")
+    orders = stream_table(spark, data_dir, "drug_orders", files_per_batch)
+    cities = read_table(spark, data_dir, "cities")
     return MovingHeat(orders, output_folder(spark, output_dir, "live-heat"), cities).run(every)
 
 
 def stream_stage_positions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Keep a count of where updated orders stand, by stage and city, as versions arrive out of order."""
-    updates = stream_table(spark, data_dir, "order_updates")
+    updates = stream_table(spark, data_dir, "order_updates", files_per_batch)
     return StagePositions(updates, output_folder(spark, output_dir, "live-positions")).run(every)
 
 
 def stream_spike_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Alert once on each incoming order version that exceeds the threshold learned from stored orders."""
-    updates, stored = stream_table(spark, data_dir, "order_updates"), read_orders(spark, data_dir)
+    updates, stored = stream_table(spark, data_dir, "order_updates", files_per_batch), read_orders(spark, data_dir)
     return SpikeAlerts(updates, output_folder(spark, output_dir, "live-alerts"), stored).run(every)
 
 
 def stream_running_spikes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Flag spikes as orders arrive, judging each order only by its medicine's earlier orders."""
-    orders = stream_table(spark, data_dir, "drug_orders")
+    orders = stream_table(spark, data_dir, "drug_orders", files_per_batch)
     return RunningSpikes(orders, output_folder(spark, output_dir, "live-spikes")).run(every)

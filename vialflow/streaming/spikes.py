@@ -14,7 +14,7 @@ from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.running import running_totals
 from vialflow.sources.stored_tables import AppendTable, KeyedTable
-from vialflow.sources.workspace import materialize
+from vialflow.sources.workspace import materialize_measured
 from vialflow.spikes.detection import order_thresholds, sized_orders
 from vialflow.streaming.base import StreamJob
 
@@ -36,7 +36,13 @@ class SpikeAlerts(StreamJob):
 
         def alert(updates: DataFrame, _batch_id: int) -> None:
             judged = thresholds.join(updates.distinct(), ["medicine_name"], ["update_id"], how="inner")
-            self.alerts.append(judged.where(is_spike("order_qty")).join(self.result(), "update_id", "anti"))
+            spikes, ids = materialize_measured(
+                judged.where(is_spike("order_qty")), lowest=F.min("update_id"), highest=F.max("update_id")
+            )
+            if ids["lowest"] is not None:
+                # The scan skips the stored alerts outside this range of ids.
+                raised = self.result().where(F.col("update_id").between(ids["lowest"], ids["highest"]))
+                self.alerts.append(spikes.join(raised, "update_id", "anti"))
 
         sized = sized_orders(self.stream).select("update_id", "row_id", "medicine_name", "order_qty")
         return {"spike_alerts": sized.writeStream.foreachBatch(alert)}
@@ -50,12 +56,15 @@ class RunningSpikes(StreamJob):
 
     Files must arrive in order of ``received_at``; within a micro-batch the job sorts. ``running_figures``
     holds each medicine's exact count, sum and sum of squares, so where batches are cut makes no difference.
+    It also holds the medicine's latest order. An older one stops the job before anything is written, since the
+    orders after it have been judged without it.
     """
 
     def __init__(self, stream: DataFrame, output_dir: str):
         super().__init__(stream, output_dir)
         spike = f"{_ORDER_SCHEMA}, earlier_orders bigint, threshold double"
-        figures = "medicine_name string, n bigint, sum bigint, squares decimal(38, 0)"
+        latest = "latest struct<received_at: timestamp_ntz, row_id: bigint>"
+        figures = f"medicine_name string, n bigint, sum bigint, squares decimal(38, 0), {latest}"
         self.spikes = AppendTable(self.spark, f"{output_dir}/running_spikes", spike)
         self.figures = KeyedTable(self.spark, f"{output_dir}/running_figures", figures, ["medicine_name"])
 
@@ -68,15 +77,27 @@ class RunningSpikes(StreamJob):
 
     def _take_in(self, orders: DataFrame, batch_id: int) -> None:
         """Both tables get the batch's number as their version, so a replay starts from the same figures."""
-        terms = moment_terms("order_qty")
-        added = orders.groupBy("medicine_name").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        stored = self.figures.read(before=batch_id).toDF("medicine_name", *(f"stored_{name}" for name in terms))
-        medicines = materialize(added.join(stored, "medicine_name", "left"))
-
-        opening = medicines.where("stored_n IS NOT NULL").select(*stored.columns)
+        terms, arrival = moment_terms("order_qty"), F.struct("received_at", "row_id")
+        added = orders.groupBy("medicine_name").agg(
+            *(F.sum(term).alias(name) for name, term in terms.items()),
+            F.min(arrival).alias("earliest"),
+            F.max(arrival).alias("latest"),
+        )
+        stored = self.figures.read(batch_id).toDF("medicine_name", *(f"stored_{name}" for name in (*terms, "latest")))
+        medicines, found = materialize_measured(
+            added.join(stored, "medicine_name", "left"),
+            overtaken=F.expr("min(if(earliest <= stored_latest, earliest.row_id, NULL))"),
+        )
+        if found["overtaken"] is not None:
+            raise ValueError(
+                f"files arrived out of order: row_id {found['overtaken']} was received before orders of its medicine "
+                "that have already been judged; start again in a new output folder"
+            )
+
+        opening = medicines.where("stored_n IS NOT NULL").select(*stored.drop("stored_latest").columns)
         self.spikes.append(_above_earlier_orders(orders, opening), version=batch_id)
         sums = (f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in terms)
-        self.figures.upsert(medicines.selectExpr("medicine_name", *sums), version=batch_id)
+        self.figures.upsert(medicines.selectExpr("medicine_name", *sums, "latest"), version=batch_id)
 
 
 def _above_earlier_orders(orders: DataFrame, opening: DataFrame) -> DataFrame:
