@@ -1,5 +1,7 @@
 """Loading CSV files and exports. The damaged lines are made up for the tests."""
 
+import csv
+import os
 from datetime import date
 
 import pytest
@@ -9,6 +11,7 @@ from vialflow.ingest.csv_orders import OrderLoader
 from vialflow.ingest.exports import InvalidDatesError
 from vialflow.ingest.queries import csv_order_ingest
 from vialflow.plans.queries import feature_table_job
+from vialflow.schema import CSV_HEADERS
 from vialflow.sources.csv_files import read_cities, read_csv_lines, read_export
 from vialflow.sources.tables import read_table
 
@@ -48,6 +51,48 @@ def test_a_folder_is_loaded_once_and_bad_lines_are_quarantined(spark, tmp_path):
     ]
 
 
+def test_replaced_shortened_grown_and_redelivered_files(spark, tmp_path):
+    def load(folder: str, *numbers: int) -> list[int]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        lines = ["Order ID,Order Date,Expiry Date", *(f"{number},," for number in numbers)]
+        (tmp_path / folder / "a.csv").write_text("\n".join(lines))
+        rows = csv_order_ingest(spark, "", f"{tmp_path}/out", csv_path=f"{tmp_path}/{folder}").collect()
+        assert len({row[:2] for row in rows}) == len(rows)
+        return sorted(int(row.order_id) for row in rows)
+
+    assert load("inbox", 1, 2) == [1, 2]
+    assert load("inbox", 3, 4, 5) == [1, 2, 3, 4, 5]
+    assert load("inbox", 3, 4) == [1, 2, 3, 4, 5]
+    assert load("inbox", 3, 4, 5, 6) == [1, 2, 3, 4, 5, 6]
+    assert load("elsewhere", 1, 2) == [1, 2, 3, 4, 5, 6]
+    assert load("inbox", 7) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_unchanged_files_are_not_opened_again(spark, tmp_path):
+    inbox, output_dir = tmp_path / "in box", f"{tmp_path}/out"
+    inbox.mkdir()
+    for name in ("a", "b"):
+        (inbox / f"{name}.csv").write_text(f"Order Date,Expiry Date\n{name},\n")
+    csv_order_ingest(spark, "", output_dir, csv_path=str(inbox))
+    seen = OrderLoader(spark, output_dir).files.read()
+    assert read_csv_lines(spark, str(inbox), seen).isEmpty()
+    os.utime(inbox / "b.csv", (1, 1))
+    assert [row.line_text for row in read_csv_lines(spark, str(inbox), seen).where("line_no = 2").collect()] == ["b,"]
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_quoted_line_breaks_and_padded_headers_reach_the_feature_table(spark, tmp_path):
+    descriptions = {"a.csv": ["one\ntwo", 'a "b",\n\n"c', "\\", "x\ry\r\nz"] * 30, "b.csv": ['plain, "quoted"'] * 100}
+    for (name, texts), padding in zip(descriptions.items(), ("", "  ")):
+        with (tmp_path / name).open("w", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(f"{padding}{header}{padding}" for header in CSV_HEADERS.values())
+            writer.writerows([text if column == "description" else "1" for column in CSV_HEADERS] for text in texts)
+    assert feature_table_job(spark, "", f"{tmp_path}/out", export_path=f"{tmp_path}/*.csv").count() == 220
+    stored = spark.read.parquet(f"{tmp_path}/out/features").orderBy("export_id")
+    assert [row.description for row in stored.collect()] == [*descriptions["a.csv"], *descriptions["b.csv"]]
+
+
 def test_after_a_stopped_load_every_line_is_loaded_or_quarantined_once(spark, awkward_dir, tmp_path, monkeypatch):
     lines, loader = read_table(spark, awkward_dir, "order_csv_lines"), OrderLoader(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -15,7 +15,6 @@ from vialflow.forecast.queries import series_manifest
 from vialflow.orders.queries import order_record_build
 from vialflow.plans import jobs, queries
 from vialflow.schema import CSV_HEADERS, NUMBER_COLUMNS, RECORD_COLUMNS, MissingColumnsError
-from vialflow.sources.csv_files import read_export
 
 
 def test_feature_csv_has_each_id_after_its_location_and_zeros_for_numbers(spark, awkward_dir, small_dir, tmp_path):
@@ -38,8 +37,8 @@ def test_feature_csv_has_each_id_after_its_location_and_zeros_for_numbers(spark,
 def test_built_records_pass_through_csv_into_the_feature_job(spark, awkward_dir, tmp_path):
     records = order_record_build(spark, awkward_dir, str(tmp_path))
     assert list(read_csv_rows(tmp_path / "order_records_csv")[0]) == list(CSV_HEADERS.values())
-    export = read_export(spark, f"{tmp_path}/order_records_csv", multi_line=True)
-    features = jobs.publish_features(export, str(tmp_path), strict=True)
+    queries.feature_table_job(spark, awkward_dir, str(tmp_path), f"{tmp_path}/order_records_csv", strict=True)
+    features = spark.read.parquet(f"{tmp_path}/features")
     # An empty CSV field stands for null.
     expected = records.select(*RECORD_COLUMNS).replace("", None).fillna(0)
     stored = features.select(*RECORD_COLUMNS)

@@ -1,20 +1,23 @@
 """Loading order CSV files whose headers differ from file to file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.csv_text import split_fields, unescape
 from vialflow.ingest.exports import STRICT_DATE_COLUMNS, type_export
 from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
-from vialflow.operators.parallelism import on_all_cores
+from vialflow.operators.parallelism import on_all_cores, side_by_side
 from vialflow.schema import CSV_HEADERS, PARSED_RECORD_SCHEMA, RECORD_COLUMNS
 from vialflow.sources.stored_tables import AppendTable
-from vialflow.sources.workspace import materialize
+from vialflow.sources.workspace import materialize, materialize_measured
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its extent, the ``names`` in its header, the ``absent`` ones and a ``status``."""
+def file_headers(lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per file: its extent, the ``names`` in its header, the ``absent`` ones and a ``status``.
+
+    ``keep`` names further columns that are the same on all lines of a file.
+    """
     known = F.lit(list(CSV_HEADERS.values()))
     required = F.lit([CSV_HEADERS[column] for column in STRICT_DATE_COLUMNS])
     status = (
@@ -24,7 +27,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .otherwise("complete")
     )
     return (
-        lines.groupBy("file_id")
+        lines.groupBy("file_id", *keep)
         .agg(
             F.min("line_no").alias("header_line"),
             F.max("line_no").alias("last_line"),
@@ -59,43 +62,78 @@ def refusal_report(lines: DataFrame) -> DataFrame:
 
 
 class OrderLoader:
-    """The tables that CSV files are loaded into: typed ``orders``, a ``quarantine`` and a log of ``files``.
+    """The tables that CSV files are loaded into: typed ``orders``, a ``quarantine``, and logs of what was read.
 
-    The log is written last and decides what counts as loaded. A stopped load is therefore done again in
-    full, a repeated one adds nothing, and of a file that has grown only the new lines are taken.
+    The log of ``files`` is written last and decides what counts as loaded, so a stopped load is done again in
+    full. The log of ``lines`` holds a hash of each line. A file continues an earlier one of its name, from any
+    folder, if they agree on every line that both have; then only its further lines are taken, under the earlier
+    ``file_id``. Otherwise it has been replaced, and is loaded whole under a new id.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         line = "file_id bigint, line_no int"
         self.orders = AppendTable(spark, f"{output_dir}/orders", f"{line}, {PARSED_RECORD_SCHEMA}")
-        self.quarantine = AppendTable(
-            spark, f"{output_dir}/quarantine", f"{line}, line_text string, reason string"
-        )
-        self.files = AppendTable(
-            spark, f"{output_dir}/files", "file_id bigint, last_line int, data_lines bigint, status string"
-        )
+        self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", f"{line}, line_text string, reason string")
+        self.lines = AppendTable(spark, f"{output_dir}/lines", f"{line}, line_hash bigint")
+        logged = "file_id bigint, name_key bigint, stamp bigint, last_line int, data_lines bigint, status string"
+        self.files = AppendTable(spark, f"{output_dir}/files", logged)
 
     def load(self, lines: DataFrame) -> None:
         """Put every data line that is not yet loaded into either ``orders`` or ``quarantine``."""
+        if "name_key" not in lines.columns:
+            lines = lines.withColumns({"name_key": F.col("file_id"), "stamp": F.lit(None).cast("bigint")})
         version = self.files.next_version()
-        pending = Lookup.of(self._pending_files(lines))
+        files = file_headers(lines, "name_key", "stamp")
+        known = self._continuations(files, lines) if version else None
+        pending = Lookup.of(_destinations(files, known))
         if not pending.row_count:
             return
-        new_lines = pending.join(on_all_cores(lines), ["file_id"], spread_by=["line_no"], how="inner")
-        judged = materialize(_judge_lines(new_lines.where("line_no > start_after")))
-        self.orders.append(_typed_records(judged.where("reason IS NULL")), version)
-        self.quarantine.append(judged.where("reason IS NOT NULL"), version)
-        self.files.append(pending.rows, version)
-
-    def _pending_files(self, lines: DataFrame) -> DataFrame:
-        loaded = self.files.read().groupBy("file_id").agg(F.max("last_line").alias("loaded_through"))
-        return (
-            file_headers(lines)
-            .join(loaded, "file_id", "left")
-            .where("loaded_through IS NULL OR loaded_through < last_line")
-            .withColumn("start_after", F.coalesce("loaded_through", "header_line"))
-            .drop("header", "header_line", "names", "absent", "loaded_through")
+        placed = pending.join(
+            on_all_cores(lines.drop("name_key", "stamp")), ["file_id"], ["line_no"], "inner", counted_on=lines
+        )
+        new_lines = placed.where("loaded_through IS NULL OR line_no > loaded_through")
+        judged = materialize(_judge_lines(new_lines.withColumn("file_id", F.col("stored_id"))))
+        data_lines = judged.where("NOT is_header")
+        side_by_side(
+            lines.sparkSession,
+            lambda: self.orders.append(_typed_records(data_lines.where("reason IS NULL")), version),
+            lambda: self.quarantine.append(data_lines.where("reason IS NOT NULL"), version),
+            lambda: self.lines.append(judged, version),
+        )
+        self.files.append(pending.rows.withColumn("file_id", F.col("stored_id")), version)
+
+    def _continuations(self, files: DataFrame, lines: DataFrame) -> DataFrame | None:
+        """For each file whose name is logged: the longest logged file that it agrees with, if any."""
+        logged = self.files.read().groupBy("name_key", F.col("file_id").alias("stored_id"))
+        extents = logged.agg(F.max("last_line").alias("loaded_through"))
+        namesakes, found = materialize_measured(
+            files.select("file_id", "name_key").join(extents, "name_key"), rows=F.count("*")
+        )
+        if not found["rows"]:
+            return None
+        earlier = self.lines.read().toDF("stored_id", "line_no", "stored_hash").join(namesakes, "stored_id")
+        compared = earlier.join(lines.select("file_id", "line_no", _line_hash()), ["file_id", "line_no"])
+        verdicts = compared.groupBy("file_id", "stored_id", "loaded_through").agg(
+            F.expr("every(line_hash = stored_hash) AS agrees")
         )
+        return verdicts.groupBy("file_id").agg(
+            F.expr("max(if(agrees, struct(loaded_through, stored_id), NULL)) AS continued"),
+            F.xxhash64("file_id", F.count("*")).alias("fresh_id"),
+        )
+
+
+def _destinations(files: DataFrame, continuations: DataFrame | None) -> DataFrame:
+    """Add the ``stored_id`` of each file's lines, and the line that it is ``loaded_through``, if any."""
+    files = files.drop("header", "names", "absent")
+    if continuations is None:
+        return files.selectExpr("*", "file_id AS stored_id", "int(NULL) AS loaded_through")
+    return files.join(continuations, "file_id", "left").selectExpr(
+        *files.columns, "coalesce(continued.stored_id, fresh_id, file_id) AS stored_id", "continued.loaded_through"
+    )
+
+
+def _line_hash() -> Column:
+    return F.xxhash64("line_text").alias("line_hash")
 
 
 def _judge_lines(lines: DataFrame) -> DataFrame:
@@ -111,10 +149,12 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         compute_once(lines, "fields", split_fields(F.col("line_text")))
-        .withColumn("reason", reason)
+        .withColumns({"reason": reason, "line_hash": _line_hash()})
         .selectExpr(
             "file_id",
             "line_no",
+            "line_no = header_line AS is_header",
+            "line_hash",
             "reason",
             "positions",
             "if(reason IS NULL, fields, NULL) AS fields",

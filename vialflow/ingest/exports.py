@@ -37,16 +37,38 @@ def type_export(export: DataFrame) -> DataFrame:
 
 
 def as_order_book(export: DataFrame, received_on: date) -> DataFrame:
-    """``export`` in the types of the order book. Numbers are rounded to whole ones, halves to even."""
+    """``export`` in the types of the order book. Numbers are rounded to whole ones, halves to even.
+
+    An order was received when the export's column ``received_at`` says, else on its order date, and if it has
+    neither, on ``received_on``.
+    """
     require_columns(export, EXPORT_COLUMNS, "the order book")
     record = (
         F.rint(column).try_cast(kind).alias(column) if column in NUMBER_COLUMNS else column
         for column, _, kind in RECORD_FIELDS
     )
-    received_at = F.lit(received_on).cast("timestamp_ntz").alias("received_at")
+    times = [*map(F.col, present_columns(export, ("received_at", "order_date"))), F.lit(received_on)]
+    received_at = F.coalesce(*(time.try_cast("timestamp_ntz") for time in times)).alias("received_at")
     return type_export(export).select(F.col("export_id").alias("row_id"), *record, received_at)
 
 
+def import_changes(export: DataFrame) -> DataFrame:
+    """How many values of each column ``as_order_book`` changes: 'rounded', 'too_large' or 'unreadable'."""
+
+    def change(column: str, kind: str) -> Column:
+        text = F.trim(F.col(column).cast("string"))
+        value = typed_value(column, text)
+        verdict = F.when(value.isNull(), F.when(text != "", "unreadable"))
+        if column in NUMBER_COLUMNS:
+            whole = F.rint(value)
+            verdict = verdict.when(whole.try_cast(kind).isNull(), "too_large").when(whole != value, "rounded")
+        return verdict.alias(column)
+
+    changes = [change(column, kind) for column, _, kind in RECORD_FIELDS if kind != "string"]
+    changed = export.unpivot([], changes, "column_name", "change").dropna()
+    return changed.groupBy("column_name", "change").agg(F.count("*").alias("value_count"))
+
+
 def parse_report(export: DataFrame) -> DataFrame:
     """Per number and date column: how many values are missing, parsed and bad, and the commonest bad one."""
     columns = NUMBER_COLUMNS + DATE_COLUMNS

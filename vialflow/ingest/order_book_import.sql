@@ -32,5 +32,5 @@ SELECT export_id AS row_id,
         t.expiry_date AS expiry_date,
         t.sale_date AS sale_date
     ),
-    TIMESTAMP '2024-12-31' AS received_at
+    coalesce(t.order_date, DATE '2024-12-31')::TIMESTAMP AS received_at
 FROM order_exports e JOIN typed t USING (export_id)

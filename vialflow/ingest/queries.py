@@ -1,5 +1,6 @@
 """Ingest queries over a data folder."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,20 @@ from vialflow.sources.sinks import publish
 from vialflow.sources.tables import table_path
 from vialflow.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def csv_order_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Load order CSV files into one typed table, setting aside the lines and files that cannot be read.
 
-    ``csv_path`` names a folder of CSV files to load in place of the data folder's table of lines.
+    ``csv_path`` names a folder of CSV files to load in place of the data folder's table of lines. Given the
+    same ``output_dir`` again, it opens only the files that are new or have changed.
     """
     loader = OrderLoader(spark, output_folder(spark, output_dir, "csv-orders"))
-    loader.load(read_csv_lines(spark, csv_path or table_path(data_dir, "order_csv_lines")))
+    seen = loader.files.read() if loader.files.exists() else None
+    loader.load(read_csv_lines(spark, csv_path or table_path(data_dir, "order_csv_lines"), seen))
     return loader.orders.read()
 
 
@@ -43,10 +48,16 @@ def order_book_import(
     export_path: str | None = None,
     received_on: date = AS_OF,
 ) -> DataFrame:
-    """Make an export the order book of ``output_dir``, which can then be the data folder of the analyses."""
+    """Make an export the order book of ``output_dir``, which can then be the data folder of the analyses.
+
+    The table ``import_changes`` beside it counts the values that were rounded or became null.
+    """
     export = read_export(spark, export_path or table_path(data_dir, "order_exports"))
     orders = exports.as_order_book(on_all_cores(export), received_on)
-    return publish(orders, output_folder(spark, output_dir, "order-book"), "drug_orders.parquet")
+    folder = output_folder(spark, output_dir, "order-book")
+    for column, change, count in publish(exports.import_changes(export), folder, "import_changes").collect():
+        log.warning("%d value(s) of %s are %s", count, column, change.replace("_", " "))
+    return publish(orders, folder, "drug_orders.parquet")
 
 
 def export_parse_report(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:

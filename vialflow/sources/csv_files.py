@@ -1,10 +1,11 @@
 """CSV files as tables: order exports, raw lines and the city list."""
 
+import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from vialflow.functions.parsing import parse_number
 from vialflow.operators.lookup import Lookup
@@ -16,46 +17,61 @@ from vialflow.sources.workspace import materialize
 
 # The columns of the city list and their CSV headers.
 CITY_HEADERS = {"city": "Location", "latitude": "Latitude", "longitude": "Longitude"}
+_SPLIT = {"file_path": "_metadata.file_path", "split_start": "_metadata.file_block_start AS split_start"}
 
 
 def with_standard_names(table: DataFrame, headers: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
-    """``table`` with spaces trimmed from its column names and CSV headers replaced by column names."""
+    """``table`` with its column names trimmed and CSV headers replaced by names. Of equal names the first stays."""
     columns = {header: column for column, header in headers.items()}
-    trimmed = (name.strip() for name in table.columns)
-    return table.toDF(*(columns.get(name, name) for name in trimmed))
+    first_place = {}
+    for place, name in enumerate(name.strip() for name in table.columns):
+        first_place.setdefault(columns.get(name, name), place)
+    numbered = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+    return numbered.select(*(F.col(f"_{place}").alias(name) for name, place in first_place.items()))
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An order export from a Parquet table, a CSV file, or a folder of CSV files with one header.
 
-    CSV rows get their position as ``export_id``, files taken in order of name. Set ``multi_line`` if
-    fields hold line breaks; a file is then read by one task.
+    CSV rows get their position as ``export_id``, files taken in order of name. Quoted fields may hold line
+    breaks, and headers may differ in the spaces around their names.
     """
     if not _holds_csv(spark, path):
         return with_standard_names(spark.read.parquet(path))
-    numbered = _with_position(_read_as_text(spark, path, multi_line), [], "export_id")
-    return with_standard_names(numbered.drop("file_path"))
+    header, records = _read_as_text(spark, path)
+    numbered = _with_position(records, [], "export_id").drop("file_path")
+    return with_standard_names(numbered.toDF(*header, "export_id"))
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:
     """The city list from a Parquet table or from CSV."""
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
-    listed = with_standard_names(_read_as_text(spark, path), CITY_HEADERS)
+    header, records = _read_as_text(spark, path)
+    listed = with_standard_names(records.drop(*_SPLIT).toDF(*header), CITY_HEADERS)
     require_columns(listed, CITY_HEADERS, "the city list")
     degrees = (parse_number(F.col(name)).alias(name) for name in ("latitude", "longitude"))
     return listed.select("city", *degrees)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, seen: DataFrame | None = None) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text``, from a Parquet table of lines or from CSV files.
 
-    A file's id is a hash of its path, so it stays the same when other files join the folder.
+    A file's id is a hash of its path, so it stays the same when other files join the folder. Its lines also
+    have ``name_key``, a hash of its name alone, and ``stamp``, a hash of its path, size and time of change.
+    Files whose stamp is in the table ``seen`` are not opened.
     """
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
-    lines = _with_position(spark.read.text(path), ["file_path"], "line_no")
-    return lines.selectExpr("xxhash64(file_path) AS file_id", "int(line_no) AS line_no", "value AS line_text")
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    text = spark.read.text(path)
+    if seen is not None:
+        listed = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path", stamp)
+        text = _in_files(text, listed.join(seen, "stamp", "left_anti"))
+    marked = text.selectExpr("value", "xxhash64(_metadata.file_name) AS name_key", stamp, *_SPLIT.values())
+    return _with_position(marked, ["file_path"], "line_no").selectExpr(
+        "xxhash64(file_path) AS file_id", "int(line_no) AS line_no", "value AS line_text", "name_key", "stamp"
+    )
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -63,25 +79,52 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in name or (not name.endswith(".parquet") and bool(find(spark, path, "*.{csv,CSV}*")))
 
 
-def _read_as_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Every field is declared as text. A file whose header differs from the others' stops the read."""
-    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options).schema(schema).csv(path)
+def _in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """A scan that opens only ``files``. Their paths are no more than Spark has listed for the scan anyway."""
+    return scan.where(F.col("_metadata.file_path").isin([row.file_path for row in files.select("file_path").collect()]))
 
 
-def _with_position(scanned: DataFrame, restart_at: Sequence[str], name: str) -> DataFrame:
-    """Number scanned rows in file order. Only one summary row per file split is sorted to do so."""
-    split = ["file_path", "split_start"]
-    rows = materialize(
-        scanned.selectExpr(
-            "*",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS scan_no",
+def _read_as_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names, and the records: a text column for each name, and then the columns of their split.
+
+    A first pass compares the headers and finds the files in which some line ends inside quotes. Only those
+    must each be read by one task; the others are split.
+    """
+    is_opening = F.expr("_metadata.file_block_start = 0 AND trim(value) != ''")
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", F.when(is_opening, F.monotonically_increasing_id()).alias("opening_no")
+    )
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = materialize(
+        lines.groupBy("file_path").agg(
+            F.min_by("value", "opening_no").alias("header"),
+            F.bool_or(quotes % 2 == 1).alias("multi_line"),
         )
     )
+    kinds = files.dropna().groupBy("header", "multi_line").agg(F.min("file_path").alias("example")).collect()
+    headers = {_names_in(kind.header): kind.example for kind in kinds}
+    if len(headers) != 1:
+        problem = f"differs between {' and '.join(sorted(headers.values())[:2])}" if headers else "is absent"
+        raise ValueError(f"the CSV header does not conform in {path}: it {problem}")
+
+    (header,) = headers
+    reader = spark.read.options(**CSV_DIALECT).schema(", ".join(f"_{place} string" for place in range(len(header))))
+    scans = [
+        _in_files(reader.csv(path, multiLine=multi_line), files.where(F.col("multi_line") == multi_line))
+        for multi_line in {kind.multi_line for kind in kinds}
+    ]
+    fields = [f"_{place}" for place in range(len(header))]
+    return list(header), reduce(DataFrame.union, (scan.selectExpr(*fields, *_SPLIT.values()) for scan in scans))
+
+
+def _names_in(header: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
+
+
+def _with_position(scanned: DataFrame, restart_at: Sequence[str], name: str) -> DataFrame:
+    """Number scanned rows in file order. Only one summary row per file split is sorted to do so."""
+    split = list(_SPLIT)
+    rows = materialize(scanned.withColumn("scan_no", F.monotonically_increasing_id()))
     splits = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_no").alias("last_scan_no"))
     ends = running_totals(splits, restart_at, split, {"last_position": F.col("size")})
     shifts = Lookup.of(ends.selectExpr(*split, "last_position - last_scan_no AS shift"))
