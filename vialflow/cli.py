@@ -5,7 +5,7 @@ A query's options are the keyword parameters of its function.
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from vialflow.catalog import Query, all_queries
@@ -13,9 +13,9 @@ from vialflow.session import build_session
 from vialflow.sources.sinks import publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, save its result if asked to, and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+    """Run one of ``queries``, by default the catalog's; save its result if asked to, and show the first rows."""
+    options = vars(_parser(queries or all_queries()).parse_args(arguments))
     query, save_in, rows = options.pop("query"), options.pop("save_in"), options.pop("rows")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     result = query(spark, **options)
@@ -24,10 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vialflow", description="Analytics for a medicine supply chain.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(query=query)

@@ -14,6 +14,7 @@ from vialflow.expiry.evaluation import prediction_error, regression_metrics
 from vialflow.expiry.forest import PREDICTION, ShelfLifeModel
 from vialflow.expiry.inputs import LABEL, labelled
 from vialflow.forecast import bent_trend, holt_winters
+from vialflow.forecast.evaluation import after_cutoff
 from vialflow.forecast.series import demand_series, in_month_order, manifest, timeline
 from vialflow.functions.features import FEATURE_HEADERS, supply_features
 from vialflow.functions.nulls import known
@@ -54,7 +55,7 @@ def publish_features(export: DataFrame, output_dir: str, strict: bool = False) -
     require_columns(export, EXPORT_COLUMNS, "the feature table")
     if strict:
         require_valid_dates(export)
-    orders = on_all_cores(export.select(*EXPORT_COLUMNS))
+    orders = export.select(*EXPORT_COLUMNS)
     typed = type_export(with_location_ids(orders, location_dimension(export, "export_id"), "export_id"))
     table = typed.withColumns(supply_features()).fillna(0, subset=list(NUMBER_COLUMNS))
     features = publish(table, output_dir, "features")
@@ -105,13 +106,18 @@ def publish_spike_analysis(orders: DataFrame, output_dir: str, horizon: int = HO
         lambda: publish_by_medicine(spikes, output_dir, "spike_orders", "order_date", "row_id"),
     )
 
-    tables = ("spike_models", "spike_history", "spike_forecast", "spike_orders")
-    paths = {f"{name}_path": F.when(F.col("status") == "ready", f"{output_dir}/{name}") for name in tables}
-    publish(medicines.drop("threshold").withColumns(paths), output_dir, "spike_manifest")
+    publish(with_spike_paths(medicines.drop("threshold"), output_dir), output_dir, "spike_manifest")
     future = forecast.drop("horizon").withColumn("kind", F.lit("forecast"))
     return history.unionByName(future, allowMissingColumns=True)
 
 
+def with_spike_paths(medicines: DataFrame, output_dir: str) -> DataFrame:
+    """A manifest in which each fitted medicine names the spike tables of ``output_dir``."""
+    tables = ("spike_models", "spike_history", "spike_forecast", "spike_orders")
+    is_fitted = F.col("status") == "ready"
+    return medicines.withColumns({f"{name}_path": F.when(is_fitted, f"{output_dir}/{name}") for name in tables})
+
+
 def _series_with_spikes(orders: DataFrame, spikes: DataFrame) -> DataFrame:
     """The series that are ready to be fitted, with the number of spike orders in each of their months."""
     cell = ["medicine_name", "month_start"]
@@ -132,9 +138,9 @@ def _smoothed_history(models: DataFrame) -> DataFrame:
     )
 
 
-def publish_expiry_predictions(orders: DataFrame, output_dir: str) -> DataFrame:
+def publish_expiry_predictions(orders: DataFrame, output_dir: str, **forest_settings) -> DataFrame:
     """Train and save ``shelf_life_model``; write ``expiry_predictions``, as CSV too, and ``expiry_metrics``."""
-    model = ShelfLifeModel.train(orders)
+    model = ShelfLifeModel.train(orders, **forest_settings)
     scored = model.predict(on_all_cores(labelled(orders))).select(
         "row_id", "order_date", "expiry_date", LABEL, PREDICTION, prediction_error().alias("prediction_error")
     )
@@ -163,3 +169,9 @@ def publish_dashboard(orders: DataFrame, output_dir: str) -> DataFrame:
         lambda: publish_by_medicine(changes, output_dir, "monthly_change", "month_start"),
     )
     return key_figures
+
+
+def publish_dashboard_forecast(orders: DataFrame, output_dir: str, cutoff: date, months: int = 6) -> DataFrame:
+    """Write ``dashboard_forecast``: the ``months`` after the cutoff as forecast then, beside the demand that came."""
+    forecast = materialize(after_cutoff(monthly_demand(orders), cutoff, months).drop("margin"))
+    return publish_by_medicine(forecast, output_dir, "dashboard_forecast", "month_start")

@@ -1,17 +1,35 @@
 """The publishing jobs over a data folder. Without ``output_dir`` they write into the shared folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.defaults import AS_OF, CUTOFF, HORIZON
+from vialflow.defaults import AS_OF, CUTOFF, FEATURED_MEDICINES, HORIZON
+from vialflow.expiry.forest import INPUTS_PER_SPLIT, MEMORY_MB
 from vialflow.functions.features import FEATURE_HEADERS
+from vialflow.ingest.exports import type_export
+from vialflow.operators.parallelism import side_by_side
+from vialflow.orders.versions import OrderBook
 from vialflow.plans import jobs
+from vialflow.plans.medicine_view import medicine_view
 from vialflow.plans.refresh import refresh
+from vialflow.plans.revision import PublishedAnalyses, compare_orders
+from vialflow.schema import require_columns
 from vialflow.sources.csv_files import read_cities, read_export
-from vialflow.sources.tables import read_orders, table_path
+from vialflow.sources.tables import read_orders, read_table, table_path
 from vialflow.sources.workspace import output_folder
 
+# The columns that each analysis cannot do without.
+ANALYSIS_COLUMNS = {
+    "history": ("medicine_name", "order_date", "order_qty"),
+    "forecast": ("medicine_name", "order_qty"),
+    "spikes": ("row_id", "medicine_name", "order_date", "order_qty"),
+    "expiry": ("row_id", "order_date", "expiry_date"),
+    "heat": ("row_id", "retailer_loc", "distributor_loc", "order_qty"),
+    "dashboard": ("row_id", "medicine_name", "order_date", "order_qty"),
+}
+
 
 def feature_table_job(
     spark: SparkSession,
@@ -34,7 +52,7 @@ def historical_demand_job(
 ) -> DataFrame:
     """Publish every medicine's monthly demand history up to a cutoff date."""
     folder = output_folder(spark, output_dir, "history")
-    return jobs.publish_history(read_orders(spark, data_dir), folder, cutoff)
+    return jobs.publish_history(read_orders(spark, data_dir), folder, cutoff).drop("order_count")
 
 
 def demand_forecast_job(
@@ -57,10 +75,19 @@ def spike_analysis_job(
     return jobs.publish_spike_analysis(read_orders(spark, data_dir), folder, horizon)
 
 
-def expiry_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the shelf-life forest, and publish each order's predicted days to expiry and error."""
-    folder = output_folder(spark, output_dir, "expiry")
-    return jobs.publish_expiry_predictions(read_orders(spark, data_dir), folder)
+def expiry_prediction_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inputs_per_split: str = INPUTS_PER_SPLIT,
+    memory_mb: int = MEMORY_MB,
+) -> DataFrame:
+    """Train and save the shelf-life forest, and publish each order's predicted days to expiry and error.
+
+    Training gets faster with ``inputs_per_split`` 'onethird', or with more ``memory_mb`` for each task.
+    """
+    orders, folder = read_orders(spark, data_dir), output_folder(spark, output_dir, "expiry")
+    return jobs.publish_expiry_predictions(orders, folder, inputs_per_split=inputs_per_split, memory_mb=memory_mb)
 
 
 def geo_heat_job(
@@ -80,6 +107,83 @@ def dashboard_tables_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return jobs.publish_dashboard(read_orders(spark, data_dir), output_folder(spark, output_dir, "dashboard"))
 
 
+def medicine_dashboard_job(
+    spark: SparkSession,
+    data_dir: str,
+    medicine: str = FEATURED_MEDICINES[0],
+    published_dir: str | None = None,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Give one medicine's orders, six-month forecast, monthly change and key figures from the published tables.
+
+    Without ``published_dir``, the tables of all medicines are first published into ``output_dir``.
+    """
+    if published_dir is None:
+        orders, published_dir = read_orders(spark, data_dir), output_folder(spark, output_dir, "dashboard")
+        side_by_side(
+            spark,
+            partial(jobs.publish_dashboard, orders, published_dir),
+            partial(jobs.publish_dashboard_forecast, orders, published_dir, cutoff),
+        )
+    return medicine_view(spark, published_dir, medicine)
+
+
+def feature_csv_analysis_job(
+    spark: SparkSession,
+    data_dir: str,
+    analysis: str = "history",
+    features_path: str | None = None,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    as_of: date = AS_OF,
+    date_column: str = "expiry_date",
+    horizon: int = HORIZON,
+    inputs_per_split: str = INPUTS_PER_SPLIT,
+    cities_path: str | None = None,
+) -> DataFrame:
+    """Run one analysis (history, forecast, spikes, expiry, heat or dashboard) straight from the feature CSV.
+
+    ``features_path`` names the CSV files or the table of ``feature_table_job``. Without it, they are first made
+    from the data folder's export. The further options are those of the single jobs.
+    """
+    if analysis not in ANALYSIS_COLUMNS:
+        raise ValueError(f"analysis must be one of {', '.join(ANALYSIS_COLUMNS)}, not {analysis!r}")
+    if features_path is None:
+        features_dir = output_folder(spark, None, "features")
+        feature_table_job(spark, data_dir, features_dir)
+        features_path = f"{features_dir}/features_csv"
+    orders = type_export(read_export(spark, features_path)).withColumnRenamed("export_id", "row_id")
+    require_columns(orders, ANALYSIS_COLUMNS[analysis], f"the {analysis} analysis")
+
+    folder, cities_path = output_folder(spark, output_dir, analysis), cities_path or table_path(data_dir, "cities")
+    analyses = {
+        "history": lambda: jobs.publish_history(orders, folder, cutoff),
+        "forecast": lambda: jobs.publish_demand_forecast(orders, folder, date_column, as_of),
+        "spikes": lambda: jobs.publish_spike_analysis(orders, folder, horizon),
+        "expiry": lambda: jobs.publish_expiry_predictions(orders, folder, inputs_per_split=inputs_per_split),
+        "heat": lambda: jobs.publish_heat_points(orders, read_cities(spark, cities_path), folder),
+        "dashboard": lambda: jobs.publish_dashboard(orders, folder),
+    }
+    return analyses[analysis]()
+
+
+def revised_orders_publish_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Update the published history, dashboard and spikes with revised orders, refitting only what they change.
+
+    Returns, per medicine, how the revisions affect it and its figures as they are now published.
+    """
+    originals, folder = read_orders(spark, data_dir), output_folder(spark, output_dir, "revised")
+    book, analyses = OrderBook(spark, folder), PublishedAnalyses(spark, folder, cutoff)
+    book.open_with(originals)
+    analyses.open_with(book.read())
+    book.merge(read_table(spark, data_dir, "order_updates"))
+    analyses.revise(book.read())
+    return compare_orders(originals, book.read()).join(analyses.summary(), "medicine_name", "left")
+
+
 def full_refresh_job(
     spark: SparkSession,
     data_dir: str,
