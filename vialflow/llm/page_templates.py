@@ -8,12 +8,13 @@ template has made them. What the valid classes leave unexplained are slots, and
 import math
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from vialflow.llm.page_outline import CONTAINER_TAGS, HEADING_TAGS, Element, Outline, token_of
 
 # A text is template if it always comes with its own element on so many pages, or with an outer one on so many.
-MIN_PAGES_WITH_ELEMENT = 3
+MIN_PAGES_WITH_ELEMENT = 2
 MIN_PAGES_WITH_ANCESTOR = 8
 # Text weighs less the more of it has gone by since the headline; this is the scale of that, in characters.
 LEAD_CHARS = 300
@@ -42,12 +43,17 @@ class Token(NamedTuple):
 
 
 class Template(NamedTuple):
-    """The known ``roles``, the ``fixed`` texts, the ``slots`` from most to least article-like, and side ``modules``."""
+    """The known ``roles``, the ``fixed`` texts, and the ``slots`` from the most to the least like an article.
+
+    ``modules`` are the slots that are no part of an article even inside one, and ``sidelines`` those that some
+    page has beside a better slot.
+    """
 
     roles: list[int]
     fixed: list[int]
     slots: list[int]
     modules: list[int]
+    sidelines: list[int]
 
 
 def story_of(page: Outline) -> int:
@@ -127,7 +133,9 @@ def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
         fixed = {token: text for token, text in fixed.items() if slot_of[text.parent] != slots[0]}
     labelled = {slot_of[text.parent] for text in fixed.values()}
     modules = [slot for slot in slots if slot in records or slot in labelled or recurring[slot] > own[slot]]
-    return Template(roles, list(fixed), slots, modules)
+    best_so_far, all_pages = accumulate((pages[slot] for slot in slots), max, initial=0), max(pages.values(), default=0)
+    sidelines = [slot for slot, better in zip(slots, best_so_far) if better + pages[slot] > all_pages]
+    return Template(roles, list(fixed), slots, modules, sidelines)
 
 
 def article_blocks(page: Outline, template: Template | None) -> tuple[list[str], bool]:
@@ -143,6 +151,8 @@ def article_blocks(page: Outline, template: Template | None) -> tuple[list[str],
     if not fits:
         template = deduce_template((token.most, token) for token in tokens_of(page))
     main, modules = _main_element(page, template.slots, fixed), set(template.modules)
+    if page.headline is None and main.role in template.sidelines:
+        return [], fits
 
     around = {main, *_ancestors(main)}
     dropped = set()
@@ -182,12 +192,15 @@ def _ancestors(element: Element) -> Iterator[Element]:
 
 
 def _main_element(page: Outline, slots: list[int], fixed: set[int]) -> Element:
-    """The element that fills the best slot which the page has; of several, the one with the weightiest text."""
+    """The element that fills the best slot which the page has; of several, the headed or weightiest one."""
     rank = {slot: place for place, slot in enumerate(slots)}
     best = min((element.role for element in page.elements), key=lambda role: rank.get(role, len(rank)))
     candidates = [element for element in page.elements if element.role == best]
-    if len(candidates) == 1:
-        return candidates[0]
+    headed = [one for one in candidates if page.headline is not None and page.headline in one.blocks[:-1]]
+    if headed or len(candidates) == 1:
+        return (headed or candidates)[0]
+    if candidates[0].tag == "section" and candidates[0].parent is candidates[-1].parent is not page.elements[0]:
+        return candidates[0].parent
     weights = [0 if block.token in fixed else weight for block, weight in zip(page.blocks, _weights(page))]
     return max(candidates, key=lambda element: sum(weights[element.blocks.start : element.blocks.stop]))
 
