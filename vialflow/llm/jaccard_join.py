@@ -29,12 +29,16 @@ BLOCK_SETS = 1024
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def similarity_classes(docs: DataFrame, rule: LinkRule = LinkRule(), block_sets: int = BLOCK_SETS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, rule: LinkRule = LinkRule(), count_links: bool = True, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are runs of anything but ASCII white space in the whole ``text``, with A-Z in lower case. Shingles
     are told apart by 64-bit hashes. ``component_id`` is the smallest id reachable by links, the row's own
-    included, and ``n_links`` the number of other rows that the row is linked with.
+    included, and ``n_links`` the number of other rows that the row is linked with. To count them, all pairs
+    in a crowd of different near copies must be verified. Without ``count_links`` that column is left out, and
+    so are the pairs that are already known to be in one component.
 
     A null or blank text has no shingles and no links, and its component is its own id. A row without an id has
     no links and no component. Other rows that repeat an id are each linked by their own text, and share that
@@ -48,7 +52,7 @@ def similarity_classes(docs: DataFrame, rule: LinkRule = LinkRule(), block_sets:
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
         )
         sets = materialize(merged.withColumn("set_no", F.monotonically_increasing_id()))
-        found = materialize(_verify(_seats(sets, rule, block_sets), sets, rule))
+        found = _links(sets, rule, count_links, block_sets)
 
         partners = found.groupBy("set_no").agg(F.sum("partners").alias("partners"))
         per_set = sets.join(partners, "set_no", "left").selectExpr(
@@ -61,7 +65,8 @@ def similarity_classes(docs: DataFrame, rule: LinkRule = LinkRule(), block_sets:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id"), "n_links"
     )
     loners = members.where("set_key IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    return classes.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    result = classes.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
@@ -69,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFr
 
     If several rows have that id, the one with the greatest text stays. Rows without an id all stay.
     """
-    classes = similarity_classes(docs, rule).where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    classes = similarity_classes(docs, rule, count_links=False).dropna().groupBy("doc_id", "component_id").count()
     unusual, measured = materialize_measured(
         classes.where("doc_id != component_id OR count > 1"), repeated=F.count_if(F.expr("doc_id = component_id"))
     )
@@ -153,17 +158,50 @@ def _buckets(sets: DataFrame, rule: LinkRule) -> DataFrame:
     return joining.groupBy("set_no", "n_shingles").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _seats(sets: DataFrame, rule: LinkRule, block_sets: int) -> DataFrame:
-    """One row per set and bucket of two or more, with the bucket's number of ``blocks`` and the set's ``block``."""
-    seats = materialize(_buckets(sets, rule)).withColumn("leader", F.explode("leaders"))
-    load = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / block_sets)
-    sizes = seats.groupBy("leader").agg(F.count("*").alias("seats"), F.ceil(load).cast("int").alias("blocks"))
-    seated = seats.join(materialize(sizes.where("seats > 1")), "leader")
-    return seated.selectExpr("set_no", "leader", "leaders", "blocks", "pmod(hash(set_no), blocks) AS block")
+def _links(sets: DataFrame, rule: LinkRule, count_links: bool, block_sets: int) -> DataFrame:
+    """The results of the tiles: of all of them, or of enough to join every component."""
+    in_buckets = materialize(_buckets(sets, rule)).withColumn("leader", F.explode("leaders"))
+    seats, most_blocks = _in_blocks(in_buckets.withColumn("joined", F.lit(False)), block_sets)
+    if count_links or most_blocks <= 2:
+        return _verify(seats, "0", "blocks - 1", sets, rule)
 
+    # Neighbouring blocks join up most of a crowd of near copies. Only the others must then face all the rest.
+    found = _verify(seats, "greatest(block - 1, 0)", "least(block + 1, blocks - 1)", sets, rule)
+    so_far = connected_components(found.select("first_id", "root")).withColumnRenamed("node", "first_id")
+    labels = sets.join(so_far, "first_id", "left").selectExpr("set_no", "coalesce(component, first_id) AS component")
+    crowds = materialize(seats.where("blocks > 2").select(*in_buckets.columns).join(labels, "set_no"))
+    shares = crowds.groupBy("leader", "component").count()
+    largest = materialize(shares.groupBy("leader").agg(F.max_by("component", "count").alias("largest")))
+    marked = crowds.join(largest, "leader").withColumn("joined", F.col("component") == F.col("largest"))
+    rest, _ = _in_blocks(marked, block_sets)
+    return found.union(_verify(rest, "0", "if(joined, open_blocks, blocks) - 1", sets, rule))
 
-def _verify(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """For each tile and set with links there: their number, and the smallest id that they lead to."""
+
+def _in_blocks(seats: DataFrame, block_sets: int) -> tuple[DataFrame, int]:
+    """The seats of buckets that have a pair to verify, each with its ``block``; and the most blocks of any bucket.
+
+    Of a bucket's ``blocks``, the first ``open_blocks`` hold the sets that are not known to be ``joined``.
+    """
+
+    def blocks_for(which: Column) -> Column:
+        load = F.greatest(F.sum(F.when(which, F.col("n_shingles"))) / BLOCK_SHINGLES, F.count_if(which) / block_sets)
+        return F.ceil(load).cast("int")
+
+    loads = seats.groupBy("leader").agg(
+        F.count("*").alias("seats"),
+        blocks_for(~F.col("joined")).alias("open_blocks"),
+        (blocks_for(~F.col("joined")) + blocks_for(F.col("joined"))).alias("blocks"),
+    )
+    sizes, measured = materialize_measured(loads.where("seats > 1 AND open_blocks > 0"), most=F.max("blocks"))
+    block = "if(joined, open_blocks + pmod(hash(set_no), blocks - open_blocks), pmod(hash(set_no), open_blocks))"
+    return seats.join(sizes, "leader").withColumn("block", F.expr(block)), measured.get("most") or 0
+
+
+def _verify(seats: DataFrame, first: str, last: str, sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each seat faces the blocks from ``first`` to ``last``.
+
+    Returns, for each tile and each set with links there, their number and the smallest id that they lead to.
+    """
 
     def verify(tile: tuple, rows: list[tuple]) -> Iterator[tuple]:
         leader, low_block, high_block = tile
@@ -181,9 +219,9 @@ def _verify(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
         for place in np.flatnonzero(partners):
             yield set_nos[place], first_ids[place], first_ids[roots[place]], int(partners[place])
 
-    copied = seats.join(sets, "set_no").withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
+    copied = seats.join(sets, "set_no").withColumn("facing", F.expr(f"explode(sequence({first}, {last}))"))
     tiled = copied.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
     tile = ["leader", "low", "high"]
     content = ["first_id", "set_no", "copies", "block", "leaders", "shingles"]
     schema = "set_no long, first_id long, root long, partners long"
-    return map_groups(tiled.select(*tile, *content), tile, verify, schema)
+    return materialize(map_groups(tiled.select(*tile, *content), tile, verify, schema))
