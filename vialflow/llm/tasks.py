@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vialflow.operators.parallelism import shuffle_partitions
+
 ROWS_AT_ONCE = 512
 
 
@@ -45,7 +47,7 @@ def map_groups(
 
     ordered = table.select(*keys, *(name for name in table.columns if name not in keys))
     # The count is given because Spark would merge partitions by their bytes, which say little of their work.
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(table.sparkSession)
     return map_partitions(ordered.repartition(partitions, *keys).sortWithinPartitions(*keys), by_group, schema)
 
 

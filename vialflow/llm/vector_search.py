@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.llm.sampling import sample_per_class
+from vialflow.operators.parallelism import shuffle_partitions
 from vialflow.operators.ranking import top_per_group
 from vialflow.sources.workspace import materialize, materialize_measured
 
@@ -59,7 +60,7 @@ def top_inner_products(
         "query_block": max(1, math.ceil(n_queries / query_block)),
         "candidate_block": max(1, math.ceil(n_candidates / candidate_block)),
     }
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(queries.sparkSession)
 
     def in_cells(vectors: DataFrame, own: str, other: str):
         table = materialize(_with_pivot_distances(vectors, pivots))
