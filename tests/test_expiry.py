@@ -167,7 +167,8 @@ def test_optional_columns_may_be_absent(spark):
 
 def test_very_many_locations_are_all_kept(spark, caplog):
     places = (f"string(id) AS {column}" for column in LOCATION_COLUMNS)
-    orders = spark.range(5000).selectExpr("DATE '2024-01-01' AS order_date", "DATE '2025-01-01' AS expiry_date", *places)
+    dates = "DATE '2024-01-01' AS order_date", "DATE '2025-01-01' AS expiry_date"
+    orders = spark.range(5000).selectExpr(*dates, *places)
     assert TrainingSet.of(orders).scaling.mean.size == 25_000
     assert "training will be slow" in caplog.text
 

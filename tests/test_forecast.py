@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, database, frame, monthly_orders, order_book, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    frame,
+    monthly_orders,
+    order_book,
+    write_tables,
+)
 from vialflow.catalog import sql_definition
 from vialflow.demand.monthly import monthly_demand
 from vialflow.demand.queries import calendar_demand_series, expiry_month_demand_matrix

@@ -34,8 +34,9 @@ def test_a_dashboard_comes_from_the_published_tables_alone(spark, tmp_path, capl
 
 @pytest.fixture
 def feature_csv(tmp_path) -> str:
-    header = "Retailer ID,Name,Quantity of Order,Order Date,Expiry Date,Retailer Location,Retailer ID,Distributor Location"
-    lines = [f'RET-1,"A\nB",{1.5 + month},{2020 + month // 12}-{1 + month % 12:02}-05,2025-01-01,X,RET-1,X' for month in range(24)]
+    header = "RMS ID,Name,Quantity of Order,Order Date,Expiry Date,Retailer Location,RMS ID,Distributor Location"
+    days = [date(year, month, 5) for year in (2020, 2021) for month in range(1, 13)]
+    lines = [f'RMS-1,"A\nB",{day.month + 0.5},{day},2025-01-01,X,RMS-1,X' for day in days]
     (tmp_path / "features.csv").write_text("\n".join([header, *lines]))
     return f"{tmp_path}/features.csv"
 
@@ -61,7 +62,8 @@ def test_each_analysis_runs_from_the_feature_csv(spark, tmp_path, feature_csv, a
 def test_an_analysis_takes_the_feature_table_and_names_what_is_absent(spark, small_dir, tmp_path):
     queries.feature_table_job(spark, small_dir, str(tmp_path))
     history = queries.feature_csv_analysis_job(spark, "no such folder", features_path=f"{tmp_path}/features")
-    assert_matches_sql(history.where("medicine_name != ''"), sql_definition(queries.feature_csv_analysis_job), small_dir)
+    named = history.where("medicine_name != ''")
+    assert_matches_sql(named, sql_definition(queries.feature_csv_analysis_job), small_dir)
     (tmp_path / "narrow.csv").write_text("Name,Order Date\nA,2024-01-01\n")
     with pytest.raises(MissingColumnsError, match="the history analysis needs .* order_qty"):
         queries.feature_csv_analysis_job(spark, small_dir, features_path=f"{tmp_path}/narrow.csv")
@@ -69,7 +71,8 @@ def test_an_analysis_takes_the_feature_table_and_names_what_is_absent(spark, sma
 
 @pytest.fixture
 def revised_dir(tmp_path) -> str:
-    orders = order_book(monthly_orders("Gone", [3]), monthly_orders("Moved", [10] * 24), monthly_orders("Same", [5] * 24))
+    series = {"Gone": [3], "Moved": [10] * 24, "Same": [5] * 24}
+    orders = order_book(*(monthly_orders(name, months) for name, months in series.items()))
     version = {"changed_at": datetime(2025, 1, 2)}
     updates = [
         {**orders[0], **version, "update_id": 1, "medicine_name": "New", "order_date": date(2024, 7, 1)},
@@ -100,7 +103,8 @@ def test_a_revision_refits_only_changed_medicines_and_equals_a_full_run(spark, t
     assert sorted(queries.revised_orders_publish_job(spark, revised_dir, str(folder)).collect()) == rows
     assert sorted(folder.rglob("*.parquet")) == files
 
-    revision.PublishedAnalyses(spark, f"{tmp_path}/full", date(2024, 6, 30)).open_with(order_updates_merge(spark, revised_dir))
+    full_run = revision.PublishedAnalyses(spark, f"{tmp_path}/full", date(2024, 6, 30))
+    full_run.open_with(order_updates_merge(spark, revised_dir))
     for table in (*revision.TABLES, revision.NAMES_TABLE):
         paths = {f"{tmp_path}/full/{name}": f"{folder}/{name}" for name in revision.TABLES}
         expected = spark.read.parquet(f"{tmp_path}/full/{table}").replace(paths)

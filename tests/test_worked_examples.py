@@ -20,6 +20,10 @@ def rows(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+def orders_by_city(column: str, series: dict) -> list[dict]:
+    return [order | {column: city} for city, months in series.items() for order in monthly_orders("A", months)]
+
+
 def test_order_rule_audit(run):
     sound = {"stage": "Man", "order_date": JAN, "expiry_date": EXPIRY, "days_to_expiry": 10, "distributor_stock": 0}
     faults = [
@@ -57,7 +61,8 @@ def test_repeated_order_ids(run):
 
 def test_catalog_mismatches(run):
     columns = "medicine_name medicine_id description"
-    orders = rows(columns, ("A", "M-1", "d"), (None, "M-1", "d"), ("a", "M-1", "d"), ("A", None, "x"), ("A", "M-1", None))
+    orders = rows(columns, ("A", "M-1", "d"), (None, "M-1", "d"), ("a", "M-1", "d"))
+    orders += rows(columns, ("A", None, "x"), ("A", "M-1", None))
     assert sorted(run("catalog_mismatches", drug_orders=order_book(orders), medicines=orders[:1])) == [
         (2, None, "M-1", None, "no_name"),
         (3, "a", "M-1", None, "unknown_name"),
@@ -90,14 +95,15 @@ def test_medicine_id_dimension(run):
 
 def test_monthly_spikes(run):
     # Eight empty months and one of 90 have the mean 10 and the deviation 30.
-    orders = order_book(monthly_orders("A", [0]), monthly_orders("A", [90], date(2020, 9, 1)), monthly_orders("B", [5] * 9))
+    with_gap = monthly_orders("A", [0]) + monthly_orders("A", [90], date(2020, 9, 1))
+    orders = order_book(with_gap, monthly_orders("B", [5] * 9))
     assert_same_rows(run("monthly_spikes", drug_orders=orders), [("A", date(2020, 9, 1), 90, 10.0, 70.0)])
 
 
 def test_retail_city_spikes(run):
     # Fifteen months of 10 and one of 170 have the mean 20 and the deviation 40.
     series = {"Here": [10] * 15 + [170], "Unlisted": [10] * 15 + [170], "Too short": [10] * 10 + [170]}
-    orders = [order | {"retailer_loc": city} for city, months in series.items() for order in monthly_orders("A", months)]
+    orders = orders_by_city("retailer_loc", series)
     cities = rows("city latitude longitude", ("Here", 1.5, -2.5))
     spike = date(2021, 4, 1), 170, 100.0
     found = run("retail_city_spikes", drug_orders=order_book(orders), cities=cities)
@@ -113,9 +119,13 @@ def test_forecast_backtest(run):
 
 def test_distributor_demand_forecast(run):
     series = {"North": [60] * 24, "South": [0] * 12 + [20] * 12, "Closed": [20] * 12, None: range(24)}
-    orders = [order | {"distributor_loc": city} for city, months in series.items() for order in monthly_orders("A", months)]
+    orders = orders_by_city("distributor_loc", series)
     shares = {"North": 0.75, "South": 0.25}
-    expected = [("A", city, date(2022, m, 1), share, share * (103 + m)) for city, share in shares.items() for m in range(1, 13)]
+    expected = [
+        ("A", city, date(2022, month, 1), share, share * (103 + month))
+        for city, share in shares.items()
+        for month in range(1, 13)
+    ]
     assert_same_rows(run("distributor_demand_forecast", drug_orders=order_book(orders)), expected)
 
 

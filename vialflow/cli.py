@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] |
     options = vars(_parser(queries or all_queries()).parse_args(arguments))
     query, save_in, rows = options.pop("query"), options.pop("save_in"), options.pop("rows")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
-    result = query(spark, **options)
+    result = query(spark, options.pop("data_dir"), **options)
     if save_in:
         result = publish(result, save_in, query.__name__)
     result.show(rows, truncate=40)
