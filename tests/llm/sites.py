@@ -8,16 +8,20 @@ NOTICE = "We keep small files on your device. By reading on you agree to that."
 ADVERTS = [f"Buy the fine product number {number} today and save a great deal of money." for number in range(3)]
 
 LAYOUTS = {
-    "semantic": """<header><h1><a href="/">The Site</a></h1><nav>{menu}</nav></header><div class="cookie-bar">{notice}</div>
+    "semantic": """<header><h1><a href="/">The Site</a></h1><nav>{menu}</nav></header>
+        <div class="cookie-bar">{notice}</div>
         <main><article><header><h1>{title}</h1></header>{top}<div class="ad-slot">{advert}</div>{bottom}
-        <footer>Filed under {aside}</footer></article><section id="comments"><h2>Comments</h2>{comments}</section></main>
+        <footer>Filed under {aside}</footer></article>
+        <section id="comments"><h2>Comments</h2>{comments}</section></main>
         <aside><p>{aside}</p></aside><form><label>Your address</label><input><button>Send</button></form>
         <footer>{notice}</footer>""",
-    "named divs": """<div id="page" class="has-sidebar"><div id="header">The Site<div class="mainMenu">{menu}</div></div>
+    "named divs": """<div id="page" class="has-sidebar">
+        <div id="header">The Site<div class="mainMenu">{menu}</div></div>
         <div id="content"><h1>{title}</h1><div class="post post-{number}">{top}{bottom}</div>
         <div class="share">Share {aside}</div><div class="comment-list">{comments}</div></div>
         <div id="sidebar"><p>{aside}</p>{menu}</div><div id="footer">{notice}</div></div>""",
-    "opaque divs": """<div class="a">{menu}</div><div class="b">{notice}</div><div class="w"><div class="c"><h1>{title}</h1>
+    "opaque divs": """<div class="a">{menu}</div><div class="b">{notice}</div>
+        <div class="w"><div class="c"><h1>{title}</h1>
         <div class="d">{top}<div class="z">{advert}</div>{bottom}<p>Tell your friends about us.</p></div></div>
         <div class="e"><h3>Readers say</h3>{comments}</div><div class="f"><p>{aside}</p></div></div>
         <div class="g">Page {number} of The Site</div>""",
@@ -28,10 +32,18 @@ LAYOUTS = {
     "table": """<table><tr><td colspan=3>The Site<tr><td>{menu}<td><h1>{title}</h1>{top}{bottom}<td>{aside}<br>{advert}
         <tr><td colspan=3>{notice}</table>""",
     "flat": "{menu}<p>{advert}</p><h1>{title}</h1>{top}{bottom}<hr><p>{notice}</p>",
-    "sections": """<nav>{menu}</nav><div class="k"><h1>{title}</h1><section>{top}</section><section>{bottom}</section></div>
-        <div class="m">{aside}</div>""",
+    "sections": """<nav>{menu}</nav><div class="k"><h1>{title}</h1>
+        <section>{top}</section><section>{bottom}</section></div><div class="m">{aside}</div>""",
     "page form": """<form id="all"><div class="nav">{menu}</div><div class="x"><h1>{title}</h1>{top}{bottom}</div>
         <div class="y">{notice}</div></form>""",
+    "box in article": """<div class="a">{menu}</div><article><h1>{title}</h1>{top}<div class="q">{aside}</div>{bottom}
+        {comments}</article><div class="g">{notice}</div>""",
+    "numbered divs": """<div class="c1">{menu}</div><div class="c3"><div class="c4"><h1>{title}</h1></div>
+        <div class="c5">{top}{bottom}</div><div class="c6">{comments}</div></div><div class="c7">{aside}</div>""",
+    "two parts": """<div class="a"><h1>The Site</h1>{menu}</div><div class="t"><h2>{title}</h2>{top}</div>
+        <div class="z">{advert}</div><div class="t">{bottom}</div><div class="f">{aside}</div>""",
+    "sidebar first": """<div class="a">{menu}</div><div class="f"><p>{aside}</p><p>{advert}</p></div>
+        <div class="c">{top}{bottom}</div><div class="g">{notice}</div>""",
     "no headline": """<div class="a">{menu}</div><div class="b">{advert}</div><div class="d">{top}{bottom}</div>
         <div class="e">{comments}</div><div class="f">{aside}</div>""",
 }
@@ -62,7 +74,9 @@ def make_page(layout: str, number: int) -> tuple[str, str]:
         title=title,
         top="".join(markup for markup, _ in parts[:half]),
         bottom="".join(markup for markup, _ in parts[half:]),
-        menu="<ul>" + "".join(f'<li><a href="/{at}">{text(1, 2)}</a></li>' for at in range(chance.randint(3, 7))) + "</ul>",
+        menu="<ul>{}</ul>".format(
+            "".join(f'<li><a href="/{at}">{text(1, 2)}</a></li>' for at in range(chance.randint(3, 7)))
+        ),
         comments="".join(
             f'<div class="i"><div class="u">{text(1, 2)}</div><p>{text(10, 60)}</p></div>'
             for _ in range(chance.randint(0, 6))

@@ -9,8 +9,8 @@ from tests.helpers import rows_of
 from tests.llm.corpora import with_clashes
 from tests.llm.sites import LAYOUTS, make_page
 from vialflow.llm.html_extraction import deduce_templates, equivalence_classes, extract_main_text
+from vialflow.llm.page_articles import article_blocks
 from vialflow.llm.page_outline import outline
-from vialflow.llm.page_templates import article_blocks
 from vialflow.llm.queries import page_texts
 
 PAGES = "page_id long, url string, html string"
@@ -60,9 +60,10 @@ def test_stored_pages_give_their_article_elements(spark, medium_dir):
 def test_tokens_with_one_occurrence_vector_form_a_class(spark):
     pages = ["<div>" + "<li><p>x</p>" * items + "</div>" + "<h2>News</h2>" * (items > 1) for items in (1, 2, 3)]
     table = spark.createDataFrame([(at, "http://a.example", page) for at, page in enumerate(pages)], PAGES)
-    classes = [sorted((token.kind, token.pages, token.most) for token in row.tokens) for row in equivalence_classes(table).collect()]
+    rows = equivalence_classes(table).collect()
+    classes = [sorted((token.kind, token.pages, token.most) for token in row.tokens) for row in rows]
     assert sorted(classes) == [
-        [("container", 3, 1), ("element", 3, 1)],
+        [("box", 3, 1), ("element", 3, 1)],
         [("element", 3, 3), ("element", 3, 3), ("text", 3, 3)],
         [("heading", 2, 1), ("text", 2, 1)],
     ]
@@ -116,8 +117,10 @@ def test_broken_and_unusual_markup(page, blocks):
 def test_odd_rows(spark):
     long_page = "<article>" + "<p>ten chars\U0001f600</p>" * 30_000 + "</article>"
     twice = (3, "http://a.example/", "<p>twice</p>")
-    rows = [(1, None, "<p>no url</p>"), (2, "http://a.example/", None), twice, twice, (None, "junk", ""), (4, "", long_page)]
+    rows = [(1, None, "<p>no url</p>"), (2, "http://a.example/", None), twice, twice]
+    rows += [(None, "junk", ""), (4, "", long_page)]
     pages = with_clashes(spark.createDataFrame(rows, PAGES), "host template text n_chars blocks")
     found = sorted((row.page_id or 0, row.text[:10], row.n_chars) for row in extract_main_text(pages).collect())
-    assert found == [(0, "", 0), (1, "no url", 6), (2, "", 0), *[(3, "twice", 5)] * 2, (4, "ten chars\U0001f600", 329_999)]
+    assert found.pop() == (4, "ten chars\U0001f600", 329_999)
+    assert found == [(0, "", 0), (1, "no url", 6), (2, "", 0), *[(3, "twice", 5)] * 2]
     assert extract_main_text(pages.limit(0)).collect() == []

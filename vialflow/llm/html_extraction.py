@@ -11,8 +11,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialflow.llm.page_articles import article_blocks
 from vialflow.llm.page_outline import outline
-from vialflow.llm.page_templates import Template, Token, article_blocks, deduce_template, story_of, tokens_of
+from vialflow.llm.page_templates import Template, Token, deduce_template, story_of, tokens_of
 from vialflow.llm.tasks import map_groups, map_rows, text_bytes
 from vialflow.operators.lookup import Lookup
 from vialflow.sources.workspace import materialize
@@ -28,7 +29,8 @@ def host_of(url: Column | str) -> Column:
 def equivalence_classes(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``host``, ``vector`` and the ``tokens`` that share this occurrence vector.
 
-    A class counts if it occurs on two pages or more, and on ``min_share`` of its host's pages.
+    A token counts if it is on ``min_share`` of its host's pages, and a text only if it is on two or more. A host
+    with a single page has no classes.
     """
 
     def occurrences(host: str, page_key: int, html: bytes) -> Iterator[tuple]:
@@ -52,8 +54,8 @@ def equivalence_classes(pages: DataFrame, min_share: float = MIN_SHARE) -> DataF
             (F.min("story") != F.max("story")).alias("in_several_stories"),
         )
     )
-    hosts = Lookup.of(hosted.groupBy("host").agg(F.count("*").alias("host_pages")))
-    shared = hosts.join(materialize(summed.where("pages > 1")), ["host"], ["token"])
+    hosts = Lookup.of(hosted.groupBy("host").agg(F.count("*").alias("host_pages")).where("host_pages > 1"))
+    shared = hosts.join(materialize(summed.where("pages > 1 OR kind != 'text'")), ["host"], ["token"], "inner")
     frequent = shared.where(F.col("pages") >= min_share * F.col("host_pages"))
     return frequent.groupBy("host", "vector").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
 

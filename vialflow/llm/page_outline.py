@@ -1,8 +1,8 @@
 """A web page as block elements and the text between their tags, read as forgivingly as a browser would."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
+DIGITS = re.compile(r"\d+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MAX_DEPTH = 200
 
@@ -49,7 +50,7 @@ FURNITURE_WORDS = frozenset(
     toolbar topbar trending widget""".split()
 )
 HEADER_WORDS = frozenset("head header".split())
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+CONTENT_WORDS = frozenset("article caption content entry figure intro lead main post quote standfirst story".split())
 # A name that starts with one of these words describes a state or a topic, as in "has-sidebar".
 STATE_WORDS = frozenset("category has no tag with".split())
 
@@ -60,23 +61,29 @@ class Element:
 
     tag: str
     parent: "Element | None"
-    role: int
+    name: str
     purpose: str | None
     blocks: range
+    children: list["Element"] = field(default_factory=list)
+    role: int = 0
     furniture: bool = False
     in_header: bool = False
     in_content: bool = False
 
 
 class Block(NamedTuple):
-    """Text between block tags. ``token`` identifies this text in this role."""
+    """Text between block tags."""
 
     element: Element
-    token: int
     text: str
     link_chars: int
     links: int
 
+    @property
+    def token(self) -> int:
+        """The name of this text in its element's role."""
+        return token_of(self.text, self.element.role)
+
 
 class Outline(NamedTuple):
     """The elements, parents first, the blocks in page order, the title, and the position of the headline's block."""
@@ -86,6 +93,10 @@ class Outline(NamedTuple):
     title: str
     headline: int | None
 
+    def holds_headline(self, element: Element) -> bool:
+        """Whether the page has a headline, and it lies inside ``element``."""
+        return self.headline is not None and self.headline in element.blocks
+
 
 def outline(html: str) -> Outline:
     """Read the whole page. Broken markup is never an error."""
@@ -104,6 +115,7 @@ def outline(html: str) -> Outline:
             reader.start(tag, attributes)
     reader.text(html[at:])
     reader.close_from(0)
+    _assign_roles(reader.elements)
     _mark_surroundings(reader.elements, reader.blocks)
     return Outline(reader.elements, reader.blocks, title, _headline(reader.blocks, title))
 
@@ -124,7 +136,7 @@ class _Reader:
     """Follows the tags with a stack of open elements, and gathers the text into blocks."""
 
     def __init__(self):
-        self.elements, self.blocks = [Element("body", None, 0, None, range(0))], []
+        self.elements, self.blocks = [Element("body", None, "", None, range(0))], []
         self.stack, self.open_tags = [_Open("", self.elements[0], False, False)], Counter()
         self.parts, self.link_chars, self.links = [], 0, 0
 
@@ -149,8 +161,8 @@ class _Reader:
         name, purpose, hidden, is_link = _describe(tag, attributes)
         _, element, muted, in_link = self.stack[-1]
         if is_block:
-            role, first = token_of(f"<{tag} {name}", element.role), len(self.blocks)
-            element = Element(tag, element, role, purpose, range(first, first))
+            element = Element(tag, element, name, purpose, range(len(self.blocks), len(self.blocks)))
+            element.parent.children.append(element)
             self.elements.append(element)
         elif purpose == "furniture" and not (self.open_tags["pre"] or self.open_tags["code"]):
             hidden = True
@@ -191,7 +203,7 @@ class _Reader:
         if self.parts:
             element, text = self.stack[-1].element, _clean("".join(self.parts))
             if text:
-                self.blocks.append(Block(element, token_of(text, element.role), text, self.link_chars, self.links))
+                self.blocks.append(Block(element, text, self.link_chars, self.links))
             self.parts, self.link_chars, self.links = [], 0, 0
 
 
@@ -200,12 +212,12 @@ def _clean(text: str) -> str:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, str | None, bool, bool]:
-    """An element's name without digits, what it says it is for, whether it is hidden, and whether it is a link."""
+    """An element's first name, what it says it is for, whether it is hidden, and whether it is a link."""
     name, words, hidden, values = "", {tag}, False, {}
     if attributes:
         values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-        name = "".join(NAME_WORD.findall(names[0])) if names else ""
+        name = names[0] if names else ""
         for one in names:
             own = [] if GENERATED_NAME.search(one) else [word.lower() for word in NAME_WORD.findall(one)]
             # The id of a heading is commonly made from its text.
@@ -219,6 +231,28 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None, bool, bool]:
     return name, purpose, hidden, tag == "a" and "href" in values
 
 
+def _assign_roles(elements: list[Element]) -> None:
+    """Name each element by its parent's role, its tag and its name.
+
+    Digits are left out, as they tend to number the page, unless they are what tells sibling containers apart.
+    Sibling containers without a name are told apart by what they hold: text, other containers, or other blocks.
+    """
+    for parent in elements:
+        alike = defaultdict(list)
+        for child in parent.children:
+            alike[child.tag, child.name and DIGITS.sub("#", child.name)].append(child)
+        for (tag, stem), siblings in alike.items():
+            ambiguous = len(siblings) > 1 and tag in ("div", "td")
+            for child in siblings:
+                name = (child.name or _holdings(child)) if ambiguous else stem
+                child.role = token_of(f"<{tag} {name}", parent.role)
+
+
+def _holdings(element: Element) -> str:
+    tags = {child.tag for child in element.children}
+    return "(text)" if not tags else "(containers)" if tags <= CONTAINER_TAGS else "(blocks)"
+
+
 def _mark_surroundings(elements: list[Element], blocks: list[Block]) -> None:
     """Pass purposes down. What wraps most of the text and an ``h1`` is no furniture, whatever it is called."""
     chars_before, h1_before = [0], [0]
@@ -237,7 +271,7 @@ def _mark_surroundings(elements: list[Element], blocks: list[Block]) -> None:
 def _headline(blocks: list[Block], title: str) -> int | None:
     """The heading that best matches the title, or else the first ``h1`` outside the site's own header."""
     candidates = []
-    for place, (element, _, text, link_chars, _) in enumerate(blocks):
+    for place, (element, text, link_chars, _) in enumerate(blocks):
         if element.tag in ("h1", "h2", "h3") and not element.furniture:
             matched = len(text) if text in title else len(title) if text.startswith(title) else 0
             of_the_site = not element.in_content and (element.in_header or link_chars == len(text))

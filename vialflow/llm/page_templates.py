@@ -1,4 +1,4 @@
-"""A site's template, nested from equivalence classes, and the article that fills its main slot.
+"""A site's template, nested from equivalence classes.
 
 A token is an element in its role, which is its path from the root, or a text in such a role. Tokens that occur
 equally often on every page of a site form an equivalence class (Arasu and Garcia-Molina, 2003): one piece of
@@ -8,28 +8,30 @@ template has made them. What the valid classes leave unexplained are slots, and
 import math
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
 
-from vialflow.llm.page_outline import CONTAINER_TAGS, HEADING_TAGS, Element, Outline, token_of
+from vialflow.llm.page_outline import CONTAINER_TAGS, HEADING_TAGS, Outline, token_of
 
-# A text is template if it always comes with its own element on so many pages, or with an outer one on so many.
-MIN_PAGES_WITH_ELEMENT = 2
-MIN_PAGES_WITH_ANCESTOR = 8
-# Text weighs less the more of it has gone by since the headline; this is the scale of that, in characters.
-LEAD_CHARS = 300
+# A class needs this many pages to show that a text or a box always comes with an element further out.
+MIN_PAGES_TO_BELONG = 4
+# Text weighs less the more of it has gone by since the headline, or else since the top. These are the scales.
+CHARS_FROM_HEADLINE = 300
+CHARS_FROM_TOP = 1500
 # Factors of a slot's weight.
 BEFORE_HEADLINE = 0.25
 IN_RECORDS = 0.25
 RECURRING = 0.1
 HINTED = 4
-# A page uses its site's template if that knows this share of the page's roles.
-MIN_KNOWN_ROLES = 0.5
-MAX_LINK_SHARE = 0.7
+# A slot with this share of the best one's score may be another part of the article.
+COMPANION_SHARE = 0.5
+
+KINDS = {**dict.fromkeys(CONTAINER_TAGS, "box"), "td": "cell", **dict.fromkeys(HEADING_TAGS, "heading")}
 
 
 class Token(NamedTuple):
-    """A token with its sums over pages. ``kind`` is text, heading, container or element."""
+    """A token with its sums over pages. ``kind`` is text, heading, box, cell or element."""
 
     token: int
     parent: int | None
@@ -45,17 +47,42 @@ class Token(NamedTuple):
 class Template(NamedTuple):
     """The known ``roles``, the ``fixed`` texts, and the ``slots`` from the most to the least like an article.
 
-    ``modules`` are the slots that are no part of an article even inside one, and ``sidelines`` those that some
-    page has beside a better slot.
+    Of the slots, ``modules`` are no part of an article even inside one, ``companions`` are nearly as good as the
+    best, and ``sidelines`` are found beside a better one on some page.
     """
 
     roles: list[int]
     fixed: list[int]
     slots: list[int]
     modules: list[int]
+    companions: list[int]
     sidelines: list[int]
 
 
+@dataclass
+class _Slot:
+    """A container with the text for which no container further in stands. What repeats has no slots inside."""
+
+    element: Token
+    repeats: bool = False
+    standing: bool = False
+    own: float = 0
+    recurring: float = 0
+    fields: int = 0
+    fixed: list[int] = field(default_factory=list)
+
+    @property
+    def is_records(self) -> bool:
+        """Whether a class of several fields repeats here, as in a list of reader comments."""
+        return self.repeats and self.fields > 1
+
+    @property
+    def score(self) -> float:
+        """How much it is like an article, on the pages that have it."""
+        weight = (self.own + RECURRING * self.recurring) * (IN_RECORDS if self.is_records else 1)
+        return round(weight / self.element.pages, 9)
+
+
 def story_of(page: Outline) -> int:
     """A name that copies of one article share, so that their text is not taken for template."""
     if page.headline is not None:
@@ -63,20 +90,37 @@ def story_of(page: Outline) -> int:
     return token_of(" ".join(block.text for block in page.blocks if not block.element.furniture))
 
 
+def block_weights(page: Outline) -> Iterator[float]:
+    """How much each block speaks for its surroundings being the article."""
+    passed, headline = 0, page.headline or 0
+    beside_headline = page.blocks[headline].element.parent if page.headline is not None else None
+    scale = CHARS_FROM_HEADLINE if beside_headline else CHARS_FROM_TOP
+    for place, (element, text, link_chars, _) in enumerate(page.blocks):
+        passed = 0 if place == headline else passed
+        chars = 0 if element.furniture or element.in_header else max(len(text) - link_chars, 0)
+        weight = math.log1p(chars / (scale + passed))
+        passed += chars
+        if place < headline or place == page.headline:
+            weight *= BEFORE_HEADLINE
+        elif beside_headline and place in beside_headline.blocks:
+            weight *= HINTED
+        yield weight * (HINTED if element.in_content else 1)
+
+
 def tokens_of(page: Outline) -> list[Token]:
     """The distinct tokens of one page."""
     places, counts, weights, over_headline = {}, Counter(), defaultdict(float), set()
     for element in page.elements:
-        kind = "container" if element.tag in CONTAINER_TAGS else "heading" if element.tag in HEADING_TAGS else "element"
-        places[element.role] = element.parent and element.parent.role, kind
+        places[element.role] = element.parent and element.parent.role, KINDS.get(element.tag, "element")
         counts[element.role] += 1
-        if page.headline is not None and page.headline in element.blocks:
+        if page.holds_headline(element):
             over_headline.add(element.role)
-    for block, weight in zip(page.blocks, _weights(page)):
+    for block, weight in zip(page.blocks, block_weights(page)):
         if not block.element.furniture:
-            places[block.token] = block.element.role, "text"
-            counts[block.token] += 1
-            weights[block.token] += weight
+            token = block.token
+            places[token] = block.element.role, "text"
+            counts[token] += 1
+            weights[token] += weight
             weights[block.element.role] += weight
     return [
         Token(token, *place, 1, counts[token], counts[token], weights[token], int(token in over_headline), False)
@@ -85,139 +129,63 @@ def tokens_of(page: Outline) -> list[Token]:
 
 
 def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
-    """Nest a site's frequent tokens, each given with the name of its equivalence class, into a template.
-
-    A class is valid as far as its tokens hang on markup: a text that shares its class with no element around
-    it is a passage that some pages happen to have in common, and stays content.
-    """
+    """The template of a site's frequent tokens, each given with the name of its equivalence class."""
     class_of, children = {}, defaultdict(list)
     for name, token in sorted(classes, key=lambda pair: pair[1].token):
         class_of[token.token] = name
         children[token.parent].append(token)
-
-    roles, fixed, slot_of, pages = [], {}, {}, {}
-    own, recurring, repeated_fields, repeated_weight = Counter(), Counter(), Counter(), Counter()
-    waiting = [(root, root.token, frozenset(), False) for root in children[None]]
-    while waiting:
-        element, slot, outer_classes, repeated = waiting.pop()
-        role, texts = element.token, [child for child in children[element.token] if child.kind == "text"]
-        if element.kind == "container":
-            repeats = element.most > (element.fewest if element.pages > 1 else 1)
-            repeated = (repeated or repeats) and 2 * element.over_headline <= element.pages
-            slot = slot if repeated else role
-        roles.append(role)
-        slot_of[role], pages[role] = slot, element.pages
-        shared = [text for text in texts if text.in_several_stories and text.pages >= MIN_PAGES_WITH_ELEMENT]
-        for text in shared:
-            with_ancestor = class_of[text.token] in outer_classes and text.pages >= MIN_PAGES_WITH_ANCESTOR
-            if class_of[text.token] == class_of[role] or with_ancestor:
-                fixed[text.token] = text
-        stock = sum(text.weight for text in shared)
-        recurring[slot] += stock
-        own[slot] += element.weight - stock
-        if repeated and element.weight:
-            repeated_fields[slot] += 1 if element.kind != "heading" else 0
-            repeated_weight[slot] += element.weight - stock
-        inner = (child for child in children[role] if child.kind != "text")
-        waiting += [(child, slot, outer_classes | {class_of[role]}, repeated) for child in inner]
-
-    # A slot filled by a repeating class of several fields is a list of records, such as reader comments.
-    records = {slot for slot in own if repeated_fields[slot] > 1 and 2 * repeated_weight[slot] > own[slot]}
-    scores = {
-        slot: (own[slot] + RECURRING * recurring[slot]) / pages[slot] * (IN_RECORDS if slot in records else 1)
-        for slot in own
-    }
-    slots = sorted(scores, key=lambda slot: (-round(scores[slot], 9), slot))
-    if slots and recurring[slots[0]] > own[slots[0]]:
+    slots = sorted(_nest(class_of, children), key=lambda slot: (-slot.score, slot.element.token))
+    best = slots[0]
+    if best.recurring > best.own:
         # The site's pages are mostly versions of one article.
-        fixed = {token: text for token, text in fixed.items() if slot_of[text.parent] != slots[0]}
-    labelled = {slot_of[text.parent] for text in fixed.values()}
-    modules = [slot for slot in slots if slot in records or slot in labelled or recurring[slot] > own[slot]]
-    best_so_far, all_pages = accumulate((pages[slot] for slot in slots), max, initial=0), max(pages.values(), default=0)
-    sidelines = [slot for slot, better in zip(slots, best_so_far) if better + pages[slot] > all_pages]
-    return Template(roles, list(fixed), slots, modules, sidelines)
-
-
-def article_blocks(page: Outline, template: Template | None) -> tuple[list[str], bool]:
-    """The article's blocks in order, and whether the site's template found them.
+        best.fixed.clear()
 
-    A page that does not fit the template is matched against one deduced from the page alone.
-    """
-    roles, known = {element.role for element in page.elements}, set(template.roles if template else ())
-    fits = len(roles & known) >= MIN_KNOWN_ROLES * len(roles) and (
-        page.headline is None or page.blocks[page.headline].element.role in known
-    )
-    fixed = set(template.fixed if template else ())
-    if not fits:
-        template = deduce_template((token.most, token) for token in tokens_of(page))
-    main, modules = _main_element(page, template.slots, fixed), set(template.modules)
-    if page.headline is None and main.role in template.sidelines:
-        return [], fits
-
-    around = {main, *_ancestors(main)}
-    dropped = set()
-    for element in page.elements:
-        if element not in around and (page.headline is None or page.headline not in element.blocks):
-            if element.parent in dropped or element.role in modules or _is_link_list(page, element):
-                dropped.add(element)
-    kept = [
-        block.text
-        for place in _article_places(page, main)
-        if (block := page.blocks[place]).token not in fixed
-        and not (block.element.furniture or block.element in dropped)
-        and (not block.element.in_header or block.element.tag in HEADING_TAGS)
+    companions = [slot for slot in slots if slot.score >= COMPANION_SHARE * best.score and not slot.repeats]
+    modules = [
+        slot
+        for slot in slots
+        if slot.is_records or slot.recurring > slot.own or ((slot.fixed or slot.standing) and slot not in companions)
     ]
-    return kept, fits
-
+    pages = [slot.element.pages for slot in slots]
+    better_pages = accumulate(pages, max, initial=0)
+    sidelines = [slot for slot, own, better in zip(slots, pages, better_pages) if own + better > max(pages)]
+    return Template(
+        [token.token for tokens in children.values() for token in tokens if token.kind != "text"],
+        [text for slot in slots for text in slot.fixed],
+        *([slot.element.token for slot in some] for some in (slots, modules, companions, sidelines)),
+    )
 
-def _weights(page: Outline) -> Iterator[float]:
-    """How much each block speaks for its surroundings being the article."""
-    passed, headline = 0, page.headline or 0
-    beside_headline = page.blocks[headline].element.parent if page.headline is not None else None
-    for place, (element, _, text, link_chars, _) in enumerate(page.blocks):
-        passed = 0 if place == headline else passed
-        chars = 0 if element.furniture or element.in_header else max(len(text) - link_chars, 0)
-        weight = math.log1p(chars / (LEAD_CHARS + passed))
-        passed += chars
-        if place < headline or place == page.headline:
-            weight *= BEFORE_HEADLINE
-        elif beside_headline and place in beside_headline.blocks:
-            weight *= HINTED
-        yield weight * (HINTED if element.in_content else 1)
 
+def _nest(class_of: dict[int, Hashable], children: dict[int | None, list[Token]]) -> list[_Slot]:
+    """Nest the classes from the root inwards, and give each slot the text that they leave over.
 
-def _ancestors(element: Element) -> Iterator[Element]:
-    while element := element.parent:
-        yield element
-
-
-def _main_element(page: Outline, slots: list[int], fixed: set[int]) -> Element:
-    """The element that fills the best slot which the page has; of several, the headed or weightiest one."""
-    rank = {slot: place for place, slot in enumerate(slots)}
-    best = min((element.role for element in page.elements), key=lambda role: rank.get(role, len(rank)))
-    candidates = [element for element in page.elements if element.role == best]
-    headed = [one for one in candidates if page.headline is not None and page.headline in one.blocks[:-1]]
-    if headed or len(candidates) == 1:
-        return (headed or candidates)[0]
-    if candidates[0].tag == "section" and candidates[0].parent is candidates[-1].parent is not page.elements[0]:
-        return candidates[0].parent
-    weights = [0 if block.token in fixed else weight for block, weight in zip(page.blocks, _weights(page))]
-    return max(candidates, key=lambda element: sum(weights[element.blocks.start : element.blocks.stop]))
-
-
-def _article_places(page: Outline, main: Element) -> list[int]:
-    """The blocks of the main element, or of the ``article`` around it, and the headline that leads to them."""
-    region = next((element for element in (main, *_ancestors(main)) if element.tag == "article"), main)
-    places, headline = region.blocks, page.headline
-    if headline is None or headline >= places.stop:
-        return list(places)
-    if region.parent is None or page.blocks[headline].element.parent is region.parent:
-        return list(range(headline, places.stop))
-    return sorted({headline, *places})
-
-
-def _is_link_list(page: Outline, element: Element) -> bool:
-    blocks = page.blocks[element.blocks.start : element.blocks.stop]
-    if sum(block.links for block in blocks) < (1 if element.tag == "div" else 2):
-        return False
-    return sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
+    A class is valid as far as its tokens hang on markup: a text that shares its class with no element around
+    it is a passage that some pages happen to have in common, and stays content.
+    """
+    (root,) = children[None]
+    slots = [_Slot(root)]
+    waiting = [(root, slots[0], frozenset())]
+    while waiting:
+        element, slot, outer_classes = waiting.pop()
+        own_class, inner = class_of[element.token], children.get(element.token, [])
+        if element.kind in ("box", "cell") and not slot.repeats:
+            headed = 2 * element.over_headline > element.pages
+            standing = own_class == class_of[slot.element.token] and element.pages >= MIN_PAGES_TO_BELONG
+            # The cells of a table that lays out the page are always there; those of a table in an article are not.
+            telling = element.pages >= MIN_PAGES_TO_BELONG or any(child.kind != "text" for child in inner)
+            lays_out = telling and element.fewest == element.most and element.pages == root.pages
+            if element.kind == "box" or headed or lays_out:
+                slots.append(slot := _Slot(element, element.most > 1 and not headed, standing))
+
+        shared = [text for text in inner if text.kind == "text" and text.in_several_stories]
+        for text in shared:
+            belongs = class_of[text.token] in outer_classes and text.pages >= MIN_PAGES_TO_BELONG
+            if belongs or class_of[text.token] == own_class:
+                slot.fixed.append(text.token)
+        recurring = sum(text.weight for text in shared)
+        slot.recurring += recurring
+        slot.own += element.weight - recurring
+        if element.weight and element.kind != "heading" and own_class == class_of[slot.element.token]:
+            slot.fields += 1
+        waiting += [(child, slot, outer_classes | {own_class}) for child in inner if child.kind != "text"]
+    return slots
