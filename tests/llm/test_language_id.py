@@ -52,6 +52,11 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert verdicts(spark, model, [None, "", " \n", "12 + 34 = ½ — _²"]) == [("und", True)] * 4
 
 
+def test_bytes_that_are_no_utf8_do_no_harm(spark, model):
+    broken = spark.sql("SELECT concat('ka ri to mu na shi yo ke kari tomu', string(X'FFC3')) AS text")
+    assert identify_languages(broken, model).select("lang_pred").collect() == [("aa",)]
+
+
 def test_with_one_language_or_none(spark, training):
     texts = [prose(random.Random(3), 50, "aa"), "这是一段没有学过的文字"]
     assert verdicts(spark, LanguageModel.fit(training.where("lang = 'aa'")), texts) == [("aa", False), ("aa", True)]

@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.llm.sampling import sample_per_class
-from vialflow.llm.tasks import map_groups, map_rows
+from vialflow.llm.tasks import map_groups, map_rows, valid_text
 
 UNDETERMINED = "und"
 VERDICT_FIELDS = ("lang_pred", "score", "rejected")
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.01
 
 COMPRESSION_LEVEL = 6
 MIN_MATCH_BYTES = 4
 # Texts are compressed block by block. In one piece, a long text would soon be its own best dictionary.
 BLOCK_BYTES = 4096
+# Without this after it, a block's last bytes would not be looked up, and a short block not be compressed at all.
+BLOCK_TAIL = bytes(48)
 # What one sampled text may contribute to a dictionary.
 EXAMPLE_BYTES = 4096
 ASCII_NON_LETTERS_TO_SPACE = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
@@ -42,7 +44,7 @@ class LanguageModel:
         Rows without a language or without letters teach nothing, and a repeated text counts once.
         """
         sample, _ = sample_per_class(docs.select("lang", "text"), "lang", ["text"], texts_per_language)
-        examples = map_rows(sample, _example_words, "lang string, words binary")
+        examples = map_rows(sample.select("lang", valid_text("text")), _example_words, "lang string, words binary")
 
         def build(key: tuple, rows: list[tuple]) -> Iterator[tuple]:
             spread = Counter(word for (words,) in rows for word in words.split())
@@ -79,24 +81,27 @@ class LanguageModel:
                 yield pd.DataFrame([_judge(one, compressors, min_margin) for one in texts], columns=VERDICT_FIELDS)
 
         # Otherwise Spark would run it once for a filter and again for the columns.
-        return judge.asNondeterministic()(text)
+        return judge.asNondeterministic()(valid_text(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """Every row of ``docs`` with the fields of ``LanguageModel.verdict``, which replace columns so named."""
+    """Every row of ``docs`` with the fields of ``LanguageModel.verdict``, which replace columns so named.
+
+    Only ``text`` is read, so nulls elsewhere and repeated rows make no difference; no rows give no rows.
+    """
     kept = [name for name in docs.columns if name.lower() not in VERDICT_FIELDS]
     judged = docs.select(F.struct(*(f"`{name}`" for name in kept)), model.verdict("text", min_margin))
     return judged.toDF("row", "verdict").select("row.*", "verdict.*")
 
 
-def _words(text: str | None) -> list[bytes]:
+def _words(text: str) -> list[bytes]:
     """The words in lower case, without ASCII digits and punctuation; none if the text has no letter."""
-    if not any(map(str.isalpha, text or "")):
+    if not any(map(str.isalpha, text)):
         return []
     return text.lower().encode().translate(ASCII_NON_LETTERS_TO_SPACE).split()
 
 
-def _example_words(lang: str, text: str | None) -> Iterator[tuple]:
+def _example_words(lang: str, text: str) -> Iterator[tuple]:
     distinct = list(dict.fromkeys(_words(text)))
     if distinct:
         every = 1 + sum(len(word) + 1 for word in distinct) // EXAMPLE_BYTES
@@ -121,10 +126,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
-    return sum(len(compressor.compress(data[at : at + BLOCK_BYTES])) for at in range(0, len(data), BLOCK_BYTES))
+    blocks = (data[at : at + BLOCK_BYTES] + BLOCK_TAIL for at in range(0, len(data), BLOCK_BYTES))
+    return sum(len(compressor.compress(block)) for block in blocks)
 
 
-def _judge(text: str | None, compressors: Mapping[str, zstandard.ZstdCompressor], min_margin: float) -> tuple:
+def _judge(text: str, compressors: Mapping[str, zstandard.ZstdCompressor], min_margin: float) -> tuple:
     words = _words(text)
     if not words or not compressors:
         return UNDETERMINED, 0.0, True

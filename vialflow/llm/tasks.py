@@ -1,7 +1,8 @@
 """Running Python over the rows of a table. Rows travel in Arrow batches, and few are in memory at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from vialflow.operators.parallelism import shuffle_partitions
 
 ROWS_AT_ONCE = 512
+RESULT_BYTES_AT_ONCE = 1 << 22
 
 
 def map_partitions(table: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -20,7 +22,7 @@ def map_partitions(table: DataFrame, work: Callable[[Iterator[tuple]], Iterable[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(work(_rows(batches)))
-        while some := list(islice(results, ROWS_AT_ONCE)):
+        while some := _next_batch(results):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*some), layout)]
             yield pa.record_batch(columns, schema=layout)
 
@@ -57,6 +59,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
 
 
+def _next_batch(results: Iterator[tuple]) -> list[tuple]:
+    some, size = [], 0
+    while size < RESULT_BYTES_AT_ONCE and (row := next(results, None)):
+        some.append(row)
+        size += sum(sum(map(getsizeof, value)) if isinstance(value, list) else getsizeof(value) for value in row)
+    return some
+
+
+def valid_text(text: Column | str) -> Column:
+    """The text as Python can take it: null is empty, and bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_bytes(text: Column | str) -> Column:
     """The text in UTF-8; null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
