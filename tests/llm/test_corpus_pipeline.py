@@ -17,7 +17,8 @@ def data_folder(folder, source_dir: str, rows: list[dict]) -> str:
 
 
 def test_every_stage_takes_effect(spark, medium_dir, tmp_path):
-    rows, quality = rows_of(medium_dir, "documents"), {row["doc_id"]: row["quality"] for row in rows_of(medium_dir, "labels")}
+    rows = rows_of(medium_dir, "documents")
+    quality = {row["doc_id"]: row["quality"] for row in rows_of(medium_dir, "labels")}
     clean = next(row for row in rows if quality.get(row["doc_id"]) and 2000 < row["n_chars"] < 5000)
     text = " ".join(reversed(clean["text"].split(" ")))
     planted = {-1: None, -2: "12 34", -3: text.replace(" ", "### "), -4: text + " More.", -5: text, -6: text}

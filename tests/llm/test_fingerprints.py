@@ -48,9 +48,11 @@ def test_an_edit_spares_most_of_a_long_paragraph():
 
 
 def test_stored_fingerprints_and_odd_rows(spark):
-    pairs = [(None, ""), ("a\nb", "b\r\n\n a"), ("a\nb", "b\r\n\n a"), (lines(0, 9), lines(0, 10)), (lines(0, 99), None)]
+    pairs = [(None, ""), *[("a\nb", "b\r\n\n a")] * 2, (lines(0, 9), lines(0, 10)), (lines(0, 99), None)]
     versions = with_clashes(spark.createDataFrame(pairs, "old string, new string"), "likeness cells")
-    prints = versions.withColumns({"one": fingerprint("old"), "other": fingerprint("new"), "wide": fingerprint("new", 16)})
+    prints = versions.withColumns(
+        {"one": fingerprint("old"), "other": fingerprint("new"), "wide": fingerprint("new", 16)}
+    )
     compared = prints.select(
         "one",
         "other",
@@ -59,7 +61,8 @@ def test_stored_fingerprints_and_odd_rows(spark):
         compare_fingerprints("one", "wide")["likeness"],
     )
     rows = compared.collect()
-    assert [(exact.likeness, stored.likeness) for _, _, exact, stored, _ in rows] == [*[(1, 1)] * 3, (0.9, 0.9), (0, None)]
+    likenesses = [(exact.likeness, stored.likeness) for _, _, exact, stored, _ in rows]
+    assert likenesses == [*[(1, 1)] * 3, (0.9, 0.9), (0, None)]
     assert all((one, other, mixed) == (*exact[:2], None) for one, other, exact, _, mixed in rows)
     assert rows[0].one == rows[0].other and rows[3][3].added == [*paragraph_digests("line 9")]
     assert compared.where("false").collect() == []

@@ -73,7 +73,8 @@ def test_the_seed_decides_and_the_partitions_do_not(spark):
 
 def test_odd_rows(spark):
     twice, long_text = (3, "a b", None, "x"), "w " * 300_000
-    rows = [(1, None, None, "x"), (2, "", None, "empty"), twice, twice, (None, "c", None, "x"), (4, long_text, None, None)]
+    rows = [(1, None, None, "x"), (2, "", None, "empty"), twice, twice]
+    rows += [(None, "c", None, "x"), (4, long_text, None, None)]
     docs = with_clashes(documents(spark, [*rows, (5, "d", None, "unlisted")]), "size copies row identity place count")
     weights = spark.createDataFrame([("x", 1.0), ("x", 1.0), (None, 1.0), ("empty", 1.0), ("absent", None)], WEIGHTS)
     plan = plan_mix(docs, weights)

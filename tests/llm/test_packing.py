@@ -56,7 +56,9 @@ def test_stored_documents_are_packed_whole_and_tightly(spark, medium_dir):
 def test_a_hot_cluster_is_spread_and_partitions_do_not_matter(spark):
     docs, rules = documents(spark, [(number, "", None, f"s{number % 7}") for number in range(600)]), BinRules(64, 2)
     given_columns = {"size": F.expr("1 + doc_id * 7 % 90"), "cluster": F.expr("if(doc_id % 3 = 0, 0, NULL)")}
-    first, again = (pack_documents(table, rules, shard_pieces=100, **given_columns) for table in (docs, docs.repartition(5)))
+    first, again = (
+        pack_documents(table, rules, shard_pieces=100, **given_columns) for table in (docs, docs.repartition(5))
+    )
     assert checked_bins(first, rules) and sorted(first.collect()) == sorted(again.collect())
     assert first.where("cluster IS NOT NULL").selectExpr("bin_id div 100").distinct().count() == 8
 
@@ -69,6 +71,7 @@ def test_odd_rows_and_their_packed_texts(spark):
     assert len(checked_bins(placements, rules)) == 102
     assert sorted(placements.where("bin_id IS NULL").select("doc_id", "piece_size").collect()) == [(1, 0), (2, 0)]
     sequences = sorted(packed_texts(docs, placements).collect())
-    assert [row[1:] for row in sequences[100:]] == [([4, 3, None], ["w100000 w100001 w100002", "a b", "c"]), ([3], ["a b"])]
+    mixed_bins = [row[1:] for row in sequences[100:]]
+    assert mixed_bins == [([4, 3, None], ["w100000 w100001 w100002", "a b", "c"]), ([3], ["a b"])]
     assert sorted(word for row in sequences[:100] for word in row.texts[0].split()) == sorted(long_text.split()[:-3])
     assert pack_documents(docs.limit(0)).collect() == []

@@ -52,7 +52,8 @@ def plain_probability(network: byte_cnn.Network, chunks: np.ndarray) -> float:
 def test_every_window_of_a_text_lies_in_a_chunk(length):
     text = random.Random(length).randbytes(length)
     chunks = [chunk.tobytes() for chunk in byte_cnn.chunks_of(text)]
-    assert chunks and all(any(text[at : at + byte_cnn.FILTER_WIDTH] in chunk for chunk in chunks) for at in range(length))
+    windows = [text[at : at + byte_cnn.FILTER_WIDTH] for at in range(length)]
+    assert chunks and all(any(window in chunk for chunk in chunks) for window in windows)
 
 
 def test_probability_equals_plain_loops(network):
@@ -64,7 +65,7 @@ def test_gradients_equal_finite_differences(network):
     batch, labels = np.random.default_rng(1).integers(0, 256, (2, 3, byte_cnn.CHUNK_BYTES), np.uint8), np.array([0, 1])
 
     def loss() -> float:
-        return -np.mean([np.log(abs(1 - label - plain_probability(network, text))) for text, label in zip(batch, labels)])
+        return -np.log(np.abs(1 - labels - [plain_probability(network, text) for text in batch])).mean()
 
     for weights, gradient in zip(network, byte_cnn.gradients(network, batch, labels)):
         place, before = np.unravel_index(np.abs(gradient).argmax(), weights.shape), loss()
@@ -80,7 +81,8 @@ def test_accuracy_on_held_out_documents(spark, data_root):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label, least in ((1, 0.99), (0, 0.93)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= least
+        hits = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(hits) >= least
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
@@ -96,7 +98,8 @@ def test_training_is_repeatable_and_the_model_reloads(spark, training, model, tm
 
 
 def test_odd_rows(spark, model):
-    docs = with_clashes(documents(spark, [(1, None), (2, ""), (None, "ka ri"), (3, "ka ri"), (3, "ka ri")]), "score predicted good")
+    texts = [(1, None), (2, ""), (None, "ka ri"), (3, "ka ri"), (3, "ka ri")]
+    docs = with_clashes(documents(spark, texts), "score predicted good")
     rows = score_quality(docs, model).collect()
     assert rows[0].score == rows[1].score and rows[2].score == rows[3].score == rows[4].score
     assert all(0 <= row.score <= 1 and row.good == "extra" for row in rows)

@@ -38,10 +38,11 @@ def store(folder: Path, **replicas: dict[str, list[bytes]]) -> dict[str, str]:
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_exactly(spark, tmp_path, compress):
     nested = make_records(1, False)[0].decode()
-    rows = [("http://a/é", "<p>é\r\n\r\n</p>"), (None, None), ("", ""), ("x", nested), ("x", nested), ("big", "long " * 500_000)]
+    rows = [("http://a/é", "<p>é\r\n\r\n</p>"), (None, None), ("", ""), ("x", nested), ("x", nested)]
+    rows.append(("big", "long " * 500_000))
     pages = spark.createDataFrame([*rows, ("a b\r\nWARC-Type: x", "y")], "url string, html string").coalesce(2)
     folder = f"file://{tmp_path}/a folder"
-    written = write_warc(with_clashes(pages, "archive offset"), folder, CAPTURED_AT, compress, archive_bytes=600).collect()
+    written = write_warc(with_clashes(pages, "archive"), folder, CAPTURED_AT, compress, archive_bytes=600).collect()
     records = read_warc(spark, folder).collect()
 
     expected = [(url, html or "") for url, html in rows] + [("a%20b%0D%0AWARC-Type:%20x", "y")]
@@ -49,7 +50,8 @@ def test_pages_come_back_exactly(spark, tmp_path, compress):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert len({record.fields["warc-record-id"] for record in records}) == sum(row.n_records for row in written) == 7
     files = {path.name: path.read_bytes() for path in (tmp_path / "a folder").iterdir()}
-    assert len(files) > 2 and {row.archive: row.n_bytes for row in written} == {name: len(files[name]) for name in files}
+    assert len(files) > 2
+    assert {row.archive: row.n_bytes for row in written} == {name: len(files[name]) for name in files}
     assert all((gzip.decompress(data) if compress else data).startswith(b"WARC/1.1\r\n") for data in files.values())
     with pytest.raises(FileExistsError):
         write_warc(pages, folder, CAPTURED_AT)
@@ -57,7 +59,8 @@ def test_pages_come_back_exactly(spark, tmp_path, compress):
 
 def test_records_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
-    record = b"WARC/1.0\r\nwarc-type: a\r\n b\r\nWARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length:3\r\n\r\nabc\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type: a\r\n b\r\nWARC-Block-Digest: sha1:" + digest
+    record = header + b"\r\nContent-Length:3\r\n\r\nabc\r\n\r\n"
     archive = record + gzip.compress(record) + record.replace(b"abc", b"abd") + b"\0" * 20_000 + record
     found = [content and (content.fields["warc-type"], content.block) for _, _, content in spans(io.BytesIO(archive))]
     assert found == [("a b", b"abc"), ("a b", b"abc"), None, ("a b", b"abc")]
@@ -74,7 +77,8 @@ def test_damage_to_any_byte_stays_within_its_record(compress):
 
 def test_the_audit_names_every_difference(spark, tmp_path):
     packed, plain = make_records(300, True), make_records(5, False)
-    good = {"same.warc": plain, "2024/flip.warc.gz": packed, "cut.warc": plain, "gap.warc": plain, "lone.warc": plain[:1]}
+    good = dict.fromkeys(["same.warc", "cut.warc", "gap.warc"], plain)
+    good |= {"2024/flip.warc.gz": packed, "lone.warc": plain[:1]}
     bad = {
         "same.warc": plain,
         "2024/flip.warc.gz": [flipped(record, 50) if at in (0, 177) else record for at, record in enumerate(packed)],
@@ -114,5 +118,6 @@ def test_the_descent_reaches_only_the_damaged_range_of_three_replicas(spark, tmp
 
 
 def test_nothing_to_write_or_audit(spark, tmp_path):
-    assert write_warc(spark.createDataFrame([], "url string, html string"), f"{tmp_path}/none", CAPTURED_AT).collect() == []
+    no_pages = spark.createDataFrame([], "url string, html string")
+    assert write_warc(no_pages, f"{tmp_path}/none", CAPTURED_AT).collect() == []
     assert audit_replicas(spark, {"absent": f"{tmp_path}/none", "empty": str(tmp_path)}).collect() == []

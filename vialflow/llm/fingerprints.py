@@ -4,6 +4,9 @@ A fingerprint is an invertible Bloom lookup table of the digests of a text's par
 to three cells. When two tables are subtracted, the shared paragraphs cancel; a cell that is left with a single
 digest gives it away, and taking that out of its other cells frees more. If this peeling gets stuck, the
 versions differ too much for tables of that size, and larger ones are made.
+
+The operators are column expressions that see nothing but their own arguments: other columns, repeated rows and
+the number of rows make no difference.
 """
 
 import base64
@@ -16,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
+from vialflow.llm.tasks import valid_text
+
 # A paragraph is a line. A long one is cut at sentence ends, so that a small edit does not change all of it.
 PARAGRAPH = re.compile(r"[^\n]{200}[^\n]*?[.!?] |[^\n]+")
 # A table has three parts of equal width, and a digest has one cell in each.
@@ -41,7 +46,7 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
     def sketch(texts: pd.Series) -> pd.Series:
         return pd.Series([_encode(_table(_entries(one), width)) for one in texts], dtype=object)
 
-    return sketch(text)
+    return sketch(valid_text(text))
 
 
 def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
@@ -76,19 +81,19 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
         rows = [reconcile(one, other, width) for one, other in zip(olds, news)]
         return pd.DataFrame(rows, columns=list(VERSIONS_FIELDS))
 
-    return compare(old, new)
+    return compare(valid_text(old), valid_text(new))
 
 
-def paragraph_digests(text: str | None) -> dict[int, str]:
+def paragraph_digests(text: str) -> dict[int, str]:
     """The paragraphs by their signed 64-bit digests. Each repetition of a paragraph has a digest of its own."""
     seen, digests = Counter(), {}
-    for paragraph in filter(None, map(str.strip, PARAGRAPH.findall(text or ""))):
+    for paragraph in filter(None, map(str.strip, PARAGRAPH.findall(text))):
         seen[paragraph] += 1
         digests[xxh3_64_intdigest(paragraph.encode(), seen[paragraph]) - (1 << 63)] = paragraph
     return digests
 
 
-def reconcile(old: str | None, new: str | None, width: int = WIDTH) -> tuple:
+def reconcile(old: str, new: str, width: int = WIDTH) -> tuple:
     """The fields of ``compare_versions`` for one pair of texts."""
     versions = _entries(old), _entries(new)
     tables = [_table(entries, width) for entries in versions]
@@ -111,7 +116,7 @@ def _entry(digest: int) -> tuple[int, int, int, int]:
     return amount, mixed >> 32 & LOW_MASK, mixed >> 64 & LOW_MASK, mixed >> 96
 
 
-def _entries(text: str | None) -> list[tuple[int, int, int, int]]:
+def _entries(text: str) -> list[tuple[int, int, int, int]]:
     return [_entry(digest) for digest in paragraph_digests(text)]
 
 

@@ -96,7 +96,8 @@ def packed_texts(docs: DataFrame, placements: DataFrame) -> DataFrame:
     )
     placed = spans.join(materialize(pieces), ["cluster", "piece_start"])
     in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "text"))).alias("pieces")
-    return placed.groupBy("bin_id").agg(in_order).selectExpr("bin_id", "pieces.doc_id AS doc_ids", "pieces.text AS texts")
+    bins = placed.groupBy("bin_id").agg(in_order)
+    return bins.selectExpr("bin_id", "pieces.doc_id AS doc_ids", "pieces.text AS texts")
 
 
 def best_fit(items: Sequence[tuple[int, str | None, int | None]], rules: BinRules) -> Iterator[tuple[int, int]]:

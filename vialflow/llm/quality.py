@@ -75,7 +75,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Every row of ``docs`` with ``score`` and ``predicted`` (1 from ``min_score`` up, else 0).
 
-    These two replace any columns so named.
+    These two replace any columns so named. Only ``text`` is read, whole however long it is, and null counts as
+    empty. Equal texts get equal scores, nulls elsewhere make no difference, and no rows give no rows.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.llm.tasks import map_partitions
+from vialflow.llm.tasks import map_partitions, valid_text
 from vialflow.llm.token_trees import PRE_TOKEN, TokenTree, leaves_of
 from vialflow.sources.files import read_note
 
@@ -43,7 +43,8 @@ def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``text``, ``n_tokens`` of the whole text, and its segment ``tree``.
 
     Store this table, and pass it to ``apply_edits`` when texts change. A null text becomes empty and has no
-    tokens. Repeated rows and rows without an id are all counted, and other columns are ignored.
+    tokens. Repeated rows and rows without an id are all counted, other columns are ignored, and an empty table
+    gives an empty index.
     """
     ranks = vocabulary.ranks
 
@@ -53,7 +54,7 @@ def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             tree = TokenTree.of(leaves_of(text, count_tokens))
             yield doc_id, text, tree.n_tokens, tree.to_bytes()
 
-    return map_partitions(docs.select("doc_id", F.coalesce("text", F.lit(""))), index, INDEX_SCHEMA)
+    return map_partitions(docs.select("doc_id", valid_text("text")), index, INDEX_SCHEMA)
 
 
 def attach_edits(index: DataFrame, log: DataFrame) -> DataFrame:

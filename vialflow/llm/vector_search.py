@@ -19,7 +19,6 @@ from vialflow.operators.parallelism import shuffle_partitions
 from vialflow.operators.ranking import top_per_group
 from vialflow.sources.workspace import materialize, materialize_measured
 
-PIVOT_SAMPLE = 1000
 # No inner product of vectors up to this squared length overflows a 64-bit integer.
 MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are widened by this share of the largest distance, which is more than single precision can lose.
@@ -40,6 +39,7 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     n_pivots: int = 32,
+    pivot_sample: int = 1000,
     query_block: int = 2048,
     candidate_block: int = 8192,
 ) -> DataFrame:
@@ -51,11 +51,11 @@ def top_inner_products(
     are ignored, and if either table is empty, so is the result.
 
     Each task takes one block of queries and one of candidates, and returns ``k`` rows per query. The pivots
-    are picked from a sample of ``PIVOT_SAMPLE`` candidates, and affect only the speed.
+    are picked from a sample of ``pivot_sample`` candidates, and affect only the speed.
     """
     indexed, n_candidates = _usable(candidates)
     asked, n_queries = _usable(queries)
-    pivots = _pick_pivots(indexed, n_pivots)
+    pivots = _pick_pivots(indexed, n_pivots, pivot_sample)
     blocks = {
         "query_block": max(1, math.ceil(n_queries / query_block)),
         "candidate_block": max(1, math.ceil(n_candidates / candidate_block)),
@@ -128,9 +128,9 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured.get("rows", 0)
 
 
-def _pick_pivots(vectors: DataFrame, n_pivots: int) -> np.ndarray:
+def _pick_pivots(vectors: DataFrame, n_pivots: int, sample_size: int) -> np.ndarray:
     """Farthest first: each pivot is the sampled vector that is farthest from those before it."""
-    sample, _ = sample_per_class(vectors.withColumn("all", F.lit(True)), "all", ["vec_id"], PIVOT_SAMPLE)
+    sample, _ = sample_per_class(vectors.withColumn("all", F.lit(True)), "all", ["vec_id"], sample_size)
     points = _matrix(sample.toArrow().sort_by("vec_id")["vector"].combine_chunks())
     if not len(points):
         return np.zeros((1, 0), np.int64)
