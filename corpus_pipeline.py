@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py run DATA_DIR``.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns of the documents.
@@ -6,6 +6,7 @@ last return the columns of the documents.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vialflow.cli import main
 from vialflow.llm.jaccard_join import drop_near_duplicates
 from vialflow.llm.language_id import LanguageModel
 from vialflow.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    main(queries={"run": run})
