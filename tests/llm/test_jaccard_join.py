@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_matches_definition, documents, with_clashes
+from vialflow.llm import bucket_tiles
 from vialflow.llm.components import connected_components
 from vialflow.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from vialflow.llm.parity_sketches import LinkRule, overlaps
@@ -67,6 +68,15 @@ def test_components_stay_exact_when_joined_sets_are_not_compared(spark, hard_tex
     assert sorted(classes.collect()) == [row[:3] for row in all_pairs(hard_texts, LinkRule())]
 
 
+def test_a_tight_crowd_is_counted_without_any_tile(spark, monkeypatch):
+    words, tiled, verify = run_of_words("w", 0, 100).split(), [], bucket_tiles._verify
+    monkeypatch.setattr(bucket_tiles, "_verify", lambda seats, *more: tiled.append(seats) or verify(seats, *more))
+    texts = [" ".join([*words, f"own{number}"]) for number in range(3000)]
+    classes = similarity_classes(documents(spark, enumerate(texts)), block_sets=50)
+    assert classes.drop("doc_id").distinct().collect() == [(97, 0, 2999)]
+    assert [seats.count() for seats in tiled] == [0]
+
+
 def test_equals_its_sql_on_stored_documents(spark, medium_dir):
     assert_matches_definition(spark, near_duplicate_classes, medium_dir, "documents")
 

@@ -5,9 +5,8 @@
 2. Equal sets among the rest are merged, so copies cost nothing from here on.
 3. Each set joins on its rarest ``tolerance + 1`` cells, of which linked sets must share one. Cells with the
    same first holder, their leader, form one bucket, so that a pair does not meet once per shared cell.
-4. Large buckets are cut into tiles of bounded size. A tile verifies its pairs and returns, for each set,
-   a count and one edge, never the pairs themselves.
-5. The edges are closed into components.
+4. The pairs of each bucket are verified in tiles of bounded size: by Hamming distance, and then exactly.
+5. The tiles' edges are closed into components.
 """
 
 from collections.abc import Iterator
@@ -18,14 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from vialflow.llm.components import connected_components, local_components
-from vialflow.llm.parity_sketches import BAND_MASK, LinkRule, overlaps
-from vialflow.llm.tasks import map_groups, map_rows, text_bytes
+from vialflow.llm.bucket_tiles import BLOCK_SETS, verified_links
+from vialflow.llm.components import connected_components
+from vialflow.llm.parity_sketches import BAND_MASK, LinkRule
+from vialflow.llm.tasks import map_rows, text_bytes
 from vialflow.sources.workspace import materialize, materialize_measured
 
-# A block, of which a tile has two, holds about this many shingles or this many sets at most.
-BLOCK_SHINGLES = 1 << 20
-BLOCK_SETS = 1024
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,9 +33,8 @@ def similarity_classes(
 
     Words are runs of anything but ASCII white space in the whole ``text``, with A-Z in lower case. Shingles
     are told apart by 64-bit hashes. ``component_id`` is the smallest id reachable by links, the row's own
-    included, and ``n_links`` the number of other rows that the row is linked with. To count them, all pairs
-    in a crowd of different near copies must be verified. Without ``count_links`` that column is left out, and
-    so are the pairs that are already known to be in one component.
+    included, and ``n_links`` the number of other rows that the row is linked with. Without ``count_links``
+    that column is left out, which saves much in a large crowd of near copies that are not all linked pairwise.
 
     A null or blank text has no shingles and no links, and its component is its own id. A row without an id has
     no links and no component. Other rows that repeat an id are each linked by their own text, and share that
@@ -52,7 +48,8 @@ def similarity_classes(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
         )
         sets = materialize(merged.withColumn("set_no", F.monotonically_increasing_id()))
-        found = _links(sets, rule, count_links, block_sets)
+        seats = materialize(_buckets(sets, rule)).withColumn("leader", F.explode("leaders"))
+        found = verified_links(seats, sets, rule, count_links, block_sets)
 
         partners = found.groupBy("set_no").agg(F.sum("partners").alias("partners"))
         per_set = sets.join(partners, "set_no", "left").selectExpr(
@@ -156,72 +153,3 @@ def _buckets(sets: DataFrame, rule: LinkRule) -> DataFrame:
     ranked = runs.count().withColumn("rarer", F.sum("count").over(rarest_first) - F.col("count"))
     joining = ranked.where("rarer <= tolerance AND leader IS NOT NULL")
     return joining.groupBy("set_no", "n_shingles").agg(F.collect_set("leader").alias("leaders"))
-
-
-def _links(sets: DataFrame, rule: LinkRule, count_links: bool, block_sets: int) -> DataFrame:
-    """The results of the tiles: of all of them, or of enough to join every component."""
-    in_buckets = materialize(_buckets(sets, rule)).withColumn("leader", F.explode("leaders"))
-    seats, most_blocks = _in_blocks(in_buckets.withColumn("joined", F.lit(False)), block_sets)
-    if count_links or most_blocks <= 2:
-        return _verify(seats, "0", "blocks - 1", sets, rule)
-
-    # Neighbouring blocks join up most of a crowd of near copies. Only the others must then face all the rest.
-    found = _verify(seats, "greatest(block - 1, 0)", "least(block + 1, blocks - 1)", sets, rule)
-    so_far = connected_components(found.select("first_id", "root")).withColumnRenamed("node", "first_id")
-    labels = sets.join(so_far, "first_id", "left").selectExpr("set_no", "coalesce(component, first_id) AS component")
-    crowds = materialize(seats.where("blocks > 2").select(*in_buckets.columns).join(labels, "set_no"))
-    shares = crowds.groupBy("leader", "component").count()
-    largest = materialize(shares.groupBy("leader").agg(F.max_by("component", "count").alias("largest")))
-    marked = crowds.join(largest, "leader").withColumn("joined", F.col("component") == F.col("largest"))
-    rest, _ = _in_blocks(marked, block_sets)
-    return found.union(_verify(rest, "0", "if(joined, open_blocks, blocks) - 1", sets, rule))
-
-
-def _in_blocks(seats: DataFrame, block_sets: int) -> tuple[DataFrame, int]:
-    """The seats of buckets that have a pair to verify, each with its ``block``; and the most blocks of any bucket.
-
-    Of a bucket's ``blocks``, the first ``open_blocks`` hold the sets that are not known to be ``joined``.
-    """
-
-    def blocks_for(which: Column) -> Column:
-        load = F.greatest(F.sum(F.when(which, F.col("n_shingles"))) / BLOCK_SHINGLES, F.count_if(which) / block_sets)
-        return F.ceil(load).cast("int")
-
-    loads = seats.groupBy("leader").agg(
-        F.count("*").alias("seats"),
-        blocks_for(~F.col("joined")).alias("open_blocks"),
-        (blocks_for(~F.col("joined")) + blocks_for(F.col("joined"))).alias("blocks"),
-    )
-    sizes, measured = materialize_measured(loads.where("seats > 1 AND open_blocks > 0"), most=F.max("blocks"))
-    block = "if(joined, open_blocks + pmod(hash(set_no), blocks - open_blocks), pmod(hash(set_no), open_blocks))"
-    return seats.join(sizes, "leader").withColumn("block", F.expr(block)), measured.get("most") or 0
-
-
-def _verify(seats: DataFrame, first: str, last: str, sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each seat faces the blocks from ``first`` to ``last``.
-
-    Returns, for each tile and each set with links there, their number and the smallest id that they lead to.
-    """
-
-    def verify(tile: tuple, rows: list[tuple]) -> Iterator[tuple]:
-        leader, low_block, high_block = tile
-        first_ids, set_nos, copies, blocks, leaders, packed = zip(*sorted(rows, key=lambda row: row[:2]))
-        sides = np.arange(len(rows)) if low_block == high_block else np.array(blocks)
-        pairs = np.array(np.nonzero(sides[:, None] < sides))
-        # A pair that shares several buckets belongs to the first of them, so each link is counted once.
-        earlier = [np.array([other for other in own if other < leader], np.int64) for own in leaders]
-        pairs = pairs[:, overlaps(earlier, pairs) == 0]
-        if not pairs.size:
-            return
-        links = rule.linked([np.frombuffer(shingles, np.uint64) for shingles in packed], pairs)
-        partners = np.bincount(links.ravel(), np.array(copies)[links[::-1].ravel()], len(rows))
-        roots = local_components(len(rows), links)
-        for place in np.flatnonzero(partners):
-            yield set_nos[place], first_ids[place], first_ids[roots[place]], int(partners[place])
-
-    copied = seats.join(sets, "set_no").withColumn("facing", F.expr(f"explode(sequence({first}, {last}))"))
-    tiled = copied.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    tile = ["leader", "low", "high"]
-    content = ["first_id", "set_no", "copies", "block", "leaders", "shingles"]
-    schema = "set_no long, first_id long, root long, partners long"
-    return materialize(map_groups(tiled.select(*tile, *content), tile, verify, schema))
