@@ -25,7 +25,7 @@ from vialflow.expiry.inputs import LABEL, NUMERIC_INPUTS, numeric_inputs, requir
 from vialflow.functions.numbers import finite_or_null
 from vialflow.functions.text import MISSING
 from vialflow.operators.medians import exact_medians
-from vialflow.operators.parallelism import on_all_cores
+from vialflow.operators.parallelism import on_all_cores, task_memory_mb
 from vialflow.schema import LOCATION_COLUMNS, present_columns
 from vialflow.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ TREES = 100
 MAX_DEPTH = 10
 SEED = 42
 INPUTS_PER_SPLIT = "all"
-MEMORY_MB = 256
+MAX_MEMORY_MB = 512
 MANY_LOCATIONS = 2000
 
 
@@ -109,13 +109,15 @@ class TrainingSet:
         max_depth: int = MAX_DEPTH,
         trees: int = TREES,
         inputs_per_split: str = INPUTS_PER_SPLIT,
-        memory_mb: int = MEMORY_MB,
+        memory_mb: int = 0,
     ) -> ShelfLifeModel:
         """Grow a forest on all the rows.
 
         ``inputs_per_split`` says which inputs a split may choose from: 'all', 'onethird', 'sqrt' or a fraction.
-        ``memory_mb`` is each task's room for split statistics; the more it has, the fewer passes are needed.
+        ``memory_mb`` is each task's room for split statistics; the more it has, the fewer passes are needed. By
+        default it is half of what Spark can give a task, up to ``MAX_MEMORY_MB``.
         """
+        memory_mb = memory_mb or min(task_memory_mb(self.rows.sparkSession) // 2, MAX_MEMORY_MB)
         forest = RandomForestRegressor(
             featuresCol="inputs__scaled",
             labelCol=LABEL,

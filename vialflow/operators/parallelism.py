@@ -19,6 +19,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_memory_mb(spark: SparkSession) -> int:
+    """About how much of the memory that Spark manages falls to each running task."""
+    stores, total = spark._jsc.sc().getExecutorMemoryStatus().valuesIterator(), 0
+    while stores.hasNext():
+        total += stores.next()._1()
+    return total // spark.sparkContext.defaultParallelism >> 20
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """A freshly read table, spread over the cores if it has too few splits for them. Large ones never do."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.defaults import AS_OF, CUTOFF, FEATURED_MEDICINES, HORIZON
-from vialflow.expiry.forest import INPUTS_PER_SPLIT, MEMORY_MB
+from vialflow.expiry.forest import INPUTS_PER_SPLIT
 from vialflow.functions.features import FEATURE_HEADERS
 from vialflow.ingest.exports import type_export
 from vialflow.operators.parallelism import side_by_side
@@ -80,11 +80,12 @@ def expiry_prediction_job(
     data_dir: str,
     output_dir: str | None = None,
     inputs_per_split: str = INPUTS_PER_SPLIT,
-    memory_mb: int = MEMORY_MB,
+    memory_mb: int = 0,
 ) -> DataFrame:
     """Train and save the shelf-life forest, and publish each order's predicted days to expiry and error.
 
-    Training gets faster with ``inputs_per_split`` 'onethird', or with more ``memory_mb`` for each task.
+    Training gets faster with ``inputs_per_split`` 'onethird', or with more ``memory_mb`` for each task's split
+    statistics; 0 derives that from the executors' memory.
     """
     orders, folder = read_orders(spark, data_dir), output_folder(spark, output_dir, "expiry")
     return jobs.publish_expiry_predictions(orders, folder, inputs_per_split=inputs_per_split, memory_mb=memory_mb)
