@@ -23,6 +23,8 @@ MERGE_WIDTH = 16
 # A ranged table deals ranges of this many keys in turn to this many parts.
 RANGE_KEYS = 1 << 20
 MAX_PARTS = 4096
+# So many tasks share the writing of one part.
+PART_WRITERS = 8
 
 
 class _Write(NamedTuple):
@@ -139,7 +141,8 @@ class RangedTable(_VersionedTable):
         rows = rows.select(*self.schema.names).to(self.schema)
         if self._finished(before=version):
             rows = self.read(version, near=rows).join(rows, self.key, "left_anti").unionByName(rows)
-        self._save(rows.select("*", self._part).hint("rebalance", "part"), "parts", version, "part")
+        dealt = rows.select("*", self._part, F.pmod(self.key, F.lit(PART_WRITERS)).alias("writer"))
+        self._save(dealt.hint("rebalance", "part", "writer").drop("writer"), "parts", version, "part")
 
     def _holders(self, before: int | None) -> dict[int, _Write]:
         """For each part, the write that holds its latest content."""
