@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full and with its scheme, so that it means the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """The glob pattern that matches ``path`` and nothing else."""
     return "".join(f"\\{character}" if character in _GLOB_CHARACTERS else character for character in path)
