@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vialflow.llm.tasks import map_partitions, map_rows, text_bytes
 from vialflow.llm.warc_format import encode_record, spans
-from vialflow.sources.files import escape_glob, find
+from vialflow.sources.files import escape_glob, find, qualified
 from vialflow.sources.workspace import materialize, materialize_measured
 
 # The size that the WARC standard recommends.
@@ -39,6 +39,7 @@ def write_warc(
     is an empty block, a null url gives no target, and spaces and control characters in a url are percent-encoded.
     Repeated rows are all written, other columns are ignored, and an empty table writes nothing.
     """
+    folder = qualified(pages.sparkSession, folder)
     if find(pages.sparkSession, folder, "*.warc*"):
         raise FileExistsError(f"{folder} already holds archives")
 
@@ -83,28 +84,28 @@ def scan_archives(
     spark: SparkSession, folder: str, scan: Callable[[BinaryIO], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """The rows that ``scan`` makes of each opened archive, behind the column ``archive``."""
+    folder = qualified(spark, folder)
 
     def scan_one(name: str) -> Iterator[tuple]:
         with open_file(folder, name) as archive:
             yield from ((name, *row) for row in scan(archive))
 
-    return map_rows(list_archives(spark, folder), scan_one, f"archive string, {schema}")
+    return map_rows(_list_archives(spark, folder), scan_one, f"archive string, {schema}")
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``archive``: the path within ``folder`` of each ``.warc`` or ``.warc.gz`` file that is not empty."""
-    roots = find(spark, folder, "")
-    if not roots:
+    if not find(spark, folder, ""):
         return spark.createDataFrame([], "archive string")
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files = reader.load(escape_glob(folder)).selectExpr(f"substr(path, {len(roots[0]) + 2}) AS archive", "length")
+    files = reader.load(escape_glob(folder)).selectExpr(f"substr(path, {len(folder) + 2}) AS archive", "length")
     listed, measured = materialize_measured(files.where("length > 0"), n_bytes=F.sum("length"))
     tasks = max((measured.get("n_bytes") or 0) // TASK_BYTES, spark.sparkContext.defaultParallelism)
     return listed.select("archive").repartition(tasks)
 
 
 def open_file(folder: str, name: str) -> BinaryIO:
-    """The file, buffered and seekable."""
+    """The file, buffered and seekable. Here and in ``write_file``, ``folder`` must have its scheme."""
     files, base = _file_system(folder)
     return io.BufferedReader(files.open_input_file(f"{base}/{name}"), BUFFER_BYTES)
 
@@ -130,7 +131,5 @@ def _up_to(limit: int, records: Iterator[bytes], sizes: list[int]) -> Iterator[b
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    scheme, colon, rest = folder.partition(":")
-    if not colon or "/" in scheme:
-        return FileSystem.from_uri(folder)
+    scheme, _, rest = folder.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
