@@ -54,6 +54,13 @@ def test_counts_of_stored_documents(spark, medium_dir, vocabulary, count):
     assert dict(index.select("doc_id", "n_tokens").collect()) == expected
 
 
+def test_texts_without_any_boundary(spark, vocabulary, count):
+    # This vocabulary has a token for one space and none for more.
+    docs = documents(spark, [(1, "x" + " " * 1_100_000 + "y"), (2, "ab" * 100_000)])
+    counts = index_tokens(docs, vocabulary).select("doc_id", "n_tokens").collect()
+    assert sorted(counts) == [(1, 1_100_001), (2, count("ab" * 100_000))]
+
+
 def test_a_stored_index_follows_a_log_with_odd_rows(spark, vocabulary, count, tmp_path):
     long_text = prose(random.Random(1), 100_000)
     docs = documents(spark, [(1, long_text), (2, None), (3, "one two"), (3, "one two"), (None, "kept"), (4, "")])

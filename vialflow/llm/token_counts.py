@@ -4,7 +4,9 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from vialflow.sources.files import read_note
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 INDEX_SCHEMA = "doc_id long, text string, n_tokens long, tree binary"
 EDIT_FIELDS = ("start", "length", "replacement")
+# Longer segments are split into pre-tokens here: tiktoken's own splitter overflows its stack on a million blanks.
+LONG_SEGMENT_CHARS = 100_000
 
 
 @dataclass(frozen=True)
@@ -94,5 +98,14 @@ def apply_edits(index: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
     """A function from a text to its number of tokens. The names of special tokens are ordinary text."""
-    encoding = tiktoken.Encoding("counter", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) < LONG_SEGMENT_CHARS:
+            return len(encoder(PRE_TOKEN)(text))
+        return sum(len(encoder("(?s).+")(piece)) for piece in regex.findall(PRE_TOKEN, text))
+
+    return count
