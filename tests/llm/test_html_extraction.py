@@ -107,8 +107,10 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
         ("<h2>Mismatched</h3><p>x</p>", ["Mismatched", "x"]),
         ("<nav>only a menu</nav>", []),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("&#" + "9" * 6000 + "; &#" + "0" * 6000 + "65;", ["\ufffd A"]),
+        ("".join(f'<div id="line{number}">x</div>' for number in range(5000)), ["x"] * 5000),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(outline(page), None)[0] == blocks

@@ -18,11 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(oriented.distinct())
     while True:
         ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        survey = ends.groupBy("node").agg(
+        by_node = ends.groupBy("node").agg(
             F.min(F.least("node", "other")).alias("lowest"),
             ((F.min("other") < F.col("node")) & (F.count("*") > 1)).alias("unsettled"),
         )
-        nodes, measured = materialize_measured(survey, unsettled=F.count_if("unsettled"))
+        nodes, measured = materialize_measured(by_node, unsettled=F.count_if("unsettled"))
         if not measured.get("unsettled"):
             return links.toDF("node", "component")
         hooked = links.join(nodes, F.col("low") == F.col("node")).select("high", F.col("lowest").alias("low"))

@@ -18,7 +18,11 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
 DIGITS = re.compile(r"\d+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and eight already name no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 MAX_DEPTH = 200
+# More numbered siblings than this are a list, and not the parts of a layout.
+MAX_LAYOUT_PARTS = 16
 
 # HTML elements by kind.
 UNSHOWN_TAGS = frozenset("script style title textarea noscript template iframe noframes".split())
@@ -109,7 +113,7 @@ def outline(html: str) -> Outline:
             reader.end(tag)
         elif tag in UNSHOWN_TAGS and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(html, at).start()
-            title = title or (_clean(unescape(html[at:end])) if tag == "title" else "")
+            title = title or (_clean(_decoded(html[at:end])) if tag == "title" else "")
             at = end
         elif tag:
             reader.start(tag, attributes)
@@ -142,7 +146,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self.stack[-1].muted:
-            self.parts.append(unescape(raw))
+            self.parts.append(_decoded(raw))
             if self.stack[-1].in_link:
                 self.link_chars += len(_clean(self.parts[-1]))
                 self.links += 1
@@ -207,6 +211,10 @@ class _Reader:
             self.parts, self.link_chars, self.links = [], 0, 0
 
 
+def _decoded(raw: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _clean(text: str) -> str:
     return " ".join(text.split())
 
@@ -242,7 +250,8 @@ def _assign_roles(elements: list[Element]) -> None:
         for child in parent.children:
             alike[child.tag, child.name and DIGITS.sub("#", child.name)].append(child)
         for (tag, stem), siblings in alike.items():
-            ambiguous = len(siblings) > 1 and tag in ("div", "td")
+            is_list = stem and len(siblings) > MAX_LAYOUT_PARTS
+            ambiguous = len(siblings) > 1 and tag in ("div", "td") and not is_list
             for child in siblings:
                 name = (child.name or _holdings(child)) if ambiguous else stem
                 child.role = token_of(f"<{tag} {name}", parent.role)

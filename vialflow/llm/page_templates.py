@@ -147,8 +147,8 @@ def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
         if slot.is_records or slot.recurring > slot.own or ((slot.fixed or slot.standing) and slot not in companions)
     ]
     pages = [slot.element.pages for slot in slots]
-    better_pages = accumulate(pages, max, initial=0)
-    sidelines = [slot for slot, own, better in zip(slots, pages, better_pages) if own + better > max(pages)]
+    better_pages, all_pages = accumulate(pages, max, initial=0), max(pages)
+    sidelines = [slot for slot, own, better in zip(slots, pages, better_pages) if own + better > all_pages]
     return Template(
         [token.token for tokens in children.values() for token in tokens if token.kind != "text"],
         [text for slot in slots for text in slot.fixed],
