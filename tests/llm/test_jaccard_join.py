@@ -68,12 +68,13 @@ def test_components_stay_exact_when_joined_sets_are_not_compared(spark, hard_tex
     assert sorted(classes.collect()) == [row[:3] for row in all_pairs(hard_texts, LinkRule())]
 
 
-def test_a_tight_crowd_is_counted_without_any_tile(spark, monkeypatch):
-    words, tiled, verify = run_of_words("w", 0, 100).split(), [], bucket_tiles._verify
+@pytest.mark.parametrize(("own_words", "links"), [(16, 2999), (17, 0)])
+def test_a_crowd_around_one_passage_needs_no_tile_whether_linked_or_not(spark, monkeypatch, own_words, links):
+    passage, tiled, verify = run_of_words("w", 0, 100), [], bucket_tiles._verify
     monkeypatch.setattr(bucket_tiles, "_verify", lambda seats, *more: tiled.append(seats) or verify(seats, *more))
-    texts = [" ".join([*words, f"own{number}"]) for number in range(3000)]
+    texts = [f"{passage} {run_of_words(f'own{number}_', 0, own_words)}" for number in range(3000)]
     classes = similarity_classes(documents(spark, enumerate(texts)), block_sets=50)
-    assert classes.drop("doc_id").distinct().collect() == [(97, 0, 2999)]
+    assert sorted(classes.collect()) == [(at, 96 + own_words, 0 if links else at, links) for at in range(3000)]
     assert [seats.count() for seats in tiled] == [0]
 
 

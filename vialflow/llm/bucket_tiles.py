@@ -3,8 +3,9 @@
 A set has a seat in each of its buckets. A bucket is cut into blocks of bounded size, and a task takes a tile of
 two blocks. It returns, for each set, a number of partners and one edge, never the pairs themselves.
 
-A bucket of many blocks is a crowd of near copies, and would need tiles by the square. So its sets are first
-put into groups within which nothing is left to verify, and tiles are made only for the sets outside the largest.
+A bucket of many blocks is a crowd, and would need tiles by the square. So the sets that merely share a passage
+with it are sent away first. The near copies that remain are put into groups within which nothing is left to
+verify, and tiles are made only for the sets outside the largest group.
 """
 
 from collections.abc import Iterator
@@ -33,12 +34,15 @@ def verified_links(seats: DataFrame, sets: DataFrame, rule: LinkRule, count_link
     """
     ungrouped = seats.withColumns({"group": F.lit(None).cast("long"), "joined": F.lit(False)})
     placed, most_blocks = _in_blocks(ungrouped, block_sets)
+    if most_blocks >= CROWD_BLOCKS:
+        ungrouped = materialize(_without_strangers(placed, sets, rule).select(*ungrouped.columns))
+        placed, most_blocks = _in_blocks(ungrouped, block_sets)
     if most_blocks < CROWD_BLOCKS:
         return _verify(placed, "0", "blocks - 1", sets, rule)
 
     find_groups = _cliques if count_links else _components_of_neighbours
     groups = materialize(find_groups(placed.where(F.col("blocks") >= CROWD_BLOCKS), sets, rule))
-    grouped = materialize(seats.join(groups.select("set_no", "group"), "set_no", "left"))
+    grouped = materialize(ungrouped.drop("group").join(groups.select("set_no", "group"), "set_no", "left"))
     shares = grouped.dropna(subset="group").groupBy("leader", "group").count()
     largest = materialize(shares.groupBy("leader").agg(F.max_by("group", "count").alias("largest")))
     marked = grouped.join(largest, "leader", "left").withColumn("joined", F.expr("(`group` = largest) IS TRUE"))
@@ -46,6 +50,28 @@ def verified_links(seats: DataFrame, sets: DataFrame, rule: LinkRule, count_link
     return _verify(placed, "0", "if(joined, open_blocks, blocks) - 1", sets, rule).unionByName(groups.drop("group"))
 
 
+def _without_strangers(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """The seats, less those in crowds whose set has too many shingles of its own for any partner there.
+
+    The own shingles of two sets all lie in their difference. So they can be linked only if their excesses over
+    their shares of the allowed difference add up to nothing.
+    """
+    crowds = seats.where(F.col("blocks") >= CROWD_BLOCKS)
+    members = sets.join(crowds.select("set_no").distinct(), "set_no")
+    listed = map_rows(
+        members.select("set_no", "shingles"),
+        lambda set_no, packed: [(set_no, np.frombuffer(packed, np.int64))],
+        "set_no long, shingles array<long>",
+    )
+    holders = listed.select("set_no", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.count("*").alias("holders"), F.min("set_no").alias("set_no")).where("holders = 1")
+    excess = f"{100 + rule.percent} * coalesce(count, 0) - {100 - rule.percent} * n_shingles AS excess"
+    rated = materialize(crowds.join(own.groupBy("set_no").count(), "set_no", "left").selectExpr("*", excess))
+    least = materialize(rated.groupBy("leader").agg(F.min("excess").alias("least_excess")))
+    hopeful = rated.join(least, "leader").where("excess + least_excess <= 0")
+    return seats.where(F.col("blocks") < CROWD_BLOCKS).union(hopeful.select(*seats.columns))
+
+
 def _cliques(crowds: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
     """The sets so close to the centre of their largest crowd that, by the triangle inequality, all are linked.
 
