@@ -46,7 +46,8 @@ def verified_links(seats: DataFrame, sets: DataFrame, rule: LinkRule, count_link
     shares = grouped.dropna(subset="group").groupBy("leader", "group").count()
     largest = materialize(shares.groupBy("leader").agg(F.max_by("group", "count").alias("largest")))
     marked = grouped.join(largest, "leader", "left").withColumn("joined", F.expr("(`group` = largest) IS TRUE"))
-    placed, _ = _in_blocks(marked, block_sets)
+    # Stored first: Spark does not split a skewed join whose partitioning the next aggregate could use.
+    placed, _ = _in_blocks(materialize(marked), block_sets)
     return _verify(placed, "0", "if(joined, open_blocks, blocks) - 1", sets, rule).unionByName(groups.drop("group"))
 
 
