@@ -81,6 +81,12 @@ def test_a_host_with_two_layouts(spark):
     assert texts_of(spark, [page for page, _ in pages]) == [article for _, article in pages]
 
 
+def test_a_page_unlike_its_site_is_read_on_its_own(spark):
+    pages = [make_page("no headline", number) for number in range(60)]
+    unlike = pages[0][0].replace("<body>", f"<body><main>{'<p>Words of its own.</p>' * 50}</main>")
+    assert texts_of(spark, [unlike, *(page for page, _ in pages)])[0] == " ".join(["Words of its own."] * 50)
+
+
 def test_a_page_that_lacks_the_main_slot_has_no_article(spark):
     pages = [make_page("no headline", number) for number in range(15)]
     without = re.sub('<div class="d">.*?</div>', "", pages[0][0], flags=re.DOTALL)
@@ -109,8 +115,9 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("&#" + "9" * 6000 + "; &#" + "0" * 6000 + "65;", ["\ufffd A"]),
         ("".join(f'<div id="line{number}">x</div>' for number in range(5000)), ["x"] * 5000),
+        ("<title>Top</title><my-app class=nav-open><div class=sidebar-left><h2>Top</h2><p>x", ["Top", "x"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(outline(page), None)[0] == blocks

@@ -5,8 +5,6 @@ from collections.abc import Iterator
 from vialflow.llm.page_outline import HEADING_TAGS, Element, Outline
 from vialflow.llm.page_templates import Template, block_weights, deduce_template, tokens_of
 
-# A page uses its site's template if that knows this share of the page's roles.
-MIN_KNOWN_ROLES = 0.5
 MAX_LINK_SHARE = 0.7
 
 
@@ -15,10 +13,7 @@ def article_blocks(page: Outline, template: Template | None) -> tuple[list[str],
 
     A page that does not fit the template is matched against one deduced from the page alone.
     """
-    roles, known = {element.role for element in page.elements}, set(template.roles if template else ())
-    fits = len(roles & known) >= MIN_KNOWN_ROLES * len(roles) and (
-        page.headline is None or page.blocks[page.headline].element.role in known
-    )
+    fits = template is not None and _fits(page, set(template.roles))
     fixed = set(template.fixed if template else ())
     if not fits:
         template = deduce_template((token.most, token) for token in tokens_of(page))
@@ -37,6 +32,14 @@ def article_blocks(page: Outline, template: Template | None) -> tuple[list[str],
     return kept, fits
 
 
+def _fits(page: Outline, roles: set[int]) -> bool:
+    """Whether the headline and the weightier part of the text stand in known roles."""
+    known = [block.element.role in roles for block in page.blocks]
+    if page.headline is not None and not known[page.headline]:
+        return False
+    return all(known) or sum(weight if ok else -weight for ok, weight in zip(known, block_weights(page))) > 0
+
+
 def _outwards(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

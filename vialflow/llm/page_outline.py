@@ -120,7 +120,7 @@ def outline(html: str) -> Outline:
     reader.text(html[at:])
     reader.close_from(0)
     _assign_roles(reader.elements)
-    _mark_surroundings(reader.elements, reader.blocks)
+    _mark_surroundings(reader.elements, reader.blocks, title)
     return Outline(reader.elements, reader.blocks, title, _headline(reader.blocks, title))
 
 
@@ -168,7 +168,8 @@ class _Reader:
             element = Element(tag, element, name, purpose, range(len(self.blocks), len(self.blocks)))
             element.parent.children.append(element)
             self.elements.append(element)
-        elif purpose == "furniture" and not (self.open_tags["pre"] or self.open_tags["code"]):
+        elif purpose == "furniture" and "-" not in tag and not (self.open_tags["pre"] or self.open_tags["code"]):
+            # A custom element may wrap the whole page, and highlighted code has spans that are called comments.
             hidden = True
         self.stack.append(_Open(tag, element, muted or hidden, in_link or is_link))
         self.open_tags[tag] += 1
@@ -262,16 +263,17 @@ def _holdings(element: Element) -> str:
     return "(text)" if not tags else "(containers)" if tags <= CONTAINER_TAGS else "(blocks)"
 
 
-def _mark_surroundings(elements: list[Element], blocks: list[Block]) -> None:
-    """Pass purposes down. What wraps most of the text and an ``h1`` is no furniture, whatever it is called."""
-    chars_before, h1_before = [0], [0]
+def _mark_surroundings(elements: list[Element], blocks: list[Block], title: str) -> None:
+    """Pass purposes down. What wraps most of the text and a top heading is no furniture, whatever it is called."""
+    chars_before, tops_before = [0], [0]
     for block in blocks:
         chars_before.append(chars_before[-1] + len(block.text) - block.link_chars)
-        h1_before.append(h1_before[-1] + (block.element.tag == "h1"))
+        is_top = block.element.tag == "h1" or (block.element.tag in HEADING_TAGS and title.startswith(block.text))
+        tops_before.append(tops_before[-1] + is_top)
     for element in elements[1:]:
         parent, first, stop = element.parent, element.blocks.start, element.blocks.stop
         share = (chars_before[stop] - chars_before[first]) / max(chars_before[-1], 1)
-        wrapper = share > 0.5 and h1_before[stop] > h1_before[first] and stop - first > 1
+        wrapper = share > 0.5 and tops_before[stop] > tops_before[first] and stop - first > 1
         element.furniture = parent.furniture or (element.purpose == "furniture" and not wrapper)
         element.in_header = parent.in_header or (element.purpose == "header" and not wrapper)
         element.in_content = parent.in_content or element.purpose == "content"
