@@ -84,7 +84,7 @@ class OrderLoader:
             lines = lines.withColumns({"name_key": F.col("file_id"), "stamp": F.lit(None).cast("bigint")})
         version = self.files.next_version()
         files = file_headers(lines, "name_key", "stamp")
-        known = self._continuations(files, lines) if version else None
+        known = self._continuations(files, lines, version) if version else None
         pending = Lookup.of(_destinations(files, known))
         if not pending.row_count:
             return
@@ -102,7 +102,7 @@ class OrderLoader:
         )
         self.files.append(pending.rows.withColumn("file_id", F.col("stored_id")), version)
 
-    def _continuations(self, files: DataFrame, lines: DataFrame) -> DataFrame | None:
+    def _continuations(self, files: DataFrame, lines: DataFrame, version: int) -> DataFrame | None:
         """For each file whose name is logged: the longest logged file that it agrees with, if any."""
         logged = self.files.read().groupBy("name_key", F.col("file_id").alias("stored_id"))
         extents = logged.agg(F.max("last_line").alias("loaded_through"))
@@ -111,7 +111,7 @@ class OrderLoader:
         )
         if not found["rows"]:
             return None
-        earlier = self.lines.read().toDF("stored_id", "line_no", "stored_hash").join(namesakes, "stored_id")
+        earlier = self.lines.read(version).toDF("stored_id", "line_no", "stored_hash").join(namesakes, "stored_id")
         compared = earlier.join(lines.select("file_id", "line_no", _line_hash()), ["file_id", "line_no"])
         verdicts = compared.groupBy("file_id", "stored_id", "loaded_through").agg(
             F.expr("every(line_hash = stored_hash) AS agrees")
