@@ -40,7 +40,7 @@ def all_pairs(texts: dict[int, str], rule: LinkRule) -> list[tuple]:
 @pytest.fixture(scope="module")
 def hard_texts() -> dict[int, str]:
     chance = random.Random(1)
-    texts = [None, "", " \t", "", "One two", "one\x0bTWO", "one two", "É b", "é b"]
+    texts = [None, "", " \t", "", "One two", "one\x0bTWO", "one\u00a0two", "É b", "é b"]
     texts += ["a b c d e", "a a a a a a", "a " * 99]
     # Pairs just at and just below the threshold, on both sides of the edges of size bands.
     for size in (3, 6, 192, 255, 258, 768, 1023, 1026):

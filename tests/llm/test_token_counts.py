@@ -17,7 +17,7 @@ from vialflow.llm.token_counts import DEFAULT_VOCABULARY, Vocabulary, apply_edit
 from vialflow.llm.token_trees import PRE_TOKEN, TokenTree, leaves_of
 from vialflow.sources.tables import read_table
 
-PIECES = [*"a s t 1 ' . é 語 。 \U0001f600 the 're 'll <|endoftext|>".split(), *" \n\t \x1ć", "  "]
+PIECES = [*"a s t 1 ' . é 語 。 \U0001f600 the 're 'll <|endoftext|>".split(), *" \n\t\u00a0\x1c\u0301", "  "]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
