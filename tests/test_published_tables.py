@@ -1,5 +1,6 @@
 """Jobs that start from what other jobs have published."""
 
+import itertools
 from datetime import date, datetime
 
 import pytest
@@ -122,3 +123,36 @@ def test_a_revision_that_is_stopped_between_tables_ends_the_same(spark, tmp_path
         queries.revised_orders_publish_job(spark, revised_dir, f"{tmp_path}/out")
     rows = queries.revised_orders_publish_job(spark, revised_dir, f"{tmp_path}/out").collect()
     assert {row.medicine_name: row.total_qty for row in rows} == {"Gone": None, "Moved": 330, "New": 3, "Same": 120}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_revision_of_awkward_orders_matches_sql(spark, awkward_dir):
+    expected = f"""WITH sides AS (
+            SELECT false AS after, medicine_name, row_id, order_date, coalesce(order_qty, 0) AS qty FROM drug_orders
+            UNION ALL
+            SELECT true, medicine_name, row_id, order_date, coalesce(order_qty, 0)
+            FROM ({sql_definition(order_updates_merge)})
+        )
+        SELECT medicine_name,
+            CASE WHEN bool_and(after) THEN 'added' WHEN NOT bool_or(after) THEN 'removed'
+                WHEN count(*) = 2 * count(DISTINCT (row_id, order_date, qty)) THEN 'unchanged' ELSE 'changed'
+            END AS status,
+            (sum(qty) FILTER (after))::BIGINT AS total_qty,
+            (sum(if(order_date <= '2024-06-30', qty, 0)) FILTER (after))::BIGINT AS history_qty
+        FROM sides WHERE medicine_name IS NOT NULL GROUP BY ALL"""
+    revised = queries.revised_orders_publish_job(spark, awkward_dir)
+    assert_matches_sql(revised.drop("spike_orders", "forecast_year_qty"), expected, awkward_dir)
+
+
+@pytest.mark.parametrize("breaks", ["", "\r\n"], ids=["one line", "line breaks"])
+def test_any_text_survives_the_feature_csv(spark, tmp_path, breaks):
+    # Deliberately awkward names, made up for the test. NUL is not among them: Spark's CSV reader may drop it.
+    characters = ',"\\ #\ta\ufeff\u2028\x85\U0001f600' + breaks
+    names = ["".join(name) for length in (1, 2, 3) for name in itertools.product(characters, repeat=length)]
+    texts = "medicine_id", "medicine_name", "description", "rms_loc"
+    export = [
+        {"export_id": at, "order_date": "2024-01-01", "order_qty": str(at), **dict.fromkeys(texts, name)}
+        for at, name in enumerate(names)
+    ]
+    history = queries.feature_csv_analysis_job(spark, write_tables(tmp_path, order_exports=export))
+    assert {(row.total_qty, row.medicine_name) for row in history.collect()} == set(enumerate(names))

@@ -34,7 +34,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An order export from a Parquet table, a CSV file, or a folder of CSV files with one header.
 
     CSV rows get their position as ``export_id``, files taken in order of name. Quoted fields may hold line
-    breaks, and headers may differ in the spaces around their names.
+    breaks, and headers may differ in the spaces around their names. Spark's reader may drop a NUL character from
+    a quoted field.
     """
     if not _holds_csv(spark, path):
         return with_standard_names(spark.read.parquet(path))
