@@ -15,11 +15,11 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
-from vialflow.llm.tasks import valid_text
+from vialflow.llm.tasks import keep_batches_small, valid_text
 
 # A paragraph is a line. A long one is cut at sentence ends, so that a small edit does not change all of it.
 PARAGRAPH = re.compile(r"[^\n]{200}[^\n]*?[.!?] |[^\n]+")
@@ -41,6 +41,7 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
     Equal texts have equal fingerprints. The order of paragraphs, and white space around them, do not matter;
     how often a paragraph is repeated does.
     """
+    keep_batches_small(SparkSession.active())
 
     @F.pandas_udf("string")
     def sketch(texts: pd.Series) -> pd.Series:
@@ -75,6 +76,7 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
     is the share of all their paragraphs that both have, and 1 if neither has any. ``cells`` is the size of the
     tables that could be peeled; the width doubles until they can.
     """
+    keep_batches_small(SparkSession.active())
 
     @F.pandas_udf(_schema(VERSIONS_FIELDS))
     def compare(olds: pd.Series, news: pd.Series) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.llm.sampling import sample_per_class
-from vialflow.llm.tasks import map_groups, map_rows, valid_text
+from vialflow.llm.tasks import keep_batches_small, map_groups, map_rows, valid_text
 
 UNDETERMINED = "und"
 VERDICT_FIELDS = ("lang_pred", "score", "rejected")
@@ -72,6 +72,7 @@ class LanguageModel:
         first name. A text that is null or has no letter is ``und``, scores 0 and is rejected, and so is every
         text if the model knows no language.
         """
+        keep_batches_small(SparkSession.active())
         dictionaries = dict(self.dictionaries)
 
         @F.pandas_udf("lang_pred string, score double, rejected boolean")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialflow.llm.byte_cnn import CHUNK_BYTES, Network, chunks_of, probability, train, untrained
 from vialflow.llm.sampling import sample_per_class
-from vialflow.llm.tasks import map_rows, text_bytes
+from vialflow.llm.tasks import keep_batches_small, map_rows, text_bytes
 
 MIN_SCORE = 0.3
 
@@ -62,6 +62,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good. Null is scored as the empty text."""
+        keep_batches_small(SparkSession.active())
         network = self.network
 
         @F.pandas_udf("double")

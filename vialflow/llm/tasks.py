@@ -5,7 +5,7 @@ from itertools import groupby
 from sys import getsizeof
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,11 +13,22 @@ from pyspark.sql.types import StructType
 from vialflow.operators.parallelism import shuffle_partitions
 
 ROWS_AT_ONCE = 512
-RESULT_BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    With whole texts, Spark's default of 64 MB costs an executor hundreds of megabytes outside its heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BYTES_AT_ONCE)
 
 
 def map_partitions(table: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``work`` makes from the rows of each partition."""
+    keep_batches_small(table.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +72,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _next_batch(results: Iterator[tuple]) -> list[tuple]:
     some, size = [], 0
-    while size < RESULT_BYTES_AT_ONCE and (row := next(results, None)):
+    while size < BYTES_AT_ONCE and (row := next(results, None)):
         some.append(row)
         size += sum(sum(map(getsizeof, value)) if isinstance(value, list) else getsizeof(value) for value in row)
     return some
