@@ -46,6 +46,21 @@ LAYOUTS = {
         <div class="c">{top}{bottom}</div><div class="g">{notice}</div>""",
     "no headline": """<div class="a">{menu}</div><div class="b">{advert}</div><div class="d">{top}{bottom}</div>
         <div class="e">{comments}</div><div class="f">{aside}</div>""",
+    "columns wrapper": """<div class="menu">{menu}</div><div class="content-sidebar-wrap">
+        <div class="content">{top}{bottom}</div><div class="sidebar">{aside}</div></div>
+        <div class="comments">{comments}</div>""",
+    "form before comments": """<form><div class="menu">{menu}</div>
+        <div class="content"><h1>{title}</h1>{top}{bottom}</div></form><div class="comments">{comments}</div>""",
+    "state in name": """<div class="menu">{menu}</div>
+        <article class="post comments-open"><h1>{title}</h1>{top}{bottom}</article>
+        <div class="comments">{comments}</div>""",
+    "joined names": """<div id="topnav">{menu}</div><div class="cookiebar">{notice}</div>
+        <div id="maincontent"><h1>{title}</h1>{top}<div class="adbox">{aside}</div>{bottom}
+        <div class="commentlist">{comments}</div></div><div id="sitefooter">{notice}</div>""",
+    "labelled boxes": """<nav>{menu}</nav><main><h1>{title}</h1>{top}<div aria-label="Advertisement">{aside}</div>
+        {bottom}<div aria-hidden="true">{aside}</div><section><h2>3 Comments</h2>{comments}</section></main>""",
+    "unlike parts": """<div class="k1">{menu}</div><div class="zz"><h1>{title}</h1><div class="pa">{top}</div>
+        <div class="qq">{advert}</div><div class="pb">{bottom}</div></div><div class="yy">{comments}</div>""",
 }
 
 

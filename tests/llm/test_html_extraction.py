@@ -15,6 +15,15 @@ from vialflow.llm.queries import page_texts
 
 PAGES = "page_id long, url string, html string"
 PAGES_PER_SITE = 30
+SELF_DESCRIBING = (
+    "semantic",
+    "named divs",
+    "columns wrapper",
+    "form before comments",
+    "state in name",
+    "joined names",
+    "labelled boxes",
+)
 
 
 def texts_of(spark, pages: list[str], url: str = "http://one.example/") -> list[str]:
@@ -39,7 +48,7 @@ def test_finds_exactly_the_article(extracted, layout):
         assert (row.text, row.by_template) == (make_page(layout, number)[1], True)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named divs"])
+@pytest.mark.parametrize("layout", SELF_DESCRIBING)
 def test_a_lone_page_is_read_by_its_own_markup(layout):
     for number in range(PAGES_PER_SITE):
         page, article = make_page(layout, number)
@@ -76,8 +85,9 @@ def test_a_stored_template_serves_later_pages(spark):
     assert extract_main_text(later, deduce_templates(spark.createDataFrame(rows, PAGES))).first().text == article
 
 
-def test_a_host_with_two_layouts(spark):
-    pages = [make_page(layout, number) for layout in ("no headline", "semantic") for number in range(15)]
+@pytest.mark.parametrize("other", ["no headline", "unlike parts"])
+def test_a_host_with_two_layouts(spark, other):
+    pages = [make_page(layout, number) for layout in (other, "semantic") for number in range(15)]
     assert texts_of(spark, [page for page, _ in pages]) == [article for _, article in pages]
 
 
@@ -116,8 +126,9 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
         ("&#" + "9" * 6000 + "; &#" + "0" * 6000 + "65;", ["\ufffd A"]),
         ("".join(f'<div id="line{number}">x</div>' for number in range(5000)), ["x"] * 5000),
         ("<title>Top</title><my-app class=nav-open><div class=sidebar-left><h2>Top</h2><p>x", ["Top", "x"]),
+        ("<h1>Comments</h1><p>x<h2>Related work</h2><p class=subhead>y", ["Comments", "x", "Related work", "y"]),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(outline(page), None)[0] == blocks

@@ -1,11 +1,14 @@
 """The article of a page: what fills the template's main slot, with its headline and without the boxes around it."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 from vialflow.llm.page_outline import HEADING_TAGS, Element, Outline
 from vialflow.llm.page_templates import Template, block_weights, deduce_template, tokens_of
 
 MAX_LINK_SHARE = 0.7
+# A slot with this share of the main one's score may be another part of the article.
+COMPANION_SHARE = 0.5
 
 
 def article_blocks(page: Outline, template: Template | None) -> tuple[list[str], bool]:
@@ -18,7 +21,7 @@ def article_blocks(page: Outline, template: Template | None) -> tuple[list[str],
     if not fits:
         template = deduce_template((token.most, token) for token in tokens_of(page))
     parts = _main_parts(page, template.slots, fixed)
-    if page.headline is None and parts[0].role in template.sidelines:
+    if page.headline is None and parts[0].role in template.sidelines and not parts[0].in_content:
         return [], fits
 
     places = _article_places(page, parts)
@@ -82,9 +85,17 @@ def _article_places(page: Outline, parts: list[Element]) -> list[int]:
     return sorted({headline, *places})
 
 
+def _companions(page: Outline, main: Element, template: Template) -> set[int]:
+    """The slots that are nearly as good as this page's main one. Other layouts of the site have no say."""
+    scores, times = dict(zip(template.slots, template.scores)), Counter(element.role for element in page.elements)
+    bar = COMPANION_SHARE * scores[main.role]
+    return {slot for slot, score in scores.items() if score >= bar and times[slot] == 1}
+
+
 def _side_elements(page: Outline, parts: list[Element], places: list[int], template: Template) -> set[Element]:
     """The link lists, the template's modules, and the boxes after the article's last block, with all inside them."""
-    around, modules, companions = {*parts, *_outwards(parts[0])}, set(template.modules), set(template.companions)
+    around, companions = {*parts, *_outwards(parts[0])}, _companions(page, parts[0], template)
+    modules = {*template.modules, *(slot for slot in template.fixtures if slot not in companions)}
     others = [element for element in page.elements if element not in around and not page.holds_headline(element)]
     boxed = set()
     for element in others:

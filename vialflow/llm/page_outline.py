@@ -47,21 +47,36 @@ IMPLIED_ENDS = {
 
 # Words in a class, id or role that say what an element is for.
 FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
+    """ad ads adsbygoogle adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer
+    gdpr login masthead menu modal nav navigation newsletter notice pager pagination popup promo recommended related
+    replies reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
     toolbar topbar trending widget""".split()
 )
 HEADER_WORDS = frozenset("head header".split())
 CONTENT_WORDS = frozenset("article caption content entry figure intro lead main post quote standfirst story".split())
 # A name that starts with one of these words describes a state or a topic, as in "has-sidebar".
 STATE_WORDS = frozenset("category has no tag with".split())
+# Words of place and shape that are run together with those above, as in "topnav" or "commentlist".
+NAME_AFFIXES = re.compile(
+    r"^(?:bottom|left|main|page|reader|right|site|sub|top|user)"
+    r"|(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)$"
+)
+# What sites write above the parts of a page that are not its article.
+FURNITURE_LABEL = re.compile(
+    r"(?:(?:\d+ )?(?:reader |user )?(?:comments|replies)(?: \(\d+\))?|1 (?:comment|reply)|leave a (?:comment|reply)"
+    r"|related(?: articles| links| posts| stories)?|share this(?: article| post| story)?"
+    r"|advertisements?|sponsored(?: content| links)?):?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``role`` identifies its path of tags and names; ``blocks`` are the positions of its text."""
+    """A block element. ``role`` identifies its path of tags and names; ``blocks`` are the positions of its text.
+
+    ``purpose`` is what its names say: furniture, header, content, or doubtful for furniture that may be a wrapper.
+    """
 
     tag: str
     parent: "Element | None"
@@ -120,6 +135,7 @@ def outline(html: str) -> Outline:
     reader.text(html[at:])
     reader.close_from(0)
     _assign_roles(reader.elements)
+    _mark_labelled(reader.blocks, title)
     _mark_surroundings(reader.elements, reader.blocks, title)
     return Outline(reader.elements, reader.blocks, title, _headline(reader.blocks, title))
 
@@ -168,9 +184,9 @@ class _Reader:
             element = Element(tag, element, name, purpose, range(len(self.blocks), len(self.blocks)))
             element.parent.children.append(element)
             self.elements.append(element)
-        elif purpose == "furniture" and "-" not in tag and not (self.open_tags["pre"] or self.open_tags["code"]):
+        elif purpose in ("furniture", "doubtful"):
             # A custom element may wrap the whole page, and highlighted code has spans that are called comments.
-            hidden = True
+            hidden = hidden or not ("-" in tag or self.open_tags["pre"] or self.open_tags["code"])
         self.stack.append(_Open(tag, element, muted or hidden, in_link or is_link))
         self.open_tags[tag] += 1
 
@@ -231,10 +247,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None, bool, bool]:
             own = [] if GENERATED_NAME.search(one) else [word.lower() for word in NAME_WORD.findall(one)]
             # The id of a heading is commonly made from its text.
             if own and own[0] not in STATE_WORDS and not (tag in HEADING_TAGS and one == values.get("id")):
-                words.update(own)
+                words.update(own, FURNITURE_WORDS.intersection(NAME_AFFIXES.sub("", word) for word in own))
+        labelled = values.get("aria-hidden") == "true" or FURNITURE_LABEL.fullmatch(values.get("aria-label", ""))
+        if labelled and tag in CONTAINER_TAGS:
+            words.add("aside")
         hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
     if tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS):
-        purpose = "furniture"
+        purpose = "doubtful" if tag == "form" or words & CONTENT_WORDS else "furniture"
     else:
         purpose = "header" if words & HEADER_WORDS else "content" if words & CONTENT_WORDS else None
     return name, purpose, hidden, tag == "a" and "href" in values
@@ -263,18 +282,47 @@ def _holdings(element: Element) -> str:
     return "(text)" if not tags else "(containers)" if tags <= CONTAINER_TAGS else "(blocks)"
 
 
+def _mark_labelled(blocks: list[Block], title: str) -> None:
+    """A subheading such as "3 comments" is furniture, and so is the box that it opens."""
+    for place, block in enumerate(blocks):
+        heading, box = block.element, block.element.parent
+        if heading.tag in HEADING_TAGS and FURNITURE_LABEL.fullmatch(block.text) and not _is_top_heading(block, title):
+            heading.purpose = "furniture"
+            opens = box.parent and box.purpose is None and box.blocks.start == place
+            if opens and not any(_is_top_heading(blocks[at], title) for at in box.blocks):
+                box.purpose = "furniture"
+
+
+def _is_top_heading(block: Block, title: str) -> bool:
+    return block.element.tag == "h1" or (block.element.tag in HEADING_TAGS and title.startswith(block.text))
+
+
+def _unclaimed_chars(elements: list[Element], blocks: list[Block]) -> int:
+    """The length of the text, without links, that lies in nothing named like furniture or a header."""
+    claimed = set()
+    for element in elements:
+        if element.parent in claimed or element.purpose not in (None, "content"):
+            claimed.add(element)
+    return sum(len(block.text) - block.link_chars for block in blocks if block.element not in claimed)
+
+
 def _mark_surroundings(elements: list[Element], blocks: list[Block], title: str) -> None:
-    """Pass purposes down. What wraps most of the text and a top heading is no furniture, whatever it is called."""
-    chars_before, tops_before = [0], [0]
+    """Pass purposes down. What wraps most of the text and a top heading is no furniture, whatever it is called.
+
+    A doubtful element need only outweigh the text that is not furniture, and may hold columns instead of a heading.
+    """
+    chars_before, tops_before, unclaimed = [0], [0], _unclaimed_chars(elements, blocks)
     for block in blocks:
         chars_before.append(chars_before[-1] + len(block.text) - block.link_chars)
-        is_top = block.element.tag == "h1" or (block.element.tag in HEADING_TAGS and title.startswith(block.text))
-        tops_before.append(tops_before[-1] + is_top)
+        tops_before.append(tops_before[-1] + _is_top_heading(block, title))
     for element in elements[1:]:
         parent, first, stop = element.parent, element.blocks.start, element.blocks.stop
-        share = (chars_before[stop] - chars_before[first]) / max(chars_before[-1], 1)
-        wrapper = share > 0.5 and tops_before[stop] > tops_before[first] and stop - first > 1
-        element.furniture = parent.furniture or (element.purpose == "furniture" and not wrapper)
+        chars = chars_before[stop] - chars_before[first]
+        headed = tops_before[stop] > tops_before[first] and stop - first > 1
+        wrapper = headed and 2 * chars > chars_before[-1]
+        if element.purpose == "doubtful" and chars > unclaimed:
+            wrapper = headed or {"content", "furniture"} <= {child.purpose for child in element.children}
+        element.furniture = parent.furniture or (element.purpose in ("furniture", "doubtful") and not wrapper)
         element.in_header = parent.in_header or (element.purpose == "header" and not wrapper)
         element.in_content = parent.in_content or element.purpose == "content"
 

@@ -24,8 +24,6 @@ BEFORE_HEADLINE = 0.25
 IN_RECORDS = 0.25
 RECURRING = 0.1
 HINTED = 4
-# A slot with this share of the best one's score may be another part of the article.
-COMPANION_SHARE = 0.5
 
 KINDS = {**dict.fromkeys(CONTAINER_TAGS, "box"), "td": "cell", **dict.fromkeys(HEADING_TAGS, "heading")}
 
@@ -47,16 +45,18 @@ class Token(NamedTuple):
 class Template(NamedTuple):
     """The known ``roles``, the ``fixed`` texts, and the ``slots`` from the most to the least like an article.
 
-    Of the slots, ``modules`` are no part of an article even inside one, ``companions`` are nearly as good as the
-    best, and ``sidelines`` are found beside a better one on some page.
+    ``scores`` are those of the slots. Of the slots, ``modules`` are no part of an article even inside one,
+    ``fixtures`` come with the template wherever it is used, and ``sidelines`` are found beside a better one on
+    some page.
     """
 
     roles: list[int]
     fixed: list[int]
     slots: list[int]
     modules: list[int]
-    companions: list[int]
+    fixtures: list[int]
     sidelines: list[int]
+    scores: list[float]
 
 
 @dataclass
@@ -140,11 +140,11 @@ def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
         # The site's pages are mostly versions of one article.
         best.fixed.clear()
 
-    companions = [slot for slot in slots if slot.score >= COMPANION_SHARE * best.score and not slot.repeats]
+    fixtures = [slot for slot in slots if slot.fixed or slot.standing]
     modules = [
         slot
         for slot in slots
-        if slot.is_records or slot.recurring > slot.own or ((slot.fixed or slot.standing) and slot not in companions)
+        if slot.is_records or slot.recurring > slot.own or (slot.repeats and (slot.fixed or slot.standing))
     ]
     pages = [slot.element.pages for slot in slots]
     better_pages, all_pages = accumulate(pages, max, initial=0), max(pages)
@@ -152,7 +152,8 @@ def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
     return Template(
         [token.token for tokens in children.values() for token in tokens if token.kind != "text"],
         [text for slot in slots for text in slot.fixed],
-        *([slot.element.token for slot in some] for some in (slots, modules, companions, sidelines)),
+        *([slot.element.token for slot in some] for some in (slots, modules, fixtures, sidelines)),
+        [slot.score for slot in slots],
     )
 
 
@@ -172,8 +173,10 @@ def _nest(class_of: dict[int, Hashable], children: dict[int | None, list[Token]]
             headed = 2 * element.over_headline > element.pages
             standing = own_class == class_of[slot.element.token] and element.pages >= MIN_PAGES_TO_BELONG
             # The cells of a table that lays out the page are always there; those of a table in an article are not.
-            telling = element.pages >= MIN_PAGES_TO_BELONG or any(child.kind != "text" for child in inner)
-            lays_out = telling and element.fewest == element.most and element.pages == root.pages
+            has_blocks = any(child.kind != "text" for child in inner)
+            always = element.pages == root.pages and (has_blocks or element.pages >= MIN_PAGES_TO_BELONG)
+            # Where only some of a site's pages are laid out so, the table lies in no box and its cells hold blocks.
+            lays_out = element.fewest == element.most and (always or (has_blocks and slot.element is root))
             if element.kind == "box" or headed or lays_out:
                 slots.append(slot := _Slot(element, element.most > 1 and not headed, standing))
 
