@@ -1,6 +1,8 @@
 """The quality classifier: its arithmetic, its accuracy on held-out documents, and odd rows."""
 
 import random
+import re
+import string
 import zlib
 
 import numpy as np
@@ -11,6 +13,7 @@ from tests.llm.corpora import documents, prose, with_clashes
 from vialflow.llm import byte_cnn
 from vialflow.llm.quality import QualityModel, score_quality
 from vialflow.llm.queries import quality_scores
+from vialflow.sources.tables import read_table
 
 LABELS = "doc_id long, quality int"
 
@@ -85,6 +88,24 @@ def test_accuracy_on_held_out_documents(spark, data_root):
         assert np.mean(hits) >= least
 
 
+def test_a_few_hundred_labels_serve_another_corpus(spark, medium_dir, data_root):
+    model = QualityModel.fit(*(read_table(spark, medium_dir, name) for name in ("documents", "labels")))
+    docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    kept = dict(score_quality(docs.join(labels, "doc_id"), model).groupBy("quality").avg("predicted").collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.1
+
+
+def test_nonsense_spelling_can_be_learned_as_junk():
+    chance = random.Random(4)
+    clean = [prose(chance, 60) for _ in range(120)]
+    # Deliberately corrupted text, made up for the test.
+    nonsense = [re.sub("[a-z]", lambda _: chance.choice(string.ascii_lowercase), text) for text in clean]
+    examples = ([byte_cnn.chunks_of(text.encode()) for text in texts[:100]] for texts in (nonsense, clean))
+    network = byte_cnn.train(*examples, steps=200, seed=0)
+    assert all(byte_cnn.probability(network, text.encode()) < 0.1 for text in nonsense[100:])
+    assert all(byte_cnn.probability(network, text.encode()) > 0.9 for text in clean[100:])
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     clean = prose(random.Random(3), 100_000)
     docs = documents(spark, [(1, clean), (2, clean[:20_000] + junk(clean))])

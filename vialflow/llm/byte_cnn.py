@@ -4,6 +4,7 @@ Bytes are embedded, and learned filters slide over overlapping chunks that cover
 strongest response in a chunk goes through a hidden layer; the mean over all chunks gives one probability.
 """
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,11 @@ CHUNKS_AT_ONCE = 64
 TEXTS_PER_STEP = 32
 CHUNKS_PER_STEP = 4
 LEARNING_RATE = 0.01
+RESPELLED_SHARE = 0.75
+# Only this first part of the steps respells texts. The rest can then learn that nonsense words are a sign too.
+RESPELLING_STEPS = 0.5
+LETTERS = np.frombuffer(string.ascii_letters.encode(), np.uint8).reshape(2, -1)
+SYMBOLS = np.frombuffer(string.punctuation.encode().translate(None, b".,"), np.uint8)
 
 
 class Network(NamedTuple):
@@ -78,6 +84,8 @@ def train(negatives: Sequence[np.ndarray], positives: Sequence[np.ndarray], step
     for step in range(1, steps + 1):
         texts = [side[pick] for side in (negatives, positives) for pick in random.integers(len(side), size=half)]
         batch = np.stack([chunks[random.integers(len(chunks), size=CHUNKS_PER_STEP)] for chunks in texts])
+        if step <= RESPELLING_STEPS * steps:
+            _respell(batch, random)
         rate = LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients(network, batch, labels), means, squares):
             mean += 0.1 * (gradient - mean)
@@ -114,6 +122,15 @@ def gradients(network: Network, batch: np.ndarray, labels: np.ndarray) -> Networ
     )
 
 
+def _respell(batch: np.ndarray, random: np.random.Generator) -> None:
+    """Shuffle the letters, and the symbols, of some texts, so that their make-up is learned and not their words."""
+    for text in np.flatnonzero(random.random(len(batch)) < RESPELLED_SHARE):
+        swapped, order = np.arange(256, dtype=np.uint8), random.permutation(LETTERS.shape[1])
+        swapped[LETTERS] = LETTERS[:, order]
+        swapped[SYMBOLS] = random.permutation(SYMBOLS)
+        batch[text] = swapped[batch[text]]
+
+
 def _convolve(network: Network, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The embedded windows and the filters' responses to them, both by position and then by chunk."""
     embedded = network.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
