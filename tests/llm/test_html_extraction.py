@@ -91,6 +91,26 @@ def test_a_host_with_two_layouts(spark, other):
     assert texts_of(spark, [page for page, _ in pages]) == [article for _, article in pages]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_layout_on_a_hundredth_of_a_large_host_has_its_template(spark, tmp_path):
+    pages = [make_page("opaque divs", number) for number in range(20)]
+    pages += [make_page("semantic", number) for number in range(1980)]
+    table = spark.createDataFrame([(at, "http://a.example/", page) for at, (page, _) in enumerate(pages)], PAGES)
+    found = [(row.text, row.by_template) for row in sorted(extract_main_text(table).collect())]
+    assert found == [(article, True) for _, article in pages]
+
+    deduce_templates(table).write.parquet(stored := str(tmp_path / "templates"))
+    page, article = make_page("opaque divs", 99)
+    later = spark.createDataFrame([(2000, "http://a.example/", page)], PAGES)
+    assert extract_main_text(later, spark.read.parquet(stored)).first().text == article
+
+
+def test_a_weighty_box_on_a_few_pages_does_not_empty_the_others(spark):
+    pages = [make_page("no headline", number) for number in range(150)]
+    boxed = [pages[at][0].replace("<body>", f"<body><main>{f'<p>Words of {at}.</p>' * 90}</main>") for at in (0, 1)]
+    assert texts_of(spark, [*boxed, *(page for page, _ in pages[2:])])[2:] == [article for _, article in pages[2:]]
+
+
 def test_a_page_unlike_its_site_is_read_on_its_own(spark):
     pages = [make_page("no headline", number) for number in range(60)]
     unlike = pages[0][0].replace("<body>", f"<body><main>{'<p>Words of its own.</p>' * 50}</main>")

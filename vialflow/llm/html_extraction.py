@@ -1,8 +1,9 @@
 """The main text of web pages, found by deducing each site's template from all of its pages.
 
 A token's occurrence vector says how often it occurs on each page of its host. Vectors are compared by a sum of
-hashes, which can be added up before the shuffle, so no task ever gathers a host's pages. Only frequent tokens
-reach the task that nests a host's template, and they are few: at most ``1 / min_share`` times those of a page.
+hashes, which can be added up before the shuffle, so no task ever gathers a host's pages. Nor does any gather its
+whole template: each token is nested among those of the first page that has it, Spark adds up the slots, and a page
+is given only the host's common tokens and its own rare ones.
 """
 
 import json
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.llm.page_articles import article_blocks
-from vialflow.llm.page_outline import outline
-from vialflow.llm.page_templates import Template, Token, deduce_template, story_of, tokens_of
+from vialflow.llm.page_outline import Outline, outline
+from vialflow.llm.page_templates import Slot, Template, Token, nest, story_of, template_for, tokens_of
 from vialflow.llm.tasks import map_groups, map_rows, text_bytes
 from vialflow.operators.lookup import Lookup
 from vialflow.sources.workspace import materialize
 
-MIN_SHARE = 0.02
+# Tokens on this share of a host's pages are few, and go to all of its pages. The others go to the pages that have
+# them. The share chooses only between these two ways, and has no effect on any text.
+COMMON_SHARE = 0.02
 
 
 def host_of(url: Column | str) -> Column:
@@ -26,48 +29,22 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z]+:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def equivalence_classes(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def equivalence_classes(pages: DataFrame) -> DataFrame:
     """``host``, ``vector`` and the ``tokens`` that share this occurrence vector.
 
-    A token counts if it is on ``min_share`` of its host's pages, and a text only if it is on two or more. A host
-    with a single page has no classes.
+    Every element counts, and every text that two stories share, however large the host. A host with a single page
+    has no classes.
     """
-
-    def occurrences(host: str, page_key: int, html: bytes) -> Iterator[tuple]:
-        page = outline(_decode(html))
-        yield host, page_key, story_of(page), [(*token[:3], *token[5:8]) for token in tokens_of(page)]
-
-    hosted = pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url", "html"), text_bytes("html"))
-    hosted = hosted.where("host IS NOT NULL")
-    token = "token long, parent long, kind string, times int, weight double, over_headline int"
-    per_page = map_rows(hosted, occurrences, f"host string, page_key long, story long, tokens array<struct<{token}>>")
-    summed = (
-        per_page.selectExpr("host", "page_key", "story", "inline(tokens)")
-        .groupBy("host", "token", "parent", "kind")
-        .agg(
-            F.sum(F.hash("page_key", "times")).alias("vector"),
-            F.count("*").alias("pages"),
-            F.min("times").alias("fewest"),
-            F.max("times").alias("most"),
-            F.sum("weight").alias("weight"),
-            F.sum("over_headline").alias("over_headline"),
-            (F.min("story") != F.max("story")).alias("in_several_stories"),
-        )
-    )
-    hosts = Lookup.of(hosted.groupBy("host").agg(F.count("*").alias("host_pages")).where("host_pages > 1"))
-    shared = hosts.join(materialize(summed.where("pages > 1 OR kind != 'text'")), ["host"], ["token"], "inner")
-    frequent = shared.where(F.col("pages") >= min_share * F.col("host_pages"))
-    return frequent.groupBy("host", "vector").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+    tokens = _site_tokens(_occurrences(pages)).rows
+    return tokens.groupBy("host", "vector").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
 
 
-def deduce_templates(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and its ``template`` as JSON, for every host of two pages or more. It can be kept for later crawls."""
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """The template of every host of two pages or more, in rows by ``host`` and ``token``, to keep for later crawls.
 
-    def nest(host: tuple, classes: list[tuple]) -> Iterator[tuple]:
-        template = deduce_template((vector, Token(**token)) for vector, tokens in classes for token in tokens)
-        yield *host, json.dumps(template._asdict())
-
-    return map_groups(equivalence_classes(pages, min_share), ["host"], nest, "host string, template string")
+    A row holds a known ``role``, a ``fixed`` text or a ``slot``, and the ``share`` of the host's pages that have it.
+    """
+    return _templates(_occurrences(pages))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -82,12 +59,22 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     and rows without an id each get their result, other columns are ignored, and no pages give no rows.
     """
 
-    def extract(page_id: int | None, url: str | None, html: bytes, stored: str | None) -> Iterator[tuple]:
-        yield page_id, url, *article_blocks(outline(_decode(html)), stored and Template(**json.loads(stored)))
-
-    known = Lookup.of((deduce_templates(pages) if templates is None else templates).select("host", "template"))
-    hosted = pages.select("page_id", "url", text_bytes("html").alias("html"), host_of("url").alias("host"))
-    matched = known.join(hosted, ["host"], ["page_id", "url", "html"]).select("page_id", "url", "html", "template")
+    def extract(page_id: int | None, url: str | None, html: bytes, *parts: str | None) -> Iterator[tuple]:
+        page = outline(_decode(html))
+        yield page_id, url, *article_blocks(page, _assembled(page, [json.loads(part) for part in parts if part]))
+
+    occurrences = None
+    if templates is None:
+        occurrences = _occurrences(pages)
+        templates = _templates(occurrences)
+    is_common, hosted = F.col("share") >= COMMON_SHARE, _hosted(pages)
+    common, rare = _gathered(templates.where(is_common), ["host"], "common"), Lookup.of(templates.where(~is_common))
+    matched = common.join(hosted, ["host"], ["page_key"])
+    if rare.row_count:
+        held = _held_tokens(_occurrences(pages) if occurrences is None else occurrences)
+        own = _gathered(rare.join(held, ["host", "token"], ["page_key"], "inner"), ["host", "page_key"], "rare")
+        matched = own.join(matched, ["host", "page_key"], None)
+    matched = matched.drop("host", "page_key")
     articles = map_rows(matched, extract, "page_id long, url string, blocks array<string>, by_template boolean")
     text = F.array_join("blocks", " ")
     return articles.select(
@@ -95,5 +82,101 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     )
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    page_key = F.xxhash64("page_id", "url", "html").alias("page_key")
+    return pages.select("page_id", "url", text_bytes("html").alias("html"), host_of("url").alias("host"), page_key)
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
+    """``host``, ``page_key``, ``story`` and ``tokens`` of each page that has a host."""
+
+    def read(host: str, page_key: int, html: bytes) -> Iterator[tuple]:
+        page = outline(_decode(html))
+        yield host, page_key, story_of(page), [(*token[:3], *token[5:9]) for token in tokens_of(page)]
+
+    hosted = _hosted(pages).select("host", "page_key", "html").where("host IS NOT NULL")
+    token = "token long, parent long, kind string, times int, weight double, over_headline int, has_blocks boolean"
+    return materialize(map_rows(hosted, read, f"host string, page_key long, story long, tokens array<struct<{token}>>"))
+
+
+def _held_tokens(occurrences: DataFrame) -> DataFrame:
+    return occurrences.selectExpr("host", "page_key", "explode(tokens.token) AS token")
+
+
+def _site_tokens(occurrences: DataFrame) -> Lookup:
+    """Each host's tokens with their sums, their ``vector``, the ``first_page`` that has them, and ``host_pages``."""
+    summed = (
+        occurrences.selectExpr("host", "page_key", "story", "inline(tokens)")
+        .groupBy("host", "token", "parent", "kind")
+        .agg(
+            F.sum(F.hash("page_key", "times")).alias("vector"),
+            F.min("page_key").alias("first_page"),
+            F.count("*").alias("pages"),
+            F.min("times").alias("fewest"),
+            F.max("times").alias("most"),
+            F.sum("weight").alias("weight"),
+            F.sum("over_headline").alias("over_headline"),
+            F.bool_or("has_blocks").alias("has_blocks"),
+            (F.min("story") != F.max("story")).alias("in_several_stories"),
+        )
+    )
+    hosts = Lookup.of(occurrences.groupBy("host").agg(F.count("*").alias("host_pages")).where("host_pages > 1"))
+    telling = materialize(summed.where("in_several_stories OR kind != 'text'"))
+    return Lookup.of(hosts.join(telling, ["host"], ["token"], "inner"))
+
+
+def _places(occurrences: DataFrame) -> DataFrame:
+    """The place of each token in its host's template. No group is larger than a page."""
+
+    def place_own(key: tuple, rows: list[tuple]) -> Iterator[tuple]:
+        host, page_key, host_pages = key
+        tokens = [(first_page, vector, Token(*sums)) for first_page, vector, *sums in rows]
+        own = {token.token: token for first_page, _, token in tokens if first_page == page_key}
+        for place in nest((vector, token) for _, vector, token in tokens):
+            if token := own.get(place.token):
+                yield host, token.kind, token.pages / host_pages, *place
+
+    tokens, page = _site_tokens(occurrences), ["host", "page_key"]
+    first_pages = tokens.rows.select("host", "first_page").distinct().toDF(*page)
+    held = materialize(_held_tokens(occurrences).join(first_pages, page, "left_semi").distinct())
+    rows = tokens.join(held, ["host", "token"], ["page_key"], "inner")
+    schema = (
+        "host string, kind string, share double, token long, slot long, slot_pages long, repeats boolean, "
+        "standing boolean, own double, recurring double, is_field boolean, is_fixed boolean"
+    )
+    keys = [*page, "host_pages"]
+    return materialize(map_groups(rows.select(*keys, "first_page", "vector", *Token._fields), keys, place_own, schema))
+
+
+def _templates(occurrences: DataFrame) -> DataFrame:
+    places = _places(occurrences)
+    sums = F.struct(
+        F.col("slot").alias("token"),
+        F.max("slot_pages").alias("pages"),
+        F.bool_or("repeats").alias("repeats"),
+        F.bool_or("standing").alias("standing"),
+        F.round(F.sum("own"), 9).alias("own"),
+        F.round(F.sum("recurring"), 9).alias("recurring"),
+        F.count_if("is_field").alias("fields"),
+        F.bool_or("is_fixed").alias("fixed"),
+    )
+    about = ["host", "token", "share"]
+    slots = places.groupBy("host", "slot").agg(F.max("share"), sums).toDF(*about, "slot")
+    roles = places.where("kind != 'text' AND slot_pages > 1").selectExpr(*about, "token AS role")
+    fixed = places.where("is_fixed").selectExpr(*about, "array(token, slot) AS fixed")
+    return slots.unionByName(roles, allowMissingColumns=True).unionByName(fixed, allowMissingColumns=True)
+
+
+def _gathered(templates: DataFrame, keys: list[str], name: str) -> Lookup:
+    """The rows of each key as one part of a template, in JSON."""
+    lists = (F.collect_set(column).alias(column) for column in ("role", "fixed", "slot"))
+    return Lookup.of(templates.groupBy(*keys).agg(F.to_json(F.struct(*lists)).alias(name)))
+
+
+def _assembled(page: Outline, parts: list[dict]) -> Template | None:
+    roles, fixed, slots = ([entry for part in parts for entry in part[name]] for name in ("role", "fixed", "slot"))
+    return template_for(page, roles, dict(fixed), [Slot(**slot) for slot in slots]) if slots else None
+
+
 def _decode(html: bytes) -> str:
     return html.decode("utf-8-sig", errors="replace")

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from vialflow.llm.page_outline import HEADING_TAGS, Element, Outline
-from vialflow.llm.page_templates import Template, block_weights, deduce_template, tokens_of
+from vialflow.llm.page_templates import Template, block_weights, lone_template
 
 MAX_LINK_SHARE = 0.7
 # A slot with this share of the main one's score may be another part of the article.
@@ -19,7 +19,7 @@ def article_blocks(page: Outline, template: Template | None) -> tuple[list[str],
     fits = template is not None and _fits(page, set(template.roles))
     fixed = set(template.fixed if template else ())
     if not fits:
-        template = deduce_template((token.most, token) for token in tokens_of(page))
+        template = lone_template(page)
     parts = _main_parts(page, template.slots, fixed)
     if page.headline is None and parts[0].role in template.sidelines and not parts[0].in_content:
         return [], fits

@@ -7,9 +7,8 @@ template has made them. What the valid classes leave unexplained are slots, and
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import accumulate
+from collections.abc import Collection, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from vialflow.llm.page_outline import CONTAINER_TAGS, HEADING_TAGS, Outline, token_of
@@ -39,6 +38,7 @@ class Token(NamedTuple):
     most: int
     weight: float
     over_headline: int
+    has_blocks: bool
     in_several_stories: bool
 
 
@@ -47,7 +47,7 @@ class Template(NamedTuple):
 
     ``scores`` are those of the slots. Of the slots, ``modules`` are no part of an article even inside one,
     ``fixtures`` come with the template wherever it is used, and ``sidelines`` are found beside a better one on
-    some page.
+    most of their pages.
     """
 
     roles: list[int]
@@ -59,17 +59,32 @@ class Template(NamedTuple):
     scores: list[float]
 
 
+class Place(NamedTuple):
+    """The slot in which a token lies, and what the token adds to that slot's sums."""
+
+    token: int
+    slot: int
+    slot_pages: int
+    repeats: bool
+    standing: bool
+    own: float = 0.0
+    recurring: float = 0.0
+    is_field: bool = False
+    is_fixed: bool = False
+
+
 @dataclass
-class _Slot:
+class Slot:
     """A container with the text for which no container further in stands. What repeats has no slots inside."""
 
-    element: Token
-    repeats: bool = False
-    standing: bool = False
+    token: int
+    pages: int
+    repeats: bool
+    standing: bool
     own: float = 0
     recurring: float = 0
     fields: int = 0
-    fixed: list[int] = field(default_factory=list)
+    fixed: bool = False
 
     @property
     def is_records(self) -> bool:
@@ -80,7 +95,7 @@ class _Slot:
     def score(self) -> float:
         """How much it is like an article, on the pages that have it."""
         weight = (self.own + RECURRING * self.recurring) * (IN_RECORDS if self.is_records else 1)
-        return round(weight / self.element.pages, 9)
+        return round(weight / self.pages, 9)
 
 
 def story_of(page: Outline) -> int:
@@ -122,73 +137,92 @@ def tokens_of(page: Outline) -> list[Token]:
             counts[token] += 1
             weights[token] += weight
             weights[block.element.role] += weight
+    parents = {element.role for element in page.elements if element.children}
     return [
-        Token(token, *place, 1, counts[token], counts[token], weights[token], int(token in over_headline), False)
-        for token, place in places.items()
+        Token(token, *places[token], 1, n, n, weights[token], int(token in over_headline), token in parents, False)
+        for token, n in counts.items()
     ]
 
 
-def deduce_template(classes: Iterable[tuple[Hashable, Token]]) -> Template:
-    """The template of a site's frequent tokens, each given with the name of its equivalence class."""
-    class_of, children = {}, defaultdict(list)
-    for name, token in sorted(classes, key=lambda pair: pair[1].token):
-        class_of[token.token] = name
-        children[token.parent].append(token)
-    slots = sorted(_nest(class_of, children), key=lambda slot: (-slot.score, slot.element.token))
+def lone_template(page: Outline) -> Template:
+    """The template that a page shows on its own."""
+    slots, places = {}, list(nest((token.most, token) for token in tokens_of(page)))
+    for place in places:
+        slot = slots.setdefault(place.slot, Slot(place.slot, place.slot_pages, place.repeats, place.standing))
+        slot.own += place.own
+        slot.fields += place.is_field
+    return template_for(page, [place.token for place in places], {}, slots.values())
+
+
+def template_for(page: Outline, roles: list[int], fixed: Mapping[int, int], site_slots: Collection[Slot]) -> Template:
+    """A site's template as it applies to ``page``. ``fixed`` gives the slot of each fixed text.
+
+    Of the site's tokens, only those on this page and those on more than half of all pages need be given.
+    """
+
+    def rank(slot: Slot) -> tuple:
+        return slot.pages == 1, -slot.score, slot.token
+
+    present, all_pages = {element.role for element in page.elements}, max(slot.pages for slot in site_slots)
+    slots = sorted((slot for slot in site_slots if slot.token in present), key=rank)
+    usual = sorted((slot for slot in site_slots if slot.token in present or 2 * slot.pages > all_pages), key=rank)
+    sidelines, better_pages = [], 0
+    for slot in usual:
+        if 2 * (slot.pages + better_pages - all_pages) > slot.pages:
+            sidelines.append(slot)
+        better_pages = max(better_pages, slot.pages)
+
+    # Where the pages are mostly versions of one article, its text is no part of the template.
     best = slots[0]
-    if best.recurring > best.own:
-        # The site's pages are mostly versions of one article.
-        best.fixed.clear()
+    versions = best.token if best.recurring > best.own and best not in sidelines else None
+
+    def is_fixture(slot: Slot) -> bool:
+        return slot.standing or (slot.fixed and slot.token != versions)
 
-    fixtures = [slot for slot in slots if slot.fixed or slot.standing]
     modules = [
-        slot
-        for slot in slots
-        if slot.is_records or slot.recurring > slot.own or (slot.repeats and (slot.fixed or slot.standing))
+        slot for slot in slots if slot.is_records or slot.recurring > slot.own or (slot.repeats and is_fixture(slot))
     ]
-    pages = [slot.element.pages for slot in slots]
-    better_pages, all_pages = accumulate(pages, max, initial=0), max(pages)
-    sidelines = [slot for slot, own, better in zip(slots, pages, better_pages) if own + better > all_pages]
     return Template(
-        [token.token for tokens in children.values() for token in tokens if token.kind != "text"],
-        [text for slot in slots for text in slot.fixed],
-        *([slot.element.token for slot in some] for some in (slots, modules, fixtures, sidelines)),
+        roles,
+        [text for text, slot in fixed.items() if slot != versions],
+        *([slot.token for slot in some] for some in (slots, modules, filter(is_fixture, slots), sidelines)),
         [slot.score for slot in slots],
     )
 
 
-def _nest(class_of: dict[int, Hashable], children: dict[int | None, list[Token]]) -> list[_Slot]:
-    """Nest the classes from the root inwards, and give each slot the text that they leave over.
+def nest(classes: Iterable[tuple[Hashable, Token]]) -> Iterator[Place]:
+    """Nest tokens, each given with the name of its class, from the root inwards, and place them in their slots.
 
     A class is valid as far as its tokens hang on markup: a text that shares its class with no element around
-    it is a passage that some pages happen to have in common, and stays content.
+    it is a passage that some pages happen to have in common, and stays content. A token's place depends only on
+    the elements around it, so the tokens of any page that has it give the same place as those of the whole site.
     """
+    class_of, children = {}, defaultdict(list)
+    for name, token in sorted(classes, key=lambda pair: pair[1].token):
+        class_of[token.token] = name
+        children[token.parent].append(token)
     (root,) = children[None]
-    slots = [_Slot(root)]
-    waiting = [(root, slots[0], frozenset())]
+    waiting = [(root, Slot(root.token, root.pages, False, False), frozenset())]
     while waiting:
         element, slot, outer_classes = waiting.pop()
         own_class, inner = class_of[element.token], children.get(element.token, [])
         if element.kind in ("box", "cell") and not slot.repeats:
             headed = 2 * element.over_headline > element.pages
-            standing = own_class == class_of[slot.element.token] and element.pages >= MIN_PAGES_TO_BELONG
+            standing = own_class == class_of[slot.token] and element.pages >= MIN_PAGES_TO_BELONG
             # The cells of a table that lays out the page are always there; those of a table in an article are not.
-            has_blocks = any(child.kind != "text" for child in inner)
-            always = element.pages == root.pages and (has_blocks or element.pages >= MIN_PAGES_TO_BELONG)
+            always = element.pages == root.pages and (element.has_blocks or element.pages >= MIN_PAGES_TO_BELONG)
             # Where only some of a site's pages are laid out so, the table lies in no box and its cells hold blocks.
-            lays_out = element.fewest == element.most and (always or (has_blocks and slot.element is root))
+            lays_out = element.fewest == element.most and (always or (element.has_blocks and slot.token == root.token))
             if element.kind == "box" or headed or lays_out:
-                slots.append(slot := _Slot(element, element.most > 1 and not headed, standing))
-
-        shared = [text for text in inner if text.kind == "text" and text.in_several_stories]
-        for text in shared:
-            belongs = class_of[text.token] in outer_classes and text.pages >= MIN_PAGES_TO_BELONG
-            if belongs or class_of[text.token] == own_class:
-                slot.fixed.append(text.token)
-        recurring = sum(text.weight for text in shared)
-        slot.recurring += recurring
-        slot.own += element.weight - recurring
-        if element.weight and element.kind != "heading" and own_class == class_of[slot.element.token]:
-            slot.fields += 1
-        waiting += [(child, slot, outer_classes | {own_class}) for child in inner if child.kind != "text"]
-    return slots
+                slot = Slot(element.token, element.pages, element.most > 1 and not headed, standing)
+
+        within = slot.token, slot.pages, slot.repeats, slot.standing
+        is_field = element.weight > 0 and element.kind != "heading" and own_class == class_of[slot.token]
+        yield Place(element.token, *within, own=element.weight, is_field=is_field)
+        for child in inner:
+            if child.kind != "text":
+                waiting.append((child, slot, outer_classes | {own_class}))
+            elif child.in_several_stories:
+                belongs = class_of[child.token] in outer_classes and child.pages >= MIN_PAGES_TO_BELONG
+                is_fixed = belongs or class_of[child.token] == own_class
+                yield Place(child.token, *within, own=-child.weight, recurring=child.weight, is_fixed=is_fixed)
