@@ -154,6 +154,21 @@ def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(outline(page), None)[0] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<div>", '<div class="para">'])
+def test_furniture_after_many_unclosed_elements_is_left_out(opening):
+    # The broken page is made up for the test.
+    lines = [f"Paragraph {number} of the story." for number in range(1000)]
+    furniture = '<nav>Home</nav><p hidden>Unseen</p><div class="comments">Nice</div><p>The end.</p><footer>Us</footer>'
+    page = f"<h1>Top</h1>{''.join(opening + line for line in lines)}{furniture}"
+    assert article_blocks(outline(page), None)[0] == ["Top", *lines, "The end."]
+
+
+def test_the_article_goes_on_after_a_deep_nest():
+    nest, first = "<div>" * 300 + "Deep." + "</div>" * 300, "The story begins with a long first paragraph."
+    page = f'<div class="post"><h1>Top</h1><p>{first}</p>{nest}<p>The end.</p></div><footer>Us</footer>'
+    assert article_blocks(outline(page), None)[0] == ["Top", first, "Deep.", "The end."]
+
+
 def test_odd_rows(spark):
     long_page = "<article>" + "<p>ten chars\U0001f600</p>" * 30_000 + "</article>"
     twice = (3, "http://a.example/", "<p>twice</p>")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 from vialflow.llm.page_outline import HEADING_TAGS, Element, Outline
 from vialflow.llm.page_templates import Template, block_weights, lone_template
@@ -100,22 +101,28 @@ def _side_elements(page: Outline, parts: list[Element], places: list[int], templ
     boxed = set()
     for element in others:
         is_box = element.tag == "div" and element.purpose != "content" and element.role not in companions
-        if is_box or element.parent in boxed:
+        # A div that is never closed holds the next one of its kind, which goes on with the same text.
+        goes_on = element.name and (element.tag, element.name) == (element.parent.tag, element.parent.name)
+        if (is_box and not goes_on) or element.parent in boxed:
             boxed.add(element)
     last = max((place for place in places if page.blocks[place].element not in boxed), default=-1)
     has_body = last not in (-1, page.headline)
 
-    dropped = set()
+    dropped, link_lists = set(), set(_link_lists(page))
     for element in others:
         trails = has_body and element in boxed and element.blocks.start > last and element.name
         is_module = element.role in modules and element.purpose != "content"
-        if element.parent in dropped or trails or is_module or _is_link_list(page, element):
+        if element.parent in dropped or trails or is_module or element in link_lists:
             dropped.add(element)
     return dropped
 
 
-def _is_link_list(page: Outline, element: Element) -> bool:
-    blocks = page.blocks[element.blocks.start : element.blocks.stop]
-    if sum(block.links for block in blocks) < (1 if element.tag == "div" else 2):
-        return False
-    return sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
+def _link_lists(page: Outline) -> Iterator[Element]:
+    links = list(accumulate((block.links for block in page.blocks), initial=0))
+    link_chars = list(accumulate((block.link_chars for block in page.blocks), initial=0))
+    chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
+    for element in page.elements:
+        first, stop = element.blocks.start, element.blocks.stop
+        has_links = links[stop] - links[first] >= (1 if element.tag == "div" else 2)
+        if has_links and link_chars[stop] - link_chars[first] > MAX_LINK_SHARE * (chars[stop] - chars[first]):
+            yield element

@@ -1,9 +1,10 @@
 """A web page as block elements and the text between their tags, read as forgivingly as a browser would."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -20,7 +21,6 @@ DIGITS = re.compile(r"\d+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and eight already name no character.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-MAX_DEPTH = 200
 # More numbered siblings than this are a list, and not the parts of a layout.
 MAX_LAYOUT_PARTS = 16
 
@@ -118,7 +118,7 @@ class Outline(NamedTuple):
 
 
 def outline(html: str) -> Outline:
-    """Read the whole page. Broken markup is never an error."""
+    """Read the whole page, however deeply it is nested. Broken markup is never an error."""
     reader, at, title = _Reader(), 0, ""
     while match := MARKUP.search(html, at):
         reader.text(html[at : match.start()])
@@ -157,7 +157,9 @@ class _Reader:
 
     def __init__(self):
         self.elements, self.blocks = [Element("body", None, "", None, range(0))], []
-        self.stack, self.open_tags = [_Open("", self.elements[0], False, False)], Counter()
+        self.stack = [_Open("", self.elements[0], False, False)]
+        # The depths at which each tag is open, so that no tag has to search the stack.
+        self.open_tags = defaultdict(list)
         self.parts, self.link_chars, self.links = [], 0, 0
 
     def text(self, raw: str) -> None:
@@ -176,7 +178,7 @@ class _Reader:
         if is_block:
             self._end_block()
             self._close_implied(tag)
-        if len(self.stack) >= MAX_DEPTH or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+        if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         name, purpose, hidden, is_link = _describe(tag, attributes)
         _, element, muted, in_link = self.stack[-1]
@@ -187,8 +189,8 @@ class _Reader:
         elif purpose in ("furniture", "doubtful"):
             # A custom element may wrap the whole page, and highlighted code has spans that are called comments.
             hidden = hidden or not ("-" in tag or self.open_tags["pre"] or self.open_tags["code"])
+        self.open_tags[tag].append(len(self.stack))
         self.stack.append(_Open(tag, element, muted or hidden, in_link or is_link))
-        self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in HEADING_TAGS:
@@ -204,7 +206,9 @@ class _Reader:
             if tag in BLOCK_TAGS or not tag:
                 self._end_block()
                 element.blocks = range(element.blocks.start, len(self.blocks))
-            self.open_tags[self.stack.pop().tag] -= 1
+            self.stack.pop()
+            if tag:
+                self.open_tags[tag].pop()
 
     def _close_implied(self, tag: str) -> None:
         if self.open_tags["p"]:
@@ -213,12 +217,12 @@ class _Reader:
             self._close(*IMPLIED_ENDS[tag])
 
     def _close(self, tags, barriers) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag in tags:
-                self.close_from(depth)
-                return
-            if self.stack[depth].tag in barriers:
-                return
+        depth = self._innermost(tags)
+        if depth and (depth == len(self.stack) - 1 or depth > self._innermost(barriers)):
+            self.close_from(depth)
+
+    def _innermost(self, tags) -> int:
+        return max((depths[-1] for tag in tags if (depths := self.open_tags.get(tag))), default=0)
 
     def _end_block(self) -> None:
         if self.parts:
@@ -284,12 +288,13 @@ def _holdings(element: Element) -> str:
 
 def _mark_labelled(blocks: list[Block], title: str) -> None:
     """A subheading such as "3 comments" is furniture, and so is the box that it opens."""
+    tops_before = list(accumulate((_is_top_heading(block, title) for block in blocks), initial=0))
     for place, block in enumerate(blocks):
         heading, box = block.element, block.element.parent
         if heading.tag in HEADING_TAGS and FURNITURE_LABEL.fullmatch(block.text) and not _is_top_heading(block, title):
             heading.purpose = "furniture"
             opens = box.parent and box.purpose is None and box.blocks.start == place
-            if opens and not any(_is_top_heading(blocks[at], title) for at in box.blocks):
+            if opens and tops_before[box.blocks.stop] == tops_before[place]:
                 box.purpose = "furniture"
 
 
