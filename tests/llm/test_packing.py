@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, with_clashes
-from vialflow.llm.packing import BinRules, best_fit, pack_documents, packed_texts
+from vialflow.llm.packing import BinRules, best_fit, pack_documents, packed_texts, repacked_best_fit
 from vialflow.llm.queries import packed_sequences
 
 ITEMS = st.lists(st.tuples(st.integers(1, 10), st.sampled_from(["a", "b", "c", None]), st.none() | st.integers(0, 5)))
@@ -43,6 +43,13 @@ def test_each_item_goes_to_the_tightest_compatible_bin(items):
         bins[bin_no].append(item)
 
 
+def test_loose_bins_are_repacked_by_source():
+    rules = BinRules(10, 2)
+    items = [(4, "a", None), (4, "c", None), (3, "b", None), (3, "d", None), (3, "a", None), (3, "c", None)]
+    assert len({bin_no for bin_no, _ in best_fit(items, rules)}) == 3
+    assert list(repacked_best_fit(items, rules)) == [(0, 0), (1, 0), (0, 7), (1, 7), (0, 4), (1, 4)]
+
+
 def test_stored_documents_are_packed_whole_and_tightly(spark, medium_dir):
     bins, packed = checked_bins(packed_sequences(spark, medium_dir), BinRules()), defaultdict(int)
     for piece in sorted((piece for pieces in bins for piece in pieces), key=lambda piece: piece.piece_start):
@@ -52,6 +59,21 @@ def test_stored_documents_are_packed_whole_and_tightly(spark, medium_dir):
     assert sum(packed.values()) >= 0.98 * len(bins) * BinRules.capacity
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(200))
+    texts = [f"{passage} one", f"{passage} two", f"{passage} three", "a text of its own"]
+    docs = documents(spark, [*enumerate(texts), (None, texts[1]), (4, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placements = packed_sequences(spark, str(tmp_path))
+    bins = checked_bins(placements, BinRules())
+    assert [sum(piece.doc_id != 3 for piece in pieces) for pieces in bins] == [1, 1, 1, 1]
+    assert placements.count() == 6
+    sequences = packed_texts(docs, placements.where("doc_id IS NOT NULL")).collect()
+    assert sorted(piece for row in sequences for piece in zip(row.doc_ids, row.texts)) == list(enumerate(texts))
+    with pytest.raises(Exception, match="cannot tell the text"):
+        packed_texts(docs, placements).collect()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_cluster_is_spread_and_partitions_do_not_matter(spark):
     docs, rules = documents(spark, [(number, "", None, f"s{number % 7}") for number in range(600)]), BinRules(64, 2)

@@ -9,7 +9,7 @@
 5. The tiles' edges are closed into components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -21,6 +21,7 @@ from vialflow.llm.bucket_tiles import BLOCK_SETS, verified_links
 from vialflow.llm.components import connected_components
 from vialflow.llm.parity_sketches import BAND_MASK, LinkRule
 from vialflow.llm.tasks import map_rows, text_bytes
+from vialflow.operators.lookup import Lookup
 from vialflow.sources.workspace import materialize, materialize_measured
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -83,6 +84,24 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFr
     return kept.select("row.*")
 
 
+def with_copy_clusters(docs: DataFrame, columns: Sequence[Column | str], rule: LinkRule = LinkRule()) -> DataFrame:
+    """For each row of ``docs``: ``doc_id``, the given ``columns``, and a ``cluster`` that exact and near copies share.
+
+    A cluster is a component of ``similarity_classes``, named by the hash of its first document's text. A text
+    without near copies thus keeps its own hash. A row without an id goes with its exact copies, and a null text
+    has no cluster.
+    """
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    rows = materialize(docs.select("doc_id", text_hash, F.struct("doc_id", *columns).alias("row")))
+    classes = similarity_classes(docs, rule, count_links=False).select("doc_id", "component_id").distinct()
+    texts = rows.select("doc_id", "text_hash").dropna()
+    names = Lookup.of(texts.groupBy("doc_id").agg(F.min("text_hash")).toDF("component_id", "name"))
+    named = names.join(materialize(texts.join(classes, "doc_id")), ["component_id"], ["doc_id"])
+    renamed = Lookup.of(named.groupBy("text_hash").agg(F.min("name").alias("name")).where("name != text_hash"))
+    cluster = F.coalesce("name", "text_hash").alias("cluster")
+    return renamed.join(rows, ["text_hash"], ["doc_id"]).select("row.*", cluster)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop a step's shuffle files once its checkpoint is written, so that they do not pile up."""

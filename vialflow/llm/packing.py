@@ -5,7 +5,7 @@ copies over all of them. Each shard is packed on its own, longest piece first.
 """
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +19,8 @@ from vialflow.operators.running import number_rows
 from vialflow.sources.workspace import materialize
 
 SHARD_PIECES = 4096
+# A shard whose bins are filled to this share is not worth packing again.
+TIGHT_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,17 @@ def pack_documents(
     items = docs.select(
         "doc_id", "source", F.when(group.isNotNull(), F.xxhash64(group)).alias("cluster"), length.alias("size")
     )
+    return pack_items(items, rules, shard_pieces, seed)
+
+
+def pack_items(
+    items: DataFrame, rules: BinRules, shard_pieces: int = SHARD_PIECES, seed: int = 0, repack: bool = False
+) -> DataFrame:
+    """``pack_documents`` for measured documents: ``doc_id``, ``source``, a 64-bit ``cluster`` and ``size``.
+
+    With ``repack``, each shard is packed by ``repacked_best_fit``.
+    """
+    fit = repacked_best_fit if repack else best_fit
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(rules.capacity))
     pieces = items.withColumn("piece_start", F.explode_outer(starts)).withColumns(
         {
@@ -75,7 +88,7 @@ def pack_documents(
     def pack(key: tuple, rows: list[tuple]) -> Iterator[tuple]:
         (shard,) = key
         rows.sort(key=lambda row: (-row[0], row[1]))
-        places = best_fit([(size, source, cluster) for size, _, _, source, cluster, _ in rows if size], rules)
+        places = fit([(size, source, cluster) for size, _, _, source, cluster, _ in rows if size], rules)
         for size, _, doc_id, source, cluster, start in rows:
             bin_no, offset = next(places) if size else (None, None)
             yield doc_id, source, cluster, start, size, shard * shard_pieces + bin_no if size else None, offset
@@ -86,8 +99,18 @@ def pack_documents(
 
 
 def packed_texts(docs: DataFrame, placements: DataFrame) -> DataFrame:
-    """``bin_id``, ``doc_ids`` and ``texts``: the pieces of each bin in order, for a packing with the defaults."""
-    spans = placements.where("bin_id IS NOT NULL")
+    """``bin_id``, ``doc_ids`` and ``texts``: the pieces of each bin in order, for a packing by words.
+
+    A piece's text is found by its id. A missing id, or one that different texts share, needs the default clusters.
+    """
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("own_hash")).where(F.col("text").isNotNull()).distinct()
+    hashes = materialize(hashes)
+    named = hashes.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.min("own_hash")).alias("only_hash"))
+    by_default = F.expr("doc_id <=> own_id AND cluster = own_hash")
+    spans = placements.where("bin_id IS NOT NULL").join(named, "doc_id", "left")
+    spans = spans.join(hashes.withColumnRenamed("doc_id", "own_id"), by_default, "left")
+    unknown = F.raise_error(F.format_string("cannot tell the text of the document with id %s", "doc_id"))
+    spans = spans.withColumn("cluster", F.coalesce("own_hash", "only_hash", unknown))
     cuts = spans.groupBy("cluster").agg(F.collect_set(F.struct("piece_start", "piece_size")).alias("cuts"))
     texts = docs.select(F.xxhash64("text").alias("cluster"), "text").dropDuplicates(["cluster"]).join(cuts, "cluster")
     cut_out = "struct(cut.piece_start, array_join(slice(words, int(cut.piece_start) + 1, int(cut.piece_size)), ' '))"
@@ -128,3 +151,28 @@ def best_fit(items: Sequence[tuple[int, str | None, int | None]], rules: BinRule
         if room > size:
             insort(open_bins, (room - size, bin_no, sources | source_bit, clusters | cluster_bit))
         yield bin_no, rules.capacity - room
+
+
+def repacked_best_fit(
+    items: Sequence[tuple[int, str | None, int | None]], rules: BinRules
+) -> Iterator[tuple[int, int]]:
+    """``best_fit``, after which ever more of the emptiest bins are fitted again, source by source, to save bins.
+
+    The small items that no bin could take come last and from all sources, so their bins reach the limit of
+    sources long before they are full.
+    """
+    places, width = list(best_fit(items, rules)), 1
+    while True:
+        filled = Counter()
+        for (size, _, _), (bin_no, _) in zip(items, places):
+            filled[bin_no] += size
+        if width >= len(filled) or filled.total() >= TIGHT_SHARE * rules.capacity * len(filled):
+            return iter(places)
+        width *= 2
+        emptiest = set(sorted(filled, key=filled.get)[:width])
+        loose = [at for at, (bin_no, _) in enumerate(places) if bin_no in emptiest]
+        loose.sort(key=lambda at: (items[at][1] is None, items[at][1] or ""))
+        bin_nos, again = sorted(emptiest), list(best_fit([items[at] for at in loose], rules))
+        if len({bin_no for bin_no, _ in again}) < len(bin_nos):
+            for at, (bin_no, offset) in zip(loose, again):
+                places[at] = bin_nos[bin_no], offset

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.llm.html_extraction import extract_main_text
-from vialflow.llm.jaccard_join import similarity_classes
+from vialflow.llm.jaccard_join import similarity_classes, with_copy_clusters
 from vialflow.llm.language_id import MIN_MARGIN, LanguageModel, identify_languages
 from vialflow.llm.mixing import MAX_REPEATS, cycling_weights, plan_mix
-from vialflow.llm.packing import BinRules, pack_documents
+from vialflow.llm.packing import BinRules, pack_items
 from vialflow.llm.parity_sketches import LinkRule
 from vialflow.llm.quality import MIN_SCORE, QualityModel, score_quality
 from vialflow.llm.sampling import is_held_out
 from vialflow.llm.vector_search import quantize, top_inner_products
+from vialflow.llm.words import word_count
 from vialflow.sources.tables import read_table
 
 
@@ -51,8 +52,10 @@ def source_mix(
 def packed_sequences(
     spark: SparkSession, data_dir: str, capacity: int = BinRules.capacity, max_sources: int = BinRules.max_sources
 ) -> DataFrame:
-    """Pack all documents into sequences of ``capacity`` words, never two copies of a text into the same one."""
-    return pack_documents(read_table(spark, data_dir, "documents"), BinRules(capacity, max_sources))
+    """Pack all documents into sequences of ``capacity`` words, never two exact or near copies into the same one."""
+    docs = read_table(spark, data_dir, "documents")
+    size = F.greatest(word_count("text"), F.lit(0)).cast("long").alias("size")
+    return pack_items(with_copy_clusters(docs, ["source", size]), BinRules(capacity, max_sources), repack=True)
 
 
 def nearest_embeddings(
