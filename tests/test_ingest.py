@@ -12,7 +12,7 @@ from vialflow.ingest.exports import InvalidDatesError
 from vialflow.ingest.queries import csv_order_ingest
 from vialflow.plans.queries import feature_table_job
 from vialflow.schema import CSV_HEADERS
-from vialflow.sources.csv_files import read_cities, read_csv_lines, read_export
+from vialflow.sources.csv_files import _read_as_text, read_cities, read_csv_lines, read_export
 from vialflow.sources.tables import read_table
 
 
@@ -116,6 +116,23 @@ def test_rows_keep_their_file_order_across_splits(spark, tmp_path):
     assert all(line.line_no - 2 == (int(line.line_text[:-2]) - 1) % 700 for line in lines)
 
 
+@pytest.mark.usefixtures("tiny_splits", "as_if_large")
+def test_a_file_with_quoted_line_breaks_is_parsed_by_several_tasks(spark, tmp_path):
+    texts = ["one\ntwo", 'a "b",\n\n"c', "\\", "x\ry\r\nz", " plain ", "long\n" * 400] * 20
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("Order ID", "Note"), (), *enumerate(texts, 1)])
+    assert _read_as_text(spark, str(tmp_path))[1].select("split_start").distinct().count() > 1
+    rows = read_export(spark, str(tmp_path)).select("export_id", "order_id", "Note").collect()
+    assert sorted(rows) == [(at, str(at), text) for at, text in enumerate(texts, 1)]
+
+
+def test_stray_quotes_do_not_join_records(spark, tmp_path):
+    # The damaged export is made up for the test.
+    (tmp_path / "a.csv").write_text('Order ID,Note\n1,5" vial\n2,"one\ntwo"\n3,6" vial\n')
+    rows = read_export(spark, str(tmp_path)).select("export_id", "Note").collect()
+    assert sorted(rows) == [(1, '5" vial'), (2, "one\ntwo"), (3, '6" vial')]
+
+
 def test_export_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Order ID,Name\n1,x\n")
     (tmp_path / "b.csv").write_text("Name,Order ID\nx,2\n")

@@ -4,10 +4,11 @@ import csv
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.parsing import parse_number
+from vialflow.operators.columns import compute_once
 from vialflow.operators.lookup import Lookup
 from vialflow.operators.running import running_totals
 from vialflow.schema import CSV_HEADERS, require_columns
@@ -18,6 +19,8 @@ from vialflow.sources.workspace import materialize
 # The columns of the city list and their CSV headers.
 CITY_HEADERS = {"city": "Location", "latitude": "Latitude", "longitude": "Longitude"}
 _SPLIT = {"file_path": "_metadata.file_path", "split_start": "_metadata.file_block_start AS split_start"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+_REGULAR_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def with_standard_names(table: DataFrame, headers: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
@@ -88,18 +91,18 @@ def _in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
 def _read_as_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The header's names, and the records: a text column for each name, and then the columns of their split.
 
-    A first pass compares the headers and finds the files in which some line ends inside quotes. Only those
-    must each be read by one task; the others are split.
+    A first pass compares the headers and finds the files in which some line ends inside quotes. Their lines are
+    joined into records. Only those that also break RFC 4180, so that counting quotes would misplace the ends of
+    records, are each read by one task.
     """
     is_opening = F.expr("_metadata.file_block_start = 0 AND trim(value) != ''")
     lines = spark.read.text(path).select(
         "value", "_metadata.file_path", F.when(is_opening, F.monotonically_increasing_id()).alias("opening_no")
     )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     files = materialize(
         lines.groupBy("file_path").agg(
             F.min_by("value", "opening_no").alias("header"),
-            F.bool_or(quotes % 2 == 1).alias("multi_line"),
+            F.bool_or(_quotes() % 2 == 1).alias("multi_line"),
         )
     )
     kinds = files.dropna().groupBy("header", "multi_line").agg(F.min("file_path").alias("example")).collect()
@@ -109,13 +112,51 @@ def _read_as_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]
         raise ValueError(f"the CSV header does not conform in {path}: it {problem}")
 
     (header,) = headers
-    reader = spark.read.options(**CSV_DIALECT).schema(", ".join(f"_{place} string" for place in range(len(header))))
-    scans = [
-        _in_files(reader.csv(path, multiLine=multi_line), files.where(F.col("multi_line") == multi_line))
-        for multi_line in {kind.multi_line for kind in kinds}
-    ]
     fields = [f"_{place}" for place in range(len(header))]
-    return list(header), reduce(DataFrame.union, (scan.selectExpr(*fields, *_SPLIT.values()) for scan in scans))
+    schema = ", ".join(f"{field} string" for field in fields)
+
+    def scan(some: DataFrame, multi_line: bool) -> DataFrame:
+        rows = spark.read.options(**CSV_DIALECT).csv(path, schema, multiLine=multi_line)
+        return _in_files(rows, some).selectExpr(*fields, *_SPLIT.values())
+
+    parts = [scan(files.where("NOT multi_line"), False)]
+    if any(kind.multi_line for kind in kinds):
+        marked = _marked_lines(_in_files(spark.read.text(path, lineSep="\n"), files.where("multi_line")))
+        irregular = materialize(_irregular_files(marked))
+        parts += [_joined_records(marked.join(irregular, "file_path", "left_anti"), schema), scan(irregular, True)]
+    return list(header), reduce(DataFrame.union, parts)
+
+
+def _quotes() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def _marked_lines(text: DataFrame) -> DataFrame:
+    """Each line with its ``line_no``, and whether it ``starts_inside`` and ``ends_inside`` quotes."""
+    lines = _with_position(text.selectExpr("value", *_SPLIT.values()), ["file_path"], "line_no")
+    counted = running_totals(lines, ["file_path"], ["line_no"], {"quotes": _quotes()})
+    inside = {"starts_inside": (F.col("quotes") - _quotes()) % 2 == 1, "ends_inside": F.col("quotes") % 2 == 1}
+    return counted.withColumns(inside)
+
+
+def _irregular_files(marked: DataFrame) -> DataFrame:
+    """The files with a stray or unclosed quote, or with a lone carriage return outside quotes."""
+    completed = F.expr("""concat(if(starts_inside, '"', ''), value, if(ends_inside, '"', ''))""")
+    is_regular = F.bool_and(completed.rlike(_REGULAR_RECORD)) & (F.max("quotes") % 2 == 0)
+    return marked.groupBy("file_path").agg(is_regular.alias("is_regular")).where("NOT is_regular")
+
+
+def _joined_records(marked: DataFrame, schema: str) -> DataFrame:
+    """The records below each file's header, in sorted slices that stand for its splits."""
+    lines = marked.where(F.col("starts_inside") | ~F.col("value").isin("", "\r"))
+    numbered = running_totals(lines, ["file_path"], ["line_no"], {"record_no": F.expr("int(NOT starts_inside)")})
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    order = ["file_path", "record_no"]
+    records = numbered.where("record_no > 1").groupBy(*order).agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+    sliced = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(sliced.withColumn("split_start", F.spark_partition_id().cast("long")))
+    parsed = F.from_csv("text", schema, {name: str(value) for name, value in CSV_DIALECT.items() if name != "header"})
+    return compute_once(sliced, "record", parsed).select("record.*", *_SPLIT)
 
 
 def _names_in(header: str) -> tuple[str, ...]:
