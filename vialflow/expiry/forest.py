@@ -5,9 +5,14 @@ that scoring needs.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import cycle, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -17,17 +22,21 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.expiry.growth import QUANTILES, BinnedRows
 from vialflow.expiry.inputs import LABEL, NUMERIC_INPUTS, numeric_inputs, require_label_columns, with_label
+from vialflow.expiry.scoring import forest_prediction
+from vialflow.expiry.tree_models import forest_model, node_table, saved_nodes
 from vialflow.functions.numbers import finite_or_null
 from vialflow.functions.text import MISSING
+from vialflow.operators.blocks import estimated_quantiles
 from vialflow.operators.medians import exact_medians
-from vialflow.operators.parallelism import on_all_cores, task_memory_mb
+from vialflow.operators.parallelism import side_by_side, task_memory_mb
 from vialflow.schema import LOCATION_COLUMNS, present_columns
-from vialflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +49,15 @@ INPUTS_PER_SPLIT = "all"
 MAX_MEMORY_MB = 512
 MANY_LOCATIONS = 2000
 
+_TEXTS = [f"{name}__filled" for name in LOCATION_COLUMNS]
+
 
 @dataclass(frozen=True)
 class ShelfLifeModel:
-    """A fitted pipeline."""
+    """A fitted pipeline, and the nodes of its trees."""
 
     pipeline: PipelineModel
+    nodes: pa.Table
 
     @classmethod
     def train(cls, orders: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TREES, **more) -> "ShelfLifeModel":
@@ -55,7 +67,10 @@ class ShelfLifeModel:
     @classmethod
     def load(cls, output_dir: str) -> "ShelfLifeModel":
         """The model that was saved into ``output_dir``."""
-        return cls(PipelineModel.load(f"{output_dir}/shelf_life_model"))
+        folder = f"{output_dir}/shelf_life_model"
+        pipeline = PipelineModel.load(folder)
+        forest_dir = f"{folder}/stages/{len(pipeline.stages) - 1}_{pipeline.stages[-1].uid}"
+        return cls(pipeline, saved_nodes(SparkSession.active(), forest_dir))
 
     def save(self, output_dir: str) -> None:
         """Save the model into ``output_dir``, in place of an earlier one."""
@@ -64,7 +79,10 @@ class ShelfLifeModel:
     def predict(self, orders: DataFrame) -> DataFrame:
         """``orders`` with their label and its prediction. Gaps and absent columns are filled as in training."""
         orders = with_label(orders)
-        return self.pipeline.transform(_with_raw_inputs(orders)).select(*orders.columns, PREDICTION)
+        filling, indexer, _, assembler, scaling, _ = self.pipeline.stages
+        columns = [*assembler.getInputCols()[: -len(_TEXTS)], *_valid_texts()]
+        prediction = forest_prediction(self.nodes, columns, indexer.labelsArray, _scales(scaling))
+        return filling.transform(_with_raw_inputs(orders)).select(*orders.columns, prediction.alias(PREDICTION))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the squared error removed, the indicators of a location column together."""
@@ -79,9 +97,9 @@ class ShelfLifeModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labels and input vectors in the shared folder, with the encoding that made them and their scaling.
+    """Labels, standardised numbers and locations, with the encoding and the scaling that were learnt from them.
 
-    The vectors are kept unscaled: they are sparse until they are centred.
+    A location stands for all the indicators of its column, of which a row sets only one.
     """
 
     rows: DataFrame
@@ -97,12 +115,21 @@ class TrainingSet:
             log.warning("training without the inputs made from %s", ", ".join(absent))
         raw = _with_raw_inputs(with_label(orders))
         labelled_rows = raw.where(f"{LABEL} IS NOT NULL")
-        encoding = _encoding(_medians(raw)).fit(labelled_rows)
-        if (locations := sum(map(len, encoding.stages[1].labelsArray))) > MANY_LOCATIONS:
-            log.warning("training will be slow, as each of %d locations becomes an input of every row", locations)
-        vectors = materialize(_laid_out_for_training(labelled_rows, encoding))
-        scaler = StandardScaler(inputCol="inputs__assembled", outputCol="inputs__scaled", withMean=True)
-        return cls(vectors, encoding, scaler.fit(vectors))
+        filling, numbers = _filling(_medians(raw))
+        rows = filling.transform(labelled_rows).select(LABEL, *numbers, *_valid_texts())
+        counts, moments = side_by_side(
+            orders.sparkSession, partial(_location_counts, rows), partial(_moments, rows, numbers)
+        )
+        if (locations := sum(map(len, counts))) > MANY_LOCATIONS:
+            log.warning("training will be slow, as each of %d locations becomes an input of every node", locations)
+        encoding = PipelineModel([filling, *_encoding(orders.sparkSession, numbers, counts).stages])
+        in_order = [[column[value] for value in known] for column, known in zip(counts, encoding.stages[1].labelsArray)]
+        scaling = _scaling(orders.sparkSession, moments, in_order)
+        scales = zip(numbers, _scales(scaling))
+        scaled = [((F.col(name) - mean) * factor).alias(name) for name, (mean, factor) in scales]
+        # A fixed order makes the bins and the seeded bootstrap repeatable.
+        ordered = rows.withColumn("place", F.xxhash64(*rows.columns)).sortWithinPartitions("place")
+        return cls(ordered.select(LABEL, *scaled, *_TEXTS), encoding, scaling)
 
     def fit(
         self,
@@ -117,19 +144,52 @@ class TrainingSet:
         ``memory_mb`` is each task's room for split statistics; the more it has, the fewer passes are needed. By
         default it is half of what Spark can give a task, up to ``MAX_MEMORY_MB``.
         """
-        memory_mb = memory_mb or min(task_memory_mb(self.rows.sparkSession) // 2, MAX_MEMORY_MB)
-        forest = RandomForestRegressor(
-            featuresCol="inputs__scaled",
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
-            numTrees=trees,
-            maxDepth=max_depth,
-            seed=SEED,
-            featureSubsetStrategy=inputs_per_split,
-            cacheNodeIds=True,
-            maxMemoryInMB=memory_mb,
-        ).fit(self.scaling.transform(self.rows))
-        return ShelfLifeModel(PipelineModel([*self.encoding.stages, self.scaling, forest]))
+        return self.fit_depths([max_depth], trees, inputs_per_split, memory_mb)[max_depth]
+
+    def fit_depths(
+        self, depths: Sequence[int], trees: int = TREES, inputs_per_split: str = INPUTS_PER_SPLIT, memory_mb: int = 0
+    ) -> dict[int, ShelfLifeModel]:
+        """The forest that ``fit`` gives for each of ``depths``. The levels that they share are grown once."""
+        spark, labels = self.rows.sparkSession, self.encoding.stages[1].labelsArray
+        memory_mb = memory_mb or min(task_memory_mb(spark) // 2, MAX_MEMORY_MB)
+        choices = _choices(inputs_per_split, self.scaling.mean.size)
+        binned = BinnedRows.of(self.rows, labels)
+        grown = binned.grow(trees, max(depths), choices, SEED, memory_mb)
+        halfway = [(0.5 - mean) * factor for mean, factor in _scales(self.scaling)[len(binned.thresholds) :]]
+
+        def model(max_depth: int) -> ShelfLifeModel:
+            settings = RandomForestRegressor(
+                featuresCol="inputs__scaled",
+                labelCol=LABEL,
+                predictionCol=PREDICTION,
+                numTrees=trees,
+                maxDepth=max_depth,
+                seed=SEED,
+                featureSubsetStrategy=inputs_per_split,
+            )
+            nodes = node_table([levels[:max_depth] for levels in grown], binned, halfway)
+            forest = forest_model(spark, settings, nodes, self.scaling.mean.size)
+            return ShelfLifeModel(PipelineModel([*self.encoding.stages, self.scaling, forest]), nodes)
+
+        return dict(zip(depths, side_by_side(spark, *(partial(model, depth) for depth in depths))))
+
+
+def _scales(scaling: StandardScalerModel) -> list[tuple[float, float]]:
+    """For each input: the mean that the scaling takes away, and the factor that it then applies."""
+    deviations = scaling.std.toArray().tolist()
+    return [(mean, 1 / std if std else 0.0) for mean, std in zip(scaling.mean.toArray().tolist(), deviations)]
+
+
+def _choices(inputs_per_split: str, inputs: int) -> int:
+    """How many of the inputs a split may choose from, by the names that Spark ML has for it."""
+    named = {"all": inputs, "onethird": inputs / 3, "auto": inputs / 3, "sqrt": inputs**0.5, "log2": math.log2(inputs)}
+    if inputs_per_split.lower() in named:
+        return math.ceil(named[inputs_per_split.lower()])
+    if inputs_per_split.isdigit() and int(inputs_per_split):
+        return int(inputs_per_split)
+    if not 0 < float(inputs_per_split) <= 1:
+        raise ValueError(f"inputs_per_split must be a count, a fraction or one of {', '.join(named)}")
+    return math.ceil(float(inputs_per_split) * inputs)
 
 
 def _medians(raw: DataFrame) -> dict[str, float]:
@@ -138,27 +198,15 @@ def _medians(raw: DataFrame) -> dict[str, float]:
     For the others an estimate will do, since it is used only when later orders lack a column.
     """
     names = [f"{name}__raw" for name in NUMERIC_INPUTS]
-    summaries = (F.struct(F.count_if(F.isnull(name)), F.percentile_approx(name, 0.5, 1000)) for name in names)
-    labels, *found = raw.agg(F.count(LABEL), *summaries).first()
+    rows, labels, *known = raw.agg(F.count("*"), F.count(LABEL), *map(F.count, names)).first()
     if not labels:
         raise ValueError("the shelf-life model needs an order that has an order date and an expiry date")
-    estimates = {name: median for name, (_, median) in zip(names, found) if median is not None}
-    with_gaps = [name for name, (gaps, _) in zip(names, found) if gaps and name in estimates]
+    whole = [name for name, count in zip(names, known) if count == rows]
+    estimates = {name: values[QUANTILES // 2] for name, values in estimated_quantiles(raw, whole, QUANTILES).items()}
+    with_gaps = [name for name, count in zip(names, known) if 0 < count < rows]
     return estimates | exact_medians(raw, with_gaps) if with_gaps else estimates
 
 
-def _laid_out_for_training(raw: DataFrame, encoding: PipelineModel) -> DataFrame:
-    """The labels and input vectors, with like rows side by side within each partition.
-
-    A fixed order makes the seeded bootstrap repeatable. And like rows pass through the same nodes, whose
-    counters then stay in the processor's cache, which saves over a third of the training time.
-    """
-    rows = on_all_cores(raw.select(LABEL, *(f"{name}__raw" for name in (*NUMERIC_INPUTS, *LOCATION_COLUMNS))))
-    size_class, pace_class = (F.floor(2 * F.log2(name)) for name in ("order_qty__raw", "lead_time__raw"))
-    likeness = ["manufacturer_loc__raw", size_class, pace_class, "rms_loc__raw", F.xxhash64(*rows.columns)]
-    return encoding.transform(rows.sortWithinPartitions(*likeness)).select(LABEL, "inputs__assembled")
-
-
 def _with_raw_inputs(orders: DataFrame) -> DataFrame:
     """Add every input as ``<name>__raw``; it is null where unknown, not finite, or its columns are absent."""
     inputs = {
@@ -170,23 +218,55 @@ def _with_raw_inputs(orders: DataFrame) -> DataFrame:
     return orders.withColumns({f"{name}__raw": value for name, value in inputs.items()})
 
 
-def _encoding(medians: Mapping[str, float]) -> Pipeline:
-    def named(inputs: Sequence[str], form: str) -> list[str]:
-        return [f"{name}__{form}" for name in inputs]
-
+def _filling(medians: Mapping[str, float]) -> tuple[SQLTransformer, list[str]]:
+    """The stage that adds every input as ``<name>__filled``, and those of its columns that are numbers."""
     numbers = [name for name in NUMERIC_INPUTS if f"{name}__raw" in medians]
     filled = [f"coalesce({name}__raw, {medians[f'{name}__raw']!r}D) AS {name}__filled" for name in numbers]
     # The prefix is there because Spark ML allows no empty category name.
     filled += [f"concat('=', coalesce({name}__raw, '{MISSING}')) AS {name}__filled" for name in LOCATION_COLUMNS]
-    texts, indexes, indicators = (named(LOCATION_COLUMNS, form) for form in ("filled", "index", "indicators"))
+    stage = SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
+    return stage, [f"{name}__filled" for name in numbers]
+
+
+def _valid_texts() -> list[Column]:
+    return [F.make_valid_utf8(name).alias(name) for name in _TEXTS]
+
+
+def _location_counts(rows: DataFrame) -> list[dict[str, int]]:
+    """For each location column: its values, with their numbers of rows."""
+    found = rows.select(F.posexplode(F.array(*_TEXTS))).groupBy("pos", "col").count().collect()
+    return [{value: count for column, value, count in found if column == at} for at in range(len(_TEXTS))]
+
+
+def _moments(rows: DataFrame, numbers: Sequence[str]) -> list[Sequence[float]]:
+    """The mean and the sample variance of each number."""
+    moments = (F.expr(f"array(avg({name}), coalesce(var_samp({name}), 0))") for name in numbers)
+    return list(rows.agg(*moments).first()) if numbers else []
+
+
+def _encoding(spark: SparkSession, numbers: Sequence[str], counts: Sequence[Mapping[str, int]]) -> PipelineModel:
+    """The stages from filled inputs to their vector, fitted on a table that has every counted location."""
+    values = pa.table([list(islice(cycle(column), max(map(len, counts)))) for column in counts], _TEXTS)
+    indexes, indicators = ([f"{name}__{form}" for name in LOCATION_COLUMNS] for form in ("index", "indicators"))
     return Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
             # Unseen locations get the last index. The encoder drops that one, so they set no indicator.
-            StringIndexer(
-                inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
+            StringIndexer(inputCols=_TEXTS, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
-            VectorAssembler(inputCols=named(numbers, "filled") + indicators, outputCol="inputs__assembled"),
+            VectorAssembler(inputCols=[*numbers, *indicators], outputCol="inputs__assembled"),
         ]
-    )
+    ).fit(spark.createDataFrame(values))
+
+
+def _scaling(
+    spark: SparkSession, moments: Sequence[Sequence[float]], counts: Sequence[Sequence[int]]
+) -> StandardScalerModel:
+    """The scaler of all inputs. An indicator's moments follow from its count, so no order needs a vector for it."""
+    rows = sum(counts[0])
+    shares = [count / rows for column in counts for count in column]
+    of_indicators = [(share, share * (1 - share) * rows / max(rows - 1, 1)) for share in shares]
+    means, variances = np.array([*moments, *of_indicators]).T
+    # Spark ML takes no given moments, but these two vectors have just the same.
+    pair = pa.table({"values": [means + side * np.sqrt(variances / 2) for side in (-1, 1)]})
+    scaler = StandardScaler(inputCol="inputs__assembled", outputCol="inputs__scaled", withMean=True)
+    return scaler.fit(spark.createDataFrame(pair).select(array_to_vector("values").alias("inputs__assembled")))

@@ -84,7 +84,7 @@ def expiry_prediction_job(
 ) -> DataFrame:
     """Train and save the shelf-life forest, and publish each order's predicted days to expiry and error.
 
-    Training gets faster with ``inputs_per_split`` 'onethird', or with more ``memory_mb`` for each task's split
+    ``inputs_per_split`` says how many inputs a split may choose from. ``memory_mb`` is each task's room for split
     statistics; 0 derives that from the executors' memory.
     """
     orders, folder = read_orders(spark, data_dir), output_folder(spark, output_dir, "expiry")
