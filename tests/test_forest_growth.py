@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from vialflow.expiry import growth
+from vialflow.expiry import evaluation, growth
 from vialflow.expiry.forest import PREDICTION, TrainingSet
 from vialflow.expiry.growth import BinnedRows
 from vialflow.expiry.histograms import DRAWS, bootstrap_lots
@@ -66,3 +66,11 @@ def test_quantiles_weigh_partitions_by_their_rows(spark):
     values = spark.range(0, 150_000, 1, 1).union(spark.range(150_000, 160_000, 1, 4)).selectExpr("double(id) AS value")
     found = estimated_quantiles(values, ["value"], 1000)["value"]
     assert (found[0], found[-1]) == (0, 159_999) and found == pytest.approx(np.linspace(0, 159_999, 1001), abs=320)
+
+
+def test_all_depths_come_from_one_growth(orders, training, model, monkeypatch):
+    depths, grow = [], BinnedRows.grow
+    monkeypatch.setattr(BinnedRows, "grow", lambda *given: depths.append(given[2]) or grow(*given))
+    assert training.fit_depths([3, 5], 4)[3].nodes.equals(model.nodes)
+    errors, _ = evaluation.search_depth(orders, [1, 2])
+    assert depths == [5, 2] and errors.count() == 2

@@ -1,7 +1,7 @@
 """How well shelf life is predicted, by the forest and by plain group means."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from vialflow.expiry.inputs import LABEL, NUMERIC_INPUTS, is_held_out, labelled
 from vialflow.functions.numbers import total
 from vialflow.functions.text import or_missing
 from vialflow.operators.lookup import Lookup
-from vialflow.operators.parallelism import side_by_side
 from vialflow.sources.workspace import materialize_measured
 
 BASELINE_COLUMNS = ("medicine_name", "manufacturer_loc", "rms_loc")
@@ -115,7 +114,7 @@ def search_depth(orders: DataFrame, depths: Sequence[int]) -> tuple[DataFrame, S
     """One forest per depth, fitted without the held-out orders: their errors, and the best on those orders."""
     rows, held_out = labelled(orders), is_held_out()
     training = TrainingSet.of(rows.where(~held_out))
-    models = dict(zip(depths, side_by_side(orders.sparkSession, *(partial(training.fit, d) for d in depths))))
+    models = training.fit_depths(depths)
     baseline_error = F.col(LABEL) - training.rows.agg(F.avg(LABEL)).first()[0]
 
     def rmse(error: Column, where: Column) -> Column:
