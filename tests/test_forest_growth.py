@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
-from vialflow.expiry import evaluation, growth
+from tests.helpers import plan_of
+from vialflow.expiry import evaluation, forest, growth
 from vialflow.expiry.forest import PREDICTION, TrainingSet
 from vialflow.expiry.growth import BinnedRows
 from vialflow.expiry.histograms import DRAWS, bootstrap_lots
+from vialflow.expiry.inputs import labelled
 from vialflow.operators.blocks import estimated_quantiles
 
 
@@ -74,3 +76,11 @@ def test_all_depths_come_from_one_growth(orders, training, model, monkeypatch):
     assert training.fit_depths([3, 5], 4)[3].nodes.equals(model.nodes)
     errors, _ = evaluation.search_depth(orders, [1, 2])
     assert depths == [5, 2] and errors.count() == 2
+
+
+def test_monthly_errors_need_no_vector_per_order(orders, model):
+    months = evaluation.monthly_errors(model.predict(labelled(orders)))
+    by_pipeline = evaluation.monthly_errors(model.pipeline.transform(forest._with_raw_inputs(labelled(orders))))
+    assert "UDF(" in plan_of(by_pipeline) and "UDF(" not in plan_of(months)
+    got, expected = (dict(errors.select("month_start", "rmse").collect()) for errors in (months, by_pipeline))
+    assert got == pytest.approx(expected)
