@@ -84,3 +84,13 @@ def test_monthly_errors_need_no_vector_per_order(orders, model):
     assert "UDF(" in plan_of(by_pipeline) and "UDF(" not in plan_of(months)
     got, expected = (dict(errors.select("month_start", "rmse").collect()) for errors in (months, by_pipeline))
     assert got == pytest.approx(expected)
+
+
+def test_importances_are_the_shares_of_removed_error(training):
+    model = training.fit(3, 1)
+    nodes, removed = model.nodes.to_pylist(), {True: 0, False: 0}
+    for node in (node for node in nodes if node["left"] > 0):
+        sides = nodes[int(node["left"])], nodes[int(node["right"])]
+        saved = sum(side["rows"] * (side["prediction"] - node["prediction"]) ** 2 for side in sides)
+        removed[node["input"] == 0] += saved
+    assert 0 < model.importances()["order_qty"] == pytest.approx(removed[True] / sum(removed.values()))
