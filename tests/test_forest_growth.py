@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StandardScaler
 
 from tests.helpers import plan_of
 from vialflow.expiry import evaluation, forest, growth
@@ -94,3 +95,11 @@ def test_importances_are_the_shares_of_removed_error(training):
         saved = sum(side["rows"] * (side["prediction"] - node["prediction"]) ** 2 for side in sides)
         removed[node["input"] == 0] += saved
     assert 0 < model.importances()["order_qty"] == pytest.approx(removed[True] / sum(removed.values()))
+
+
+def test_scaling_from_counts_is_that_of_all_vectors(orders, training):
+    vectors = training.encoding.transform(forest._with_raw_inputs(orders))
+    expected = StandardScaler(inputCol="inputs__assembled", withMean=True).fit(vectors)
+    assert training.scaling.mean.toArray() == pytest.approx(expected.mean.toArray())
+    assert training.scaling.std.toArray() == pytest.approx(expected.std.toArray())
+    assert "vector" not in dict(training.rows.dtypes).values()
