@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests.helpers import plan_of
 from vialflow.expiry import evaluation, forest, growth
-from vialflow.expiry.forest import PREDICTION, TrainingSet
+from vialflow.expiry.forest import PREDICTION, ShelfLifeModel, TrainingSet
 from vialflow.expiry.growth import BinnedRows
 from vialflow.expiry.histograms import DRAWS, bootstrap_lots
 from vialflow.expiry.inputs import labelled
@@ -103,3 +105,17 @@ def test_scaling_from_counts_is_that_of_all_vectors(orders, training):
     assert training.scaling.mean.toArray() == pytest.approx(expected.mean.toArray())
     assert training.scaling.std.toArray() == pytest.approx(expected.std.toArray())
     assert "vector" not in dict(training.rows.dtypes).values()
+
+
+@pytest.mark.parametrize("grown_by", ["library", "spark ml"])
+def test_a_reloaded_forest_scores_exactly_as_its_pipeline(orders, model, tmp_path, grown_by):
+    pipeline = model.pipeline
+    if grown_by == "spark ml":
+        vectors = PipelineModel(pipeline.stages[:-1]).transform(forest._with_raw_inputs(labelled(orders)))
+        columns = {"featuresCol": "inputs__scaled", "labelCol": forest.LABEL, "predictionCol": PREDICTION}
+        pipeline = PipelineModel([*pipeline.stages[:-1], RandomForestRegressor(numTrees=3, **columns).fit(vectors)])
+    pipeline.save(f"{tmp_path}/shelf_life_model")
+    incoming = orders.replace("2", "unseen").replace(7, None, "order_qty")
+    scored = ShelfLifeModel.load(str(tmp_path)).predict(incoming)
+    assert predictions(scored) == predictions(pipeline.transform(forest._with_raw_inputs(incoming)))
+    assert "UDF(" not in plan_of(scored)
