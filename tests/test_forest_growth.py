@@ -119,3 +119,10 @@ def test_a_reloaded_forest_scores_exactly_as_its_pipeline(orders, model, tmp_pat
     scored = ShelfLifeModel.load(str(tmp_path)).predict(incoming)
     assert predictions(scored) == predictions(pipeline.transform(forest._with_raw_inputs(incoming)))
     assert "UDF(" not in plan_of(scored)
+
+
+def test_a_training_task_reads_few_bytes_of_a_bounded_number_of_rows(training, monkeypatch):
+    monkeypatch.setattr(growth, "TASK_ROWS", 300)
+    blocks = BinnedRows.of(training.rows, training.encoding.stages[1].labelsArray).blocks
+    assert blocks.rdd.getNumPartitions() == 3
+    assert blocks.selectExpr("sum(length(labels) + length(bins))").first()[0] == 900 * (4 + 6)
