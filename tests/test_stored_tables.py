@@ -69,6 +69,26 @@ def test_reading_the_merged_book_shuffles_nothing(spark, small_dir):
     assert "Exchange" not in plan_of(order_updates_merge(spark, small_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_shuffles_stored_rows_once_and_only_scattered_first_rows(spark, tmp_path, monkeypatch):
+    plans, save = [], RangedTable._save
+    monkeypatch.setattr(RangedTable, "_save", lambda *given: plans.append(plan_of(given[1])) or save(*given))
+    monkeypatch.setattr(stored_tables, "RANGE_KEYS", 100)
+    monkeypatch.setattr(stored_tables, "WRITER_ROWS", 50)
+    rows = spark.range(0, 300, 1, 3).selectExpr("int(id) AS key", "'old' AS value")
+    RangedTable(spark, f"{tmp_path}/scattered", SCHEMA, "key").upsert(rows.repartition(20))
+    table = RangedTable(spark, f"{tmp_path}/ranged", SCHEMA, "key")
+    table.upsert(rows)
+    table.upsert(spark.range(0, 400, 2).selectExpr("int(id) AS key", "'new' AS value"))
+
+    scattered, first, merge = plans
+    assert "Exchange" in scattered and "Exchange" not in first
+    assert not any(step in merge for step in ("Sort", "ENSURE_REQUIREMENTS", "REBALANCE"))
+    expected = dict.fromkeys(range(300), "old") | dict.fromkeys(range(0, 400, 2), "new")
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_half_written_version_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(spark.createDataFrame([(1, "a")], SCHEMA))
