@@ -9,6 +9,7 @@ from vialflow.catalog import all_queries, sql_definition
 from vialflow.defaults import CUTOFF
 from vialflow.demand.monthly import demand_history
 from vialflow.operators import lookup
+from vialflow.sources.stored_tables import RangedTable
 from vialflow.sources.tables import read_orders
 
 
@@ -41,6 +42,15 @@ def test_hot_keys_are_counted_without_running_earlier_joins(spark, small_dir, mo
     assert len(counted) > 1 and not any(re.search("Join|Exchange", plan_of(facts)) for facts in counted)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_revision_shuffles_whole_orders_only_to_merge_them(spark, small_dir, monkeypatch):
+    plans, save = [], RangedTable._save
+    monkeypatch.setattr(RangedTable, "_save", lambda *given: plans.append(plan_of(given[1])) or save(*given))
+    all_queries()["revised_orders_publish_job"](spark, small_dir)
+    stored, merged = plans
+    assert "Exchange" not in stored and not re.search("Sort|ENSURE_REQUIREMENTS|REBALANCE", merged)
+
+
 def test_repeated_ids_shuffle_no_texts(spark, small_dir):
     plan = plan_of(all_queries()["repeated_order_ids"](spark, small_dir))
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
