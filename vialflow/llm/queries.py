@@ -12,7 +12,7 @@ from vialflow.llm.parity_sketches import LinkRule
 from vialflow.llm.quality import MIN_SCORE, QualityModel, score_quality
 from vialflow.llm.sampling import is_held_out
 from vialflow.llm.vector_search import quantize, top_inner_products
-from vialflow.llm.words import word_count
+from vialflow.llm.words import word_count_by_splitting
 from vialflow.sources.tables import read_table
 
 
@@ -54,7 +54,7 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents into sequences of ``capacity`` words, never two exact or near copies into the same one."""
     docs = read_table(spark, data_dir, "documents")
-    size = F.greatest(word_count("text"), F.lit(0)).cast("long").alias("size")
+    size = word_count_by_splitting("text").alias("size")
     return pack_items(with_copy_clusters(docs, ["source", size]), BinRules(capacity, max_sources), repack=True)
 
 

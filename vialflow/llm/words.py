@@ -1,8 +1,11 @@
 """Words as the unit of size: runs of anything but ASCII white space."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vialflow.llm.tasks import text_bytes
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -14,3 +17,13 @@ def words(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def word_count_by_splitting(text: Column | str) -> Column:
+    """As ``word_count``, from the bytes in Python, which on long texts is cheaper than the regular expression."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(one.split()) for one in texts.to_pylist()], pa.int64())
+
+    return count(text_bytes(text))
