@@ -19,7 +19,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.expiry.histograms import CUT, Cells, add_block, best_cuts, smaller_sides
+from vialflow.expiry.histograms import CUT, Cells, Route, add_blocks, best_cuts, smaller_sides
 from vialflow.operators.blocks import estimated_quantiles, in_blocks
 from vialflow.sources.workspace import materialize, materialize_measured
 
@@ -33,6 +33,9 @@ QUANTILES = 1024
 TASK_ROWS = 1 << 22
 # It takes so many rows to make another core worth its tasks.
 CORE_ROWS = 1 << 13
+# A task counts about so many rows at once, or fewer if they would have more outcomes of cuts than this.
+ROWS_AT_ONCE = 1 << 18
+OUTCOMES_AT_ONCE = 1 << 28
 
 # The filled ``places`` of a histogram and their ``sums``, of smaller sides or else of their parents.
 _SUMS_SCHEMA = "tree long, of_parents boolean, places binary, sums binary"
@@ -106,12 +109,10 @@ class BinnedRows:
         cells = self.cells
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            nodes = {tree: len(levels[-1]) if levels else 1 for tree, levels in cuts.items()}
-            sums = {tree: np.zeros(size * cells.starts[-1], complex) for tree, size in nodes.items()}
-            for block in _rows(batches):
-                labels = np.frombuffer(block["labels"], np.int32)
-                bins = np.frombuffer(block["bins"], np.min_scalar_type(np.diff(cells.starts).max()))
-                add_block(sums, cuts, cells, bins.reshape(-1, len(labels)), labels, [seed, block["block"]])
+            routes = {tree: Route.of(levels) for tree, levels in cuts.items()}
+            sums = {tree: np.zeros((len(route.paths), cells.starts[-1]), complex) for tree, route in routes.items()}
+            for blocks in _some_blocks(batches, cells):
+                add_blocks(sums, routes, cells, blocks, seed)
             yield from (_sums_row(tree, False, sums.pop(tree)) for tree in cuts)
 
         return self.blocks.mapInArrow(count, _SUMS_SCHEMA)
@@ -155,6 +156,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
 
 
+def _some_blocks(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[list[tuple]]:
+    """The names, labels and bins of the blocks that are counted at once."""
+    some, rows, kind = [], 0, np.min_scalar_type(np.diff(cells.starts).max())
+    for block in _rows(batches):
+        bins = np.frombuffer(block["bins"], kind).reshape(-1, block["rows"])
+        some.append((block["block"], np.frombuffer(block["labels"], np.int32), bins))
+        rows += block["rows"]
+        if rows >= min(ROWS_AT_ONCE, OUTCOMES_AT_ONCE // cells.starts[-1]):
+            yield some
+            some, rows = [], 0
+    if some:
+        yield some
+
+
 def _sums_row(tree: int, of_parents: bool, sums: np.ndarray, **more: list) -> pa.RecordBatch:
     places = np.flatnonzero(sums.real != 0)
     filled = {"places": [places.astype(np.uint32).tobytes()], "sums": [sums.take(places).tobytes()]}

@@ -1,19 +1,21 @@
 """What a task does while a forest grows: add up labels by node and bin, and pick the best cuts from the sums.
 
 A row has one bin in each column, and the bins of all columns are numbered through as cells. A histogram holds, for
-each node and cell, the number of rows as its real part and the sum of their labels as its imaginary part, so that
-one addition serves both. Labels are whole days, which makes the sums exact in any order.
+each node and cell, the number of rows as its real part and the sum of their labels as its imaginary part. Labels
+are whole days, which makes the sums exact in any order.
 """
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
+from vialflow.expiry.routes import bitmap, by_path, depth_first, row_flags, row_paths, turns
+
 # The code that runs inside tasks travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,6 +29,10 @@ DRAWS = np.searchsorted(
 ).astype(np.uint8)
 _LEAST_DRAWN = int(DRAWS.searchsorted(1))
 
+# Neighbouring columns are counted in one joint table, as long as there are so many rows for each of its places.
+ROWS_PER_PLACE = 2
+BUNDLE_COLUMNS = 8
+
 
 class Cells(NamedTuple):
     """Where each column's cells start, with their end last. The first ``ordered`` columns are numbers."""
@@ -39,37 +45,93 @@ class Cells(NamedTuple):
         numbers = np.repeat(np.arange(self.ordered), np.diff(self.starts)[: self.ordered])
         return np.append(numbers, self.ordered + np.arange(self.starts[-1] - len(numbers)))
 
+    def bundles(self, places: int) -> Iterator[range]:
+        """The columns in runs whose bins combine in no more than so many ways, unless a single one has more."""
+        widths, first = np.diff(self.starts).tolist(), 0
+        for end in range(1, len(widths) + 1):
+            if end == len(widths) or end - first == BUNDLE_COLUMNS or math.prod(widths[first : end + 1]) > places:
+                yield range(first, end)
+                first = end
+
+
+class Route(NamedTuple):
+    """The ``steps`` through a tree to the smaller sides of its last cuts, and the ``paths`` of those cuts."""
+
+    steps: np.ndarray
+    paths: np.ndarray
+
+    @classmethod
+    def of(cls, levels: Sequence[np.ndarray]) -> "Route":
+        """The route through the given levels. Without any, all rows stay at the root."""
+        if not levels:
+            return cls(np.zeros((0, 4), int), np.zeros(1, int))
+        cuts, firsts = np.concatenate(levels), np.cumsum([0, *map(len, levels)])
+        children = np.full(2 * len(cuts), -1)
+        for above, first, level in zip(firsts, firsts[1:], levels[1:]):
+            children[2 * above + level["node"]] = first + np.arange(len(level))
+        order, depths, paths = np.array(depth_first(children.reshape(-1, 2).tolist())).T
+        marks_right = np.append(np.ones(firsts[-2], int), smaller_sides(levels[-1]) % 2)
+        steps = np.column_stack([cuts["cell"][order], depths, paths, marks_right[order]])
+        return cls(steps, paths[order.argsort()[firsts[-2] :]])
+
 
 def bootstrap_lots(seed: Sequence[int], rows: int) -> np.ndarray:
     """Sixteen random bits for each of so many rows."""
     return np.random.SFC64(seed).random_raw(rows // 4 + 1).view(np.uint16)[:rows]
 
 
-def add_block(
-    sums: dict[int, np.ndarray], cuts: dict[int, list], cells: Cells, bins: np.ndarray, labels: np.ndarray, seed: list
+def add_blocks(
+    sums: dict[int, np.ndarray], routes: dict[int, Route], cells: Cells, blocks: Sequence[tuple], seed: int
 ) -> None:
-    """Add rows to each tree's ``sums``: those of its root, or else of the smaller side of each of its last cuts."""
-    size, values = len(labels), 1 + 1j * labels
+    """Add rows to each tree's ``sums``, which have a line for each end of its route.
+
+    A block is its name, its labels and its bins.
+    """
+    names, own_labels, own_bins = zip(*blocks)
+    labels, bins = np.concatenate(own_labels, dtype=np.int64), np.hstack(own_bins)
+    size, widths, least = len(labels), np.diff(cells.starts).tolist(), int(labels.min())
+    # One integer adds up rows in its low bits and labels above them. Labels too far apart for that go in digits.
+    row_bits = (size * int(DRAWS[-1])).bit_length()
+    digit_bits = 63 - 2 * row_bits
+    digits = {
+        shift: (labels - least >> shift & (1 << digit_bits) - 1) << row_bits | 1
+        for shift in range(0, max(int(labels.max()) - least, 1).bit_length(), digit_bits)
+    }
 
     @cache
     def right_of(cell: int) -> np.ndarray:
         column = np.searchsorted(cells.starts, cell, "right") - 1
         own = int(cell - cells.starts[column])
-        return np.packbits(bins[column] > own if column < cells.ordered else bins[column] == own)
-
-    for tree, levels in cuts.items():
-        lots = bootstrap_lots([*seed, tree], size)
-        # A node's rows are a bitmap, so that a whole level is divided by a few bitwise operations.
-        members = np.packbits(lots >= _LEAST_DRAWN)[None]
-        for level, below in zip(levels, [*levels[1:], None]):
-            nodes = smaller_sides(level) if below is None else below["node"]
-            sides = np.array([right_of(cell) for cell in level["cell"][nodes // 2].tolist()])
-            sides ^= np.where(nodes % 2, 0, 255).astype(np.uint8)[:, None]
-            members = np.bitwise_and(sides, members[nodes // 2], out=sides)
-        rows, owners = _owners(members)
-        weighted, offsets = values.take(rows) * DRAWS.take(lots.take(rows)), owners * cells.starts[-1]
-        for start, column in zip(cells.starts, bins):
-            np.add.at(sums[tree][start:], offsets + column.take(rows), weighted)
+        return bitmap(bins[column] > own if column < cells.ordered else bins[column] == own)
+
+    @cache
+    def joint_bins(bundle: range) -> np.ndarray:
+        joint = np.zeros(size, np.min_scalar_type(math.prod(widths[column] for column in bundle)))
+        for column in bundle:
+            joint *= widths[column]
+            joint += bins[column]
+        return joint
+
+    for tree, (steps, paths) in routes.items():
+        lots = np.concatenate([bootstrap_lots([seed, name, tree], len(own)) for name, own in zip(names, own_labels)])
+        levels, counted, nodes = turns(steps, right_of, size), lots >= _LEAST_DRAWN, len(paths)
+        if len(levels):
+            counted &= row_flags(levels[-1])[:size]
+        rows = np.flatnonzero(counted)
+        shapes = {run: widths[run.start : run.stop] for run in cells.bundles(len(rows) // (ROWS_PER_PLACE * nodes))}
+        stride = max(map(math.prod, shapes.values()))
+        offsets = by_path(paths, stride * np.arange(nodes), row_paths(levels[:-1], size).take(rows))
+        for shift, values in digits.items():
+            weighted, packed = values.take(rows) * DRAWS.take(lots.take(rows)), []
+            for bundle, shape in shapes.items():
+                table = np.zeros((nodes, stride), np.int64)
+                np.add.at(table.reshape(-1), offsets + joint_bins(bundle).take(rows), weighted)
+                table = table[:, : math.prod(shape)].reshape(nodes, *shape)
+                packed += [np.einsum(table, range(table.ndim), [0, axis]) for axis in range(1, table.ndim)]
+            packed = np.hstack(packed)
+            sums[tree].imag += packed >> row_bits << shift
+            if not shift:
+                sums[tree] += (packed & (1 << row_bits) - 1) * complex(1, least)
 
 
 def smaller_sides(level: np.ndarray) -> np.ndarray:
@@ -96,13 +158,3 @@ def removed_error(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The squared error saved by giving each side its own mean; 0 if a side is empty."""
     spread = left.imag * right.real - right.imag * left.real
     return spread * spread / np.maximum(left.real * right.real * (left.real + right.real), 1)
-
-
-def _owners(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that are set in one of the disjoint bitmaps, and for each the number of that bitmap."""
-    rows = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(members)).view(bool))
-    owners, numbers = np.zeros(len(rows), np.intp), np.arange(len(members))
-    for bit in reversed(range((len(members) - 1).bit_length())):
-        owners <<= 1
-        owners |= np.unpackbits(np.bitwise_or.reduce(members[numbers >> bit & 1 == 1])).take(rows)
-    return rows, owners
