@@ -1,10 +1,11 @@
-"""A forest's predictions, a batch of rows and one tree at a time.
+"""A forest's predictions, a block of rows and one tree at a time.
 
 They equal those of the Spark ML pipeline. That builds a dense vector for each row and walks all trees with it,
 which finds hardly any node in the processor's cache.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# So many outcomes of a condition for a row are held at once.
-OUTCOMES_AT_ONCE = 1 << 22
+from vialflow.expiry.routes import bitmap, by_path, depth_first, row_paths, turns
+from vialflow.operators.blocks import in_blocks
+
+# About so many rows are scored at once, or fewer if they would have more outcomes of conditions than this.
+ROWS_AT_ONCE = 1 << 18
+OUTCOMES_AT_ONCE = 1 << 28
 
 
 def forest_prediction(
@@ -31,50 +36,43 @@ def forest_prediction(
     ids, lefts, rights, inputs, thresholds, predictions = (
         ordered[name].to_numpy() for name in ("id", "left", "right", "input", "threshold", "prediction")
     )
-    # A leaf leads to itself, by a condition that no row meets.
-    is_leaf = lefts < 0
-    asked = np.column_stack([np.where(is_leaf, 0, inputs), np.where(is_leaf, np.inf, thresholds)])
-    conditions, condition_nos = np.unique(asked, axis=0, return_inverse=True)
-    sides = np.column_stack([np.where(is_leaf, ids, side) for side in (lefts, rights)]).astype(np.intp)
-    parts = condition_nos.ravel(), sides, predictions
-    by_tree = zip(*(np.split(part, np.flatnonzero(ids == 0)[1:]) for part in parts))
-    trees = [(asks, children, values, _depth(children)) for asks, children, values in by_tree]
+    is_cut, asks = lefts >= 0, np.zeros(len(ids), int)
+    conditions, condition_nos = np.unique(np.column_stack([inputs, thresholds])[is_cut], axis=0, return_inverse=True)
+    asks[is_cut] = condition_nos.ravel()
+    parts = asks, np.column_stack([lefts, rights]).astype(int), predictions
+    trees = [_route(*tree) for tree in zip(*(np.split(part, np.flatnonzero(ids == 0)[1:]) for part in parts))]
     numbers = len(columns) - len(categories)
     sources = [(at, None) for at in range(numbers)]
     sources += [(at, index) for at, known in enumerate(categories, numbers) for index in range(len(known))]
     tests = [(*sources[int(at)], *scales[int(at)], threshold) for at, threshold in conditions.tolist()]
+    at_once = min(ROWS_AT_ONCE, OUTCOMES_AT_ONCE // max(len(tests), 1))
 
-    def mean_of_trees(rows: np.ndarray) -> np.ndarray:
-        size = rows.shape[1]
-        outcomes = np.concatenate([
-            ((rows[at] if index is None else rows[at] == index) - mean) * factor > threshold
-            for at, index, mean, factor, threshold in tests
-        ])
-        total, positions = np.zeros(size), np.arange(size)
-        for asks, children, values, depth in trees:
-            # A row's place is twice its node, plus one once it is known to go right.
-            starts, onward, places = np.repeat(asks * size, 2), 2 * children.ravel(), np.zeros(size, np.intp)
-            for _ in range(depth):
-                places += outcomes.take(starts.take(places, mode="wrap") + positions, mode="wrap")
-                places = onward.take(places, mode="wrap")
-            total += values.take(places >> 1)
+    def mean_of_trees(rows: pa.Table) -> np.ndarray:
+        texts = zip(rows.columns[numbers:], categories)
+        indexes = (pc.index_in(text, pa.array(known)).fill_null(-1) for text, known in texts)
+        fields, outcomes = [field.to_numpy() for field in (*rows.columns[:numbers], *indexes)], []
+        for (at, index, mean, factor), of_input in groupby(tests, lambda test: test[:-1]):
+            scaled = ((fields[at] if index is None else fields[at] == index) - mean) * factor
+            outcomes += [bitmap(scaled > test[-1]) for test in of_input]
+        total = np.zeros(len(rows))
+        for steps, paths, values in trees:
+            total += by_path(paths, values, row_paths(turns(steps, outcomes.__getitem__, len(rows)), len(rows)))
         return total / len(trees)
 
     @F.arrow_udf("double")
-    def predict(batch: pa.Array) -> pa.Array:
-        fields = batch.flatten()
-        texts = zip(fields[numbers:], categories)
-        indexes = (pc.index_in(text, pa.array(known)).fill_null(-1) for text, known in texts)
-        rows = np.array([field.to_numpy() for field in (*fields[:numbers], *indexes)], float)
-        pieces = np.array_split(rows, len(batch) * len(tests) // OUTCOMES_AT_ONCE + 1, axis=1)
-        return pa.array(np.concatenate([mean_of_trees(piece) for piece in pieces]))
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in in_blocks(map(pa.RecordBatch.from_struct_array, batches), at_once):
+            yield pa.array(mean_of_trees(rows))
 
     return predict(F.struct(*columns))
 
 
-def _depth(children: np.ndarray) -> int:
-    """The number of steps from a tree's root to its deepest leaf."""
-    level, depth = np.zeros(1, int), 0
-    while len(divided := level[children[level, 0] != level]):
-        level, depth = children[divided].ravel(), depth + 1
-    return depth
+def _route(asks: np.ndarray, children: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The steps through a tree with these nodes, and the paths and predictions of its leaves."""
+    is_cut = children[:, 0] >= 0
+    cuts, cut_nos = np.flatnonzero(is_cut), np.where(is_cut, is_cut.cumsum() - 1, -1)
+    order, depths, paths = np.array(depth_first(cut_nos[children[cuts]].tolist()), int).reshape(-1, 3).T
+    of_nodes = np.zeros(len(children), int)
+    of_nodes[children[cuts[order]]] = np.column_stack([paths, paths | 1 << depths])
+    steps = np.column_stack([asks[cuts[order]], depths, paths, np.ones_like(paths)])
+    return steps, of_nodes[~is_cut], predictions[~is_cut]

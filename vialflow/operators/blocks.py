@@ -16,13 +16,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 1 << 16
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A task's batches, joined into blocks of about ``BLOCK_ROWS`` rows."""
+def in_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iterator[pa.Table]:
+    """A task's batches, joined into blocks of about ``size`` rows."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += len(batch)
-        if rows >= BLOCK_ROWS:
+        if rows >= size:
             yield pa.Table.from_batches(held)
             held, rows = [], 0
     if rows:
