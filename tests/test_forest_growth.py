@@ -126,3 +126,17 @@ def test_a_training_task_reads_few_bytes_of_a_bounded_number_of_rows(training, m
     blocks = BinnedRows.of(training.rows, training.encoding.stages[1].labelsArray).blocks
     assert blocks.rdd.getNumPartitions() == 3
     assert blocks.selectExpr("sum(length(labels) + length(bins))").first()[0] == 900 * (4 + 6)
+
+
+def test_training_rows_are_computed_once_for_edges_and_bins(spark, training):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    rows, number = training.rows.mapInArrow(counted, training.rows.schema), training.rows.columns[1]
+    binned = BinnedRows.of(rows, training.encoding.stages[1].labelsArray)
+    quantiles = estimated_quantiles(training.rows, [number], growth.QUANTILES)[number]
+    assert passed.value == 900 and binned.thresholds[0].tolist() == growth._thresholds(np.array(quantiles)).tolist()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.expiry.histograms import CUT, Cells, Route, add_blocks, best_cuts, smaller_sides
-from vialflow.operators.blocks import estimated_quantiles, in_blocks
+from vialflow.operators.blocks import compressed, in_blocks, restored, stored_quantiles
 from vialflow.sources.workspace import materialize, materialize_measured
 
 # The code that runs inside tasks travels with them, so executors need no copy of this package.
@@ -56,22 +56,34 @@ class BinnedRows:
 
     @classmethod
     def of(cls, table: DataFrame, categories: Sequence[Sequence[str]]) -> "BinnedRows":
-        """Bin a table of an integer label, then numbers, and then one text per list of ``categories``."""
+        """Bin a table of an integer label, then numbers, and then one text per list of ``categories``.
+
+        The table is computed once. Its blocks are stored, first to find the edges of the bins and then to fill them.
+        """
         numbers = table.columns[1 : len(table.columns) - len(categories)]
-        quantiles = estimated_quantiles(table, numbers, QUANTILES)
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, block in enumerate(in_blocks(batches), TaskContext.get().partitionId() << 32):
+                texts = zip(block.columns[len(numbers) + 1 :], categories)
+                indexes = (pc.index_in(text, pa.array(known)) for text, known in texts)
+                indexed = pa.table([*block.columns[: len(numbers) + 1], *indexes], block.column_names)
+                yield pa.record_batch({"block": [name], "content": [compressed(indexed)]})
+
+        stored = materialize(table.mapInArrow(store, "block long, content binary"))
+        quantiles = stored_quantiles(stored.select("content"), numbers, QUANTILES)
         thresholds = [_thresholds(np.array(quantiles[name])) for name in numbers]
         widths = [len(edges) + 1 for edges in thresholds] + [len(known) for known in categories]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, block in enumerate(in_blocks(batches), TaskContext.get().partitionId() << 32):
-                labels, *values = (column.to_numpy() for column in block.columns[: len(numbers) + 1])
-                texts = zip(block.columns[len(numbers) + 1 :], categories)
-                indexes = (pc.index_in(text, pa.array(known)).to_numpy() for text, known in texts)
+            for block in _rows(batches):
+                labels, *values = (column.to_numpy() for column in restored(block["content"]).columns)
+                indexes = values[len(numbers) :]
                 bins = np.array([*map(np.searchsorted, thresholds, values), *indexes], np.min_scalar_type(max(widths)))
+                about = {"block": [block["block"]], "rows": [len(labels)], "total": [int(labels.sum())]}
                 content = {"labels": [labels.astype(np.int32).tobytes()], "bins": [bins.tobytes()]}
-                yield pa.record_batch({"block": [name], "rows": [len(block)], "total": [int(labels.sum())], **content})
+                yield pa.record_batch(about | content)
 
-        packed = table.mapInArrow(pack, "block long, rows long, total long, labels binary, bins binary")
+        packed = stored.mapInArrow(pack, "block long, rows long, total long, labels binary, bins binary")
         blocks, found = materialize_measured(packed, rows=F.sum("rows"), total=F.sum("total"))
         partitions, cells = math.ceil(found["rows"] / TASK_ROWS), Cells(np.cumsum([0, *widths]), len(numbers))
         dealt = materialize(blocks.repartition(partitions))

@@ -1,7 +1,7 @@
 """Work on whole blocks of rows at a time inside tasks."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +29,46 @@ def in_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def compressed(block: pa.Table) -> bytes:
+    """The block as one value, to be stored."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_table(block.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def restored(content: bytes) -> pa.RecordBatch:
+    """The rows of a ``compressed`` block."""
+    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def estimated_quantiles(table: DataFrame, columns: Sequence[str], steps: int) -> dict[str, list[float]]:
     """For non-empty double columns without nulls: the values at ``steps + 1`` even ranks, the least first.
 
     Every row counts. Sorting blocks takes a fraction of the time of ``percentile_approx``, and the partitions'
     quantiles are merged exactly, so the order in which they arrive does not matter.
     """
+    return _quantiles(table.select(*columns), in_blocks, columns, steps)
+
+
+def stored_quantiles(contents: DataFrame, columns: Sequence[str], steps: int) -> dict[str, list[float]]:
+    """As ``estimated_quantiles``, for a table whose one column holds ``compressed`` blocks."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (restored(content.as_py()).select(columns) for batch in batches for content in batch.column(0))
+
+    return _quantiles(contents, blocks, columns, steps)
+
+
+def _quantiles(table: DataFrame, blocks: Callable, columns: Sequence[str], steps: int) -> dict[str, list[float]]:
     if not columns:
         return {}
     shares = np.linspace(0, 1, steps + 1)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = []
-        for block in in_blocks(batches):
+        for block in blocks(batches):
             ranks = np.rint(shares * (len(block) - 1)).astype(int)
             values = (np.sort(column.to_numpy())[ranks] for column in block.columns)
             points.append([np.full(len(shares), len(block)), *values])
@@ -51,7 +78,7 @@ def estimated_quantiles(table: DataFrame, columns: Sequence[str], steps: int) ->
             yield pa.record_batch(_merged(np.hstack(points), shares), ["_rows", *columns])
 
     schema = ", ".join(f"`{name}` double" for name in ("_rows", *columns))
-    summaries = table.select(*columns).coalesce(MERGE_GROUPS).mapInArrow(summarise, schema).toArrow()
+    summaries = table.coalesce(MERGE_GROUPS).mapInArrow(summarise, schema).toArrow()
     _, *quantiles = _merged([column.to_numpy() for column in summaries.columns], shares)
     return {name: values.tolist() for name, values in zip(columns, quantiles)}
 
