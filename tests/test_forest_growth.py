@@ -140,3 +140,13 @@ def test_training_rows_are_computed_once_for_edges_and_bins(spark, training):
     binned = BinnedRows.of(rows, training.encoding.stages[1].labelsArray)
     quantiles = estimated_quantiles(training.rows, [number], growth.QUANTILES)[number]
     assert passed.value == 900 and binned.thresholds[0].tolist() == growth._thresholds(np.array(quantiles)).tolist()
+
+
+@pytest.mark.parametrize("cores, partitions, groups", [(8, 1, 8), (8, 5, 3), (12, 4, 3), (12, 12, 1)])
+def test_rows_are_read_no_more_often_than_fills_the_cores(monkeypatch, cores, partitions, groups):
+    monkeypatch.setattr(BinnedRows, "_cores", cores)
+    binned = BinnedRows(None, [], growth.Cells(np.array([0, 1 << 16]), 1), 0j, partitions)
+    growing = {tree: [] for tree in range(100)}
+    dealt = binned._in_groups(growing, 512)
+    assert len(dealt) == groups and sorted(tree for some in dealt for tree in some) == list(growing)
+    assert max(map(len, binned._in_groups(growing, 5))) <= 5

@@ -33,6 +33,8 @@ QUANTILES = 1024
 TASK_ROWS = 1 << 22
 # It takes so many rows to make another core worth its tasks.
 CORE_ROWS = 1 << 13
+# Reading a partition takes about as long as counting it for this many trees.
+READING_TREES = 10
 # A task counts about so many rows at once, or fewer if they would have more outcomes of cuts than this.
 ROWS_AT_ONCE = 1 << 18
 OUTCOMES_AT_ONCE = 1 << 28
@@ -109,11 +111,15 @@ class BinnedRows:
         return min(self.blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(self.total.real / CORE_ROWS))
 
     def _in_groups(self, growing: dict[int, list], memory_mb: int) -> list[dict[int, list]]:
-        """The trees in groups whose sums fit into ``memory_mb``, and in enough of them to keep the cores busy."""
+        """The trees in groups whose sums fit into ``memory_mb``, and in as many as keep the cores best used."""
         nodes = sum(len(levels[-1]) if levels else 1 for levels in growing.values())
         for_memory = nodes * int(self.cells.starts[-1]) * np.dtype(complex).itemsize / (max(memory_mb, 1) << 20)
-        for_cores = min(self._cores, 3 * self._cores / self.partitions)
-        groups = min(math.ceil(max(for_memory, for_cores)), len(growing))
+        fewest, cores = min(math.ceil(for_memory), len(growing)), self._cores
+
+        def duration(groups: int) -> int:
+            return math.ceil(groups * self.partitions / cores) * (math.ceil(len(growing) / groups) + READING_TREES)
+
+        groups = min(range(fewest, len(growing) + 1), key=duration)
         return [dict(list(growing.items())[first::groups]) for first in range(groups)]
 
     def _counted(self, cuts: dict[int, list], seed: int) -> DataFrame:
