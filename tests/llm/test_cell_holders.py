@@ -6,7 +6,7 @@ import numpy as np
 
 from tests.helpers import plan_of
 from vialflow.llm import cell_holders, jaccard_join
-from vialflow.llm.parity_sketches import LinkRule
+from vialflow.llm.parity_sketches import BAND_MASK, LinkRule
 from vialflow.llm.words import word_count, word_count_by_splitting
 
 
@@ -38,3 +38,21 @@ def test_both_word_counts_agree(spark):
     table = spark.createDataFrame([(text,) for text in texts], "text string")
     counts = table.select(word_count("text"), word_count_by_splitting("text")).collect()
     assert counts == [(count, count) for count in (0, 0, 0, 4, 2)]
+
+
+def test_rows_of_own_counts_grow_no_faster_than_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(cell_holders, "MIN_RANGES", 64)
+    monkeypatch.setattr(cell_holders, "CELLS_PASSED_AT_ONCE", 10_000)
+    steps, kind = [], type(spark.range(0))
+    map_in_arrow = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda *given: steps.append(map_in_arrow(*given)) or steps[-1])
+
+    def rows_made(size: int) -> int:
+        texts = [(no, " ".join(f"{no}:{at}" for at in range(200 + no % 99)).encode()) for no in range(-size, size)]
+        own = jaccard_join._own_cells(spark.createDataFrame(texts, "doc_id long, text binary"), LinkRule())
+        sketches = {no: LinkRule().signatures(LinkRule().shingles(text)) for no, text in texts}
+        expected = {no: {keys[0] & BAND_MASK: len(keys) for _, keys in bands} for no, bands in sketches.items()}
+        assert sorted(own.collect()) == sorted(expected.items())
+        return sum(steps.pop().count() for _ in range(len(steps)))
+
+    assert rows_made(250) <= 5 * rows_made(50)

@@ -1,7 +1,8 @@
 """Counting who holds each cell of the sketches.
 
 A text has hundreds of cells, and hardly any two are equal. They are therefore shuffled in arrays, one for each
-range of signatures, and counted by sorting, which costs a fraction of a row each in a hash aggregate.
+range of signatures, and counted by sorting, which costs a fraction of a row each in a hash aggregate. A text's
+cells lie in ever more tasks as the corpus grows, so their counts go back in arrays too, by ranges of holders.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from vialflow.llm.parity_sketches import BAND_MASK, MULTIPLIER
 from vialflow.llm.tasks import map_partitions
 from vialflow.operators.parallelism import shuffle_partitions
 
@@ -20,6 +22,8 @@ MIN_RANGES = 2048
 CELLS_SENT_AT_ONCE = 1 << 19
 CELLS_PASSED_AT_ONCE = 1 << 21
 
+_RANGE_SCHEMA = "range_no int, cells binary"
+
 
 def map_cell_holders(
     table: DataFrame,
@@ -32,29 +36,76 @@ def map_cell_holders(
     ``sketch`` yields signatures and their holder when called with the values of a row. Each distinct signature
     comes to ``work`` once.
     """
-    tasks, names = shuffle_partitions(table.sparkSession), StructType.fromDDL(schema).names
-    ranges = tasks * -(-MIN_RANGES // tasks)
+    ranges, names = _range_count(table), StructType.fromDDL(schema).names
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
         for some in _in_portions((held for row in rows for held in sketch(*row)), CELLS_SENT_AT_ONCE):
             keys, holders = zip(*some)
             holders = np.repeat(holders, [len(own) for own in keys])
             cells = _combined(np.concatenate(keys), np.ones_like(holders), holders)
-            range_nos = ((cells[0] >> 32) + (1 << 31)) * ranges >> 32
-            bounds = pairwise(range_nos.searchsorted(np.arange(ranges + 1)).tolist())
-            yield from ((at, cells[:, start:end].tobytes()) for at, (start, end) in enumerate(bounds) if start < end)
+            yield from _by_range(cells, _range_nos(cells[0], ranges))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        counted = (
-            _combined(*np.hstack([np.frombuffer(cells, np.int64).reshape(3, -1) for _, cells in parts]))
-            for _, parts in groupby(rows, lambda row: row[0])
-        )
+        counted = (_combined(*cells) for cells in _whole_ranges(batches))
         for some in _in_portions(counted, CELLS_PASSED_AT_ONCE):
             yield from (pa.record_batch(list(columns), names) for columns in work(*np.hstack(some)))
 
-    dealt = map_partitions(table, deal, "range_no int, cells binary")
-    return dealt.repartitionById(tasks, "range_no").sortWithinPartitions("range_no").mapInArrow(count, schema)
+    return _gathered(map_partitions(table, deal, _RANGE_SCHEMA)).mapInArrow(count, schema)
+
+
+def own_cell_counts(table: DataFrame, sketch: Callable[..., Iterable[tuple[np.ndarray, int]]]) -> DataFrame:
+    """Each ``holder`` that has signatures to itself, and ``own_cells``: their number by band."""
+    ranges = _range_count(table)
+
+    def send_back(signatures: np.ndarray, holders: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
+        bands, owners, by_band = signatures[holders == 1] & BAND_MASK, least[holders == 1], []
+        for band in np.flatnonzero(np.bincount(bands)):
+            ids, counts = np.unique(owners[bands == band], return_counts=True)
+            by_band.append([ids, np.full_like(ids, band), counts])
+        if by_band:
+            counted = np.hstack(by_band)
+            range_nos = _range_nos((counted[0].view(np.uint64) * MULTIPLIER).view(np.int64), ranges)
+            order = range_nos.argsort()
+            numbers, parts = zip(*_by_range(counted[:, order], range_nos[order]))
+            yield pa.array(numbers, pa.int32()), pa.array(parts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, bands, counts in _whole_ranges(batches):
+            ids, owner_nos = np.unique(owners, return_inverse=True)
+            sums = np.zeros((len(ids), bands.max() + 1), np.int64)
+            np.add.at(sums.reshape(-1), owner_nos * sums.shape[1] + bands, counts)
+            starts = np.append(0, np.count_nonzero(sums, axis=1).cumsum()).astype(np.int32)
+            own_cells = pa.MapArray.from_arrays(starts, sums.nonzero()[1], sums[sums > 0])
+            yield pa.record_batch({"holder": ids, "own_cells": own_cells})
+
+    sent = map_cell_holders(table, sketch, send_back, _RANGE_SCHEMA)
+    return _gathered(sent).mapInArrow(add_up, "holder long, own_cells map<long, long>")
+
+
+def _range_count(table: DataFrame) -> int:
+    tasks = shuffle_partitions(table.sparkSession)
+    return tasks * -(-MIN_RANGES // tasks)
+
+
+def _range_nos(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes >> 32) + (1 << 31)) * ranges >> 32
+
+
+def _by_range(cells: np.ndarray, range_nos: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each range's part of three rows of numbers, which are in the order of their ranges."""
+    bounds = pairwise(range_nos.searchsorted(np.arange(range_nos[-1] + 2)).tolist())
+    return ((at, cells[:, start:end].tobytes()) for at, (start, end) in enumerate(bounds) if start < end)
+
+
+def _gathered(parts: DataFrame) -> DataFrame:
+    return parts.repartitionById(shuffle_partitions(parts.sparkSession), "range_no").sortWithinPartitions("range_no")
+
+
+def _whole_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The three rows of numbers of each range, from its gathered parts."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, parts in groupby(rows, lambda row: row[0]):
+        yield np.hstack([np.frombuffer(cells, np.int64).reshape(3, -1) for _, cells in parts])
 
 
 def _combined(signatures: np.ndarray, holders: np.ndarray, least: np.ndarray) -> np.ndarray:
