@@ -133,3 +133,27 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_shuffles_no_untouched_rows(spark, tmp_path, monkeypatch):
+    table = RangedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.upsert(spark.range(0, 50_000, 1, 2).selectExpr("int(id) AS key", "'old' AS value"))
+    changes = spark.range(0, 50_000, 500, 1).selectExpr("int(id) AS key", "'new' AS value")
+    shuffled, repartition = [], type(changes).repartition
+    monkeypatch.setattr(type(changes), "repartition", lambda *given: shuffled.append(given[0]) or repartition(*given))
+    table.upsert(changes)
+    assert [side.count() for side in shuffled] == [100, 100]
+    assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (50_000, 100)
+
+
+@pytest.mark.parametrize("places", [7, stored_tables.MARK_PLACES])
+def test_keys_that_share_a_mark_are_told_apart(spark, tmp_path, monkeypatch, places):
+    monkeypatch.setattr(stored_tables, "MARK_PLACES", places)
+    schema, changed = "key long, value string", [-(2**63), -1, 0, 63, 4096, 10**12]
+    keys = {-(2**63), 2**63 - 1, *range(-70, 70), *(key + places for key in changed)}
+    table = RangedTable(spark, str(tmp_path), schema, "key")
+    for some, value in ((keys, "old"), (changed, "new")):
+        table.upsert(spark.createDataFrame([(key, value) for key in some], schema).coalesce(1))
+    expected = dict.fromkeys(keys, "old") | dict.fromkeys(changed, "new")
+    assert sorted(table.read().collect()) == sorted(expected.items())
