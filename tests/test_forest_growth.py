@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import RandomForestRegressor
@@ -128,6 +129,30 @@ def test_a_training_task_reads_few_bytes_of_a_bounded_number_of_rows(training, m
     assert blocks.selectExpr("sum(length(labels) + length(bins))").first()[0] == 900 * (4 + 6)
 
 
+@pytest.mark.parametrize("partitions, trees", [(1, 7), (10, 2)])
+def test_a_task_reads_bounded_sums_however_many_rows_and_trees(spark, monkeypatch, partitions, trees):
+    monkeypatch.setattr(growth, "TASK_ROWS", 200)
+    rows = spark.range(0, 200 * partitions, 1, partitions).selectExpr(
+        "int(id % 8 * 9 + id % 3 * 20 + pmod(hash(id), 5)) AS label", "double(id % 8) AS size", "string(id % 3) AS city"
+    )
+    binned = BinnedRows.of(rows, [["0", "1", "2"]])
+    reads, all_rows = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), growth._rows
+
+    def grown() -> list[list]:
+        return [[level.tolist() for level in levels] for levels in binned.grow(trees, 2, 99, seed=7, memory_mb=1)]
+
+    def measured_rows(batches):
+        found = list(all_rows(batches))
+        reads.add((sum(len(row["places"]) + len(row["sums"]) for row in found if "sums" in row),))
+        return found
+
+    expected, three_sets = grown(), 3 * (8 + 3) * (4 + 16)
+    monkeypatch.setattr(growth, "TASK_SUMS_BYTES", three_sets)
+    monkeypatch.setattr(growth, "_rows", measured_rows)
+    assert grown() == expected and [list(map(len, levels)) for levels in expected] == [[1, 2]] * trees
+    assert 0 < max(reads.value) <= three_sets
+
+
 def test_training_rows_are_computed_once_for_edges_and_bins(spark, training):
     passed = spark.sparkContext.accumulator(0)
 

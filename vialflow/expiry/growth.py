@@ -31,6 +31,8 @@ MAX_BINS = 32
 QUANTILES = 1024
 # A task sends on one set of sums for about this many rows.
 TASK_ROWS = 1 << 22
+# A task that adds up sums reads about this many bytes of them at most, unless two sets are already more.
+TASK_SUMS_BYTES = 1 << 26
 # It takes so many rows to make another core worth its tasks.
 CORE_ROWS = 1 << 13
 # Reading a partition takes about as long as counting it for this many trees.
@@ -41,6 +43,7 @@ OUTCOMES_AT_ONCE = 1 << 28
 
 # The filled ``places`` of a histogram and their ``sums``, of smaller sides or else of their parents.
 _SUMS_SCHEMA = "tree long, of_parents boolean, places binary, sums binary"
+_PLACE_BYTES = np.dtype(np.uint32).itemsize + np.dtype(complex).itemsize
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,8 @@ class BinnedRows:
         growing, parents = dict(enumerate(forest)), []
         for depth in range(max_depth):
             counted = [self._counted(some, seed) for some in self._in_groups(growing, memory_mb)]
-            level = materialize(self._cut(reduce(DataFrame.union, counted + parents), growing, choices, seed))
+            by_tree = self._by_tree(reduce(DataFrame.union, counted), parents, growing)
+            level = materialize(self._cut(by_tree, growing, choices, seed))
             for tree, cuts in level.select("tree", "cuts").collect():
                 forest[tree].append(np.frombuffer(cuts, CUT))
             growing = {tree: levels for tree, levels in growing.items() if len(levels) > depth}
@@ -135,7 +139,34 @@ class BinnedRows:
 
         return self.blocks.mapInArrow(count, _SUMS_SCHEMA)
 
-    def _cut(self, sums: DataFrame, growing: dict[int, list], choices: int, seed: int) -> DataFrame:
+    def _by_tree(self, sums: DataFrame, parents: list[DataFrame], growing: dict[int, list]) -> DataFrame:
+        """Each tree's ``sums`` and ``parents`` next to each other, with no more trees in a task than it should read.
+
+        A tree has a set of sums from every partition. If those are too many for a task, they are added up in steps.
+        """
+        places = max(len(levels[-1]) if levels else 1 for levels in growing.values()) * int(self.cells.starts[-1])
+        at_once = max(TASK_SUMS_BYTES // (places * _PLACE_BYTES), 2)
+        trees, sets = max(growing) + 1, self.partitions
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, parts in groupby(_rows(batches), lambda row: row["tree"]):
+                total = np.zeros(places, complex)
+                for part in parts:
+                    _add_sums(total, part)
+                yield _sums_row(tree, False, total)
+
+        while sets + len(parents) > at_once:
+            sets = math.ceil(sets / at_once)
+            # A tree's sets lie in consecutive partitions, so the remainder deals them out evenly.
+            task = F.col("tree") * sets + F.spark_partition_id() % sets
+            dealt = sums.withColumn("task", task.cast("int")).repartitionById(trees * sets, "task")
+            sums = dealt.mapInArrow(add_up, _SUMS_SCHEMA)
+        trees_at_once = at_once // (sets + len(parents))
+        tasks = max(min(len(growing), self._cores), math.ceil(trees / trees_at_once))
+        with_parents = reduce(DataFrame.union, parents, sums)
+        return with_parents.repartitionById(tasks, F.col("tree").cast("int")).sortWithinPartitions("tree")
+
+    def _cut(self, by_tree: DataFrame, growing: dict[int, list], choices: int, seed: int) -> DataFrame:
         """For each tree that can grow: its next ``cuts``, and the sums of the nodes that they divide."""
         cells, depth = self.cells, max(map(len, growing.values()))
         counted = {tree: smaller_sides(levels[-1]) if levels else np.zeros(1, int) for tree, levels in growing.items()}
@@ -144,8 +175,7 @@ class BinnedRows:
             for tree, parts in groupby(_rows(batches), lambda row: row["tree"]):
                 smaller, parents = np.zeros((2, len(counted[tree]), cells.starts[-1]), complex)
                 for part in parts:
-                    total = (parents if part["of_parents"] else smaller).reshape(-1)
-                    np.add.at(total, np.frombuffer(part["places"], np.uint32), np.frombuffer(part["sums"], complex))
+                    _add_sums(parents if part["of_parents"] else smaller, part)
                 nodes = np.zeros((2 * len(smaller), cells.starts[-1]), complex)
                 nodes[counted[tree]] = smaller
                 if depth:
@@ -153,8 +183,6 @@ class BinnedRows:
                 if len(cuts := best_cuts(nodes, cells, choices, [seed, tree, depth])):
                     yield _sums_row(tree, True, nodes[cuts["node"]], cuts=[cuts.tobytes()])
 
-        tasks = min(len(growing), max(self._cores, self.partitions))
-        by_tree = sums.repartitionById(tasks, F.col("tree").cast("int")).sortWithinPartitions("tree")
         return by_tree.mapInArrow(cut, f"{_SUMS_SCHEMA}, cuts binary")
 
 
@@ -188,6 +216,10 @@ def _some_blocks(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[li
         yield some
 
 
+def _add_sums(total: np.ndarray, row: dict) -> None:
+    np.add.at(total.reshape(-1), np.frombuffer(row["places"], np.uint32), np.frombuffer(row["sums"], complex))
+
+
 def _sums_row(tree: int, of_parents: bool, sums: np.ndarray, **more: list) -> pa.RecordBatch:
     places = np.flatnonzero(sums.real != 0)
     filled = {"places": [places.astype(np.uint32).tobytes()], "sums": [sums.take(places).tobytes()]}
