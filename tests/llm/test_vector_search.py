@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_matches_definition, with_clashes
 from vialflow.llm.queries import nearest_embeddings
-from vialflow.llm.vector_search import PivotTable, pivot_distances, quantize, top_inner_products
+from vialflow.llm.vector_search import PivotTable, _search, pivot_distances, quantize, top_inner_products
 
 
 def all_scores(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
@@ -42,6 +43,40 @@ def test_most_clustered_candidates_are_never_scored():
     assert scored < 2000
 
 
+def as_block(vectors: np.ndarray, pivots: np.ndarray) -> pa.Table:
+    distances = pivot_distances(vectors, pivots).astype(np.float32)
+    return pa.table({"vec_id": np.arange(len(vectors)), "vector": list(vectors), "distances": list(distances)})
+
+
+def assert_finds_the_best(queries: pa.Table, candidates: pa.Table, k: int) -> None:
+    ids, vectors, expected = candidates["vec_id"].to_pylist(), np.array(candidates["vector"].to_pylist()), []
+    for query in queries.to_pylist():
+        hits = [(query["vec_id"], *hit) for hit in zip(ids, vectors @ query["vector"]) if hit[0] != query["vec_id"]]
+        expected += sorted(hits, key=lambda hit: (-hit[2], hit[1]))[:k]
+    assert sorted(zip(*_search(queries, candidates, k).to_pydict().values())) == sorted(expected)
+
+
+def test_nearby_queries_share_a_search_that_skips_most_candidates(monkeypatch):
+    chance = np.random.default_rng(3)
+    centres = chance.integers(-100, 100, (16, 32))
+    vectors = chance.permutation(centres.repeat(60, axis=0) + chance.integers(-3, 4, (960, 32)))
+    searches, search = [], PivotTable.search
+    monkeypatch.setattr(PivotTable, "search", lambda *given: searches.append(search(*given)) or searches[-1])
+    block = as_block(vectors, centres)
+    assert_finds_the_best(block[:160], block, 10)
+    assert len(searches) == len(centres)
+    assert sum(scored for *_, scored in searches) < 160 * 960 / 4
+
+
+@pytest.mark.parametrize("k", [1, 7, 299, 300, 500])
+def test_a_crowd_of_copies_and_zeros_is_ranked_by_id(k):
+    chance = np.random.default_rng(4)
+    vectors = chance.integers(-5, 6, (360, 3))
+    vectors[::2], vectors[1::10] = [5, -5, 5], 0
+    block = as_block(vectors, vectors[:4])
+    assert_finds_the_best(block[100:], block.take(chance.permutation(300)), k)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, -0.01]), (2, [0.5]), (2, [0.5]), (2, [0.75]), (3, []), (4, [0.5, 0.0, 9.0])]
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]

nearest_embeddings: search nearby queries together

Symptom: Exact top-k search spent most of its CPU in the Python workers.
Evidence: The search stage took 30 task seconds on 51,282 vectors, 1 of them in the JVM. Every query worked out its own bounds, sorted the whole block and copied the candidates again.
Fix: Up to 64 queries near the same pivot share their pivot bounds and one order of candidates, and are scored together. Each still stops once no candidate can win, and the results are the same.
Effect: at 0.6 GB of input CPU 237 -> 197 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5231 -> 1336 s, shuffle 6.20 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 215 -> 184 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,9 +5,13 @@ between a query's and a candidate's distances to one pivot is a lower bound of t
 an upper bound of their inner product. Candidates are scored in the order of that bound, until it falls below
 the k-th best score. How much this saves depends on the data: much for clustered vectors, and nothing for vectors
 spread evenly over many dimensions.
+
+Queries that lie near the same pivot are searched together. A candidate's differences are then taken to the range
+of their distances to each pivot, so that they share one order of candidates. Each query still stops on its own.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are widened by this share of the largest distance, which is more than single precision can lose.
 ROUNDING_SLACK = 1e-6
 MAX_SCORED_AT_ONCE = 1024
+MAX_QUERIES_AT_ONCE = 64
 
 
 def quantize(embedding: str, scale: int) -> Column:
@@ -88,30 +93,66 @@ class PivotTable:
         reach = longest_query * math.sqrt(self.squares.max())
         self.vectors = vectors.astype(np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else np.int64)
 
-    def search(self, query: np.ndarray, distances: np.ndarray, skip: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best candidates other than ``skip``, and how many had to be scored."""
-        gaps = self.distances - distances.astype(np.float32)[:, None]
+    def search(
+        self, queries: np.ndarray, distances: np.ndarray, skip: np.ndarray | int, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the ``k`` best candidates, query after query, and how many pairs had to be scored.
+
+        Takes one query, or several by row, each with an id to ``skip``. The closer together they lie, the more
+        candidates the pivots rule out.
+        """
+        queries, distances, skip = np.atleast_2d(queries), np.atleast_2d(distances), np.atleast_1d(skip)
+        query_bounds, candidate_bounds = self._bounds(queries, distances)
+        order = np.argsort(-candidate_bounds)
+
+        queries = queries.astype(self.vectors.dtype)
+        best = _BestSoFar(len(queries), k, self.vectors.dtype)
+        passed = scored = 0
+        while passed < len(order):
+            searching = np.flatnonzero(query_bounds + candidate_bounds[order[passed]] >= best.to_beat)
+            if not len(searching):
+                break
+            some = order[passed : passed + max(1, k, min(passed, MAX_SCORED_AT_ONCE))]
+            scores = queries[searching] @ self.vectors.take(some, axis=0).T
+            passed, scored = passed + len(some), scored + scores.size
+            good = best.is_beaten(searching, self.ids[some], scores) & (self.ids[some] != skip[searching, None])
+            rows, columns = np.nonzero(good)
+            best.add(searching[rows], self.ids[some[columns]], scores[rows, columns])
+        return best.ids, best.scores.astype(np.int64), scored
+
+    def _bounds(self, queries: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A term for each query and one for each candidate. No pair scores more than the sum of its two."""
+        own = distances.T.astype(np.float32)
+        below = (own.min(axis=1, keepdims=True) - self.distances).max(axis=0)
+        above = (self.distances - own.max(axis=1, keepdims=True)).max(axis=0)
         slack = ROUNDING_SLACK * (self.farthest + float(distances.max()))
-        nearest = np.maximum(np.abs(gaps, out=gaps).max(axis=0).astype(np.float64) - slack, 0)
-        squares = (self.squares + np.square(query, dtype=np.float64).sum()) * (1 + ROUNDING_SLACK)
-        bounds = (squares - nearest**2) / 2
-        order = np.argsort(-bounds)
-        order = order[self.ids[order] != skip]
-
-        query = query.astype(self.vectors.dtype)
-        ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        scored, to_beat = 0, np.iinfo(np.int64).min
-        while scored < len(order) and bounds[order[scored]] >= to_beat:
-            some = order[scored : scored + max(k, min(scored, MAX_SCORED_AT_ONCE))]
-            scored += len(some)
-            new = (self.vectors.take(some, axis=0) @ query).astype(np.int64)
-            good = new >= to_beat
-            ids, scores = np.concatenate([ids, self.ids[some[good]]]), np.concatenate([scores, new[good]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                to_beat = scores[-1]
-        return ids, scores, scored
+        nearest = np.maximum(np.maximum(below, above).astype(np.float64) - slack, 0)
+        query_squares = np.square(queries, dtype=np.float64).sum(axis=1)
+        return query_squares * (1 + ROUNDING_SLACK) / 2, (self.squares * (1 + ROUNDING_SLACK) - nearest**2) / 2
+
+
+class _BestSoFar:
+    """Up to ``k`` candidates for each query, ordered by query, falling score and id."""
+
+    def __init__(self, n_queries: int, k: int, score_type: np.dtype):
+        self.k = k
+        self.queries, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type)
+        self.to_beat = np.full(n_queries, np.iinfo(np.int64).min, score_type)
+        self.last_id = np.full(n_queries, np.iinfo(np.int64).max)
+
+    def is_beaten(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which ``scores``, of ``queries`` by row and ``ids`` by column, rank above their query's k-th best."""
+        to_beat = self.to_beat[queries, None]
+        return (scores > to_beat) | ((scores == to_beat) & (ids < self.last_id[queries, None]))
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored pairs, and drop those that they push beyond the k-th place."""
+        queries, ids, scores = map(np.append, (self.queries, self.ids, self.scores), (queries, ids, scores))
+        order = np.lexsort((ids, -scores, queries))
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(queries[order], queries[order])
+        kept, last = order[ranks <= self.k], order[ranks == self.k]
+        self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
+        self.to_beat[queries[last]], self.last_id[queries[last]] = scores[last], ids[last]
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -156,12 +197,21 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         (query_ids, asked, asked_distances), (ids, vectors, distances) = map(_arrays, (queries, candidates))
         width = max(asked.shape[1], vectors.shape[1])
         table = PivotTable(ids, _widen(vectors, width), distances, np.linalg.norm(asked, axis=1).max())
-        for query_id, query, own_distances in zip(query_ids, _widen(asked, width), asked_distances):
-            best_ids, scores, _ = table.search(query, own_distances, query_id, k)
-            found.append(np.stack([np.full_like(best_ids, query_id), best_ids, scores]))
+        counts = np.minimum(k, len(ids) - np.isin(query_ids, ids))
+        for some in _close_together(asked_distances):
+            best_ids, scores, _ = table.search(_widen(asked[some], width), asked_distances[some], query_ids[some], k)
+            found.append(np.stack([query_ids[some].repeat(counts[some]), best_ids, scores]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 
+def _close_together(distances: np.ndarray) -> Iterator[np.ndarray]:
+    """Row numbers, in batches that have the same nearest pivot and a similar distance to it."""
+    nearest = distances.argmin(axis=1)
+    for pivot in np.unique(nearest):
+        rows = np.flatnonzero(nearest == pivot)
+        yield from np.array_split(rows[distances[rows, pivot].argsort()], math.ceil(len(rows) / MAX_QUERIES_AT_ONCE))
+
+
 def _arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return block["vec_id"].to_numpy(), *(_matrix(block[name].combine_chunks()) for name in ("vector", "distances"))
 
