expiry_baseline_metrics: keep large groups out of the shuffle

Symptom: Scoring the group-mean baselines shuffled more than the whole order table holds.
Evidence: On 2,000,000 orders, the counts per value and shelf life were shuffled twice: 45 MB to add them up, and 30 MB to meet their group's mean.
Fix: The means are summed first and broadcast if they measure under the broadcast threshold. Otherwise only those of large groups are, at most 10,000 a column, and the labels of small groups are shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 188 s, shuffle 0.63 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.19 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 201 -> 36 MB; at 6 GB of input CPU 853 -> 824 s, shuffle 3.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 705 MB; with hot keys, at 1 GB of input CPU 258 -> 196 s, shuffle 0.54 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 36 MB.

@@ -1,6 +1,7 @@
 """How well shelf life is predicted, by the forest and by plain group means."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from vialflow.operators.lookup import Lookup
 from vialflow.sources.workspace import materialize_measured
 
 BASELINE_COLUMNS = ("medicine_name", "manufacturer_loc", "rms_loc")
+# A group is large if it holds at least one in this many orders, so no column can have more large groups.
+MAX_LARGE_GROUPS = 10_000
 
 
 def prediction_error() -> Column:
@@ -46,19 +49,15 @@ def regression_metrics(copies: str = "1L") -> list[Column]:
 def baseline_metrics(orders: DataFrame, columns: Sequence[str] = BASELINE_COLUMNS) -> DataFrame:
     """The metrics of predicting each order by the mean label of its value in each of ``columns``.
 
-    Labels are whole days, so orders are first counted per value and label. A group is then no longer than
-    the calendar, and no order has to be joined to its group's mean.
+    The absolute errors need the means first, so ``orders`` is read once for those and again to be scored.
     """
-    group = Window.partitionBy("baseline", "value")
+    labels = labelled(orders).unpivot(LABEL, list(columns), "baseline", "value")
     every_baseline = orders.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(columns))).alias("baseline")
     )
     return (
-        labelled(orders)
-        .unpivot(LABEL, list(columns), "baseline", "value")
-        .groupBy("baseline", "value", LABEL)
-        .agg(F.count("*").alias("orders"))
-        .withColumn(PREDICTION, F.sum(F.expr(f"orders * {LABEL}")).over(group) / F.sum("orders").over(group))
+        _with_group_means(labels)
+        .withColumn("orders", F.lit(1))
         .unionByName(every_baseline, allowMissingColumns=True)
         .groupBy("baseline")
         .agg(*regression_metrics("orders"))
@@ -66,6 +65,27 @@ def baseline_metrics(orders: DataFrame, columns: Sequence[str] = BASELINE_COLUMN
     )
 
 
+def _with_group_means(labels: DataFrame) -> DataFrame:
+    """Predict each label by the mean of those with the same ``baseline`` and ``value``, null being a value too.
+
+    If the means are too many to broadcast, only those of the large groups are, so a hot value is never shuffled.
+    The labels of the small groups take a pass of their own and one shuffle.
+    """
+    # Sorting compares a prefix of the first key before it looks at whole rows, so the more varied key leads.
+    group = ["value", "baseline"]
+    means = Lookup.of(labels.groupBy(*group).agg(F.avg(LABEL).alias(PREDICTION), F.count("*").alias("size")))
+    if means.fits_broadcast or not means.row_count:
+        return means.join(labels, group, spread_by=[LABEL], match_nulls=True).drop("size")
+
+    sizes = means.rows.groupBy("baseline").agg(F.sum("size").alias("orders"), F.min("size").alias("least")).collect()
+    large_size = sizes[0].orders / MAX_LARGE_GROUPS
+    large = replace(means, rows=means.rows.where(F.col("size") >= large_size).drop("size"), fits_broadcast=True)
+    has_small = F.col("baseline").isin([size.baseline for size in sizes if size.least < large_size])
+    in_large = large.join(labels, group, spread_by=[LABEL], how="inner", match_nulls=True)
+    in_small = large.join(labels.where(has_small), group, spread_by=[LABEL], how="left_anti", match_nulls=True)
+    return in_large.unionByName(in_small.withColumn(PREDICTION, F.avg(LABEL).over(Window.partitionBy(*group))))
+
+
 def holdout_metrics(orders: DataFrame) -> DataFrame:
     """Train without the held-out orders; score both parts, beside the mean label of the manufacturer."""
     rows = labelled(orders).withColumn("plant", or_missing("manufacturer_loc"))
