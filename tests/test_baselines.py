@@ -38,19 +38,34 @@ def either_way(request):
         request.getfixturevalue("as_if_large")
 
 
-def label_shuffles(plan: str) -> int:
-    return sum(LABEL in columns for columns in re.findall(r"\) Exchange\nInput.*", plan))
+def label_shuffles(plan: str) -> list[str]:
+    return [columns for columns in re.findall(r"\) Exchange\nInput.*", plan) if LABEL in columns]
 
 
 def test_few_groups_shuffle_no_labels(spark, small_dir):
-    assert label_shuffles(plan_of(expiry_baseline_metrics(spark, small_dir))) == 0
+    assert label_shuffles(plan_of(expiry_baseline_metrics(spark, small_dir))) == []
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_only_small_groups_are_shuffled_and_only_once(spark, small_dir, long_tail_dir):
     plan = plan_of(expiry_baseline_metrics(spark, long_tail_dir))
-    assert label_shuffles(plan) == 1 and "BroadcastHashJoin LeftAnti" in plan
-    assert label_shuffles(plan_of(expiry_baseline_metrics(spark, small_dir))) == 0
+    assert len(label_shuffles(plan)) == 1 and "BroadcastHashJoin LeftAnti" in plan
+    assert label_shuffles(plan_of(expiry_baseline_metrics(spark, small_dir))) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_small_groups_with_a_fixed_shelf_life_are_counted_before_they_are_shuffled(spark, tmp_path):
+    spark.range(132_000).selectExpr(
+        "string(nullif(id % 11000, 0)) AS medicine_name",
+        "string(id % 3) AS manufacturer_loc",
+        "string(id % 7) AS rms_loc",
+        f"DATE '{DAY}' AS order_date",
+        f"DATE '{DAY}' + int(id % 500 + int(id % 3 = 0)) AS expiry_date",
+    ).write.parquet(f"{tmp_path}/drug_orders.parquet")
+    result = expiry_baseline_metrics(spark, str(tmp_path))
+    shuffled = label_shuffles(plan_of(result))
+    assert shuffled and all(re.search("count#|orders#", columns) for columns in shuffled)
+    assert_matches_sql(result, sql_definition(expiry_baseline_metrics), str(tmp_path))
 
 
 @pytest.mark.usefixtures("either_way")

expiry_baseline_metrics: count repeated labels before shuffling

Symptom: With very many medicines that each have a fixed shelf life, every order was shuffled where a count would do.
Evidence: The plan sent the labels of small groups to the shuffle one row an order, however often they repeated.
Fix: The pass for the means also takes the span of each group's labels. If that shows the small groups' labels repeat at least four times on average, their columns are counted per value and label first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 269 -> 188 s, shuffle 0.63 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.19 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 201 -> 36 MB; at 6 GB of input CPU 853 -> 824 s, shuffle 3.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 705 MB; with hot keys, at 1 GB of input CPU 258 -> 196 s, shuffle 0.54 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 36 MB.

@@ -17,6 +17,10 @@ from vialflow.sources.workspace import materialize_measured
 BASELINE_COLUMNS = ("medicine_name", "manufacturer_loc", "rms_loc")
 # A group is large if it holds at least one in this many orders, so no column can have more large groups.
 MAX_LARGE_GROUPS = 10_000
+# Counting equal labels takes one more shuffle, so it is done only where they repeat this often on average.
+MIN_REPEATS_TO_COUNT = 4
+# Sorting compares a prefix of the first key before it looks at whole rows, so the more varied key leads.
+_GROUP = ("value", "baseline")
 
 
 def prediction_error() -> Column:
@@ -57,7 +61,6 @@ def baseline_metrics(orders: DataFrame, columns: Sequence[str] = BASELINE_COLUMN
     )
     return (
         _with_group_means(labels)
-        .withColumn("orders", F.lit(1))
         .unionByName(every_baseline, allowMissingColumns=True)
         .groupBy("baseline")
         .agg(*regression_metrics("orders"))
@@ -68,22 +71,40 @@ def baseline_metrics(orders: DataFrame, columns: Sequence[str] = BASELINE_COLUMN
 def _with_group_means(labels: DataFrame) -> DataFrame:
     """Predict each label by the mean of those with the same ``baseline`` and ``value``, null being a value too.
 
-    If the means are too many to broadcast, only those of the large groups are, so a hot value is never shuffled.
-    The labels of the small groups take a pass of their own and one shuffle.
+    If the means are too many to broadcast, only those of the large groups are, and the labels of the small ones
+    take a pass of their own and one shuffle. Where those labels repeat often, their columns are counted per value
+    and label instead. ``orders`` says how many labels a row stands for.
     """
-    # Sorting compares a prefix of the first key before it looks at whole rows, so the more varied key leads.
-    group = ["value", "baseline"]
-    means = Lookup.of(labels.groupBy(*group).agg(F.avg(LABEL).alias(PREDICTION), F.count("*").alias("size")))
+    span = (F.max(LABEL).cast("long") - F.min(LABEL) + 1).alias("span")
+    means = Lookup.of(labels.groupBy(*_GROUP).agg(F.avg(LABEL).alias(PREDICTION), F.count("*").alias("size"), span))
     if means.fits_broadcast or not means.row_count:
-        return means.join(labels, group, spread_by=[LABEL], match_nulls=True).drop("size")
-
-    sizes = means.rows.groupBy("baseline").agg(F.sum("size").alias("orders"), F.min("size").alias("least")).collect()
-    large_size = sizes[0].orders / MAX_LARGE_GROUPS
-    large = replace(means, rows=means.rows.where(F.col("size") >= large_size).drop("size"), fits_broadcast=True)
-    has_small = F.col("baseline").isin([size.baseline for size in sizes if size.least < large_size])
-    in_large = large.join(labels, group, spread_by=[LABEL], how="inner", match_nulls=True)
-    in_small = large.join(labels.where(has_small), group, spread_by=[LABEL], how="left_anti", match_nulls=True)
-    return in_large.unionByName(in_small.withColumn(PREDICTION, F.avg(LABEL).over(Window.partitionBy(*group))))
+        return _joined_to_means(labels, means)
+
+    n_orders = means.rows.groupBy("baseline").agg(F.sum("size").alias("orders")).first().orders
+    is_large = F.col("size") >= n_orders / MAX_LARGE_GROUPS
+    large = replace(means, rows=means.rows.where(is_large), fits_broadcast=True)
+    repeat_often = F.sum("size") >= MIN_REPEATS_TO_COUNT * F.sum(F.least("size", "span"))
+    baselines, count_first = means.rows.where(~is_large).agg(F.collect_set("baseline"), repeat_often).first()
+    has_small = F.col("baseline").isin(baselines)
+    if count_first:
+        counted = _counted_with_means(labels.where(has_small))
+        return _joined_to_means(labels.where(~has_small), large).unionByName(counted)
+
+    small = large.join(labels.where(has_small), _GROUP, spread_by=[LABEL], how="left_anti", match_nulls=True)
+    small = small.withColumns({PREDICTION: F.avg(LABEL).over(Window.partitionBy(*_GROUP)), "orders": F.lit(1)})
+    return _joined_to_means(labels, large).unionByName(small)
+
+
+def _joined_to_means(labels: DataFrame, means: Lookup) -> DataFrame:
+    joined = means.join(labels, _GROUP, spread_by=[LABEL], how="inner", match_nulls=True)
+    return joined.select(*labels.columns, PREDICTION, F.lit(1).alias("orders"))
+
+
+def _counted_with_means(labels: DataFrame) -> DataFrame:
+    """Labels are whole days, so once they are counted, a group is no longer than the calendar."""
+    group = Window.partitionBy(*_GROUP)
+    mean = F.sum(F.expr(f"orders * {LABEL}")).over(group) / F.sum("orders").over(group)
+    return labels.groupBy(*_GROUP, LABEL).agg(F.count("*").alias("orders")).withColumn(PREDICTION, mean)
 
 
 def holdout_metrics(orders: DataFrame) -> DataFrame:
